@@ -1,0 +1,36 @@
+"""Recording how long a run took and how much it handled."""
+
+import time
+
+from pyspark.sql import functions as F
+
+from tiffin.functions.times import time_literal, utc_now
+from tiffin.model.tables import RUN_TIMES, Table
+from tiffin.storage.warehouse import Change, Warehouse
+
+
+class RunTimer:
+    """Times one run of a job. Its volume is whatever the job's file log gains in the meantime."""
+
+    def __init__(self, warehouse: Warehouse, job: str, log: Table):
+        self.started_at = utc_now()
+        self._clock = time.monotonic()
+        self._warehouse, self._job, self._log = warehouse, job, log
+        self._logged_before = set(warehouse.snapshot().parts_of(log))
+
+    def record(self, folder: str, rows: str) -> None:
+        """Add the run to the table of run times, unless it had nothing to do."""
+        seconds = time.monotonic() - self._clock
+        logged = sorted(set(self._warehouse.snapshot().parts_of(self._log)) - self._logged_before)
+        if not logged:
+            return
+        run = self._warehouse.read_parts(self._log, logged).agg(
+            F.lit(self._job).alias("job"),
+            time_literal(self.started_at).alias("started_at"),
+            F.lit(seconds).alias("seconds"),
+            F.min(folder).alias("first_folder"),
+            F.max(folder).alias("last_folder"),
+            F.count_if(F.col(rows) > 0).alias("files"),
+            F.sum(rows).alias("rows_in"),
+        )
+        self._warehouse.publish(Change(RUN_TIMES, run))

@@ -1,0 +1,57 @@
+"""A folder through which one process hands rows to a stream."""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tiffin.operators.frames import empty_frame
+from tiffin.session import run_together, scratch_folder
+from tiffin.storage.files import LISTING_SCHEMA, Folder
+
+
+class Inbox:
+    """Parquet files in `<root>/<delivery>/<dataset>/`.
+
+    A delivery is written out of sight and then renamed into place, so a reader sees all of its files
+    or none. Producers outside this library must do the same.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Inbox":
+        """A new, empty inbox in the session's shared folder."""
+        return cls(spark, scratch_folder(spark, "inbox"))
+
+    def has(self, delivery: str) -> bool:
+        return self._folder.has(delivery)
+
+    def deliver(self, delivery: str, datasets: Mapping[str, DataFrame]) -> None:
+        """Publish the datasets under a name. A name that was delivered before keeps what it has."""
+        if self.has(delivery):
+            return
+        draft = self._folder.draft_name()
+        writes = (
+            partial(rows.write.parquet, f"{self.root}/{draft}/{name}") for name, rows in datasets.items()
+        )
+        run_together(self.spark, writes)
+        self._folder.claim(draft, delivery)
+
+    def read(self, dataset: str, schema: str, delivery: str = "*") -> DataFrame:
+        """A dataset's rows from one delivery, or from all."""
+        if self._folder.last_match(f"{delivery}/{dataset}") is None:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{delivery}/{dataset}")
+
+    def read_stream(self, dataset: str, schema: str) -> DataFrame:
+        return self.spark.readStream.schema(schema).parquet(f"{self.root}/*/{dataset}")
+
+    def arrivals(self, datasets: Sequence[str]) -> DataFrame:
+        """A stream of the paths of new files. One listing covers all datasets, so none runs ahead."""
+        listing = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
+        folders = f"{self.root}/*/{{{','.join(datasets)}}}"
+        return listing.option("pathGlobFilter", "*.parquet").load(folders).select("path")

@@ -1,0 +1,32 @@
+"""Playing archived hour folders into an inbox, to backfill a stream or to rebuild its state."""
+
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from tiffin.functions.times import time_literal
+from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.operators.frames import union_all
+from tiffin.sources.raw import RawTables
+from tiffin.storage.inbox import Inbox
+
+DELIVERIES = 2
+
+
+def replay_folders(
+    raw: RawTables, sources: Sequence[Source], inbox: Inbox, deliveries: int = DELIVERIES
+) -> Iterator[datetime]:
+    """Deliver all folders, oldest first, in equal spans of time. Yields each span's end once it is in."""
+    tables = {source.name: raw.rows(source) for source in sources}
+    folders = union_all(rows.select(FOLDER_HOUR) for rows in tables.values())
+    first, last = folders.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
+    if first is None:
+        return
+    is_undelivered = F.lit(True)
+    for number in range(1, deliveries + 1):
+        end = last - (last - first) * (deliveries - number) / deliveries
+        in_span = is_undelivered & (F.col(FOLDER_HOUR) <= time_literal(end))
+        inbox.deliver(f"replay-{number:06d}", {name: rows.where(in_span) for name, rows in tables.items()})
+        is_undelivered = F.col(FOLDER_HOUR) > time_literal(end)
+        yield end
