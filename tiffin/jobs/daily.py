@@ -56,6 +56,7 @@ class DailyJob:
     enforce_parents: bool = False
     keep_going: bool = False
     replay: bool = False
+    side_by_side: bool = True
 
     def run(self, until: date | None = None, dates_per_pass: int | None = None) -> list[date]:
         """Apply the pending folders up to `until`, and return the dates that were completed."""
@@ -97,7 +98,7 @@ class DailyJob:
         for _, phase in groupby(sorted(delivery.sources, key=self._phase), self._phase):
             sources = list(phase)
             loads = (partial(self._load, source, delivery, later) for source in sources)
-            checked.update(zip(sources, run_together(warehouse.spark, loads)))
+            checked.update(zip(sources, run_together(warehouse.spark, loads) if self.side_by_side else [load() for load in loads]))
 
         # A late batch is retried against today's dimensions, not against those of its own date.
         OrphanRetry(warehouse, sorted({max(day, newest) for day in dates}), self.replay).run()

@@ -4,10 +4,11 @@ Each function reads one snapshot of the warehouse and returns the changes to pub
 can make several of them visible together.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
@@ -16,7 +17,9 @@ from tiffin.operators import scd
 from tiffin.operators.calendar import calendar_days, days_to_add
 from tiffin.operators.frames import union_all
 from tiffin.operators.ordering import number_rows
-from tiffin.storage.warehouse import Change, Snapshot
+from tiffin.session import run_together
+from tiffin.sources.raw import RawTables
+from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
 
 def all_versions(snapshot: Snapshot, source: Source) -> DataFrame:
@@ -60,6 +63,19 @@ def merge_dimension(snapshot: Snapshot, source: Source, clean: DataFrame) -> lis
     return (merge_versions if source.is_versioned else insert_members)(snapshot, source, clean)
 
 
+def load_dimensions(
+    warehouse: Warehouse, raw: RawTables, sources: Sequence[Source], dates: Column | None = None
+) -> Snapshot:
+    """Merge the archived snapshots, or those whose batch_date meets `dates`, into their dimensions alone."""
+
+    def load(source: Source) -> None:
+        clean = raw.clean(source) if dates is None else raw.clean(source).where(dates)
+        warehouse.publish(*merge_dimension(warehouse.snapshot(), source, clean))
+
+    run_together(warehouse.spark, (partial(load, source) for source in sources))
+    return warehouse.snapshot()
+
+
 def vault_people(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
     """Store the personal columns of each person who is not in the vault yet."""
     table, scope = vault(source), snapshot.warehouse.scope

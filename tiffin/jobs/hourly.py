@@ -56,6 +56,7 @@ class HourlyJob:
     rules: RuleSet = STRICT
     drop_repeats: bool = True
     replay: bool = False
+    hour_by_hour: bool = True
     look_back_days: int | None = None
 
     def load(self, delivery: Delivery, progress: Progress | None = None) -> None:
@@ -134,7 +135,7 @@ class HourlyJob:
         orders = self._recent(snapshot.read(FACT_ORDERS), typed)
         tickets = attach_order(ticket_facts(typed, scope), orders, scope)
         order_came = F.col("order_loaded_at" if self.replay else "order_folder_hour")
-        return route_tickets(tickets, parents, order_came <= F.col(FOLDER_HOUR), as_of)
+        return route_tickets(tickets, parents, order_came <= F.col(FOLDER_HOUR) if self.hour_by_hour else order_came.isNotNull(), as_of)
 
     def _replay_retries(self, source: Source) -> None:
         batches = complete_folders(self.warehouse.read(LEDGER), self.warehouse.scope)

@@ -1,9 +1,11 @@
 """What the snapshots say about the members of the dimensions over time."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.model.fields import BATCH_DATE, Source
+from tiffin.model.fields import BATCH_DATE, Field, Kind, Source
 from tiffin.operators.casting import comparable
 from tiffin.operators.parents import key_history
 
@@ -49,3 +51,38 @@ def key_succession(versions: DataFrame, source: Source) -> DataFrame:
     """Each version's surrogate key next to that of the version it replaced."""
     previous = F.lag(source.surrogate_key).over(Window.partitionBy(source.key).orderBy("start_date"))
     return versions.select(source.surrogate_key, source.key, "start_date", previous.alias("previous_sk"))
+
+
+def version_changes(before: DataFrame, after: DataFrame, source: Source) -> DataFrame:
+    """The versions that two states of a dimension do not share: `added`, `removed`, or with their `end_moved`."""
+    version = [source.key, "start_date"]
+
+    def side(versions: DataFrame, name: str) -> DataFrame:
+        return versions.select(*version, F.col("end_date").alias(f"end_date_{name}"), F.lit(True).alias(name))
+
+    kind = (
+        F.when(F.isnull("before"), "added")
+        .when(F.isnull("after"), "removed")
+        .when(~F.col("end_date_before").eqNullSafe(F.col("end_date_after")), "end_moved")
+    )
+    both = side(before, "before").join(side(after, "after"), version, "full")
+    changes = both.select(*version, kind.alias("change_kind"), "end_date_before", "end_date_after")
+    return changes.where(F.isnotnull("change_kind"))
+
+
+def code_entries(members: DataFrame, source: Source) -> DataFrame:
+    """A small dimension in the columns that all of them share. What it does not have is null."""
+
+    def only(fields: Iterable[Field], kind: str) -> Column:
+        return next((F.col(field.name) for field in fields), F.lit(None)).cast(kind)
+
+    key, name = source.columns[:2]
+    return members.select(
+        F.lit(source.name).alias("source"),
+        F.col(key).alias("code_id"),
+        F.col(name).alias("code_name"),
+        only(source.foreign_keys, "bigint").alias("parent_id"),
+        only((field for field in source.fields if field.is_decimal), "decimal(8,2)").alias("decimal_value"),
+        only((field for field in source.fields if field.kind == Kind.FLAG), "boolean").alias("priority_support"),
+        "inserted_on",
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_sum, money_sum, ratio
-from tiffin.functions.times import date_in_effect, date_of, whole_seconds
+from tiffin.functions.times import date_in_effect, date_of
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import ORDER_PARENTS, ORDERS
 from tiffin.operators.casting import to_stored_types
@@ -18,9 +18,6 @@ from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.validation import clean_rows
 
-# How much time one folder of each job stands for.
-FOLDER_SECONDS = {"hourly": 3600, "daily": 24 * 3600}
-
 ParentHistories = Mapping[Source, DataFrame]
 
 
@@ -152,16 +149,3 @@ def blocking_parents(orders: DataFrame, histories: ParentHistories) -> DataFrame
             F.min(FOLDER_HOUR).alias("first_folder"),
         )
     )
-
-
-def throughput(run_times: DataFrame) -> DataFrame:
-    """Each run's speed. A run is behind if it took longer than the time that its folders stand for."""
-    period = F.create_map(*(F.lit(item) for entry in FOLDER_SECONDS.items() for item in entry))[F.col("job")]
-    covered = whole_seconds("first_folder", "last_folder") + period
-    return run_times.withColumns(
-        {
-            "rows_per_second": ratio("rows_in", "seconds"),
-            "covered_seconds": covered,
-            "is_behind": F.col("seconds") > covered,
-        }
-    )

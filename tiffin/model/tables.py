@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from tiffin.model.fields import Field, Source
+from tiffin.model.fields import FOLDER_TYPES, Field, Source
 
 # Areas are separate folders, so that each can have its own location and access rights.
 WAREHOUSE = "warehouse"
@@ -12,6 +12,7 @@ ORPHANS = "orphans"
 QUARANTINE = "quarantine"
 LOGS = "logs"
 MONITORS = "monitors"
+STAGING = "staging"
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,12 @@ def vault(source: Source) -> Table:
     return Table(f"dim_{source.entity}_pii", VAULT, columns)
 
 
+def staged(source: Source) -> Table:
+    """A source's rows once they have passed a check: typed, and without personal columns."""
+    origin = {"seq_no": "bigint", source.folder: FOLDER_TYPES[source.folder]}
+    return Table(f"staged_{source.name}", STAGING, {**origin, **_stored([source.fields[0], *source.attributes])})
+
+
 DIM_DATE = Table(
     "dim_date",
     WAREHOUSE,

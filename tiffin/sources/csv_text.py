@@ -19,7 +19,7 @@ _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 def records(content: Column) -> Column:
     """The text of the header and of each record, without empty lines; null if the quoting is broken."""
-    text = F.concat(F.regexp_replace(content, r"\A﻿", ""), F.lit("\n"))
+    text = F.concat(F.regexp_replace(content, r"\A\uFEFF", ""), F.lit("\n"))
     found = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})\r?\n"))
     return F.when(text.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z"), F.array_remove(found, ""))
 

@@ -8,8 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import hours, start_of_day
+from tiffin.functions.times import hours, start_of_day, time_literal
 from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.operators.frames import union_all
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,19 @@ class Delivery:
         return replace(limited, unusable=self.unusable.where(within), bad_files=bad_files)
 
 
+    def spans(self, count):
+        folders = union_all(self.rows(source).select(FOLDER_HOUR) for source in self.sources)
+        first, last = folders.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
+        if first is None:
+            return
+        is_left = F.lit(True)
+        for number in range(1, count + 1):
+            end = time_literal(last - (last - first) * (count - number) / count)
+            within = is_left & (F.col(FOLDER_HOUR) <= end)
+            yield replace(self, rows=lambda source: self.rows(source).where(within))
+            is_left = F.col(FOLDER_HOUR) > end
+
+
 class SnapshotFeed(Protocol):
     """Where the daily job finds its snapshots."""
 

@@ -2,26 +2,29 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
-from tiffin.model.registry import CODE_LISTS
+from tiffin.model.registry import CODE_LISTS, ORDER_PARENTS
 from tiffin.operators.frames import union_all
 from tiffin.operators.ledger import distinct_dates
 from tiffin.operators.ordering import last_per_key
+from tiffin.operators.parents import key_history
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import accepted_rows, clean_rows, validate
 from tiffin.sources.delivery import Delivery
 from tiffin.sources.landing import FILES_SCHEMA
+from tiffin.storage.files import LISTING_SCHEMA
 
-_LOOKUPS_SCHEMA = (
+LOOKUPS_SCHEMA = (
     "seq_no bigint, batch_date date, list_name string, code_id bigint, code_name string, country string, "
     "timezone string, discount_pct double, priority_support string, priority_code string, "
     "sla_first_response_min bigint, sla_resolution_min bigint"
 )
-_LEDGER_SCHEMA = "seq_no bigint, site string, batch_date date, status string, reason string"
+LEDGER_SCHEMA = "seq_no bigint, site string, batch_date date, status string, reason string"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class RawTables:
         if source not in CODE_LISTS:
             return self._read(f"raw_{source.name}", source.delivered_schema)
         key, name, *others = source.columns
-        entries = self._read("raw_lookups", _LOOKUPS_SCHEMA).where(F.col("list_name") == source.name)
+        entries = self._read("raw_lookups", LOOKUPS_SCHEMA).where(F.col("list_name") == source.name)
         return entries.selectExpr("seq_no", BATCH_DATE, f"code_id AS {key}", f"code_name AS {name}", *others)
 
     def checked(self, source: Source, rules: RuleSet = STRICT) -> DataFrame:
@@ -57,6 +60,13 @@ class RawTables:
         """Each key's last clean row."""
         return last_per_key(self.clean(source), [source.key], source.arrival_order)
 
+    def parent_histories(self) -> dict[Source, DataFrame]:
+        """The `key_history` of each source that an order needs a parent in."""
+        return {source: key_history(self.rows(source), source) for source in ORDER_PARENTS}
+
+    def batch_dates(self, sources: Sequence[Source]) -> list[date]:
+        return distinct_dates(self.batch_folders(sources))
+
     def delivery(self, sources: Sequence[Source]) -> Delivery:
         """The whole history of these sources at once."""
         return Delivery(sources, self.rows)
@@ -68,6 +78,12 @@ class RawTables:
         wanted = F.col(BATCH_DATE).isin(distinct_dates(folders))
         return Delivery(sources, lambda source: self.rows(source).where(wanted))
 
+    def arrivals(self, sources: Sequence[Source]) -> DataFrame:
+        """A stream of the paths of new files. One listing covers all sources, so none runs ahead."""
+        tables = ",".join(f"raw_{source.name}.parquet" for source in sources)
+        listing = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
+        return listing.option("recursiveFileLookup", True).load(f"{self.folder}/{{{tables}}}").select("path")
+
     def landing_files(self) -> DataFrame:
         """The unparsed files of the outlying sites."""
         return self._read("landing_files", FILES_SCHEMA)
@@ -78,4 +94,4 @@ class RawTables:
 
     def site_ledger(self) -> DataFrame:
         """Earlier attempts to load the sites' batch folders."""
-        return self._read("batch_ledger", _LEDGER_SCHEMA)
+        return self._read("batch_ledger", LEDGER_SCHEMA)

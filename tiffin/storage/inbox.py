@@ -1,13 +1,13 @@
 """A folder through which one process hands rows to a stream."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.frames import empty_frame
-from tiffin.session import run_together, scratch_folder
-from tiffin.storage.files import LISTING_SCHEMA, Folder
+from tiffin.session import run_together
+from tiffin.storage.files import Folder
 
 
 class Inbox:
@@ -22,11 +22,6 @@ class Inbox:
         self._folder = Folder(spark, root)
         self.root = self._folder.path
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Inbox":
-        """A new, empty inbox in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "inbox"))
-
     def has(self, delivery: str) -> bool:
         return self._folder.has(delivery)
 
@@ -49,9 +44,3 @@ class Inbox:
 
     def read_stream(self, dataset: str, schema: str) -> DataFrame:
         return self.spark.readStream.schema(schema).parquet(f"{self.root}/*/{dataset}")
-
-    def arrivals(self, datasets: Sequence[str]) -> DataFrame:
-        """A stream of the paths of new files. One listing covers all datasets, so none runs ahead."""
-        listing = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-        folders = f"{self.root}/*/{{{','.join(datasets)}}}"
-        return listing.option("pathGlobFilter", "*.parquet").load(folders).select("path")

@@ -73,6 +73,7 @@ class Warehouse:
     """The tables under one root folder.
 
     Args:
+        root: Where the tables lie. Without it, a new, empty warehouse is made in the session's shared folder.
         scope: Columns that every table gets in front of its own. With BY_SITE each site has its own
             members, facts and ledger, while all sites are loaded by the same Spark jobs.
         locations: Folders for areas that should not lie under the root, such as the vault.
@@ -81,21 +82,16 @@ class Warehouse:
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: str | None = None,
         scope: Sequence[str] = (),
         locations: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
         self.scope = tuple(scope)
         self._locations = dict(locations or {})
         self._versions = Folder(spark, f"{self.root}/_versions")
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, scope: Sequence[str] = ()) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"), scope)
-
     def location(self, table: Table) -> str:
         area = self._locations.get(table.area, f"{self.root}/{table.area}")
         return f"{area}/{table.name}"

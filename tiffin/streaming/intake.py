@@ -1,6 +1,7 @@
 """Turning newly arrived files into deliveries, once each."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -15,7 +16,7 @@ from tiffin.model.fields import Source
 from tiffin.model.registry import source_named
 from tiffin.sources.delivery import Delivery
 from tiffin.sources.landing import FAILED_TO_READ, file_reason, hour_delivery
-from tiffin.storage.inbox import Inbox
+from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Progress, Warehouse
 from tiffin.streaming.queries import start_query
 
@@ -24,8 +25,8 @@ log = logging.getLogger(__name__)
 Consumer = Callable[[Delivery, Progress], None]
 
 
-def watch_inbox(
-    inbox: Inbox,
+def watch_archive(
+    raw: RawTables,
     sources: Sequence[Source],
     warehouse: Warehouse,
     consume: Consumer,
@@ -44,15 +45,15 @@ def watch_inbox(
         # These are the paths that the file source has just logged, one per new file.
         paths = sorted(row.path for row in listing.collect())
         try:
-            consume(_parquet_delivery(inbox.spark, paths), progress)
+            consume(_parquet_delivery(raw.spark, paths), progress)
         except (PySparkException, Py4JJavaError):
-            broken = _unreadable(inbox.spark, paths)
+            broken = _unreadable(raw.spark, paths)
             if not broken:
                 raise
             _set_aside(warehouse, broken)
-            consume(_parquet_delivery(inbox.spark, sorted(set(paths) - set(broken))), progress)
+            consume(_parquet_delivery(raw.spark, sorted(set(paths) - set(broken))), progress)
 
-    return start_query(inbox.arrivals([source.name for source in sources]), warehouse, name, handle, every)
+    return start_query(raw.arrivals(sources), warehouse, name, handle, every)
 
 
 def watch_landing(
@@ -66,8 +67,18 @@ def watch_landing(
     return start_query(files, warehouse, name, handle, every)
 
 
+def in_spans(consume: Consumer, count: int) -> Consumer:
+    """Hand each delivery on in `count` spans of folders, oldest first, so that a stop loses less of a backlog."""
+
+    def consume_spans(delivery: Delivery, progress: Progress) -> None:
+        for number, span in enumerate(delivery.spans(count)):
+            consume(span, progress._replace(stream=f"{progress.stream}/{number}"))
+
+    return consume_spans
+
+
 def _source_of(path: str) -> Source:
-    return source_named(path.split("/")[-2])
+    return source_named(re.findall(r"/raw_(\w+)\.parquet", path)[-1])
 
 
 def _parquet_delivery(spark: SparkSession, paths: Sequence[str]) -> Delivery:

@@ -23,11 +23,11 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.validation import file_counts
 from tiffin.session import materialize
 from tiffin.sources.delivery import Delivery
-from tiffin.storage.inbox import Inbox
+from tiffin.sources.raw import RawTables
 from tiffin.storage.upserts import current_rows, upsert
 from tiffin.storage.warehouse import Progress, Warehouse
 from tiffin.streaming.accepted import ACCEPTED_ORDERS, ACCEPTED_TICKETS, USABLE_EVENTS, AcceptedLog, Selection
-from tiffin.streaming.intake import watch_inbox
+from tiffin.streaming.intake import watch_archive
 from tiffin.streaming.queries import keep_table_updated
 
 # A ticket and its order belong together if their folders are at most this far apart.
@@ -40,9 +40,9 @@ class Monitor(ABC):
     table: tables.Table
     sources: Sequence[Source]
 
-    def __init__(self, warehouse: Warehouse, inbox: Inbox):
+    def __init__(self, warehouse: Warehouse, raw: RawTables):
         self.warehouse = warehouse
-        self.inbox = inbox
+        self.raw = raw
 
     def catch_up(self) -> None:
         """Handle everything that has arrived, then stop."""
@@ -58,7 +58,7 @@ class Monitor(ABC):
 
     def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
         name = f"{self.table.name}_intake"
-        yield watch_inbox(self.inbox, self.sources, self.warehouse, self._consume, name, every)
+        yield watch_archive(self.raw, self.sources, self.warehouse, self._consume, name, every)
 
     @abstractmethod
     def _consume(self, delivery: Delivery, progress: Progress) -> None:
@@ -70,8 +70,8 @@ class CountingMonitor(Monitor):
 
     selections: Sequence[Selection]
 
-    def __init__(self, warehouse: Warehouse, inbox: Inbox):
-        super().__init__(warehouse, inbox)
+    def __init__(self, warehouse: Warehouse, raw: RawTables):
+        super().__init__(warehouse, raw)
         self.sources = [selection.source for selection in self.selections]
         self.accepted = AcceptedLog(warehouse, self.table.name, self.selections)
 
