@@ -3,6 +3,8 @@
 import json
 import math
 import random
+from bisect import bisect_left
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -190,3 +192,13 @@ def awkward_archive(folder: Path, seed: int = 1) -> Archive:
         archive.add_to(table, rows[::2])
         archive.add_to(table, rows[1::2])
     return archive
+
+
+def deliver_in_turns(archive: Archive, *last_folders: datetime) -> Iterator[int]:
+    """Fill an archive in several turns: the hour folders up to each given one, then the rest."""
+    tables = awkward_tables(seed=1)
+    for turn in range(len(last_folders) + 1):
+        for table, rows in tables.items():
+            turns = (bisect_left(last_folders, row.get("folder_hour", datetime.min)) for row in rows)
+            archive.add_to(table, [row for row, its_turn in zip(rows, turns) if its_turn == turn])
+        yield turn

@@ -54,3 +54,8 @@ def assert_matches_twin(actual: DataFrame, name: str, data_dir: str | Path) -> N
     columns, expected = ask_duckdb(data_dir, twins.statement(name))
     assert actual.columns == columns
     assert_same_rows(actual, expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; once the rows have been collected, as it was adapted while it ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -4,7 +4,8 @@
 clocks. These functions only add and subtract intervals, so they give the same result in any session.
 """
 
-from datetime import datetime, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,6 +96,10 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def time_literal(moment: datetime) -> Column:
+def time_literal(moment: datetime | None) -> Column:
     """A fixed moment. A task that is run again stamps its rows with the same value."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
+def date_array(days: Iterable[date]) -> Column:
+    return F.array_remove(F.split(F.lit(",".join(map(str, days))), ","), "").cast("array<date>")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import batched, groupby
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,30 +14,37 @@ from pyspark.sql import functions as F
 from tiffin.jobs import dimensions
 from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows
 from tiffin.jobs.retry import OrphanRetry
-from tiffin.jobs.timing import RunTimer
+from tiffin.jobs.runs import DAILY_RUN, reason_for, recorded_run
 from tiffin.model.fields import BATCH_DATE, Source
 from tiffin.model.registry import DAILY, source_named
-from tiffin.model.tables import DAILY_LOG, LEDGER, closed_versions, dimension
+from tiffin.model.tables import DAILY_LOG, LEDGER, dimension, versions
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.frames import union_all
 from tiffin.operators.ledger import COMPLETE, FAILED, complete_folders, distinct_dates, pending_folders
 from tiffin.operators.parents import reject_unknown_parents
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import is_clean, split, validate
-from tiffin.session import materialize, run_together
-from tiffin.sources.delivery import Delivery, SnapshotFeed
-from tiffin.sources.landing import OK
-from tiffin.storage.warehouse import Change, Snapshot, Warehouse
+from tiffin.session import map_together, materialize, results_in_turn
+from tiffin.sources.delivery import OK, BatchFolders, Delivery, SnapshotFeed
+from tiffin.storage.warehouse import Change, Snapshot, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
-_COUNTS = ("rows_read", "rows_clean", "keys_added", "versions_closed")
+
+class Outcome(NamedTuple):
+    """What one run made of the pending dates."""
+
+    complete: list[date]
+    failed: list[date]
 
 
 @dataclass(frozen=True)
 class DailyJob:
     """Applies the folders that its ledger does not have as complete, oldest first.
 
+    For each source it validates the rows, quarantines the rejected ones, vaults the personal columns and
+    merges the dimension. Then it retries the parked facts, extends the calendar and updates the ledger.
+
     A backlog of dates is merged in one pass, with the same result as one run per date. Every step
     can be repeated without effect, so a date that failed half-way is simply done again. A date that
     comes after later ones have been applied repairs the history.
@@ -56,143 +64,147 @@ class DailyJob:
     enforce_parents: bool = False
     keep_going: bool = False
     replay: bool = False
-    side_by_side: bool = True
 
-    def run(self, until: date | None = None, dates_per_pass: int | None = None) -> list[date]:
-        """Apply the pending folders up to `until`, and return the dates that were completed."""
-        scope = self.warehouse.scope
-        folders = self.feed.batch_folders(self.sources)
+    def run(self, until: date | None = None, dates_per_pass: int | None = None) -> Outcome:
+        """Apply the pending folders up to `until`, so many dates at a time or all at once."""
+        offered = self.feed.batch_folders(self.sources)
         if until is not None:
-            folders = folders.where(F.col(BATCH_DATE) <= until)
-        pending = pending_folders(folders, self.warehouse.read(LEDGER), scope)
-        pending = materialize(pending.select(*scope, BATCH_DATE))
-        dates = distinct_dates(pending)
-        passes = batched(dates, dates_per_pass or max(len(dates), 1))
-        return [done for some_dates in passes for done in self._attempt(pending, some_dates)]
-
-    def _attempt(self, pending: DataFrame, dates: Sequence[date]) -> list[date]:
-        folders = pending.where(F.col(BATCH_DATE).between(dates[0], dates[-1]))
+            offered = offered.where(F.col(BATCH_DATE) <= until)
+        pending = pending_folders(offered, self.warehouse.read(LEDGER), self.warehouse.scope)
+        backlog = BatchFolders.of(pending.select(offered.columns))
+        complete = [day for folders in backlog.in_passes(dates_per_pass) for day in self._attempt(folders)]
+        return Outcome(complete, sorted(set(backlog.dates) - set(complete)))
+
+    def _attempt(self, folders: BatchFolders) -> Sequence[date]:
+        """Apply some dates together, or singly if that fails, and return those that were completed."""
+        first, last = folders.dates[0], folders.dates[-1]
         try:
-            self._apply(folders, dates)
+            with recorded_run(self.warehouse, DAILY_RUN) as started_at:
+                self._apply(folders, started_at)
         except Exception as error:
-            reason = str(error).strip().partition("\n")[0] or type(error).__name__
-            if len(dates) > 1:
-                log.warning("Batches %s to %s failed together, trying them singly", dates[0], dates[-1])
-                return [done for day in dates for done in self._attempt(pending, [day])]
-            log.error("Batch %s failed: %s", dates[0], reason)
-            self.warehouse.publish(_ledger_entries(self.warehouse.snapshot(), folders, FAILED, reason))
+            if first != last:
+                log.warning("The batches from %s to %s failed together, trying them singly", first, last)
+                return [day for single in folders.in_passes(1) for day in self._attempt(single)]
+            log.error("The batch of %s failed: %s", first, reason_for(error))
+            self.warehouse.publish(_ledger_entries(self.warehouse.snapshot(), folders, FAILED, reason_for(error)))
             if not self.keep_going:
                 raise
             return []
-        return list(dates)
+        log.info("The batches from %s to %s are complete", first, last)
+        return folders.dates
 
-    def _apply(self, folders: DataFrame, dates: Sequence[date]) -> None:
-        warehouse = self.warehouse
-        timer = RunTimer(warehouse, "daily", DAILY_LOG)
+    def _apply(self, folders: BatchFolders, started_at: Column) -> None:
+        warehouse, snapshot = self.warehouse, self.warehouse.snapshot()
+        newest_tried = date.min if snapshot.is_empty(LEDGER) else distinct_dates(snapshot.read(LEDGER))[-1]
+        later = self._snapshots_after(folders.dates[0]) if newest_tried > folders.dates[0] else None
         delivery = self.feed.open_batches(folders, self.sources)
-        tried = [] if warehouse.snapshot().is_empty(LEDGER) else distinct_dates(warehouse.read(LEDGER))
-        newest = max(tried, default=date.min)
-        later = self._snapshots_after(dates[0]) if newest > dates[0] else None
-
-        checked = {}
-        for _, phase in groupby(sorted(delivery.sources, key=self._phase), self._phase):
-            sources = list(phase)
-            loads = (partial(self._load, source, delivery, later) for source in sources)
-            checked.update(zip(sources, run_together(warehouse.spark, loads) if self.side_by_side else [load() for load in loads]))
+        checked = self._load_sources(delivery, later)
 
         # A late batch is retried against today's dimensions, not against those of its own date.
-        OrphanRetry(warehouse, sorted({max(day, newest) for day in dates}), self.replay).run()
+        OrphanRetry(warehouse, sorted({max(day, newest_tried) for day in folders.dates}), self.replay).run()
 
         snapshot = warehouse.snapshot()
-        changes = [
-            *dimensions.extend_calendar(snapshot, dates),
-            Change(DAILY_LOG, _file_log(snapshot, checked, delivery)),
-            _ledger_entries(snapshot, folders, COMPLETE),
-        ]
+        entries = _file_log(snapshot, folders, checked, delivery).withColumn("started_at", started_at)
+        changes = [*dimensions.extend_calendar(snapshot, folders.dates), Change(DAILY_LOG, entries)]
         if delivery.bad_files is not None:
             changes.append(add_bad_files(snapshot, delivery.bad_files))
-        warehouse.publish(*changes)
-        timer.record(BATCH_DATE, "rows_read")
-        log.info("Batches %s to %s are complete", dates[0], dates[-1])
-
-    def _phase(self, source: Source) -> tuple[bool, bool]:
-        """Sources of one phase load side by side: insert-only before versioned, parents before children."""
-        return source.is_versioned, self.enforce_parents and bool(source.enforced_keys)
+        warehouse.publish(*changes, _ledger_entries(snapshot, folders, COMPLETE))
 
     def _snapshots_after(self, day: date) -> Delivery:
         """The completed snapshots of the versioned sources that a late date has to be merged in front of."""
         complete = complete_folders(self.warehouse.read(LEDGER), self.warehouse.scope)
         versioned = [source for source in self.sources if source.is_versioned]
-        return self.feed.open_batches(complete.where(F.col(BATCH_DATE) > day), versioned)
+        return self.feed.open_batches(BatchFolders.of(complete.where(F.col(BATCH_DATE) > day)), versioned)
 
-    def _check(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
-        scope = self.warehouse.scope
-        checked = validate(rows, source, self.rules, file=[*scope, BATCH_DATE])
-        for field in source.enforced_keys if self.enforce_parents else ():
-            parents = snapshot.read(dimension(source_named(field.parent)))
-            known = parents.withColumnRenamed("inserted_on", "known_from")
-            checked = reject_unknown_parents(checked, field, known, scope)
+    def _load_sources(self, delivery: Delivery, later: Delivery | None) -> dict[Source, DataFrame]:
+        """Prepare the sources side by side and publish them one by one, the versioned ones last.
+
+        Returns the validated rows of each. Sources whose parents are enforced wait for the others.
+        """
+        ordered = sorted(delivery.sources, key=lambda source: source.is_versioned)
+        waiting = [source for source in ordered if self.enforce_parents and source.enforced_keys]
+        checked = {}
+        for wave in ([source for source in ordered if source not in waiting], waiting):
+            prepare = partial(self._prepare, self.warehouse.snapshot(), delivery, later)
+            prepared = results_in_turn(self.warehouse.spark, (partial(prepare, source) for source in wave))
+            for (rows, written), source in zip(prepared, wave):
+                self.warehouse.commit(written)
+                checked[source] = rows
         return checked
 
-    def _load(self, source: Source, delivery: Delivery, later: Delivery | None) -> DataFrame:
-        """Publish one source's quarantine, vault and dimension rows, and return its validated rows."""
-        snapshot = self.warehouse.snapshot()
+    def _prepare(
+        self, snapshot: Snapshot, delivery: Delivery, later: Delivery | None, source: Source
+    ) -> tuple[DataFrame, list[Written]]:
+        """Validate one source, and write its quarantine, vault and dimension rows."""
         checked = materialize(self._check(snapshot, source, delivery.rows(source)))
-        clean = to_stored_types(split(checked)[0], source)
-        rejected = rejected_rows(checked, source, scope=self.warehouse.scope)
+        clean = to_stored_types(split(checked).clean, source)
+        steps = [
+            lambda: [add_bad_rows(snapshot, rejected_rows(checked, source, scope=snapshot.scope))],
+            lambda: dimensions.vault_people(snapshot, source, clean),
+            lambda: self._merge(snapshot, source, clean, later),
+        ]
+        written = map_together(self.warehouse.spark, lambda step: self.warehouse.write(*step()), steps)
+        return checked, list(chain.from_iterable(written))
 
-        steps = [lambda: [add_bad_rows(snapshot, rejected)], partial(self._merge, snapshot, source, clean, later)]
-        if source.personal:
-            steps.append(partial(dimensions.vault_people, snapshot, source, clean))
-        self.warehouse.publish(*(change for step in run_together(snapshot.warehouse.spark, steps) for change in step))
+    def _check(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
+        checked = validate(rows, source, self.rules, file=[*snapshot.scope, BATCH_DATE])
+        for field in source.enforced_keys if self.enforce_parents else ():
+            parents = snapshot.read(dimension(source_named(field.parent)))
+            known = parents.withColumnRenamed("inserted_on", "known_from")
+            checked = reject_unknown_parents(checked, field, known, snapshot.scope)
         return checked
 
-    def _merge(
-        self, snapshot: Snapshot, source: Source, clean: DataFrame, later: Delivery | None
-    ) -> list[Change]:
+    def _merge(self, snapshot: Snapshot, source: Source, clean: DataFrame, later: Delivery | None) -> list[Change]:
         if not source.is_versioned:
             merge = dimensions.overwrite_members if self.overwrite else dimensions.insert_members
             return merge(snapshot, source, clean)
         if later is not None and source in later.sources:
-            again, _ = split(self._check(snapshot, source, later.rows(source)))
+            again = split(self._check(snapshot, source, later.rows(source))).clean
             clean = clean.unionByName(to_stored_types(again, source))
         return dimensions.merge_versions(snapshot, source, clean, repair=later is not None)
 
 
-def _ledger_entries(snapshot: Snapshot, folders: DataFrame, status: str, reason: str | None = None) -> Change:
+def _ledger_entries(snapshot: Snapshot, folders: BatchFolders, status: str, reason: str | None = None) -> Change:
     entry = {"seq_no": F.lit(snapshot.version + 1), "status": F.lit(status), "reason": F.lit(reason)}
-    return Change(LEDGER, folders.withColumns(entry))
+    return Change(LEDGER, folders.rows.withColumns(entry))
+
 
+def _openings(snapshot: Snapshot, source: Source) -> DataFrame:
+    """One row per stored member or version, with the batch that brought it and whether its key `is_new`."""
+    if source.is_versioned:
+        stored = snapshot.read(*versions(source)).withColumnRenamed("start_date", BATCH_DATE)
+    else:
+        stored = snapshot.read(dimension(source)).withColumn(BATCH_DATE, F.col("inserted_on"))
+    return stored.select(*snapshot.scope, BATCH_DATE, (F.col(BATCH_DATE) == F.col("inserted_on")).alias("is_new"))
 
-def _file_log(snapshot: Snapshot, checked: dict[Source, DataFrame], delivery: Delivery) -> DataFrame:
+
+def _file_log(
+    snapshot: Snapshot, folders: BatchFolders, checked: dict[Source, DataFrame], delivery: Delivery
+) -> DataFrame:
     """What each file did.
 
     Keys and versions are counted in the stored dimensions, so the numbers are also right for a date
     that an earlier, failed attempt had partly loaded.
     """
-    scope = snapshot.warehouse.scope
-
-    def tally(rows: DataFrame, source: Source, day: Column, **counts: Column | int) -> DataFrame:
-        values = (F.lit(counts.get(name, 0)).cast("bigint").alias(name) for name in _COUNTS)
-        return rows.select(*scope, day.alias(BATCH_DATE), F.lit(source.name).alias("source"), *values)
-
-    tallies = []
-    for source, rows in checked.items():
-        tallies.append(tally(rows, source, F.col(BATCH_DATE), rows_read=1, rows_clean=is_clean()))
-        if source.is_versioned:
-            # Every version stands for a new key, except those that follow a closed one.
-            opened, closed = dimensions.all_versions(snapshot, source), snapshot.read(closed_versions(source))
-            tallies.append(tally(opened, source, F.col("start_date"), keys_added=1))
-            tallies.append(tally(closed, source, F.date_add("end_date", 1), keys_added=-1, versions_closed=1))
-        else:
-            tallies.append(tally(snapshot.read(dimension(source)), source, F.col("inserted_on"), keys_added=1))
+    folder = [*snapshot.scope, BATCH_DATE]
+
+    def tallies(source: Source) -> DataFrame:
+        verdicts = checked[source].select(*folder, is_clean().alias("is_clean"))
+        opened = _openings(snapshot, source).where(F.col(BATCH_DATE) >= folders.dates[0])
+        return union_all([verdicts, opened]).withColumn("source", F.lit(source.name))
 
     entries = []
-    if tallies:
-        totals = union_all(tallies).groupBy(*scope, BATCH_DATE, "source")
-        totals = totals.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        entries.append(totals.where(F.col("rows_read") > 0).withColumn("outcome", F.lit(OK)))
+    if checked:
+        files = union_all(map(tallies, checked)).groupBy(*folder, "source")
+        totals = files.agg(
+            F.lit(OK).alias("outcome"),
+            F.count("is_clean").alias("rows_read"),
+            F.count_if("is_clean").alias("rows_clean"),
+            F.count_if("is_new").alias("keys_added"),
+            F.count_if(~F.col("is_new")).alias("versions_closed"),
+        )
+        entries.append(totals.where(F.col("rows_read") > 0))
     if delivery.unusable is not None:
-        counts = {name: F.lit(0) for name in _COUNTS} | {"rows_read": F.col("rows_in")}
-        entries.append(delivery.unusable.withColumns(counts))
+        nothing = dict.fromkeys(("rows_clean", "keys_added", "versions_closed"), F.lit(0))
+        entries.append(delivery.unusable.withColumnRenamed("rows_in", "rows_read").withColumns(nothing))
     return union_all(entries).withColumn("rows_quarantined", F.col("rows_read") - F.col("rows_clean"))

@@ -1,89 +1,79 @@
 """Merging clean snapshot rows into the stored dimensions, the vault and the calendar.
 
-Each function reads one snapshot of the warehouse and returns the changes to publish, so that a caller
-can make several of them visible together.
+The merges read one snapshot of the warehouse and return the changes to publish, so that a caller can
+make several of them visible together. They take the rows of one date or of a whole backlog, and
+applying a date again changes nothing.
 """
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
-from tiffin.model.tables import DIM_DATE, Table, closed_versions, current_versions, dimension, vault
+from tiffin.model.tables import DIM_DATE, Table, dimension, vault, versions
 from tiffin.operators import scd
 from tiffin.operators.calendar import calendar_days, days_to_add
-from tiffin.operators.frames import union_all
 from tiffin.operators.ordering import number_rows
-from tiffin.session import run_together
+from tiffin.session import map_together
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
 
-def all_versions(snapshot: Snapshot, source: Source) -> DataFrame:
-    """A versioned dimension with its whole history."""
-    return snapshot.read(current_versions(source)).union(snapshot.read(closed_versions(source)))
+def load_dimensions(
+    warehouse: Warehouse, raw: RawTables, sources: Sequence[Source], dates: Column | None = None
+) -> Snapshot:
+    """Merge the archived snapshots, or those whose batch_date meets `dates`, into their dimensions.
+
+    This is the part of the daily job that facts depend on, without quarantine, vault and ledger.
+    """
+
+    def load(source: Source) -> None:
+        clean = raw.clean(source) if dates is None else raw.clean(source).where(dates)
+        merge = merge_versions if source.is_versioned else insert_members
+        warehouse.publish(*merge(warehouse.snapshot(), source, clean))
+
+    map_together(warehouse.spark, load, sources)
+    return warehouse.snapshot()
 
 
 def insert_members(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
     """Add unseen keys and leave known ones untouched."""
     table = dimension(source)
-    new = scd.unseen_members(snapshot.read(table), clean, [*snapshot.warehouse.scope, source.key])
+    new = scd.unseen_members(snapshot.read(table), clean, [*snapshot.scope, source.key])
     return [Change(table, new.withColumns(dict.fromkeys(("inserted_on", "changed_on"), F.col(BATCH_DATE))))]
 
 
 def overwrite_members(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
     """Add unseen keys and give known ones their latest values."""
     table = dimension(source)
-    merged = scd.overwrite_members(snapshot.read(table), clean, source, snapshot.warehouse.scope)
-    return [snapshot.replacing(table, merged)]
+    return [snapshot.replacing(table, scd.overwrite_members(snapshot.read(table), clean, source, snapshot.scope))]
 
 
-def merge_versions(
-    snapshot: Snapshot, source: Source, clean: DataFrame, repair: bool = False
-) -> list[Change]:
-    """Open and close versions. Closed versions are only read and rewritten to `repair` the history."""
-    scope = snapshot.warehouse.scope
-    current, closed = current_versions(source), closed_versions(source)
-    stored = all_versions(snapshot, source) if repair else snapshot.read(current)
+def merge_versions(snapshot: Snapshot, source: Source, clean: DataFrame, repair: bool = False) -> list[Change]:
+    """Open and close versions. Closed versions are only merged and rewritten to `repair` the history."""
+    current, closed = versions(source)
+    stored = snapshot.read(current, closed) if repair else snapshot.read(current)
     next_key = (_largest(snapshot, source.surrogate_key, current, closed) or 0) + 1
-    merged = scd.merge_versions(stored, clean, source, scope, repair)
-    versions = scd.with_surrogate_keys(merged, source, next_key, scope)
-    ended = versions.where(~F.col("is_current"))
+    merged = scd.merge_versions(stored, clean, source, snapshot.scope, repair)
+    keyed = scd.with_surrogate_keys(merged, source, next_key, snapshot.scope)
+    ended = keyed.where(~F.col("is_current"))
     return [
-        snapshot.replacing(current, versions.where("is_current")),
+        snapshot.replacing(current, keyed.where("is_current")),
         snapshot.replacing(closed, ended) if repair else Change(closed, ended),
     ]
 
 
-def merge_dimension(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
-    """Versions for a source with tracked columns, inserts for any other."""
-    return (merge_versions if source.is_versioned else insert_members)(snapshot, source, clean)
-
-
-def load_dimensions(
-    warehouse: Warehouse, raw: RawTables, sources: Sequence[Source], dates: Column | None = None
-) -> Snapshot:
-    """Merge the archived snapshots, or those whose batch_date meets `dates`, into their dimensions alone."""
-
-    def load(source: Source) -> None:
-        clean = raw.clean(source) if dates is None else raw.clean(source).where(dates)
-        warehouse.publish(*merge_dimension(warehouse.snapshot(), source, clean))
-
-    run_together(warehouse.spark, (partial(load, source) for source in sources))
-    return warehouse.snapshot()
-
-
 def vault_people(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
-    """Store the personal columns of each person who is not in the vault yet."""
-    table, scope = vault(source), snapshot.warehouse.scope
-    key = [*scope, source.key]
+    """Store the personal columns, if the source has any, of each person who is not in the vault yet."""
+    if not source.personal:
+        return []
+    table, key = vault(source), [*snapshot.scope, source.key]
     personal = clean.select(*key, *(field.name for field in source.personal), BATCH_DATE, "seq_no")
     new = scd.unseen_members(snapshot.read(table), personal, key)
     next_key = (_largest(snapshot, "pii_sk", table) or 0) + 1
-    numbered = number_rows(new, [BATCH_DATE, *scope, "seq_no"], "pii_sk", next_key)
+    numbered = number_rows(new, [BATCH_DATE, *snapshot.scope, "seq_no"], "pii_sk", next_key)
     return [Change(table, numbered.withColumnRenamed(BATCH_DATE, "stored_on"))]
 
 
@@ -95,6 +85,4 @@ def extend_calendar(snapshot: Snapshot, batch_dates: Iterable[date]) -> list[Cha
 
 def _largest(snapshot: Snapshot, column: str, *tables: Table):
     """The largest stored value of a column, None if the tables are empty."""
-    if all(map(snapshot.is_empty, tables)):
-        return None
-    return union_all(map(snapshot.read, tables)).agg(F.max(column)).first()[0]
+    return None if snapshot.is_empty(*tables) else snapshot.read(*tables).agg(F.max(column)).first()[0]

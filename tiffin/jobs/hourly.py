@@ -1,6 +1,8 @@
 """The hourly job: orders and tickets into the facts, the orphan stores and the quarantine."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,95 +11,98 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import date_in_effect, hours, time_literal
 from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows
 from tiffin.jobs.retry import OrphanRetry
-from tiffin.jobs.routing import FACTS, ORPHANS, Parents, attach_order, route_orders, route_tickets
-from tiffin.jobs.timing import RunTimer
+from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
+from tiffin.jobs.runs import HOURLY_RUN, recorded_run
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
-from tiffin.model.tables import FACT_ORDERS, HOURLY_LOG, LEDGER, SEEN_EVENTS
+from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, HOURLY_LOG, LEDGER, ORPHAN_TABLES, SEEN_EVENTS
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.facts import is_orphan, order_facts, ticket_facts
-from tiffin.operators.frames import union_all
-from tiffin.operators.ledger import complete_folders, distinct_dates
+from tiffin.operators.ledger import complete_dates
 from tiffin.operators.repeats import REPEATED, named_by, reject_repeats
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import is_clean, validate
-from tiffin.session import materialize, run_together
-from tiffin.sources.delivery import Delivery
-from tiffin.sources.landing import OK
-from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse
+from tiffin.session import map_together, materialize, run_together
+from tiffin.sources.delivery import OK, Delivery
+from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse, Written
 
 # The tables that together hold every key that a source has brought so far.
 _KEY_HOLDERS = {
-    ORDERS: (FACTS[ORDERS], ORPHANS[ORDERS]),
-    TICKETS: (FACTS[TICKETS], ORPHANS[TICKETS]),
+    ORDERS: (FACT_TABLES[ORDERS], ORPHAN_TABLES[ORDERS]),
+    TICKETS: (FACT_TABLES[TICKETS], ORPHAN_TABLES[TICKETS]),
     TICKET_EVENTS: (SEEN_EVENTS,),
 }
 
 
+class Timing(Enum):
+    """What the rows of a delivery that spans many hours may see."""
+
+    # A backfill: every ticket meets all orders, and every row the current dimensions.
+    ALL_AT_ONCE = auto()
+    # As if each folder had its own run: a ticket meets the orders of its own and earlier folders.
+    FOLDER_BY_FOLDER = auto()
+    # A replay on dimensions that are ahead of it: each row also meets the parents of its own hour, and
+    # the retries of the batches in between are made up for.
+    AS_IT_HAPPENED = auto()
+
+
 @dataclass(frozen=True)
 class HourlyJob:
-    """Loads hour folders, any number at a time, with the same result as one run per folder.
+    """Loads hour folders, any number at a time, orders before tickets.
 
     Every order and ticket ends in exactly one of the facts, the orphan store and the quarantine, and
-    loading a folder again adds nothing. Rows of other sources are only validated.
+    loading a folder again adds nothing to them. Rows of other sources are only validated. The counts of
+    each file go to the hourly log.
 
     Attributes:
         dimensions: The warehouse whose dimensions the facts point to, if it is not the same one.
         drop_repeats: Quarantine a key that an earlier folder has brought, rather than load it again.
-        replay: History is being replayed on dimensions that are ahead of it. Each row then meets the
-            parents of its own hour, and the retries of the batches in between are made up for.
         look_back_days: How far back to look for a key's earlier copy and a ticket's order. By default
             all history is searched. With a limit, an older repeat loads again, and the ticket of an
             older order is parked until the next daily retry.
     """
 
     warehouse: Warehouse
-    dimensions: Warehouse | None = None
+    timing: Timing = Timing.FOLDER_BY_FOLDER
     rules: RuleSet = STRICT
+    dimensions: Warehouse | None = None
     drop_repeats: bool = True
-    replay: bool = False
-    hour_by_hour: bool = True
     look_back_days: int | None = None
 
     def load(self, delivery: Delivery, progress: Progress | None = None) -> None:
         """Load a delivery. With `progress`, whatever a stream has already published for it is skipped."""
-        spark = self.warehouse.spark
-        timer = RunTimer(self.warehouse, "hourly", HOURLY_LOG)
-        now = time_literal(timer.started_at)
-        snapshot = self.warehouse.snapshot()
+        spark, snapshot = self.warehouse.spark, self.warehouse.snapshot()
 
-        def mark(part: str) -> Progress | None:
-            return progress and progress._replace(stream=f"{progress.stream}/{part}")
+        def mark(step: str) -> Progress | None:
+            return progress and progress.of(step)
 
-        sources = [source for source in delivery.sources if not snapshot.has_reached(mark(source.name))]
-        screens = (partial(self._screen, snapshot, source, delivery) for source in sources)
-        screened = dict(zip(sources, run_together(spark, screens)))
+        with recorded_run(self.warehouse, HOURLY_RUN) as now:
+            sources = [source for source in delivery.sources if not snapshot.has_reached(mark(source.name))]
+            screened = dict(zip(sources, map_together(spark, partial(self._screen, snapshot, delivery), sources)))
 
-        def store(source: Source) -> None:
-            self._store(source, screened[source], now, mark(source.name))
+            def store(source: Source) -> None:
+                self.warehouse.commit(self._write(source, screened[source], now), mark(source.name))
 
-        def store_facts() -> None:
-            for source in (ORDERS, TICKETS):
-                if source in screened:
-                    store(source)
-                if self.replay:
-                    self._replay_retries(source)
+            def store_facts() -> None:
+                for source in FACT_TABLES:
+                    if source in screened:
+                        store(source)
+                    self._make_up_for_retries(source)
 
-        steps = [store_facts, *(partial(store, source) for source in sources if source not in FACTS)]
-        if delivery.unusable is not None and not snapshot.has_reached(mark("files")):
-            steps.append(partial(self._store_unusable, snapshot, delivery, now, mark("files")))
-        run_together(spark, steps)
-        timer.record(FOLDER_HOUR, "rows_in")
+            def store_unusable() -> None:
+                if delivery.unusable is not None and not snapshot.has_reached(mark("files")):
+                    self.warehouse.publish(*_unusable(snapshot, delivery, now), progress=mark("files"))
 
-    def _screen(self, snapshot: Snapshot, source: Source, delivery: Delivery) -> DataFrame:
+            store_others = (partial(store, source) for source in sources if source not in FACT_TABLES)
+            run_together(spark, store_facts, store_unusable, *store_others)
+
+    def _screen(self, snapshot: Snapshot, delivery: Delivery, source: Source) -> DataFrame:
         """Validate a source's rows and, for the hourly sources, tell new keys from known ones."""
-        scope, rows = self.warehouse.scope, delivery.rows(source)
-        checked = validate(rows, source, self.rules, file=[*scope, FOLDER_HOUR])
+        rows = delivery.rows(source)
+        checked = validate(rows, source, self.rules, file=[*snapshot.scope, FOLDER_HOUR])
         if source in _KEY_HOLDERS:
-            identity = [*scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
-            holders = (snapshot.read(table) for table in _KEY_HOLDERS[source])
-            stored = union_all(holder.select(*scope, source.key, FOLDER_HOUR) for holder in holders)
-            stored = named_by(self._recent(stored, rows), rows, identity)
+            identity = [*snapshot.scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
+            stored = named_by(self._recent(snapshot.read(*_KEY_HOLDERS[source]), rows), rows, identity)
             checked = reject_repeats(checked, stored, identity, f"{REPEATED}:{source.key}")
         return materialize(checked)
 
@@ -106,54 +111,65 @@ class HourlyJob:
         if self.look_back_days is None:
             return history
         first = rows.agg(F.min(FOLDER_HOUR)).first()[0]
-        if first is None:
-            return history.limit(0)
         return history.where(F.col(FOLDER_HOUR) >= time_literal(first) - hours(24 * self.look_back_days))
 
-    def _store(self, source: Source, screened: DataFrame, now: Column, progress: Progress | None) -> None:
-        """Publish one source's facts, orphans, quarantine rows and log entries together."""
-        snapshot, scope = self.warehouse.snapshot(), self.warehouse.scope
-        changes = [add_bad_rows(snapshot, rejected_rows(screened, source, FOLDER_HOUR, scope))]
-        routed = None
-        if source in FACTS:
-            routed = materialize(self._route(snapshot, source, screened.where("is_new")))
-            loaded = routed.where(~is_orphan()).withColumns({"promoted_on": F.lit(None), "row_timestamp": now})
-            parked = routed.where(is_orphan()).withColumn("rejected_at", now)
-            changes += [Change(FACTS[source], loaded), Change(ORPHANS[source], parked)]
-        elif source == TICKET_EVENTS:
-            changes.append(Change(SEEN_EVENTS, screened.where("is_new")))
-        entries = _file_log(source, screened, routed, scope).withColumn("started_at", now)
-        self.warehouse.publish(*changes, Change(HOURLY_LOG, entries), progress=progress)
+    def _write(self, source: Source, screened: DataFrame, now: Column) -> list[Written]:
+        """Write one source's facts, orphans, quarantine rows and log entries, to be published together."""
+        warehouse, snapshot = self.warehouse, self.warehouse.snapshot()
+
+        def write_rejected() -> list[Written]:
+            return warehouse.write(add_bad_rows(snapshot, rejected_rows(screened, source, FOLDER_HOUR, snapshot.scope)))
+
+        def write_accepted() -> list[Written]:
+            routed, changes = None, []
+            if source in FACT_TABLES:
+                routed = materialize(self._route(snapshot, source, screened.where("is_new")))
+                loaded = routed.where(~is_orphan()).withColumns({"promoted_on": F.lit(None), "row_timestamp": now})
+                parked = routed.where(is_orphan()).withColumn("rejected_at", now)
+                changes = [Change(FACT_TABLES[source], loaded), Change(ORPHAN_TABLES[source], parked)]
+            elif source == TICKET_EVENTS:
+                changes = [Change(SEEN_EVENTS, screened.where("is_new"))]
+            entries = _file_log(source, screened, routed, snapshot.scope).withColumn("started_at", now)
+            return warehouse.write(*changes, Change(HOURLY_LOG, entries))
+
+        rejected, accepted = run_together(warehouse.spark, write_rejected, write_accepted)
+        return rejected + accepted
 
     def _route(self, snapshot: Snapshot, source: Source, new_rows: DataFrame) -> DataFrame:
-        scope = self.warehouse.scope
+        """Turn new rows into fact rows with surrogate keys and orphan flags."""
         parents = Parents(self.dimensions.snapshot() if self.dimensions else snapshot)
         typed = to_stored_types(new_rows, source)
-        as_of = date_in_effect(FOLDER_HOUR) if self.replay else None
+        as_of = date_in_effect(FOLDER_HOUR) if self.timing == Timing.AS_IT_HAPPENED else None
         if source == ORDERS:
-            return route_orders(order_facts(typed, scope), parents, as_of)
+            return route_orders(order_facts(typed, snapshot.scope), parents, as_of)
         orders = self._recent(snapshot.read(FACT_ORDERS), typed)
-        tickets = attach_order(ticket_facts(typed, scope), orders, scope)
-        order_came = F.col("order_loaded_at" if self.replay else "order_folder_hour")
-        return route_tickets(tickets, parents, order_came <= F.col(FOLDER_HOUR) if self.hour_by_hour else order_came.isNotNull(), as_of)
-
-    def _replay_retries(self, source: Source) -> None:
-        batches = complete_folders(self.warehouse.read(LEDGER), self.warehouse.scope)
-        OrphanRetry(self.warehouse, distinct_dates(batches), replay=True).retry(source)
-
-    def _store_unusable(
-        self, snapshot: Snapshot, delivery: Delivery, now: Column, progress: Progress | None
-    ) -> None:
-        """Quarantine the bad files, and log them along with those that did not come."""
-        nothing = dict.fromkeys(("rows_clean", "rows_repeated", "rows_loaded", "rows_parked"), F.lit(0))
-        entries = delivery.unusable.withColumns({**nothing, "rows_rejected": F.col("rows_in"), "started_at": now})
-        changes = add_bad_files(snapshot, delivery.bad_files), Change(HOURLY_LOG, entries)
-        self.warehouse.publish(*changes, progress=progress)
-
-
-def _file_log(
-    source: Source, screened: DataFrame, routed: DataFrame | None, scope: tuple[str, ...]
-) -> DataFrame:
+        tickets = attach_order(ticket_facts(typed, snapshot.scope), orders, snapshot.scope)
+        order_is_loaded = {
+            Timing.ALL_AT_ONCE: F.isnotnull("order_folder_hour"),
+            Timing.FOLDER_BY_FOLDER: F.col("order_folder_hour") <= F.col(FOLDER_HOUR),
+            Timing.AS_IT_HAPPENED: F.col("order_loaded_at") <= F.col(FOLDER_HOUR),
+        }
+        return route_tickets(tickets, parents, order_is_loaded[self.timing], as_of)
+
+    def _make_up_for_retries(self, source: Source) -> None:
+        """In a replay, give parked rows the retries of the batches that were applied ahead of them."""
+        snapshot = self.warehouse.snapshot()
+        if self.timing == Timing.AS_IT_HAPPENED and not snapshot.is_empty(LEDGER):
+            batches = complete_dates(snapshot.read(LEDGER), snapshot.scope)
+            OrphanRetry(self.warehouse, batches, replay=True).retry(source)
+
+
+def _unusable(snapshot: Snapshot, delivery: Delivery, now: Column) -> list[Change]:
+    """Quarantine the bad files, and log them along with those that did not come, now or earlier."""
+    file = [*snapshot.scope, FOLDER_HOUR, "source"]
+    not_to_miss = snapshot.read(HOURLY_LOG).select(*file, F.lit(NOT_FOUND).alias("outcome"))
+    unusable = delivery.unusable.join(not_to_miss, not_to_miss.columns, "left_anti")
+    nothing = dict.fromkeys(("rows_clean", "rows_repeated", "rows_loaded", "rows_parked"), F.lit(0))
+    entries = unusable.withColumns({**nothing, "rows_rejected": F.col("rows_in"), "started_at": now})
+    return [add_bad_files(snapshot, delivery.bad_files), Change(HOURLY_LOG, entries)]
+
+
+def _file_log(source: Source, screened: DataFrame, routed: DataFrame | None, scope: Sequence[str]) -> DataFrame:
     """The counts of each file. A repeat is quarantined, but counts as clean: there is no fault in it."""
     file = [*scope, FOLDER_HOUR]
     verdict = F.when(is_clean(), "clean").when(F.col("first_rule") == REPEATED, REPEATED).otherwise("rejected")

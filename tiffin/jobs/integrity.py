@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_sum
-from tiffin.jobs.dimensions import all_versions
-from tiffin.jobs.routing import FACTS, ORPHANS
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ORDERS, RESTAURANTS, TICKETS
-from tiffin.model.tables import FACT_ORDERS, HOURLY_LOG, dimension
+from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, HOURLY_LOG, ORPHAN_TABLES, dimension, versions
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
 from tiffin.storage.warehouse import Snapshot
@@ -22,24 +20,23 @@ def audit(snapshot: Snapshot) -> DataFrame:
     `doubled_rows` are stored more than once, `lost_rows` were logged as taken in but are neither facts
     nor parked, and `dangling_rows` are facts that point to something the snapshot does not hold.
     """
-    scope = snapshot.warehouse.scope
 
-    def versions(source: Source) -> DataFrame:
-        return all_versions(snapshot, source).select(source.surrogate_key)
+    def surrogate_keys(source: Source) -> DataFrame:
+        return snapshot.read(*versions(source)).select(source.surrogate_key)
 
-    restaurants = snapshot.read(dimension(RESTAURANTS)).select(*scope, RESTAURANTS.key)
-    orders = snapshot.read(FACT_ORDERS).select(*scope, ORDERS.key).distinct()
-    of_orders = _audit(snapshot, ORDERS, versions(CUSTOMERS), versions(DRIVERS), restaurants)
-    return of_orders.union(_audit(snapshot, TICKETS, versions(AGENTS), orders))
+    restaurants = snapshot.read(dimension(RESTAURANTS)).select(*snapshot.scope, RESTAURANTS.key)
+    orders = snapshot.read(FACT_ORDERS).select(*snapshot.scope, ORDERS.key).distinct()
+    of_orders = _audit(snapshot, ORDERS, surrogate_keys(CUSTOMERS), surrogate_keys(DRIVERS), restaurants)
+    return of_orders.union(_audit(snapshot, TICKETS, surrogate_keys(AGENTS), orders))
 
 
 def _audit(snapshot: Snapshot, source: Source, *parents: DataFrame) -> DataFrame:
-    identity = [*snapshot.warehouse.scope, source.key, FOLDER_HOUR]
-    facts = snapshot.read(FACTS[source]).withColumn("dangles", F.lit(False))
+    identity = [*snapshot.scope, source.key, FOLDER_HOUR]
+    facts = snapshot.read(FACT_TABLES[source]).withColumn("dangles", F.lit(False))
     for keys in parents:
         facts = lookup(facts, keys.withColumn("exists", F.lit(True)), keys.columns)
         facts = facts.withColumn("dangles", F.col("dangles") | F.isnull("exists")).drop("exists")
-    stored = union_all([facts.select(*identity, "dangles"), snapshot.read(ORPHANS[source]).select(*identity)])
+    stored = union_all([facts.select(*identity, "dangles"), snapshot.read(ORPHAN_TABLES[source]).select(*identity)])
     per_row = stored.groupBy(*identity).agg(
         F.count("*").alias("copies"), F.count("dangles").alias("facts"), F.count_if("dangles").alias("dangling")
     )

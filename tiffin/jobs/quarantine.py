@@ -1,21 +1,31 @@
-"""Setting rejected rows and files aside, each once however often it is submitted."""
+"""Setting rejected rows and files aside, each once however often it is submitted, and getting rows back."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import date_of, time_literal, utc_now
-from tiffin.model.fields import Source
+from tiffin.model.fields import FOLDER_TYPES, Source
 from tiffin.model.tables import BAD_FILES, BAD_ROWS, Table
-from tiffin.operators.validation import is_clean
+from tiffin.operators.casting import unparsed_columns
+from tiffin.operators.validation import is_missing, split
 from tiffin.storage.warehouse import Change, Snapshot
 
 
 def rejected_rows(
-    checked: DataFrame, source: Source, folder: str | None = None, scope: tuple[str, ...] = ()
+    checked: DataFrame, source: Source, folder: str | None = None, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The rejected rows of a validated frame, with their values as JSON so that all sources fit one table."""
-    folder = folder or source.folder
-    return checked.where(~is_clean()).select(
+    """The rejected rows of a validated frame, with their values as JSON so that all sources fit one table.
+
+    Missing values are left out of the JSON, which has no way to write NaN.
+    """
+    folder, unparsed = folder or source.folder, unparsed_columns(checked, source)
+    values = (
+        F.when(~is_missing(field, unparsed), F.col(field.name)).alias(field.name) if field.is_decimal else field.name
+        for field in source.fields
+    )
+    return split(checked).rejected.select(
         *scope,
         F.lit(source.name).alias("source"),
         date_of(folder).alias("run_date"),
@@ -24,12 +34,23 @@ def rejected_rows(
         F.col(source.key).cast("string").alias("record_key"),
         "first_rule",
         F.concat(F.lit(f"[{source.name}] "), "reasons").alias("rejection_reason"),
-        F.to_json(F.struct(*source.columns)).alias("payload"),
+        F.to_json(F.struct(*values)).alias("payload"),
     )
 
 
+def restored_rows(quarantined: DataFrame, source: Source, scope: Sequence[str] = ()) -> DataFrame:
+    """A source's quarantined rows with their delivered values as text, ready to be validated again."""
+    values = F.from_json("payload", ", ".join(f"{name} string" for name in source.columns))
+    folder = F.col("folder").cast(FOLDER_TYPES[source.folder]).alias(source.folder)
+    rows = quarantined.where(F.col("source") == source.name).withColumn("values", values)
+    # JSON has no number for infinity and spells it out, which would make a negative amount look unreadable.
+    amounts = [field.name for field in source.fields if field.is_decimal]
+    respelled = {name: F.replace(name, F.lit("Infinity"), F.lit("1e999")) for name in amounts}
+    return rows.select(*scope, "seq_no", folder, "values.*").withColumns(respelled)
+
+
 def add_bad_rows(snapshot: Snapshot, rejected: DataFrame) -> Change:
-    return _add_unseen(snapshot, BAD_ROWS, rejected, [*snapshot.warehouse.scope, "source", "folder", "seq_no"])
+    return _add_unseen(snapshot, BAD_ROWS, rejected, [*snapshot.scope, "source", "folder", "seq_no"])
 
 
 def add_bad_files(snapshot: Snapshot, bad_files: DataFrame) -> Change:

@@ -1,17 +1,17 @@
 """Giving parked orders and tickets another chance once new snapshots are in."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import batch_time, date_in_effect, time_literal, utc_now
-from tiffin.jobs.routing import FACTS, ORPHANS, Parents, attach_order, route_orders, route_tickets
+from tiffin.functions.times import batch_time, date_array, date_in_effect, time_literal, utc_now
+from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import AGENTS, ORDER_PARENTS, ORDERS, TICKETS
-from tiffin.model.tables import FACT_ORDERS
+from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, ORPHAN_TABLES
 from tiffin.operators.facts import is_orphan
 from tiffin.session import materialize
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
@@ -22,8 +22,9 @@ class OrphanRetry:
     """The retries that follow one or more daily batches, done in a single pass.
 
     A parked row is promoted by the first of the batches by which all its parents are known, and takes
-    the surrogate keys of that date, just as if a retry had followed each batch. Promoted rows enter
-    the facts and leave the orphan store in one step, so a stop loses and doubles nothing.
+    the surrogate keys of that date, just as if a retry had followed each batch. The others stay parked
+    with fresh flags. Promoted rows enter the facts and leave the orphan store in one step, so a stop
+    loses and doubles nothing.
 
     Attributes:
         batch_dates: The batches, all of which the dimensions already contain.
@@ -40,17 +41,17 @@ class OrphanRetry:
         self.retry(TICKETS)
 
     def retry(self, source: Source) -> None:
-        snapshot = self.warehouse.snapshot()
-        if not self.batch_dates or snapshot.is_empty(ORPHANS[source]):
+        snapshot, orphans = self.warehouse.snapshot(), ORPHAN_TABLES[source]
+        if not self.batch_dates or snapshot.is_empty(orphans):
             return
-        parked = snapshot.read(ORPHANS[source])
+        parked = snapshot.read(orphans)
         is_due = F.col(FOLDER_HOUR) < batch_time(self._last_batch) if self.replay else F.lit(True)
-        route: Callable[..., DataFrame] = self._route_orders if source == ORDERS else self._route_tickets
+        route = self._route_orders if source == ORDERS else self._route_tickets
         routed = materialize(route(parked.where(is_due), snapshot))
 
         promoted = routed.where(~is_orphan()).withColumn("row_timestamp", time_literal(utc_now()))
-        remaining = routed.where(is_orphan()).select(*parked.columns).union(parked.where(~is_due))
-        self.warehouse.publish(Change(FACTS[source], promoted), snapshot.replacing(ORPHANS[source], remaining))
+        remaining = routed.where(is_orphan()).selectExpr(*parked.columns).union(parked.where(~is_due))
+        self.warehouse.publish(Change(FACT_TABLES[source], promoted), snapshot.replacing(orphans, remaining))
 
     @property
     def _last_batch(self) -> Column:
@@ -63,7 +64,7 @@ class OrphanRetry:
 
     def _first_batch_from(self, ready: Column) -> Column:
         """A row that no batch finds ready is judged, and stays parked, as of the last."""
-        later = F.filter(F.lit(list(self.batch_dates)), lambda batch_date: batch_date >= ready)
+        later = F.filter(date_array(self.batch_dates), lambda batch_date: batch_date >= ready)
         return F.coalesce(F.array_min(later), self._last_batch)
 
     def _route_orders(self, orders: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -78,7 +79,7 @@ class OrphanRetry:
 
     def _route_tickets(self, tickets: DataFrame, snapshot: Snapshot) -> DataFrame:
         parents = Parents(snapshot)
-        tickets = attach_order(tickets, snapshot.read(FACT_ORDERS), self.warehouse.scope)
+        tickets = attach_order(tickets, snapshot.read(FACT_ORDERS), snapshot.scope)
         has_order = F.isnotnull("order_loaded_at")
         if self._uses_current_keys:
             return route_tickets(tickets.withColumn("promoted_on", self._last_batch), parents, has_order)

@@ -1,30 +1,20 @@
 """Looking up the parents of orders and tickets, which decides between the facts and the orphan store."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.jobs.dimensions import all_versions
 from tiffin.model.fields import FOLDER_HOUR, Source
-from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ORDER_PARENTS, ORDERS, TICKETS
-from tiffin.model.tables import (
-    FACT_ORDERS,
-    FACT_TICKETS,
-    ORPHAN_ORDERS,
-    ORPHAN_TICKETS,
-    current_versions,
-    dimension,
-)
+from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ORDER_PARENTS
+from tiffin.model.tables import dimension, members, versions
 from tiffin.operators.facts import flag_orphan_orders, flag_orphan_tickets, loaded_at
 from tiffin.operators.joins import lookup, lookup_as_of
 from tiffin.operators.ordering import first_per_key
 from tiffin.operators.repeats import named_by
 from tiffin.storage.warehouse import Snapshot
 
-FACTS = {ORDERS: FACT_ORDERS, TICKETS: FACT_TICKETS}
-ORPHANS = {ORDERS: ORPHAN_ORDERS, TICKETS: ORPHAN_TICKETS}
-
 
 @dataclass(frozen=True)
 class Parents:
@@ -32,35 +22,25 @@ class Parents:
 
     snapshot: Snapshot
 
-    def _key(self, source: Source) -> list[str]:
-        return [*self.snapshot.warehouse.scope, source.key]
-
-    def _members(self, source: Source, with_history: bool) -> DataFrame:
-        """Key, surrogate key and period. A member without versions is its own surrogate, and never ends."""
-        if not source.is_versioned:
-            return self.snapshot.read(dimension(source)).select(
-                *self._key(source),
-                F.col(source.key).alias(source.surrogate_key),
-                F.col("inserted_on").alias("start_date"),
-                F.lit(None).cast("date").alias("end_date"),
-            )
-        if with_history:
-            versions = all_versions(self.snapshot, source)
-        else:
-            versions = self.snapshot.read(current_versions(source))
-        return versions.select(*self._key(source), source.surrogate_key, "start_date", "end_date")
-
     def attach_key(self, rows: DataFrame, source: Source, as_of: Column | None) -> DataFrame:
         """Add the parent's surrogate key: the current one, or the one of the date `as_of`."""
-        members = self._members(source, with_history=as_of is not None)
+        key = [*self.snapshot.scope, source.key]
+        periods = self._periods(source, with_history=as_of is not None)
         if as_of is None:
-            return lookup(rows, members.drop("start_date", "end_date"), self._key(source))
-        return lookup_as_of(rows, members, self._key(source), as_of)
+            return lookup(rows, periods.select(*key, source.surrogate_key), key)
+        return lookup_as_of(rows, periods.select(*key, source.surrogate_key, "start_date", "end_date"), key, as_of)
 
     def attach_first_date(self, rows: DataFrame, source: Source, name: str) -> DataFrame:
         """Add the date from which the parent is known."""
-        members = self._members(source, with_history=True).groupBy(*self._key(source))
-        return lookup(rows, members.agg(F.min("start_date").alias(name)), self._key(source))
+        key = [*self.snapshot.scope, source.key]
+        return lookup(rows, self.snapshot.read(members(source)).select(*key, F.col("inserted_on").alias(name)), key)
+
+    def _periods(self, source: Source, with_history: bool) -> DataFrame:
+        """A member without versions is its own surrogate key, from its insertion on and without end."""
+        if source.is_versioned:
+            return self.snapshot.read(*versions(source)) if with_history else self.snapshot.read(members(source))
+        period = {"start_date": F.col("inserted_on"), "end_date": F.lit(None).cast("date")}
+        return self.snapshot.read(dimension(source)).withColumns({source.surrogate_key: F.col(source.key), **period})
 
 
 def route_orders(orders: DataFrame, parents: Parents, as_of: Column | None = None) -> DataFrame:
@@ -70,7 +50,7 @@ def route_orders(orders: DataFrame, parents: Parents, as_of: Column | None = Non
     return flag_orphan_orders(orders)
 
 
-def attach_order(tickets: DataFrame, fact_orders: DataFrame, scope: tuple[str, ...]) -> DataFrame:
+def attach_order(tickets: DataFrame, fact_orders: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add the `region_id` of each ticket's loaded order, and when that order came and was loaded.
 
     Should the facts hold an order twice, the earlier counts, so a ticket is never multiplied.

@@ -32,12 +32,14 @@ class Watch:
         self.start_hourly(every=None).awaitTermination()
 
     def run(self, poll_seconds: int = 60, clock: Callable[[], datetime] = datetime.now) -> None:
-        """Keep the stream running and apply batches as they fall due, until the stream is stopped."""
+        """Apply the batches that are due, then keep the stream running beside one daily run each morning."""
+        applied = last_due_date(clock())
+        self.daily.run(until=applied)
         stream = self.start_hourly(every=f"{poll_seconds} seconds")
         try:
-            while True:
-                self.daily.run(until=last_due_date(clock()))
-                if stream.awaitTermination(poll_seconds):
-                    return
+            while not stream.awaitTermination(poll_seconds):
+                if (due := last_due_date(clock())) > applied:
+                    self.daily.run(until=due)
+                    applied = due
         finally:
             stream.stop()

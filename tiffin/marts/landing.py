@@ -10,7 +10,8 @@ from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.ledger import pending_folders
 from tiffin.session import materialize
-from tiffin.sources.landing import NOT_FOUND, OK, in_batch_folders, in_hour_folders, source_name
+from tiffin.sources.delivery import NOT_FOUND, OK
+from tiffin.sources.landing import in_batch_folders, in_hour_folders, source_name
 
 
 def pending_batches(files: DataFrame, ledger: DataFrame) -> DataFrame:

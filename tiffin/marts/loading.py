@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_sum, money_sum, ratio
-from tiffin.functions.times import date_in_effect, date_of
+from tiffin.functions.times import date_array, date_in_effect, date_of
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import ORDER_PARENTS, ORDERS
 from tiffin.operators.casting import to_stored_types
@@ -108,7 +108,7 @@ def orphan_backlog(orders: DataFrame, histories: ParentHistories, batch_dates: S
     def meets(batch: Column) -> Column:
         return (batch > F.col("arrived_under")) & (batch <= F.coalesce("ready_on", batch))
 
-    batches = F.lit(list(batch_dates)).cast("array<date>")
+    batches = date_array(batch_dates)
     met = waits.withColumn(BATCH_DATE, F.explode(F.filter(batches, meets)))
     every_batch = orders.sparkSession.range(1, numPartitions=1).select(F.explode(batches).alias(BATCH_DATE))
     stays = ~F.col("ready_on").eqNullSafe(F.col(BATCH_DATE))

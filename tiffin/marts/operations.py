@@ -2,24 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_sum, money_sum, ratio
-from tiffin.functions.times import date_of, whole_seconds
-from tiffin.jobs.dimensions import all_versions
-from tiffin.jobs.routing import FACTS, ORPHANS
-from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.functions.times import date_of, hours, whole_seconds
+from tiffin.model import tables
+from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import CUSTOMERS, ORDERS, TICKETS
-from tiffin.model.tables import BAD_ROWS, FACT_ORDERS, ORPHAN_ORDERS, current_versions, vault
 from tiffin.operators.facts import loaded_at
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
+from tiffin.operators.ledger import FAILED, folder_states
+from tiffin.sources.delivery import OK
 from tiffin.storage.warehouse import Snapshot
 
-# How much time one folder of each job stands for.
-FOLDER_SECONDS = {"hourly": 3600, "daily": 24 * 3600}
-
 
 def fact_outcomes(snapshot: Snapshot) -> DataFrame:
     """Every order and ticket that was taken in: loaded `direct`, `retried` or still `parked`, and when."""
@@ -27,8 +24,8 @@ def fact_outcomes(snapshot: Snapshot) -> DataFrame:
     for source in (ORDERS, TICKETS):
         fact = [F.lit(source.name).alias("source"), F.col(source.key).alias("fact_id"), FOLDER_HOUR]
         way_in = F.when(F.isnull("promoted_on"), "direct").otherwise("retried").alias("outcome")
-        outcomes.append(snapshot.read(FACTS[source]).select(*fact, way_in, loaded_at().alias("loaded_at")))
-        outcomes.append(snapshot.read(ORPHANS[source]).select(*fact, F.lit("parked").alias("outcome")))
+        outcomes.append(snapshot.read(tables.FACT_TABLES[source]).select(*fact, way_in, loaded_at().alias("loaded_at")))
+        outcomes.append(snapshot.read(tables.ORPHAN_TABLES[source]).select(*fact, F.lit("parked").alias("outcome")))
     return union_all(outcomes)
 
 
@@ -36,9 +33,9 @@ def order_stores_by_date(snapshot: Snapshot) -> DataFrame:
     """Per date of arrival: the order rows in the facts, the orphan store and the quarantine."""
     run_date, store = date_of(FOLDER_HOUR).alias("run_date"), F.col("store")
     stores = {
-        "fact": snapshot.read(FACT_ORDERS).select(run_date, "order_amount"),
-        "orphan": snapshot.read(ORPHAN_ORDERS).select(run_date),
-        "quarantine": snapshot.read(BAD_ROWS).where(F.col("source") == ORDERS.name).select("run_date"),
+        "fact": snapshot.read(tables.FACT_ORDERS).select(run_date, "order_amount"),
+        "orphan": snapshot.read(tables.ORPHAN_ORDERS).select(run_date),
+        "quarantine": snapshot.read(tables.BAD_ROWS).where(F.col("source") == ORDERS.name).select("run_date"),
     }
     stored = union_all(rows.withColumn("store", F.lit(name)) for name, rows in stores.items())
     counts = (F.count_if(store == name).alias(f"{name}_rows") for name in stores)
@@ -50,8 +47,9 @@ def versions_by_start(snapshot: Snapshot, sources: Sequence[Source]) -> DataFram
     entries = []
     for source in sources:
         name = F.lit(source.name).alias("source")
-        entries.append(all_versions(snapshot, source).select(name, "start_date", "end_date", "is_current"))
-        entries.append(snapshot.read(vault(source)).select(name, F.col("stored_on").alias("start_date"), "pii_sk"))
+        versions, people = snapshot.read(*tables.versions(source)), snapshot.read(tables.vault(source))
+        entries.append(versions.select(name, "start_date", "end_date", "is_current"))
+        entries.append(people.select(name, F.col("stored_on").alias("start_date"), "pii_sk"))
     return (
         union_all(entries)
         .groupBy("source", "start_date")
@@ -66,9 +64,10 @@ def versions_by_start(snapshot: Snapshot, sources: Sequence[Source]) -> DataFram
 
 def _retried(before: Snapshot, after: Snapshot, source: Source, *of_fact: str) -> DataFrame:
     """The rows that were parked `before`, with where they are `after`."""
-    parked = before.read(ORPHANS[source]).drop("unmatched_fk_count")
-    promoted = after.read(FACTS[source]).where(F.isnotnull("promoted_on")).select(source.key, "promoted_on", *of_fact)
-    remaining = after.read(ORPHANS[source]).select(source.key, "rejection_reason", "unmatched_fk_count")
+    parked = before.read(tables.ORPHAN_TABLES[source]).drop("unmatched_fk_count")
+    promoted = after.read(tables.FACT_TABLES[source]).where(F.isnotnull("promoted_on"))
+    promoted = promoted.select(source.key, "promoted_on", *of_fact)
+    remaining = after.read(tables.ORPHAN_TABLES[source]).select(source.key, "rejection_reason", "unmatched_fk_count")
     fates = union_all([promoted, remaining]).withColumnRenamed("rejection_reason", "reason_after")
     compared = parked.withColumnRenamed("rejection_reason", "reason_before").join(fates, source.key)
     return compared.withColumn("promoted", F.isnotnull("promoted_on")).fillna(0, ["unmatched_fk_count"])
@@ -76,7 +75,7 @@ def _retried(before: Snapshot, after: Snapshot, source: Source, *of_fact: str) -
 
 def retried_orders(before: Snapshot, after: Snapshot) -> DataFrame:
     """How each parked order fared in a retry. The segment is found by the surrogate key that it was given."""
-    segments = after.read(current_versions(CUSTOMERS)).select("customer_sk", "segment_id")
+    segments = after.read(tables.members(CUSTOMERS)).select("customer_sk", "segment_id")
     return lookup(_retried(before, after, ORDERS, "customer_sk"), segments, "customer_sk").select(
         "order_id", "promoted", "reason_before", "reason_after", "unmatched_fk_count", "order_amount", "segment_id"
     )
@@ -89,14 +88,55 @@ def retried_tickets(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
-def throughput(run_times: DataFrame) -> DataFrame:
-    """Each run's speed. A run is behind if it took longer than the time that its folders stand for."""
-    period = F.create_map(*(F.lit(item) for entry in FOLDER_SECONDS.items() for item in entry))[F.col("job")]
-    covered = whole_seconds("first_folder", "last_folder") + period
-    return run_times.withColumns(
-        {
-            "rows_per_second": ratio("rows_in", "seconds"),
-            "covered_seconds": covered,
-            "is_behind": F.col("seconds") > covered,
-        }
+def orders_added(before: Snapshot, after: Snapshot) -> DataFrame:
+    """The orders that were taken in between two snapshots, as facts or parked."""
+    stores = (tables.FACT_ORDERS, tables.ORPHAN_ORDERS)
+    added = after.read(*stores).join(before.read(*stores), [*after.scope, "order_id"], "left_anti")
+    is_parked = F.isnotnull("rejected_at").alias("is_parked")
+    return added.select(*after.scope, "order_id", FOLDER_HOUR, "status", "order_amount", is_parked)
+
+
+def incidents(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
+    """What to alert on: failed runs, batches whose last attempt failed, and files whose last verdict is not OK."""
+    scope = snapshot.scope
+
+    def incident(rows: DataFrame, kind: Column, moment: str, detail: str, *place: str) -> DataFrame:
+        described = {"incident": kind, "moment": F.col(moment).cast("timestamp_ntz"), "detail": F.col(detail)}
+        return rows.withColumns(described).select(*described, *place)
+
+    batches = folder_states(snapshot.read(tables.LEDGER), scope).where(F.col("last_status") == FAILED)
+    found = [
+        incident(runs.where(F.isnotnull("error")), F.lit("RUN_FAILED"), "started_at", "error"),
+        incident(batches, F.lit("BATCH_FAILED"), BATCH_DATE, "last_reason", *scope),
+    ]
+    for table, folder in ((tables.DAILY_LOG, BATCH_DATE), (tables.HOURLY_LOG, FOLDER_HOUR)):
+        files = snapshot.read(table).groupBy(*scope, folder, "source")
+        verdicts = files.agg(F.max_by("outcome", "started_at").alias("outcome"))
+        found.append(incident(verdicts.where(F.col("outcome") != OK), F.col("outcome"), folder, "source", *scope))
+    return union_all(found)
+
+
+def throughput(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
+    """The volume and speed of each run that logged files.
+
+    A run is behind if it took longer than the time that its folders stand for: at that pace the next
+    ones pile up.
+    """
+
+    def files(table: tables.Table, folder: str, rows: str, period_hours: int) -> DataFrame:
+        start = F.col(folder).cast("timestamp_ntz")
+        period = [start.alias("folder"), (start + hours(period_hours)).alias("until")]
+        return snapshot.read(table).select("started_at", *period, F.col(rows).alias("rows_in"), "rows_clean")
+
+    logged = files(tables.HOURLY_LOG, FOLDER_HOUR, "rows_in", 1)
+    logged = logged.union(files(tables.DAILY_LOG, BATCH_DATE, "rows_read", 24))
+    volumes = logged.groupBy("started_at").agg(
+        F.min("folder").alias("first_folder"),
+        F.max("folder").alias("last_folder"),
+        F.count_if(F.col("rows_in") > 0).alias("files"),
+        F.sum("rows_in").alias("rows_in"),
+        ratio(F.sum("rows_clean") * 100, F.sum("rows_in")).alias("acceptance_pct"),
+        whole_seconds(F.min("folder"), F.max("until")).alias("covered_seconds"),
     )
+    pace = {"rows_per_second": ratio("rows_in", "seconds"), "is_behind": F.col("seconds") > F.col("covered_seconds")}
+    return runs.join(volumes, "started_at").withColumns(pace)

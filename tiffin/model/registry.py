@@ -200,7 +200,8 @@ VERSIONED = (CUSTOMERS, DRIVERS, AGENTS)
 ENTITIES = (*VERSIONED, RESTAURANTS)
 CODE_LISTS = (CITIES, SEGMENTS, CATEGORIES, TEAMS, REASON_CATEGORIES, PRIORITIES, CHANNELS)
 LOOKUPS = (REGIONS, REASONS, *CODE_LISTS)
-SNAPSHOTS = (*ENTITIES, *LOOKUPS)
+SNAPSHOTS = (*LOOKUPS, *ENTITIES)
+SOURCES = (*SNAPSHOTS, *HOURLY)
 
 ORDER_PARENTS = (CUSTOMERS, RESTAURANTS, DRIVERS)
 # What the daily job loads unless told otherwise.
@@ -209,7 +210,7 @@ DAILY = (SEGMENTS, CATEGORIES, TEAMS, REGIONS, CITIES, RESTAURANTS, REASONS, PRI
 SITE_DAILY = (*ENTITIES, REGIONS, REASONS)
 SITE_SOURCES = (*SITE_DAILY, *HOURLY)
 
-_BY_NAME = {source.name: source for source in (*HOURLY, *SNAPSHOTS)}
+_BY_NAME = {source.name: source for source in SOURCES}
 
 
 def source_named(name: str) -> Source:

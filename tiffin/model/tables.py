@@ -1,9 +1,11 @@
 """The stored tables: a galaxy schema, the vault, the orphan stores, the quarantine and the logs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from tiffin.model.fields import FOLDER_TYPES, Field, Source
+from tiffin.model.registry import ORDERS, TICKETS
 
 # Areas are separate folders, so that each can have its own location and access rights.
 WAREHOUSE = "warehouse"
@@ -32,6 +34,17 @@ class Table:
     key: tuple[str, ...] = ()
     scoped: bool = True
 
+    def columns_in(self, scope: Sequence[str]) -> dict[str, str]:
+        """The columns as a warehouse of that scope stores them."""
+        return dict.fromkeys(scope if self.scoped else (), "string") | self.columns
+
+
+class Versions(NamedTuple):
+    """A dimension with history. Every merge rewrites the `current` versions, but only appends `closed` ones."""
+
+    current: Table
+    closed: Table
+
 
 def _stored(fields: Iterable[Field]) -> dict[str, str]:
     return {each.name: each.stored_type for each in fields}
@@ -43,28 +56,21 @@ def dimension(source: Source) -> Table:
     return Table(f"dim_{source.entity}", WAREHOUSE, {**columns, "inserted_on": "date", "changed_on": "date"})
 
 
-def _version_columns(source: Source) -> dict[str, str]:
-    return {
-        source.surrogate_key: "bigint",
-        source.key: "bigint",
-        **_stored(source.attributes),
-        "start_date": "date",
-        "end_date": "date",
-        "is_current": "boolean",
-    }
+def versions(source: Source) -> Versions:
+    """The dimension of a source with tracked columns. `inserted_on` is the start of a key's first version."""
+    keys = {source.surrogate_key: "bigint", source.key: "bigint"}
+    period = {"start_date": "date", "end_date": "date", "is_current": "boolean", "inserted_on": "date"}
+    columns = {**keys, **_stored(source.attributes), **period}
+    return Versions(*(Table(f"dim_{source.entity}_{state}", WAREHOUSE, columns) for state in Versions._fields))
 
 
-def current_versions(source: Source) -> Table:
-    """The open version of each member of a versioned dimension; rewritten by every merge."""
-    return Table(f"dim_{source.entity}_current", WAREHOUSE, _version_columns(source))
-
-
-def closed_versions(source: Source) -> Table:
-    """The ended versions of a versioned dimension; ordinary merges only append to it."""
-    return Table(f"dim_{source.entity}_closed", WAREHOUSE, _version_columns(source))
+def members(source: Source) -> Table:
+    """The table that has one row for each known key of a source."""
+    return versions(source).current if source.is_versioned else dimension(source)
 
 
 def vault(source: Source) -> Table:
+    """A source's personal columns, once per person."""
     columns = {"pii_sk": "bigint", source.key: "bigint", **_stored(source.personal), "stored_on": "date"}
     return Table(f"dim_{source.entity}_pii", VAULT, columns)
 
@@ -206,6 +212,10 @@ ORPHAN_TICKETS = Table(
     {**TICKET_COLUMNS, "is_order_id_orphan": "boolean", "is_agent_sk_orphan": "boolean", **_PARKED},
 )
 
+# Orders come first, because tickets need them.
+FACT_TABLES = {ORDERS: FACT_ORDERS, TICKETS: FACT_TICKETS}
+ORPHAN_TABLES = {ORDERS: ORPHAN_ORDERS, TICKETS: ORPHAN_TICKETS}
+
 BAD_ROWS = Table(
     "bad_rows",
     QUARANTINE,
@@ -258,6 +268,7 @@ DAILY_LOG = Table(
         "rows_quarantined": "bigint",
         "keys_added": "bigint",
         "versions_closed": "bigint",
+        "started_at": "timestamp_ntz",
     },
 )
 HOURLY_LOG = Table(
@@ -276,20 +287,7 @@ HOURLY_LOG = Table(
         "started_at": "timestamp_ntz",
     },
 )
-RUN_TIMES = Table(
-    "run_times",
-    LOGS,
-    {
-        "job": "string",
-        "started_at": "timestamp_ntz",
-        "seconds": "double",
-        "first_folder": "timestamp_ntz",
-        "last_folder": "timestamp_ntz",
-        "files": "bigint",
-        "rows_in": "bigint",
-    },
-    scoped=False,
-)
+RUNS = Table("runs", LOGS, {"job": "string", "started_at": "timestamp_ntz", "seconds": "double", "error": "string"})
 
 HOUR_FOLDERS = Table(
     "hour_folders",

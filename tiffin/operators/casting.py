@@ -46,7 +46,7 @@ def comparable(field: Field) -> Column:
 
 
 def with_type_violations(clean: DataFrame, source: Source) -> DataFrame:
-    """Add `violations`: the delivered values that are valid but too long or too large to be stored."""
+    """Cast delivered rows to their stored types, and list as `violations` the values too long or too large."""
     unparsed = unparsed_columns(clean, source)
 
     def violation(field: Field) -> Column:
@@ -64,11 +64,9 @@ def with_type_violations(clean: DataFrame, source: Source) -> DataFrame:
         return F.when(found, entry)
 
     limited = [field for field in source.fields if field.kept and (field.is_decimal or field.max_length)]
-    return clean.withColumn("violations", F.array_compact(F.array(*map(violation, limited))))
+    return to_stored_types(clean.withColumn("violations", F.array_compact(F.array(*map(violation, limited)))), source)
 
 
-def split_by_fit(clean: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The rows that fit, cast to their stored types, and one row for each value that does not."""
-    judged = with_type_violations(clean, source)
-    fitting = to_stored_types(judged.where(F.size("violations") == 0).drop("violations"), source)
-    return fitting, judged.select(F.lit(source.name).alias("source"), "seq_no", F.inline("violations"))
+def split_by_fit(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From `with_type_violations`: the rows that fit, and one row for each value that does not."""
+    return judged.where(F.size("violations") == 0).drop("violations"), judged.select("seq_no", F.inline("violations"))

@@ -34,3 +34,7 @@ def complete_folders(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def distinct_dates(rows: DataFrame) -> list[date]:
     """The batch dates that occur, oldest first. The calendar bounds them, however many rows there are."""
     return sorted(row[BATCH_DATE] for row in rows.select(BATCH_DATE).distinct().collect())
+
+
+def complete_dates(ledger: DataFrame, scope: Sequence[str] = ()) -> list[date]:
+    return distinct_dates(complete_folders(ledger, scope))

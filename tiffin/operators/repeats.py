@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import FOLDER_HOUR
+from tiffin.operators.frames import union_all
 from tiffin.operators.validation import is_clean, reject
 
 REPEATED = "repeated"
@@ -14,8 +15,8 @@ REPEATED = "repeated"
 def named_by(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The part of a long history whose keys occur in a short delivery.
 
-    An outer or anti join from the delivery would have to shuffle all of the history. This way round
-    Spark can broadcast the delivery's keys when they are few, and then only scans it.
+    An outer or anti join from the delivery would have to shuffle all of the history. This way around
+    Spark can broadcast the delivery's keys when it finds them few, and then only scans the history.
     """
     return history.join(rows.select(*key).distinct(), list(key), "left_semi")
 
@@ -24,12 +25,17 @@ def reject_repeats(checked: DataFrame, stored: DataFrame, identity: Sequence[str
     """Reject clean rows whose identity is stored from, or first came in, another folder.
 
     Also adds `is_new`, which is false for a row that is itself stored already, so that loading a
-    folder again adds nothing. Only clean rows are shuffled, and a key has at most one per folder.
+    folder again adds nothing. A key has at most one clean row per folder; its rejected rows, which
+    nothing bounds, are salted with their place in the file.
     """
-    stored = stored.select(*identity, F.col(FOLDER_HOUR).alias("_stored_from"))
-    clean = checked.where(is_clean()).join(stored, list(identity), "left")
-    first_folder = F.coalesce("_stored_from", F.min(FOLDER_HOUR).over(Window.partitionBy(*identity)))
-    clean = clean.withColumn("_repeats", F.col(FOLDER_HOUR) != first_folder)
-    screened = reject(clean, F.col("_repeats"), REPEATED, reason)
-    screened = screened.select(*checked.columns, (is_clean() & F.isnull("_stored_from")).alias("is_new"))
-    return screened.union(checked.where(~is_clean()).withColumn("is_new", F.lit(False)))
+    rows = union_all([checked, stored.select(*identity, F.col(FOLDER_HOUR).alias("_stored_from"))])
+    same_key = Window.partitionBy(*identity, F.when(~is_clean(), F.col("seq_no")))
+    stored_from = F.min("_stored_from").over(same_key)
+    compared = rows.withColumns(
+        {
+            "_is_stored": stored_from.isNotNull(),
+            "_repeats": F.col(FOLDER_HOUR) != F.coalesce(stored_from, F.min(FOLDER_HOUR).over(same_key)),
+        }
+    )
+    screened = reject(compared.where(F.isnull("_stored_from")), F.col("_repeats"), REPEATED, reason)
+    return screened.select(*checked.columns, (is_clean() & ~F.col("_is_stored")).alias("is_new"))

@@ -81,13 +81,17 @@ def merge_versions(
     """
     key = [*scope, source.key]
     attributes = [field.name for field in source.attributes]
-    observed = clean.select(*key, *attributes, F.col(BATCH_DATE).alias("start_date"), "seq_no")
-    rows = union_all([stored.drop("end_date", "is_current"), observed])
+    dated = [F.col(BATCH_DATE).alias(name) for name in ("start_date", "inserted_on")]
+    rows = union_all([stored.drop("end_date", "is_current"), clean.select(*key, *attributes, *dated, "seq_no")])
     if not repair:
         rows = _not_before_stored(rows, key, "start_date")
 
-    same_date = Window.partitionBy(*key).orderBy("start_date").rangeBetween(0, 0)
-    rows = rows.withColumn(source.surrogate_key, F.max(source.surrogate_key).over(same_date))
+    so_far = Window.partitionBy(*key).orderBy("start_date")
+    inherited = {
+        source.surrogate_key: F.max(source.surrogate_key).over(so_far.rangeBetween(0, 0)),
+        "inserted_on": F.min("inserted_on").over(so_far),
+    }
+    rows = rows.withColumns(inherited)
     daily = changes_only(rows, key, ["start_date", F.asc_nulls_last("seq_no")], ["start_date"])
     openings = changes_only(daily, key, ["start_date"], [comparable(field) for field in source.tracked])
     return with_end_dates(openings, key).withColumn("is_current", F.isnull("end_date"))

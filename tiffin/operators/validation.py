@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ class Check:
     failed: Column
 
 
+class Split(NamedTuple):
+    clean: DataFrame
+    rejected: DataFrame
+
+
 def is_missing(field: Field, unparsed: frozenset[str] = frozenset()) -> Column:
     """Whether a delivered value is null or NaN. The empty text is a value."""
     value = F.col(field.name)
@@ -115,9 +121,7 @@ def passes_row_checks(rows: DataFrame, source: Source, rules: RuleSet = STRICT)
     return ~F.coalesce(failed, F.lit(False))
 
 
-def validate(
-    rows: DataFrame, source: Source, rules: RuleSet = STRICT, file: Sequence[str] | None = None
-) -> DataFrame:
+def validate(rows: DataFrame, source: Source, rules: RuleSet = STRICT, file: Sequence[str] | None = None) -> DataFrame:
     """Keep every row as delivered, and add `first_rule` and `reasons`, both null for a clean row.
 
     `file` names the columns that tell files apart; by default that is the source's folder.
@@ -126,8 +130,9 @@ def validate(
     it in one step, but would bring all copies of one key, or all null keys, to a single task.
     """
     checks = row_checks(rows, source, rules)
-    is_copy = F.col("seq_no") > F.col("_first_seq_no")
-    checks.append(Check(DUPLICATE, source.key, duplicate_reason(source), is_copy))
+
+    def failures(rule: str) -> Column:
+        return F.concat_ws("; ", *(F.when(check.failed, check.reason) for check in checks if check.rule == rule))
 
     keyed = rows.withColumn("_file_key", F.struct(*(file or [source.folder]), source.key))
     repeated_keys = (
@@ -135,22 +140,24 @@ def validate(
         .agg(F.min("seq_no").alias("_first_seq_no"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
+    judged = keyed.withColumns({f"_{rule}": failures(rule) for rule in (MISSING, TYPE, BUSINESS)})
+    found = {rule: F.nullif(F.col(f"_{rule}"), F.lit("")) for rule in (MISSING, TYPE, BUSINESS)}
+    found[DUPLICATE] = F.when(F.col("seq_no") > F.col("_first_seq_no"), duplicate_reason(source))
 
-    def failures(rule: str) -> Column:
-        reasons = [F.when(check.failed, check.reason) for check in checks if check.rule == rule]
-        return F.concat_ws("; ", *reasons).alias(f"_{rule}")
-
-    in_order = (MISSING, DUPLICATE, TYPE, BUSINESS)
-    judged = lookup(keyed, repeated_keys, "_file_key").select(*rows.columns, *map(failures, in_order))
-    found = {rule: F.nullif(F.col(f"_{rule}"), F.lit("")) for rule in in_order}
     first_tier = F.nullif(F.concat_ws("; ", found[MISSING], found[DUPLICATE]), F.lit(""))
-    return judged.select(
+    first_rule = F.coalesce(*(F.when(found[rule].isNotNull(), rule) for rule in (MISSING, DUPLICATE, TYPE, BUSINESS)))
+    return lookup(judged, repeated_keys, "_file_key").select(
         *rows.columns,
-        F.coalesce(*(F.when(found[rule].isNotNull(), rule) for rule in in_order)).alias("first_rule"),
+        first_rule.alias("first_rule"),
         F.coalesce(first_tier, found[TYPE], found[BUSINESS]).alias("reasons"),
     )
 
 
+def as_passed(clean: DataFrame) -> DataFrame:
+    """Rows that are known to be clean, in the shape that `validate` gives."""
+    return clean.withColumns(dict.fromkeys(("first_rule", "reasons"), F.lit(None).cast("string")))
+
+
 def is_clean() -> Column:
     """Whether a validated row passed."""
     return F.isnull("first_rule")
@@ -172,18 +179,12 @@ def reject(checked: DataFrame, failed: Column, rule: str, reason: str) -> DataFr
     )
 
 
-def split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split(checked: DataFrame) -> Split:
     """The clean and the rejected rows of a validated frame, which together are all of it."""
-    return checked.where(is_clean()).drop("first_rule", "reasons"), checked.where(~is_clean())
+    return Split(checked.where(is_clean()).drop("first_rule", "reasons"), checked.where(~is_clean()))
 
 
-def clean_rows(
-    rows: DataFrame,
-    source: Source,
-    rules: RuleSet = STRICT,
-    file: Sequence[str] | None = None,
-    as_delivered: bool = False,
-) -> DataFrame:
+def clean_rows(rows: DataFrame, source: Source, rules: RuleSet = STRICT, as_delivered: bool = False) -> DataFrame:
     """Only the clean rows, in their stored types unless `as_delivered`.
 
     This is cheaper than `validate` when nobody asks for the reasons: one scan, and a shuffle that
@@ -192,7 +193,7 @@ def clean_rows(
     judged = rows.withColumn("_passes", passes_row_checks(rows, source, rules))
     if not as_delivered:
         judged = to_stored_types(judged, source)
-    firsts = first_per_key(judged, [source.key, *(file or [source.folder])], ["seq_no"])
+    firsts = first_per_key(judged, [source.key, source.folder], ["seq_no"])
     return firsts.where("_passes").drop("_passes")
 
 

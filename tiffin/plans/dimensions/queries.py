@@ -8,7 +8,7 @@ from tiffin.jobs.daily import DailyJob
 from tiffin.marts import history
 from tiffin.model.fields import BATCH_DATE, Source
 from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ENTITIES, LOOKUPS, RESTAURANTS, VERSIONED
-from tiffin.model.tables import DIM_DATE, dimension
+from tiffin.model.tables import DIM_DATE, dimension, versions
 from tiffin.operators.frames import union_all
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Warehouse
@@ -17,14 +17,15 @@ from tiffin.storage.warehouse import Warehouse
 def _versions(spark: SparkSession, data_dir: str, root: str | None, source: Source) -> DataFrame:
     snapshot = dimensions.load_dimensions(Warehouse(spark, root), RawTables(spark, data_dir), [source])
     attributes = [field.name for field in source.attributes]
-    versions = dimensions.all_versions(snapshot, source)
-    return versions.select(source.key, "start_date", source.surrogate_key, *attributes, "end_date", "is_current")
+    stored = snapshot.read(*versions(source))
+    return stored.select(source.key, "start_date", source.surrogate_key, *attributes, "end_date", "is_current")
 
 
 def scd2_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the history of each customer's segment as dated versions."""
-    versions = _versions(spark, data_dir, root, CUSTOMERS)
-    return versions.select(*versions.columns[:4], "gender", "signup_date", "end_date", "is_current")
+    return _versions(spark, data_dir, root, CUSTOMERS).select(
+        "customer_id", "start_date", "customer_sk", "segment_id", "gender", "signup_date", "end_date", "is_current"
+    )
 
 
 def scd2_drivers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def scd2_late_snapshot(spark: SparkSession, data_dir: str, root: str | None = No
     before = dimensions.load_dimensions(warehouse, raw, [DRIVERS], F.col(BATCH_DATE) != late)
     from_then_on = raw.clean(DRIVERS).where(F.col(BATCH_DATE) >= late)
     after = warehouse.publish(*dimensions.merge_versions(before, DRIVERS, from_then_on, repair=True))
-    return history.version_changes(*(dimensions.all_versions(each, DRIVERS) for each in (before, after)), DRIVERS)
+    return history.version_changes(before.read(*versions(DRIVERS)), after.read(*versions(DRIVERS)), DRIVERS)
 
 
 def scd1_insert_restaurants(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

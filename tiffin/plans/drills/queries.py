@@ -17,7 +17,7 @@ from tiffin.jobs.hourly import HourlyJob
 from tiffin.jobs.integrity import audit
 from tiffin.jobs.retry import OrphanRetry
 from tiffin.marts import operations
-from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import DRIVERS, ENTITIES, ORDER_PARENTS, ORDERS, TICKETS, VERSIONED
 from tiffin.model.tables import FACT_ORDERS
 from tiffin.operators.frames import union_all
@@ -57,7 +57,7 @@ def daily_batch_resume(spark: SparkSession, data_dir: str, root: str | None = No
     """Let the first date fail between its customers and its drivers, restart, and count what is stored."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
     with suppress(PlannedStop):
-        DailyJob(warehouse, _FeedOutage(raw, DRIVERS), VERSIONED, side_by_side=False).run(dates_per_pass=1)
+        DailyJob(warehouse, _FeedOutage(raw, DRIVERS), VERSIONED).run(dates_per_pass=1)
 
     reopened = Warehouse(spark, warehouse.root)
     DailyJob(reopened, raw, VERSIONED).run()
@@ -90,7 +90,7 @@ def rerun_one_date(
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
     run_date = run_date or _busiest_date(raw.rows(ORDERS))
     if run_date is not None:
-        load_dimensions(warehouse, raw, ORDER_PARENTS, F.col("batch_date") <= run_date)
+        load_dimensions(warehouse, raw, ORDER_PARENTS, F.col(BATCH_DATE) <= run_date)
         for _ in range(2):
             HourlyJob(warehouse).load(raw.delivery([ORDERS]).on_date(run_date))
     by_folder = warehouse.read(FACT_ORDERS).groupBy(FOLDER_HOUR, "order_date_id")
@@ -111,7 +111,7 @@ def concurrent_batch_and_stream(spark: SparkSession, data_dir: str, root: str |
     """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
     dates = raw.batch_dates(ENTITIES)
-    load_dimensions(warehouse, raw, ENTITIES, F.col("batch_date").isin(dates[:1]))
+    load_dimensions(warehouse, raw, ENTITIES, F.col(BATCH_DATE).isin(dates[:1]))
     seen = {}
 
     def load_hours(delivery: Delivery, progress: Progress) -> None:
@@ -123,7 +123,7 @@ def concurrent_batch_and_stream(spark: SparkSession, data_dir: str, root: str |
         seen["after the daily run"] = warehouse.snapshot()
 
     stream = watch_archive(raw, (ORDERS, TICKETS), warehouse, in_spans(load_hours, 2))
-    run_together(spark, [load_days, stream.awaitTermination])
+    run_together(spark, load_days, stream.awaitTermination)
     OrphanRetry(warehouse, dates[-1:]).run()
     seen["at rest"] = warehouse.snapshot()
     return union_all(audit(snapshot).select(F.lit(moment).alias("moment"), "*") for moment, snapshot in seen.items())

@@ -5,13 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.jobs.dimensions import load_dimensions
-from tiffin.jobs.hourly import HourlyJob
+from tiffin.jobs.dimensions import extend_calendar, load_dimensions
+from tiffin.jobs.hourly import HourlyJob, Timing
 from tiffin.jobs.retry import OrphanRetry
-from tiffin.marts import loading, operations, stars
+from tiffin.jobs.upkeep import reload_quarantined
+from tiffin.marts import galaxy, loading, operations, stars
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
-from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ENTITIES, ORDER_PARENTS, ORDERS, TICKETS
+from tiffin.model.registry import (
+    AGENTS,
+    CITIES,
+    CUSTOMERS,
+    DRIVERS,
+    ENTITIES,
+    ORDER_PARENTS,
+    ORDERS,
+    REGIONS,
+    SEGMENTS,
+    TICKETS,
+)
 from tiffin.model.tables import FACT_ORDERS, FACT_TICKETS, ORPHAN_ORDERS, ORPHAN_TICKETS
+from tiffin.session import run_together
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Snapshot, Warehouse
 
@@ -20,10 +33,10 @@ def _parents_of(facts: Sequence[Source]) -> Sequence[Source]:
     return ENTITIES if TICKETS in facts else ORDER_PARENTS
 
 
-def _load(raw: RawTables, warehouse: Warehouse, facts: Sequence[Source], **options) -> Snapshot:
+def _load(raw: RawTables, warehouse: Warehouse, facts: Sequence[Source], timing: Timing) -> Snapshot:
     """Apply all snapshots of the parents, then load all hour folders."""
     load_dimensions(warehouse, raw, _parents_of(facts))
-    HourlyJob(warehouse, **options).load(raw.delivery(facts))
+    HourlyJob(warehouse, timing).load(raw.delivery(facts))
     return warehouse.snapshot()
 
 
@@ -33,7 +46,7 @@ def _park_and_retry(raw: RawTables, warehouse: Warehouse, facts: Sequence[Source
     dates = raw.batch_dates(parents)
     is_first = F.col(BATCH_DATE).isin(dates[:1])
     load_dimensions(warehouse, raw, parents, is_first)
-    HourlyJob(warehouse, hour_by_hour=False).load(raw.delivery(facts))
+    HourlyJob(warehouse, Timing.ALL_AT_ONCE).load(raw.delivery(facts))
     before = load_dimensions(warehouse, raw, parents, ~is_first)
     OrphanRetry(warehouse, dates[-1:]).run()
     return before, warehouse.snapshot()
@@ -41,7 +54,7 @@ def _park_and_retry(raw: RawTables, warehouse: Warehouse, facts: Sequence[Source
 
 def load_fact_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load valid orders as facts, with surrogate keys, delivery time and the on-time flag."""
-    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS])
+    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS], Timing.ALL_AT_ONCE)
     return loaded.read(FACT_ORDERS).select(
         "order_id",
         "order_date_id",
@@ -62,7 +75,7 @@ def load_fact_orders(spark: SparkSession, data_dir: str, root: str | None = None
 
 def load_fact_tickets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load valid tickets as facts, with their order's region, surrogate keys and resolution measures."""
-    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS, TICKETS], hour_by_hour=False)
+    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS, TICKETS], Timing.ALL_AT_ONCE)
     return loaded.read(FACT_TICKETS).select(
         "ticket_id",
         "order_id",
@@ -87,7 +100,7 @@ def load_fact_tickets(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def park_orphan_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Park the orders whose customer, restaurant or driver was not known in the hour of their arrival."""
-    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS], replay=True)
+    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS], Timing.AS_IT_HAPPENED)
     return loaded.read(ORPHAN_ORDERS).select(
         "order_id",
         FOLDER_HOUR,
@@ -105,7 +118,7 @@ def park_orphan_orders(spark: SparkSession, data_dir: str, root: str | None = No
 
 def park_orphan_tickets(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Park the tickets whose agent is unknown, or whose order was not loaded by the hour of their arrival."""
-    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS, TICKETS])
+    loaded = _load(RawTables(spark, data_dir), Warehouse(spark, root), [ORDERS, TICKETS], Timing.FOLDER_BY_FOLDER)
     return loaded.read(ORPHAN_TICKETS).select(
         "ticket_id",
         "order_id",
@@ -130,6 +143,26 @@ def retry_orphan_tickets(spark: SparkSession, data_dir: str, root: str | None =
     return operations.retried_tickets(before, after)
 
 
+def reload_quarantined_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """After a strict load, bring undelivered orders back from the quarantine, and list those that are new."""
+    warehouse = Warehouse(spark, root)
+    before = _load(RawTables(spark, data_dir), warehouse, [ORDERS], Timing.ALL_AT_ONCE)
+    reload_quarantined(warehouse, ORDERS)
+    return operations.orders_added(before, warehouse.snapshot())
+
+
+def warehouse_daily_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load the schema, then report sales and support per day, city and segment from the stored tables alone."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
+    run_together(
+        spark,
+        lambda: _load(raw, warehouse, [ORDERS, TICKETS], Timing.ALL_AT_ONCE),
+        lambda: load_dimensions(warehouse, raw, [REGIONS, CITIES, SEGMENTS]),
+        lambda: warehouse.publish(*extend_calendar(warehouse.snapshot(), raw.batch_dates([CUSTOMERS]))),
+    )
+    return galaxy.daily_kpis(warehouse.snapshot())
+
+
 def orphan_backlog_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the parked orders from batch to batch: what each retry meets, clears and leaves."""
     raw = RawTables(spark, data_dir)

@@ -12,6 +12,7 @@ from tiffin.model.registry import ORDERS, TICKETS
 from tiffin.model.tables import BAD_FILES
 from tiffin.operators.casting import to_stored_types
 from tiffin.sources import landing
+from tiffin.sources.delivery import MISSING_COLUMNS
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.discovery import folders_created_since, track_hour_folders
@@ -31,7 +32,7 @@ def _hourly_records(spark: SparkSession, data_dir: str, source: Source) -> DataF
 
 def triage_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every delivered file as usable or not, before any of its rows is loaded."""
-    lacking = F.when(F.col("file_class") == landing.MISSING_COLUMNS, F.array_join("missing_columns", ", "))
+    lacking = F.when(F.col("file_class") == MISSING_COLUMNS, F.array_join("missing_columns", ", "))
     return _triaged(spark, data_dir).select("path", "file_class", "source", "records", lacking.alias("missing_columns"))
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.jobs.daily import DailyJob
 from tiffin.jobs.dimensions import load_dimensions
-from tiffin.jobs.hourly import HourlyJob
+from tiffin.jobs.hourly import HourlyJob, Timing
+from tiffin.jobs.runs import recorded_runs
 from tiffin.jobs.watch import Watch
 from tiffin.marts import landing, operations
 from tiffin.model.registry import ENTITIES, HOURLY, ORDERS, SITE_DAILY, TICKETS
-from tiffin.model.tables import DAILY_LOG, HOURLY_LOG, RUN_TIMES
+from tiffin.model.tables import DAILY_LOG, HOURLY_LOG
 from tiffin.sources.landing import LandingBatches
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import BY_SITE, Warehouse
@@ -21,7 +22,7 @@ def daily_batch_load(spark: SparkSession, data_dir: str, root: str | None = None
     """Apply all pending snapshots to the dimensions, the vault and the calendar; report each file."""
     warehouse = Warehouse(spark, root)
     DailyJob(warehouse, RawTables(spark, data_dir)).run()
-    return warehouse.read(DAILY_LOG).drop("outcome")
+    return warehouse.read(DAILY_LOG).drop("outcome", "started_at")
 
 
 def hourly_stream_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def hourly_stream_load(spark: SparkSession, data_dir: str, root: str | None = No
 def warehouse_watch_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run both jobs and the retries over the whole history, and tell when each order and ticket was loaded."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    daily, hourly = DailyJob(warehouse, raw, ENTITIES, replay=True), HourlyJob(warehouse, replay=True)
+    daily, hourly = DailyJob(warehouse, raw, ENTITIES, replay=True), HourlyJob(warehouse, Timing.AS_IT_HAPPENED)
     Watch(daily, partial(watch_archive, raw, (ORDERS, TICKETS), warehouse, hourly.load)).catch_up()
     return operations.fact_outcomes(warehouse.snapshot())
 
@@ -44,7 +45,7 @@ def ingest_batch_folders(spark: SparkSession, data_dir: str, root: str | None =
     """Load the sites' pending batch folders from their CSV and JSON files; report each expected file."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root, BY_SITE)
     DailyJob(warehouse, LandingBatches(raw.landing_files(), raw.site_ledger()), SITE_DAILY).run()
-    return warehouse.read(DAILY_LOG).drop("versions_closed")
+    return warehouse.read(DAILY_LOG).drop("versions_closed", "started_at")
 
 
 def ingest_hour_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -67,4 +68,4 @@ def run_throughput_log(
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
     load = in_spans(HourlyJob(warehouse).load, hourly_runs)
     Watch(DailyJob(warehouse, raw, ENTITIES), partial(watch_archive, raw, HOURLY, warehouse, load)).catch_up()
-    return operations.throughput(warehouse.read(RUN_TIMES))
+    return operations.throughput(warehouse.snapshot(), recorded_runs(warehouse))

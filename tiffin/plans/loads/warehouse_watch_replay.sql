@@ -14,7 +14,8 @@ ticket_chances AS (
         t.agent_at <= t.folder_hour AND o.loaded_at <= t.folder_hour AS is_direct,
         (
             SELECT min(applied_at) FROM batches
-            WHERE applied_at > t.folder_hour AND applied_at >= t.agent_at AND applied_at >= o.loaded_at
+            WHERE applied_at > t.folder_hour AND applied_at >= t.agent_at
+                AND applied_at > o.folder_hour AND applied_at >= o.loaded_at
         ) AS retried_at
     FROM parented_tickets t LEFT JOIN order_fates o USING (order_id)
 )

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.jobs.dimensions import vault_people
+from tiffin.jobs.staging import split_off_personal_data
 from tiffin.marts import people
 from tiffin.model.fields import Source
 from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, TICKET_EVENTS
-from tiffin.model.tables import staged, vault
 from tiffin.operators.frames import union_all
-from tiffin.session import materialize, run_together, runs_on_one_machine
+from tiffin.session import map_together, runs_on_one_machine
 from tiffin.sources.raw import RawTables
-from tiffin.storage.warehouse import Change, Warehouse
+from tiffin.storage.warehouse import Warehouse
 
 SECRET_SETTING = "spark.tiffin.token.secret"
 
@@ -27,15 +26,14 @@ def load_pii_vault(spark: SparkSession, data_dir: str, root: str | None = None)
     """Store each person's personal columns once in the vault, and stage the rows without them."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
 
-    def split_off(source: Source) -> DataFrame:
-        clean = materialize(raw.clean(source))
-        changes = [*vault_people(warehouse.snapshot(), source, clean), Change(staged(source), clean)]
-        stored = warehouse.publish(*changes).read(vault(source))
+    def vaulted(source: Source) -> DataFrame:
+        stored = split_off_personal_data(warehouse, source, raw.clean(source))
         renamed = stored.toDF("pii_sk", "person_id", *_VAULT_COLUMNS[source], "stored_on")
         return renamed.withColumn("source", F.lit(source.name))
 
-    everybody = union_all(run_together(spark, [lambda source=source: split_off(source) for source in _VAULT_COLUMNS]))
-    return everybody.select("source", "person_id", "pii_sk", "person_name", "email", "phone", "national_id", "stored_on")
+    return union_all(map_together(spark, vaulted, list(_VAULT_COLUMNS))).select(
+        "source", "person_id", "pii_sk", "person_name", "email", "phone", "national_id", "stored_on"
+    )
 
 
 def mask_customer_pii(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:

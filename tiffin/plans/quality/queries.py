@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.jobs.quarantine import add_bad_rows, rejected_rows
+from tiffin.jobs.staging import hold_back_misfits, hold_back_unknown_parents
 from tiffin.marts import complaints, loading, quality
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import (
@@ -14,19 +15,18 @@ from tiffin.model.registry import (
     HOURLY,
     ORDERS,
     RESTAURANTS,
-    SNAPSHOTS,
+    SOURCES,
     TICKET_EVENTS,
     TICKETS,
     source_named,
 )
-from tiffin.model.tables import BAD_ROWS, staged
-from tiffin.operators.casting import split_by_fit, to_stored_types
+from tiffin.model.tables import BAD_ROWS
 from tiffin.operators.frames import union_all
-from tiffin.operators.parents import known_keys, reject_unknown_parents
+from tiffin.operators.parents import known_keys
 from tiffin.operators.validation import file_counts, split, stage
-from tiffin.session import materialize, run_together
+from tiffin.session import map_together
 from tiffin.sources.raw import RawTables
-from tiffin.storage.warehouse import Change, Warehouse
+from tiffin.storage.warehouse import Warehouse
 
 LARGE_SOURCES = (*HOURLY, *ENTITIES)
 
@@ -76,10 +76,10 @@ def validate_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Collect the rejected rows of the large sources in one quarantine, with their values and reasons."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    rejected = union_all(rejected_rows(raw.checked(source), source) for source in LARGE_SOURCES)
-    return warehouse.publish(add_bad_rows(warehouse.snapshot(), rejected)).read(BAD_ROWS).select(
-        "source", "seq_no", "run_date", "record_key", "first_rule", "rejection_reason", "payload"
-    )
+    snapshot = warehouse.snapshot()
+    changes = (add_bad_rows(snapshot, rejected_rows(raw.checked(source), source)) for source in LARGE_SOURCES)
+    quarantined = warehouse.publish(*changes).read(BAD_ROWS)
+    return quarantined.select("source", "seq_no", "run_date", "record_key", "first_rule", "rejection_reason", "payload")
 
 
 def quality_metrics_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,44 +99,38 @@ def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each declared foreign key holds, whether a load enforces it or not."""
     raw = RawTables(spark, data_dir)
-    return quality.foreign_key_audit({source: raw.clean(source) for source in (*HOURLY, *SNAPSHOTS)})
+    return quality.foreign_key_audit({source: raw.clean(source) for source in SOURCES})
 
 
 def enforce_dimension_references(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine and list the rows whose segment, category or team is not loaded yet; stage the others."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    sources = [source for source in ENTITIES if source.enforced_keys]
 
-    def judge(source: Source) -> DataFrame:
+    def offenders(source: Source) -> DataFrame:
         (field,) = source.enforced_keys
         parent = source_named(field.parent)
-        clean = raw.clean(source, as_delivered=True).withColumns(dict.fromkeys(("first_rule", "reasons"), F.lit(None)))
-        return materialize(reject_unknown_parents(clean, field, known_keys(raw.rows(parent), parent)))
-
-    judged = dict(zip(sources, run_together(spark, [lambda source=source: judge(source) for source in sources])))
-    held_back = union_all(rejected_rows(rows, source) for source, rows in judged.items())
-    passed_on = (Change(staged(source), to_stored_types(split(rows)[0], source)) for source, rows in judged.items())
-    warehouse.publish(add_bad_rows(warehouse.snapshot(), held_back), *passed_on)
-    return union_all(
-        split(rows)[1].select(
+        clean, known = raw.clean(source, as_delivered=True), known_keys(raw.rows(parent), parent)
+        return hold_back_unknown_parents(warehouse, source, clean, field, known).select(
             F.lit(source.name).alias("source"),
             "seq_no",
             BATCH_DATE,
             F.col(source.key).alias("record_key"),
-            F.col(source.enforced_keys[0].name).alias("parent_id"),
+            F.col(field.name).alias("parent_id"),
             "parent_known_from",
         )
-        for source, rows in judged.items()
-    )
+
+    return union_all(map_together(spark, offenders, [source for source in ENTITIES if source.enforced_keys]))
 
 
 def target_type_violations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """List the valid values that are too long or too large to store; stage the other rows, typed."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    sources = (CUSTOMERS, RESTAURANTS, AGENTS, ORDERS, TICKETS)
-    judged = {source: split_by_fit(raw.clean(source, as_delivered=True), source) for source in sources}
-    warehouse.publish(*(Change(staged(source), fitting) for source, (fitting, _) in judged.items()))
-    return union_all(violations for _, violations in judged.values())
+
+    def violations(source: Source) -> DataFrame:
+        misfits = hold_back_misfits(warehouse, source, raw.clean(source, as_delivered=True))
+        return misfits.select(F.lit(source.name).alias("source"), "*")
+
+    return union_all(map_together(spark, violations, (CUSTOMERS, RESTAURANTS, AGENTS, ORDERS, TICKETS)))
 
 
 def release_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +24,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run the same few hundred stages every hour; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -70,14 +77,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions at the same time and return their results in order.
+def results_in_turn(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> Iterator[Result]:
+    """Submit independent Spark actions at the same time, and yield their results in the given order.
 
-    Every action runs to its end even if another fails; the first failure is raised afterwards.
+    A failure is raised when its turn comes, and only after the other actions have ended.
     """
     actions = list(actions)
     if len(actions) < 2:
-        return [action() for action in actions]
+        yield from (action() for action in actions)
+        return
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield from (future.result() for future in futures)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
+    return list(results_in_turn(spark, actions))
+
+
+def map_together(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run the same action for each of a few items, such as the sources, at the same time."""
+    return run_together(spark, *(partial(action, item) for item in items))

@@ -1,16 +1,27 @@
 """What the jobs need from a reader, whatever the format of the files."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import hours, start_of_day, time_literal
-from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.operators.frames import union_all
+from tiffin.operators.ledger import distinct_dates
+from tiffin.session import materialize
+
+# What can become of a file.
+OK = "OK"
+NOT_FOUND = "NOT_FOUND"
+BAD_PATH = "BAD_PATH"
+SCHEMA_NOT_FOUND = "SCHEMA_NOT_FOUND"
+FAILED_TO_READ = "FAILED_TO_READ"
+EMPTY_FILE = "EMPTY_FILE"
+MISSING_COLUMNS = "MISSING_COLUMNS"
 
 
 @dataclass(frozen=True)
@@ -33,26 +44,48 @@ class Delivery:
     def on_date(self, run_date: date) -> "Delivery":
         """Only the hour folders of one date."""
         midnight = start_of_day(F.lit(run_date))
-        within = (F.col(FOLDER_HOUR) >= midnight) & (F.col(FOLDER_HOUR) < midnight + hours(24))
-        limited = replace(self, rows=lambda source: self.rows(source).where(within))
-        if self.unusable is None:
-            return limited
-        bad_files = self.bad_files.where(F.col("run_date") == run_date)
-        return replace(limited, unusable=self.unusable.where(within), bad_files=bad_files)
-
+        return self._where((F.col(FOLDER_HOUR) >= midnight) & (F.col(FOLDER_HOUR) < midnight + hours(24)))
 
-    def spans(self, count):
-        folders = union_all(self.rows(source).select(FOLDER_HOUR) for source in self.sources)
+    def spans(self, count: int) -> Iterator["Delivery"]:
+        """The hour folders in `count` equal spans of time, oldest first."""
+        parts = [*map(self.rows, self.sources), *([] if self.unusable is None else [self.unusable])]
+        if not parts:
+            return
+        folders = union_all(part.select(FOLDER_HOUR) for part in parts)
         first, last = folders.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
         if first is None:
             return
         is_left = F.lit(True)
-        for number in range(1, count + 1):
-            end = time_literal(last - (last - first) * (count - number) / count)
-            within = is_left & (F.col(FOLDER_HOUR) <= end)
-            yield replace(self, rows=lambda source: self.rows(source).where(within))
+        for spans_to_come in reversed(range(count)):
+            end = time_literal(last - (last - first) * spans_to_come / count)
+            yield self._where(is_left & (F.col(FOLDER_HOUR) <= end))
             is_left = F.col(FOLDER_HOUR) > end
 
+    def _where(self, folders: Column) -> "Delivery":
+        files = (None if each is None else each.where(folders) for each in (self.unusable, self.bad_files))
+        return Delivery(self.sources, lambda source: self.rows(source).where(folders), *files)
+
+
+@dataclass(frozen=True)
+class BatchFolders:
+    """Some daily folders: one row for each, with its site where there are several, and their dates in order."""
+
+    rows: DataFrame
+    dates: Sequence[date]
+
+    @classmethod
+    def of(cls, folders: DataFrame) -> "BatchFolders":
+        """The folders as they are now; those that appear later are left for the next run."""
+        fixed = materialize(folders)
+        return cls(fixed, distinct_dates(fixed))
+
+    def in_passes(self, dates_per_pass: int | None) -> Iterator["BatchFolders"]:
+        """So many dates at a time, oldest first, or all of them at once."""
+        size = dates_per_pass or max(len(self.dates), 1)
+        for start in range(0, len(self.dates), size):
+            dates = self.dates[start : start + size]
+            yield BatchFolders(self.rows.where(F.col(BATCH_DATE).between(dates[0], dates[-1])), dates)
+
 
 class SnapshotFeed(Protocol):
     """Where the daily job finds its snapshots."""
@@ -60,5 +93,5 @@ class SnapshotFeed(Protocol):
     def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
         """One row per folder on offer: its batch_date and, where there are several, its site."""
 
-    def open_batches(self, folders: DataFrame, sources: Sequence[Source]) -> Delivery:
+    def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
         """The files of the given folders."""

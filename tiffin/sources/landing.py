@@ -4,11 +4,10 @@ Files are rows (path, modified_at, content), so thousands of them are classified
 Spark job, and a broken one is a row with a verdict rather than an exception.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.parsing import read_time
@@ -19,53 +18,27 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.ledger import pending_folders
 from tiffin.session import materialize
 from tiffin.sources import csv_text, json_text
-from tiffin.sources.delivery import Delivery
-from tiffin.storage.files import LISTING_SCHEMA, Folder
+from tiffin.sources.delivery import (
+    BAD_PATH,
+    EMPTY_FILE,
+    FAILED_TO_READ,
+    MISSING_COLUMNS,
+    NOT_FOUND,
+    OK,
+    SCHEMA_NOT_FOUND,
+    BatchFolders,
+    Delivery,
+)
 
 FILES_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 
-OK = "OK"
-BAD_PATH = "BAD_PATH"
-SCHEMA_NOT_FOUND = "SCHEMA_NOT_FOUND"
-FAILED_TO_READ = "FAILED_TO_READ"
-EMPTY_FILE = "EMPTY_FILE"
-MISSING_COLUMNS = "MISSING_COLUMNS"
-NOT_FOUND = "NOT_FOUND"
+# A folder is taken as finished once nothing has been written to it for this long.
+SETTLING_SECONDS = 3
 
 _IN_BATCH_FOLDER = r"\A[^/]+/batch/\d{4}-\d\d-\d\d/[^/]+\z"
 _IN_HOUR_FOLDER = r"\A[^/]+/stream/\d{4}-\d\d-\d\d/\d\d/[^/]+\z"
 
 
-def read_directory(spark: SparkSession, root: str) -> DataFrame:
-    """The files under a landing directory, with their paths relative to it."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    # Spark lists files of zero bytes but gives no row for them, and they must be reported as broken.
-    listed = spark.createDataFrame([(path,) for path in listing.inputFiles()], "uri string")
-    paths = listed.select(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
-    with_content = _as_files(listing, root)
-    empty = _relative(paths, root).join(with_content, "path", "left_anti").withColumn("content", F.lit(""))
-    return with_content.unionByName(empty, allowMissingColumns=True)
-
-
-def stream_directory(spark: SparkSession, root: str) -> DataFrame:
-    """The files of a landing directory's hour folders as they appear. Those of zero bytes never do."""
-    listing = spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-    return _as_files(listing.load(f"{root.rstrip('/')}/*/stream/*/*"), root)
-
-
-def _as_files(listing: DataFrame, root: str) -> DataFrame:
-    return _relative(listing, root).select(
-        "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
-def _relative(files: DataFrame, root: str) -> DataFrame:
-    prefix = re.escape(Folder(files.sparkSession, root).absolute_path().rstrip("/"))
-    return files.withColumn("path", F.regexp_replace("path", rf"\A[^/]*(?://[^/]*)?{prefix}/", ""))
-
-
 def with_folders(files: DataFrame) -> DataFrame:
     """Add what the path says: site, file_name, and batch_date or folder_hour with its run_date.
 
@@ -194,6 +167,7 @@ def bad_files(triaged: DataFrame) -> DataFrame:
     reason = file_reason(F.col("source"), F.col("file_class"), F.col("missing_columns"))
     return triaged.where(is_bad_file()).select(
         "path",
+        FOLDER_HOUR,
         "run_date",
         "source",
         reason.alias("rejection_reason"),
@@ -253,6 +227,6 @@ class LandingBatches:
             return folders
         return pending_folders(folders, self.earlier_ledger, ["site"]).select(*folders.columns)
 
-    def open_batches(self, folders: DataFrame, sources: Sequence[Source]) -> Delivery:
-        wanted = lookup(in_batch_folders(self.files), folders, ["site", BATCH_DATE], "left_semi")
+    def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
+        wanted = lookup(in_batch_folders(self.files), folders.rows, ["site", BATCH_DATE], "left_semi")
         return _delivery(wanted, BATCH_DATE, sources, expected=sources)

@@ -1,5 +1,6 @@
 """The archive of everything delivered: one Parquet table per source, each row marked with its folder."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -8,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
-from tiffin.model.registry import CODE_LISTS, ORDER_PARENTS
+from tiffin.model.registry import CODE_LISTS, ORDER_PARENTS, source_named
 from tiffin.operators.frames import union_all
 from tiffin.operators.ledger import distinct_dates
 from tiffin.operators.ordering import last_per_key
 from tiffin.operators.parents import key_history
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import accepted_rows, clean_rows, validate
-from tiffin.sources.delivery import Delivery
+from tiffin.sources.delivery import BatchFolders, Delivery
 from tiffin.sources.landing import FILES_SCHEMA
-from tiffin.storage.files import LISTING_SCHEMA
+from tiffin.storage.files import LISTING_SCHEMA, literal_pattern
 
 LOOKUPS_SCHEMA = (
     "seq_no bigint, batch_date date, list_name string, code_id bigint, code_name string, country string, "
@@ -27,22 +28,28 @@ LOOKUPS_SCHEMA = (
 LEDGER_SCHEMA = "seq_no bigint, site string, batch_date date, status string, reason string"
 
 
+def source_of_file(path: str) -> Source:
+    """The source whose table a Parquet file is, or lies in."""
+    return source_named(re.findall(r"/raw_(\w+)\.parquet", path)[-1])
+
+
 @dataclass(frozen=True)
 class RawTables:
-    """The tables `raw_<source>.parquet` in one folder. The code lists share `raw_lookups.parquet`."""
+    """The tables `raw_<source>.parquet` in one folder. The code lists share `raw_lookups.parquet`.
+
+    A table is one file or a directory of them. Producers add all rows that a source has for one folder
+    in one step, as a single file or a directory renamed into place, so that no run sees half of them.
+    """
 
     spark: SparkSession
     folder: str
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-
     def rows(self, source: Source) -> DataFrame:
         """All rows of a source, as delivered."""
         if source not in CODE_LISTS:
             return self._read(f"raw_{source.name}", source.delivered_schema)
         key, name, *others = source.columns
-        entries = self._read("raw_lookups", LOOKUPS_SCHEMA).where(F.col("list_name") == source.name)
+        entries = self._code_lists([source])
         return entries.selectExpr("seq_no", BATCH_DATE, f"code_id AS {key}", f"code_name AS {name}", *others)
 
     def checked(self, source: Source, rules: RuleSet = STRICT) -> DataFrame:
@@ -50,6 +57,7 @@ class RawTables:
         return validate(self.rows(source), source, rules)
 
     def clean(self, source: Source, as_delivered: bool = False) -> DataFrame:
+        """The clean rows, in their stored types unless `as_delivered`."""
         return clean_rows(self.rows(source), source, as_delivered=as_delivered)
 
     def accepted(self, source: Source, rules: RuleSet = STRICT) -> DataFrame:
@@ -61,37 +69,60 @@ class RawTables:
         return last_per_key(self.clean(source), [source.key], source.arrival_order)
 
     def parent_histories(self) -> dict[Source, DataFrame]:
-        """The `key_history` of each source that an order needs a parent in."""
+        """The `key_history` of each source in which an order needs a parent."""
         return {source: key_history(self.rows(source), source) for source in ORDER_PARENTS}
 
+    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
+        tables = [self.rows(source) for source in sources if source not in CODE_LISTS]
+        if lists := [source for source in sources if source in CODE_LISTS]:
+            tables.append(self._code_lists(lists))
+        return union_all(rows.select(BATCH_DATE) for rows in tables).distinct()
+
     def batch_dates(self, sources: Sequence[Source]) -> list[date]:
         return distinct_dates(self.batch_folders(sources))
 
+    def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
+        wanted = F.col(BATCH_DATE).isin(list(folders.dates))
+        return Delivery(sources, lambda source: self.rows(source).where(wanted))
+
     def delivery(self, sources: Sequence[Source]) -> Delivery:
         """The whole history of these sources at once."""
         return Delivery(sources, self.rows)
 
-    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
-        return union_all(self.rows(source).select(BATCH_DATE) for source in sources).distinct()
-
-    def open_batches(self, folders: DataFrame, sources: Sequence[Source]) -> Delivery:
-        wanted = F.col(BATCH_DATE).isin(distinct_dates(folders))
-        return Delivery(sources, lambda source: self.rows(source).where(wanted))
-
     def arrivals(self, sources: Sequence[Source]) -> DataFrame:
         """A stream of the paths of new files. One listing covers all sources, so none runs ahead."""
         tables = ",".join(f"raw_{source.name}.parquet" for source in sources)
         listing = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
         return listing.option("recursiveFileLookup", True).load(f"{self.folder}/{{{tables}}}").select("path")
 
+    def delivery_of_files(self, paths: Sequence[str]) -> Delivery:
+        """The rows in some of the tables' files, such as those of one micro-batch of `arrivals`."""
+        files: dict[Source, list[str]] = {}
+        for path in paths:
+            files.setdefault(source_of_file(path), []).append(literal_pattern(path))
+
+        def rows(source: Source) -> DataFrame:
+            return self.spark.read.schema(source.delivered_schema).parquet(*files[source])
+
+        return Delivery(list(files), rows)
+
     def landing_files(self) -> DataFrame:
         """The unparsed files of the outlying sites."""
         return self._read("landing_files", FILES_SCHEMA)
 
     def landing_stream(self) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return self.spark.readStream.schema(FILES_SCHEMA).parquet(f"{self.folder}/{{landing_files.parquet}}")
+        reader = self.spark.readStream.schema(FILES_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.folder}/{{landing_files.parquet}}")
 
     def site_ledger(self) -> DataFrame:
         """Earlier attempts to load the sites' batch folders."""
         return self._read("batch_ledger", LEDGER_SCHEMA)
+
+    def _code_lists(self, sources: Sequence[Source]) -> DataFrame:
+        names = [source.name for source in sources]
+        return self._read("raw_lookups", LOOKUPS_SCHEMA).where(F.col("list_name").isin(names))
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.folder}/{table}.parquet")

@@ -1 +1 @@
-"""Where results are kept: Parquet tables that are published together, and delivery inboxes."""
+"""Where results are kept: Parquet tables that are published together, and a journal that streams can follow."""

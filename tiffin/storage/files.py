@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import threading
 import uuid
 
@@ -12,6 +13,11 @@ LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 _claiming = threading.Lock()
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches this path and nothing else."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder whose entries are created once, appear whole, and are never changed."""
 
@@ -35,6 +41,11 @@ class Folder:
         matches = self._files.globStatus(self._entry(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as paths that Spark's readers take literally."""
+        found = self._files.globStatus(self._entry(pattern)) or []
+        return [literal_pattern(entry.getPath().toString()) for entry in found]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -10,15 +10,14 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model.tables import Table
-from tiffin.operators.frames import empty_frame
-from tiffin.session import run_together, scratch_folder
+from tiffin.operators.frames import empty_frame, union_all
+from tiffin.session import map_together, scratch_folder
 from tiffin.storage.files import Folder
 
 BY_SITE = ("site",)
@@ -34,13 +33,26 @@ class Progress(NamedTuple):
     stream: str
     batch_id: int
 
+    def of(self, step: str) -> "Progress":
+        """The progress of one step of the batch, where steps are published one by one."""
+        return Progress(f"{self.stream}/{step}", self.batch_id)
+
 
 class Change(NamedTuple):
-    """Rows to add to a table, in place of the listed parts."""
+    """Rows to add to a table, in place of the listed parts. The new part's name starts with the label."""
 
     table: Table
     rows: DataFrame
     replaces: tuple[str, ...] = ()
+    label: str = "load"
+
+
+class Written(NamedTuple):
+    """A change whose files are in place, but which no reader sees yet."""
+
+    table: Table
+    adds: tuple[str, ...]
+    replaces: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -48,25 +60,36 @@ class Snapshot:
     """All tables as they stood at one moment. Later loads do not change what it reads."""
 
     warehouse: "Warehouse"
+    scope: Sequence[str]
     version: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    progress: Mapping[str, int] = field(default_factory=dict)
 
     def parts_of(self, table: Table) -> tuple[str, ...]:
         return tuple(self.parts.get(table.name, ()))
 
-    def is_empty(self, table: Table) -> bool:
-        return not self.parts_of(table)
+    def is_empty(self, *tables: Table) -> bool:
+        return not any(map(self.parts_of, tables))
 
-    def read(self, table: Table) -> DataFrame:
-        return self.warehouse.read_parts(table, self.parts_of(table))
+    def has_reached(self, progress: Progress | None) -> bool:
+        return progress is not None and self.progress.get(progress.stream, -1) >= progress.batch_id
+
+    def read(self, *tables: Table) -> DataFrame:
+        """The rows of a table, or of several stacked by column name."""
+        return union_all(map(self._read, tables))
 
     def replacing(self, table: Table, rows: DataFrame) -> Change:
         """A change that swaps this snapshot's rows for others. Rows appended since then stay."""
         return Change(table, rows, self.parts_of(table))
 
-    def has_reached(self, progress: Progress | None) -> bool:
-        return progress is not None and self.progress.get(progress.stream, -1) >= progress.batch_id
+    def _read(self, table: Table) -> DataFrame:
+        spark, location = self.warehouse.spark, self.warehouse.location(table)
+        columns = table.columns_in(self.scope)
+        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        if self.is_empty(table):
+            return empty_frame(spark, schema)
+        reader = spark.read.schema(f"{schema}, part string").option("basePath", location)
+        return reader.parquet(*(f"{location}/part={part}" for part in self.parts_of(table))).selectExpr(*columns)
 
 
 class Warehouse:
@@ -75,7 +98,8 @@ class Warehouse:
     Args:
         root: Where the tables lie. Without it, a new, empty warehouse is made in the session's shared folder.
         scope: Columns that every table gets in front of its own. With BY_SITE each site has its own
-            members, facts and ledger, while all sites are loaded by the same Spark jobs.
+            members, facts and ledger, while all sites are loaded by the same Spark jobs. It is fixed by
+            the first load, and need not be given again.
         locations: Folders for areas that should not lie under the root, such as the vault.
     """
 
@@ -83,14 +107,18 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str | None = None,
-        scope: Sequence[str] = (),
+        scope: Sequence[str] | None = None,
         locations: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self.scope = tuple(scope)
         self._locations = dict(locations or {})
         self._versions = Folder(spark, f"{self.root}/_versions")
+        newest = self._versions.last_match("*.json")
+        self._last_seen = self._snapshot_in(newest) if newest else Snapshot(self, scope or ())
+        self.scope = tuple(self._last_seen.scope)
+        if scope is not None and tuple(scope) != self.scope:
+            raise ValueError(f"The warehouse in {self.root} has the scope {self.scope}, not {tuple(scope)}")
 
     def location(self, table: Table) -> str:
         area = self._locations.get(table.area, f"{self.root}/{table.area}")
@@ -100,51 +128,52 @@ class Warehouse:
         return f"{self.root}/_streams/{stream}"
 
     def snapshot(self) -> Snapshot:
-        newest = self._versions.last_match("*.json")
-        return Snapshot(self, **json.loads(self._versions.read_text(newest))) if newest else Snapshot(self)
+        """The tables as they stand now."""
+        snapshot = self._last_seen
+        while self._versions.has(name := _version_file(snapshot.version + 1)):
+            snapshot = self._last_seen = self._snapshot_in(name)
+        return snapshot
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
-    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        columns = self._columns(table)
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        if not parts:
-            return empty_frame(self.spark, schema)
-        location = self.location(table)
-        reader = self.spark.read.schema(f"{schema}, part string").option("basePath", location)
-        return reader.parquet(*(f"{location}/part={part}" for part in parts)).selectExpr(*columns)
-
     def publish(self, *changes: Change, progress: Progress | None = None) -> Snapshot:
-        """Write the changes side by side, then make them all visible at once."""
-        written = run_together(self.spark, (partial(self._write_part, change) for change in changes))
+        """Write the changes, then make them all visible at once."""
+        return self.commit(self.write(*changes), progress)
+
+    def write(self, *changes: Change) -> list[Written]:
+        """Write the changes side by side, out of the readers' sight."""
+        return map_together(self.spark, self._write, changes)
+
+    def commit(self, written: Sequence[Written], progress: Progress | None = None) -> Snapshot:
+        """Make written changes visible, on top of whatever other writers have published meanwhile."""
         while True:
             latest = self.snapshot()
             parts = dict(latest.parts)
-            for change, new_parts in zip(changes, written):
-                live = parts.get(change.table.name, [])
-                if not set(change.replaces) <= set(live):
-                    raise ConcurrentChange(f"{change.table.name} was replaced by another writer")
-                parts[change.table.name] = [part for part in live if part not in change.replaces] + new_parts
-            state = {
-                "version": latest.version + 1,
-                "parts": parts,
-                "progress": latest.progress | dict([progress] if progress else []),
-            }
-            if self._versions.create_text(f"{state['version']:012d}.json", json.dumps(state)):
+            for table, adds, replaces in written:
+                live = parts.get(table.name, [])
+                if not set(replaces) <= set(live):
+                    raise ConcurrentChange(f"{table.name} was replaced by another writer")
+                parts[table.name] = [part for part in live if part not in replaces] + list(adds)
+            reached = {**latest.progress, progress.stream: progress.batch_id} if progress else latest.progress
+            state = {"scope": self.scope, "version": latest.version + 1, "parts": parts, "progress": reached}
+            if self._versions.create_text(_version_file(state["version"]), json.dumps(state)):
                 return Snapshot(self, **state)
 
-    def _columns(self, table: Table) -> dict[str, str]:
-        return dict.fromkeys(self.scope if table.scoped else (), "string") | table.columns
+    def _snapshot_in(self, version_file: str) -> Snapshot:
+        return Snapshot(self, **json.loads(self._versions.read_text(version_file)))
 
-    def _write_part(self, change: Change) -> list[str]:
-        """Write the rows under a new name, and return that name unless there were none."""
-        table, part, written = change.table, uuid.uuid4().hex, Observation()
-        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._columns(table).items())
-        rows = change.rows.selectExpr(*casts)
+    def _write(self, change: Change) -> Written:
+        table, part, counted = change.table, f"{change.label}-{uuid.uuid4().hex}", Observation()
+        columns = table.columns_in(self.scope)
+        rows = change.rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
         if table.partition_by:
             # Few files per partition, while a partition that is too large for one task is split.
             rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer = rows.observe(counted, F.count("*").alias("rows")).write
         writer.partitionBy(*table.partition_by).parquet(f"{self.location(table)}/part={part}")
-        return [part] if written.get["rows"] else []
+        return Written(table, (part,) if counted.get["rows"] else (), change.replaces)
+
+
+def _version_file(version: int) -> str:
+    return f"{version:012d}.json"

@@ -18,7 +18,7 @@ from tiffin.operators.events import usable_events
 from tiffin.operators.repeats import named_by
 from tiffin.operators.validation import accepted_rows
 from tiffin.sources.delivery import Delivery
-from tiffin.storage.inbox import Inbox
+from tiffin.storage.journal import Journal
 from tiffin.storage.warehouse import Progress, Warehouse
 
 
@@ -54,7 +54,7 @@ class AcceptedLog:
     """The rows that a monitor has counted so far, one entry per micro-batch."""
 
     def __init__(self, warehouse: Warehouse, name: str, selections: Sequence[Selection]):
-        self._entries = Inbox(warehouse.spark, f"{warehouse.root}/{MONITORS}/{name}_accepted")
+        self._entries = Journal(warehouse.spark, f"{warehouse.root}/{MONITORS}/{name}_accepted")
         self._selections = selections
 
     def append(self, delivery: Delivery, progress: Progress) -> str:
@@ -68,8 +68,7 @@ class AcceptedLog:
                 known = named_by(self.read(selection), rows, [source.key])
                 new = selection.choose(rows).join(known, source.key, "left_anti")
                 datasets[source.name] = new.select(*selection.columns)
-        if datasets:
-            self._entries.deliver(entry, datasets)
+        self._entries.append(entry, datasets)
         return entry
 
     def read(self, selection: Selection, entry: str = "*") -> DataFrame:

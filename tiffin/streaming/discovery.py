@@ -9,14 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.functions.times import time_literal
 from tiffin.model.fields import FOLDER_HOUR
 from tiffin.model.tables import HOUR_FOLDERS
-from tiffin.sources.landing import in_hour_folders
+from tiffin.sources.landing import SETTLING_SECONDS, in_hour_folders
 from tiffin.storage.upserts import current_rows
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.queries import keep_table_updated
 
-# A folder is taken as finished once nothing has been written to it for this long.
-SETTLING_SECONDS = 3
-
 
 def track_hour_folders(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row per hour folder up to date, in whatever order and batches its files arrive."""

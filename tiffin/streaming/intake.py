@@ -1,22 +1,26 @@
 """Turning newly arrived files into deliveries, once each."""
 
 import logging
-import re
+import time
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.times import utc_now
 from tiffin.jobs.quarantine import add_bad_files
-from tiffin.model.fields import Source
-from tiffin.model.registry import source_named
-from tiffin.sources.delivery import Delivery
-from tiffin.sources.landing import FAILED_TO_READ, file_reason, hour_delivery
-from tiffin.sources.raw import RawTables
+from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.model.registry import SOURCES
+from tiffin.model.tables import HOURLY_LOG
+from tiffin.sources import landing
+from tiffin.sources.delivery import FAILED_TO_READ, NOT_FOUND, Delivery
+from tiffin.sources.directory import LandingDirectory
+from tiffin.sources.raw import RawTables, source_of_file
+from tiffin.storage.files import literal_pattern
 from tiffin.storage.warehouse import Progress, Warehouse
 from tiffin.streaming.queries import start_query
 
@@ -33,7 +37,7 @@ def watch_archive(
     name: str = "hourly",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Feed the typed hour folders that arrive in an inbox to `consume`.
+    """Feed the hour folders that are added to the archive to `consume`.
 
     The stream carries the listing, and each micro-batch reads its files with their sources' declared
     schemas. That way columns are pruned, sizes are known to the planner, and a file that cannot be
@@ -45,13 +49,13 @@ def watch_archive(
         # These are the paths that the file source has just logged, one per new file.
         paths = sorted(row.path for row in listing.collect())
         try:
-            consume(_parquet_delivery(raw.spark, paths), progress)
+            consume(raw.delivery_of_files(paths), progress)
         except (PySparkException, Py4JJavaError):
-            broken = _unreadable(raw.spark, paths)
+            broken = _unreadable(raw, paths)
             if not broken:
                 raise
             _set_aside(warehouse, broken)
-            consume(_parquet_delivery(raw.spark, sorted(set(paths) - set(broken))), progress)
+            consume(raw.delivery_of_files(sorted(set(paths) - set(broken))), progress)
 
     return start_query(raw.arrivals(sources), warehouse, name, handle, every)
 
@@ -59,42 +63,67 @@ def watch_archive(
 def watch_landing(
     files: DataFrame, warehouse: Warehouse, consume: Consumer, name: str = "hourly", every: str | None = None
 ) -> StreamingQuery:
-    """Feed the hour folders in a stream of CSV and JSON files to `consume`."""
+    """Feed the hour folders in a stream of rows that hold whole CSV and JSON files to `consume`."""
 
     def handle(new_files: DataFrame, progress: Progress) -> None:
-        consume(hour_delivery(new_files), progress)
+        consume(landing.hour_delivery(new_files), progress)
 
     return start_query(files, warehouse, name, handle, every)
 
 
-def in_spans(consume: Consumer, count: int) -> Consumer:
-    """Hand each delivery on in `count` spans of folders, oldest first, so that a stop loses less of a backlog."""
+def watch_directory(
+    directory: LandingDirectory,
+    warehouse: Warehouse,
+    consume: Consumer,
+    run_date: date | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Feed the hour folders that appear in a landing directory, or those of one date, to the hourly job.
 
-    def consume_spans(delivery: Delivery, progress: Progress) -> None:
-        for number, span in enumerate(delivery.spans(count)):
-            consume(span, progress._replace(stream=f"{progress.stream}/{number}"))
+    A new file announces its folder. Once that has had time to settle, all its files that the hourly log
+    does not have yet are read, which includes those that were still empty when it was listed.
+    """
 
-    return consume_spans
+    def handle(listing: DataFrame, progress: Progress) -> None:
+        by_folder = listing.groupBy(F.substring_index("path", "/", 4))
+        written_at = dict(by_folder.agg(F.max(F.unix_millis("modificationTime")) / 1000).collect())
+        if not written_at:
+            return
+        age = max(time.time() - max(written_at.values()), 0)
+        time.sleep(max(landing.SETTLING_SECONDS - age, 0))
+        files = landing.in_hour_folders(directory.files(*map(literal_pattern, written_at)))
+        logged = warehouse.read(HOURLY_LOG).where(F.col("outcome") != NOT_FOUND)
+        unseen = files.withColumn("source", landing.source_name(SOURCES)).join(
+            logged, ["site", FOLDER_HOUR, "source"], "left_anti"
+        )
+        consume(landing.hour_delivery(unseen, SOURCES), progress)
+
+    return start_query(directory.arrivals(run_date), warehouse, stream_name(run_date), handle, every)
+
+
+def stream_name(run_date: date | None) -> str:
+    """A stream for one date keeps its own progress, so the folders that it passes over are not lost."""
+    return f"hourly-{run_date}" if run_date else "hourly"
 
 
-def _source_of(path: str) -> Source:
-    return source_named(re.findall(r"/raw_(\w+)\.parquet", path)[-1])
+def on_date(consume: Consumer, run_date: date) -> Consumer:
+    """Hand on only the folders of one date."""
+    return lambda delivery, progress: consume(delivery.on_date(run_date), progress)
 
 
-def _parquet_delivery(spark: SparkSession, paths: Sequence[str]) -> Delivery:
-    by_source: dict[Source, list[str]] = {}
-    for path in paths:
-        by_source.setdefault(_source_of(path), []).append(path)
+def in_spans(consume: Consumer, count: int) -> Consumer:
+    """Hand each delivery on in `count` spans of folders, oldest first, so that a stop loses less of a backlog."""
 
-    def rows(source: Source) -> DataFrame:
-        return spark.read.schema(source.delivered_schema).parquet(*by_source[source])
+    def consume_spans(delivery: Delivery, progress: Progress) -> None:
+        for number, span in enumerate(delivery.spans(count), 1):
+            consume(span, progress.of(f"{number}-of-{count}"))
 
-    return Delivery(list(by_source), rows)
+    return consume_spans
 
 
-def _unreadable(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+def _unreadable(raw: RawTables, paths: Sequence[str]) -> list[str]:
     """The files that Spark fails to read, found by halving. Failures of any other kind are raised."""
-    delivery = _parquet_delivery(spark, paths)
+    delivery = raw.delivery_of_files(paths)
     try:
         for source in delivery.sources:
             delivery.rows(source).write.format("noop").mode("append").save()
@@ -102,7 +131,7 @@ def _unreadable(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         if "FAILED_READ_FILE" not in str(error):
             raise
         half = len(paths) // 2
-        return _unreadable(spark, paths[:half]) + _unreadable(spark, paths[half:]) if half else list(paths)
+        return _unreadable(raw, paths[:half]) + _unreadable(raw, paths[half:]) if half else list(paths)
     return []
 
 
@@ -110,8 +139,8 @@ def _set_aside(warehouse: Warehouse, paths: Sequence[str]) -> None:
     """Note the files in the quarantine. They are binary, so they stay where they are."""
     log.error("Could not read %s", ", ".join(paths))
     files = warehouse.spark.createDataFrame(
-        [(path, _source_of(path).name, utc_now().date(), 0, None) for path in paths],
+        [(path, source_of_file(path).name, utc_now().date(), 0, None) for path in paths],
         "path string, source string, run_date date, rows_rejected bigint, content string",
     )
-    reason = file_reason(F.col("source"), F.lit(FAILED_TO_READ), F.array())
+    reason = landing.file_reason(F.col("source"), F.lit(FAILED_TO_READ), F.array())
     warehouse.publish(add_bad_files(warehouse.snapshot(), files.withColumn("rejection_reason", reason)))

@@ -35,7 +35,7 @@ MATCH_HOURS = 24
 
 
 class Monitor(ABC):
-    """Watches an inbox of hour folders and keeps `table` up to date."""
+    """Watches the archive for new hour folders and keeps `table` up to date."""
 
     table: tables.Table
     sources: Sequence[Source]
