@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.archives import day, hour, row
 from tests.support.awkward import deliver_in_turns
-from tests.support.compare import assert_matches_twin, assert_same_rows
+from tests.support.compare import assert_matches_twin, assert_same_rows, sql_rows
 from tiffin.jobs.daily import DailyJob
 from tiffin.jobs.dimensions import load_dimensions
 from tiffin.jobs.hourly import HourlyJob
@@ -18,7 +18,7 @@ from tiffin.jobs.upkeep import reload_quarantined
 from tiffin.jobs.watch import Watch
 from tiffin.marts import operations
 from tiffin.model import tables
-from tiffin.model.registry import CUSTOMERS, ENTITIES, HOURLY, ORDERS, TICKETS
+from tiffin.model.registry import CUSTOMERS, ENTITIES, HOURLY, ORDERS
 from tiffin.storage.warehouse import Change, Warehouse
 from tiffin.streaming.intake import watch_archive
 
@@ -45,6 +45,11 @@ def test_a_restarted_stream_logs_what_a_single_run_would(archive, raw, warehouse
         catch_up(raw, warehouse)
     log = warehouse.read(tables.HOURLY_LOG).drop("outcome", "started_at")
     assert_matches_twin(log, "hourly_stream_load", archive.path)
+    quarantined = warehouse.read(tables.BAD_ROWS).where("first_rule <> 'repeated'").select("seq_no", "rejection_reason")
+    rejected = """
+        SELECT seq_no, '[' || source || '] ' || reasons FROM row_verdicts
+        WHERE NOT is_clean AND source IN ('orders', 'tickets', 'ticket_events')"""
+    assert_same_rows(quarantined, sql_rows(archive.path, rejected))
 
     before = warehouse.snapshot()
     HourlyJob(warehouse).load(raw.delivery(HOURLY))

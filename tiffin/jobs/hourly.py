@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import date_in_effect, hours, time_literal
-from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows
+from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows, with_payload
 from tiffin.jobs.retry import OrphanRetry
 from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
 from tiffin.jobs.runs import HOURLY_RUN, recorded_run
@@ -22,16 +22,21 @@ from tiffin.operators.ledger import complete_dates
 from tiffin.operators.repeats import REPEATED, named_by, reject_repeats
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import is_clean, validate
-from tiffin.session import map_together, materialize, run_together
-from tiffin.sources.delivery import OK, Delivery
-from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse, Written
-
-# The tables that together hold every key that a source has brought so far.
-_KEY_HOLDERS = {
-    ORDERS: (FACT_TABLES[ORDERS], ORPHAN_TABLES[ORDERS]),
-    TICKETS: (FACT_TABLES[TICKETS], ORPHAN_TABLES[TICKETS]),
-    TICKET_EVENTS: (SEEN_EVENTS,),
+from tiffin.session import materialize, run_together
+from tiffin.sources.delivery import NOT_FOUND, OK, Delivery
+from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse
+
+# What becomes of a row, if it is not REPEATED. A row is passed over if it is stored already, or if its
+# source is only validated.
+REJECTED, PASSED_OVER, LOADED, PARKED, NOTED = "rejected", "passed_over", "loaded", "parked", "noted"
+
+# Where a source's new rows go, by fate. Together these tables hold every key that it has brought so far.
+_DESTINATIONS = {
+    ORDERS: {LOADED: FACT_TABLES[ORDERS], PARKED: ORPHAN_TABLES[ORDERS]},
+    TICKETS: {LOADED: FACT_TABLES[TICKETS], PARKED: ORPHAN_TABLES[TICKETS]},
+    TICKET_EVENTS: {NOTED: SEEN_EVENTS},
 }
+_VERDICT_COLUMNS = (FOLDER_HOUR, "seq_no", "first_rule", "reasons", "payload")
 
 
 class Timing(Enum):
@@ -71,86 +76,74 @@ class HourlyJob:
 
     def load(self, delivery: Delivery, progress: Progress | None = None) -> None:
         """Load a delivery. With `progress`, whatever a stream has already published for it is skipped."""
-        spark, snapshot = self.warehouse.spark, self.warehouse.snapshot()
-
-        def mark(step: str) -> Progress | None:
-            return progress and progress.of(step)
-
         with recorded_run(self.warehouse, HOURLY_RUN) as now:
-            sources = [source for source in delivery.sources if not snapshot.has_reached(mark(source.name))]
-            screened = dict(zip(sources, map_together(spark, partial(self._screen, snapshot, delivery), sources)))
+            load_source = partial(self._load_source, delivery, progress, now)
 
-            def store(source: Source) -> None:
-                self.warehouse.commit(self._write(source, screened[source], now), mark(source.name))
-
-            def store_facts() -> None:
+            def load_facts() -> None:
                 for source in FACT_TABLES:
-                    if source in screened:
-                        store(source)
+                    if source in delivery.sources:
+                        load_source(source)
                     self._make_up_for_retries(source)
 
-            def store_unusable() -> None:
-                if delivery.unusable is not None and not snapshot.has_reached(mark("files")):
-                    self.warehouse.publish(*_unusable(snapshot, delivery, now), progress=mark("files"))
-
-            store_others = (partial(store, source) for source in sources if source not in FACT_TABLES)
-            run_together(spark, store_facts, store_unusable, *store_others)
-
-    def _screen(self, snapshot: Snapshot, delivery: Delivery, source: Source) -> DataFrame:
-        """Validate a source's rows and, for the hourly sources, tell new keys from known ones."""
-        rows = delivery.rows(source)
-        checked = validate(rows, source, self.rules, file=[*snapshot.scope, FOLDER_HOUR])
-        if source in _KEY_HOLDERS:
-            identity = [*snapshot.scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
-            stored = named_by(self._recent(snapshot.read(*_KEY_HOLDERS[source]), rows), rows, identity)
-            checked = reject_repeats(checked, stored, identity, f"{REPEATED}:{source.key}")
-        return materialize(checked)
-
-    def _recent(self, history: DataFrame, rows: DataFrame) -> DataFrame:
-        """Cut history to the look-back. Parquet's statistics then let the scan skip the older loads."""
-        if self.look_back_days is None:
-            return history
-        first = rows.agg(F.min(FOLDER_HOUR)).first()[0]
-        return history.where(F.col(FOLDER_HOUR) >= time_literal(first) - hours(24 * self.look_back_days))
-
-    def _write(self, source: Source, screened: DataFrame, now: Column) -> list[Written]:
-        """Write one source's facts, orphans, quarantine rows and log entries, to be published together."""
-        warehouse, snapshot = self.warehouse, self.warehouse.snapshot()
-
-        def write_rejected() -> list[Written]:
-            return warehouse.write(add_bad_rows(snapshot, rejected_rows(screened, source, FOLDER_HOUR, snapshot.scope)))
-
-        def write_accepted() -> list[Written]:
-            routed, changes = None, []
-            if source in FACT_TABLES:
-                routed = materialize(self._route(snapshot, source, screened.where("is_new")))
-                loaded = routed.where(~is_orphan()).withColumns({"promoted_on": F.lit(None), "row_timestamp": now})
-                parked = routed.where(is_orphan()).withColumn("rejected_at", now)
-                changes = [Change(FACT_TABLES[source], loaded), Change(ORPHAN_TABLES[source], parked)]
-            elif source == TICKET_EVENTS:
-                changes = [Change(SEEN_EVENTS, screened.where("is_new"))]
-            entries = _file_log(source, screened, routed, snapshot.scope).withColumn("started_at", now)
-            return warehouse.write(*changes, Change(HOURLY_LOG, entries))
-
-        rejected, accepted = run_together(warehouse.spark, write_rejected, write_accepted)
-        return rejected + accepted
-
-    def _route(self, snapshot: Snapshot, source: Source, new_rows: DataFrame) -> DataFrame:
-        """Turn new rows into fact rows with surrogate keys and orphan flags."""
+            others = (partial(load_source, source) for source in delivery.sources if source not in FACT_TABLES)
+            run_together(self.warehouse.spark, load_facts, *others, partial(self._set_aside, delivery, progress, now))
+
+    def _load_source(self, delivery: Delivery, progress: Progress | None, now: Column, source: Source) -> None:
+        """Publish one source's facts, orphans, quarantine rows and log entries together."""
+        snapshot, progress = self.warehouse.snapshot(), progress and progress.of(source.name)
+        if snapshot.has_reached(progress):
+            return
+        rows = materialize(self._decide_fates(snapshot, source, delivery.rows(source)))
+        stamped = rows.withColumns({"promoted_on": F.lit(None), "row_timestamp": now, "rejected_at": now})
+        destinations = _DESTINATIONS.get(source, {}).items()
+        self.warehouse.publish(
+            *(Change(table, stamped.where(F.col("fate") == fate)) for fate, table in destinations),
+            add_bad_rows(snapshot, rejected_rows(rows, source, snapshot.scope, FOLDER_HOUR)),
+            Change(HOURLY_LOG, _file_log(rows, source, snapshot.scope).withColumn("started_at", now)),
+            progress=progress,
+        )
+
+    def _decide_fates(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
+        """Every delivered row with its `fate`, and the columns of the tables that it may go to."""
+        scope, tables = snapshot.scope, _DESTINATIONS.get(source, {}).values()
+        judged = validate(rows, source, self.rules, file=[*scope, FOLDER_HOUR])
+        fate = F.when(F.col("first_rule") == REPEATED, REPEATED).when(~is_clean(), REJECTED)
+        if tables:
+            identity = [*scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
+            stored = named_by(self._recent(snapshot.read(*tables), rows), rows, identity)
+            judged = reject_repeats(judged, stored, identity, f"{REPEATED}:{source.key}")
+        judged = with_payload(judged, source)
+        if source in FACT_TABLES:
+            judged = self._route(snapshot, source, to_stored_types(judged, source), rows)
+            fate = fate.when(F.col("is_new"), F.when(is_orphan(), PARKED).otherwise(LOADED))
+        elif tables:
+            fate = fate.when(F.col("is_new"), NOTED)
+        needed = {*scope, source.key, *_VERDICT_COLUMNS}.union(*(table.columns for table in tables))
+        kept = [name for name in judged.columns if name in needed]
+        return judged.select(*kept, fate.otherwise(PASSED_OVER).alias("fate"))
+
+    def _route(self, snapshot: Snapshot, source: Source, typed: DataFrame, delivered: DataFrame) -> DataFrame:
+        """Add the fact columns, the surrogate keys and the orphan flags."""
         parents = Parents(self.dimensions.snapshot() if self.dimensions else snapshot)
-        typed = to_stored_types(new_rows, source)
         as_of = date_in_effect(FOLDER_HOUR) if self.timing == Timing.AS_IT_HAPPENED else None
         if source == ORDERS:
-            return route_orders(order_facts(typed, snapshot.scope), parents, as_of)
-        orders = self._recent(snapshot.read(FACT_ORDERS), typed)
-        tickets = attach_order(ticket_facts(typed, snapshot.scope), orders, snapshot.scope)
+            return route_orders(order_facts(typed), parents, as_of)
+        orders = named_by(self._recent(snapshot.read(FACT_ORDERS), delivered), delivered, [*snapshot.scope, "order_id"])
         order_is_loaded = {
             Timing.ALL_AT_ONCE: F.isnotnull("order_folder_hour"),
             Timing.FOLDER_BY_FOLDER: F.col("order_folder_hour") <= F.col(FOLDER_HOUR),
             Timing.AS_IT_HAPPENED: F.col("order_loaded_at") <= F.col(FOLDER_HOUR),
         }
+        tickets = attach_order(ticket_facts(typed), orders, snapshot.scope)
         return route_tickets(tickets, parents, order_is_loaded[self.timing], as_of)
 
+    def _recent(self, history: DataFrame, rows: DataFrame) -> DataFrame:
+        """Cut history to the look-back. Parquet's statistics then let the scan skip the older loads."""
+        if self.look_back_days is None:
+            return history
+        first = rows.agg(F.min(FOLDER_HOUR)).first()[0]
+        return history.where(F.col(FOLDER_HOUR) >= time_literal(first) - hours(24 * self.look_back_days))
+
     def _make_up_for_retries(self, source: Source) -> None:
         """In a replay, give parked rows the retries of the batches that were applied ahead of them."""
         snapshot = self.warehouse.snapshot()
@@ -158,35 +151,27 @@ class HourlyJob:
             batches = complete_dates(snapshot.read(LEDGER), snapshot.scope)
             OrphanRetry(self.warehouse, batches, replay=True).retry(source)
 
-
-def _unusable(snapshot: Snapshot, delivery: Delivery, now: Column) -> list[Change]:
-    """Quarantine the bad files, and log them along with those that did not come, now or earlier."""
-    file = [*snapshot.scope, FOLDER_HOUR, "source"]
-    not_to_miss = snapshot.read(HOURLY_LOG).select(*file, F.lit(NOT_FOUND).alias("outcome"))
-    unusable = delivery.unusable.join(not_to_miss, not_to_miss.columns, "left_anti")
-    nothing = dict.fromkeys(("rows_clean", "rows_repeated", "rows_loaded", "rows_parked"), F.lit(0))
-    entries = unusable.withColumns({**nothing, "rows_rejected": F.col("rows_in"), "started_at": now})
-    return [add_bad_files(snapshot, delivery.bad_files), Change(HOURLY_LOG, entries)]
-
-
-def _file_log(source: Source, screened: DataFrame, routed: DataFrame | None, scope: Sequence[str]) -> DataFrame:
+    def _set_aside(self, delivery: Delivery, progress: Progress | None, now: Column) -> None:
+        """Quarantine the bad files, and log them along with those that have not come, now or earlier."""
+        snapshot, progress = self.warehouse.snapshot(), progress and progress.of("files")
+        if delivery.unusable is None or snapshot.has_reached(progress):
+            return
+        logged = snapshot.read(HOURLY_LOG).select(*snapshot.scope, FOLDER_HOUR, "source")
+        not_missing = logged.withColumn("outcome", F.lit(NOT_FOUND))
+        nothing = dict.fromkeys(("rows_clean", "rows_repeated", "rows_loaded", "rows_parked"), F.lit(0))
+        entries = delivery.unusable.join(not_missing, not_missing.columns, "left_anti").withColumns(
+            {**nothing, "rows_rejected": F.col("rows_in"), "started_at": now}
+        )
+        changes = add_bad_files(snapshot, delivery.bad_files), Change(HOURLY_LOG, entries)
+        self.warehouse.publish(*changes, progress=progress)
+
+
+def _file_log(rows: DataFrame, source: Source, scope: Sequence[str]) -> DataFrame:
     """The counts of each file. A repeat is quarantined, but counts as clean: there is no fault in it."""
-    file = [*scope, FOLDER_HOUR]
-    verdict = F.when(is_clean(), "clean").when(F.col("first_rule") == REPEATED, REPEATED).otherwise("rejected")
-    fates = screened.select(*file, verdict.alias("fate"))
-    if routed is not None:
-        fates = fates.union(routed.select(*file, F.when(is_orphan(), "parked").otherwise("loaded")))
-
-    def count(*which: str) -> Column:
-        return F.count_if(F.col("fate").isin(*which))
-
-    return fates.groupBy(*file).agg(
+    return rows.groupBy(*scope, FOLDER_HOUR).agg(
         F.lit(source.name).alias("source"),
         F.lit(OK).alias("outcome"),
-        count("clean", REPEATED, "rejected").alias("rows_in"),
-        count("clean", REPEATED).alias("rows_clean"),
-        count("rejected").alias("rows_rejected"),
-        count(REPEATED).alias("rows_repeated"),
-        count("loaded").alias("rows_loaded"),
-        count("parked").alias("rows_parked"),
+        F.count("*").alias("rows_in"),
+        F.count_if(F.col("fate") != REJECTED).alias("rows_clean"),
+        *(F.count_if(F.col("fate") == fate).alias(f"rows_{fate}") for fate in (REJECTED, REPEATED, LOADED, PARKED)),
     )

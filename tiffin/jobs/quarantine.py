@@ -9,23 +9,31 @@ from tiffin.functions.times import date_of, time_literal, utc_now
 from tiffin.model.fields import FOLDER_TYPES, Source
 from tiffin.model.tables import BAD_FILES, BAD_ROWS, Table
 from tiffin.operators.casting import unparsed_columns
-from tiffin.operators.validation import is_missing, split
+from tiffin.operators.validation import is_clean, is_missing
 from tiffin.storage.warehouse import Change, Snapshot
 
 
-def rejected_rows(
-    checked: DataFrame, source: Source, folder: str | None = None, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The rejected rows of a validated frame, with their values as JSON so that all sources fit one table.
+def with_payload(checked: DataFrame, source: Source) -> DataFrame:
+    """Give each rejected row its delivered values as a JSON `payload`, so that all sources fit one table.
 
-    Missing values are left out of the JSON, which has no way to write NaN.
+    Missing values are left out, since JSON has no way to write NaN.
     """
-    folder, unparsed = folder or source.folder, unparsed_columns(checked, source)
+    unparsed = unparsed_columns(checked, source)
     values = (
         F.when(~is_missing(field, unparsed), F.col(field.name)).alias(field.name) if field.is_decimal else field.name
         for field in source.fields
     )
-    return split(checked).rejected.select(
+    return checked.withColumn("payload", F.when(~is_clean(), F.to_json(F.struct(*values))))
+
+
+def rejected_rows(
+    checked: DataFrame, source: Source, scope: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
+    """The rejected rows of a validated frame, as rows for the quarantine."""
+    folder, rejected = folder or source.folder, checked.where(~is_clean())
+    if "payload" not in rejected.columns:
+        rejected = with_payload(rejected, source)
+    return rejected.select(
         *scope,
         F.lit(source.name).alias("source"),
         date_of(folder).alias("run_date"),
@@ -34,7 +42,7 @@ def rejected_rows(
         F.col(source.key).cast("string").alias("record_key"),
         "first_rule",
         F.concat(F.lit(f"[{source.name}] "), "reasons").alias("rejection_reason"),
-        F.to_json(F.struct(*values)).alias("payload"),
+        "payload",
     )
 
 

@@ -13,6 +13,7 @@ from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import AGENTS, ORDER_PARENTS, ORDERS, TICKETS
 from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, ORPHAN_TABLES
 from tiffin.operators.facts import is_orphan
+from tiffin.operators.repeats import named_by
 from tiffin.session import materialize
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
@@ -79,7 +80,8 @@ class OrphanRetry:
 
     def _route_tickets(self, tickets: DataFrame, snapshot: Snapshot) -> DataFrame:
         parents = Parents(snapshot)
-        tickets = attach_order(tickets, snapshot.read(FACT_ORDERS), snapshot.scope)
+        orders = named_by(snapshot.read(FACT_ORDERS), tickets, [*snapshot.scope, "order_id"])
+        tickets = attach_order(tickets, orders, snapshot.scope)
         has_order = F.isnotnull("order_loaded_at")
         if self._uses_current_keys:
             return route_tickets(tickets.withColumn("promoted_on", self._last_batch), parents, has_order)

@@ -12,7 +12,6 @@ from tiffin.model.tables import dimension, members, versions
 from tiffin.operators.facts import flag_orphan_orders, flag_orphan_tickets, loaded_at
 from tiffin.operators.joins import lookup, lookup_as_of
 from tiffin.operators.ordering import first_per_key
-from tiffin.operators.repeats import named_by
 from tiffin.storage.warehouse import Snapshot
 
 
@@ -56,7 +55,7 @@ def attach_order(tickets: DataFrame, fact_orders: DataFrame, scope: Sequence[str
     Should the facts hold an order twice, the earlier counts, so a ticket is never multiplied.
     """
     key = [*scope, "order_id"]
-    orders = first_per_key(named_by(fact_orders, tickets, key), key, [FOLDER_HOUR]).select(
+    orders = first_per_key(fact_orders, key, [FOLDER_HOUR]).select(
         *key,
         "region_id",
         F.col(FOLDER_HOUR).alias("order_folder_hour"),

@@ -1,7 +1,5 @@
 """From clean orders and tickets to fact rows, and from failed lookups to orphan flags."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,6 @@ from tiffin.functions.measures import (
     resolve_minutes,
 )
 from tiffin.functions.times import batch_time, date_id, start_of_second, whole_minutes
-from tiffin.model.tables import ORDER_COLUMNS, TICKET_COLUMNS
 
 # How a parked order's reason names its unknown parents, in this order.
 ORDER_PARENT_LABELS = {"customer_sk": "Cust", "restaurant_sk": "Rest", "driver_sk": "Driv"}
@@ -20,8 +17,8 @@ MISSING_ORDER = "Missing Order"
 MISSING_AGENT = "Missing Agent"
 
 
-def order_facts(orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Typed orders as fact rows with natural keys. The amount is the total, with fee and discount."""
+def order_facts(orders: DataFrame) -> DataFrame:
+    """Add the fact columns to typed orders. The amount is the total, with fee and discount."""
     derived = {
         "order_date_id": date_id("order_created_at"),
         "order_time": start_of_second("order_created_at"),
@@ -31,11 +28,11 @@ def order_facts(orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "delivery_duration_min": delivery_minutes(),
         "is_on_time": delivered_on_time(),
     }
-    return orders.withColumns(derived).selectExpr(*scope, *ORDER_COLUMNS)
+    return orders.withColumns(derived)
 
 
-def ticket_facts(tickets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Typed tickets as fact rows with natural keys. Measures are taken before times lose their fractions."""
+def ticket_facts(tickets: DataFrame) -> DataFrame:
+    """Add the fact columns to typed tickets. Measures are taken before times lose their fractions."""
     times = ("sla_first_due_at", "sla_resolve_due_at", "first_response_at", "resolved_at")
     derived = {
         "created_date_id": date_id("created_at"),
@@ -46,7 +43,7 @@ def ticket_facts(tickets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         "resolve_from_response_min": whole_minutes("first_response_at", "resolved_at"),
         "delay_of_resolving": F.greatest(whole_minutes("sla_resolve_due_at", "resolved_at"), F.lit(0)),
     }
-    return tickets.withColumns(derived).selectExpr(*scope, *TICKET_COLUMNS)
+    return tickets.withColumns(derived)
 
 
 def _with_flags(rows: DataFrame, flags: dict[str, Column], reason: Column) -> DataFrame:

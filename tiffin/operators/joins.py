@@ -12,6 +12,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join rows to parents on equally named columns, and on `condition` if given.
 
@@ -22,7 +23,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = {key: f"_parent_{key}" for key in keys}
-    conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
+    conditions = [F.expr(f"{key} {'<=>' if nulls_match else '='} {other}") for key, other in theirs.items()]
     conditions.append(F.hash(*keys) == F.hash(*theirs.values()))
     if condition is not None:
         conditions.append(condition)

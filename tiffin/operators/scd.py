@@ -7,7 +7,7 @@ bounded by the calendar and not by the size of the data.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
@@ -23,7 +23,7 @@ def changes_only(
     """Each key's first row, and every row whose values differ from the row before. Nulls are equal."""
     state = F.struct(*values)
     before = F.lag(state).over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_changed", ~state.eqNullSafe(before)).where("_changed").drop("_changed")
+    return _keep(rows, ~state.eqNullSafe(before))
 
 
 def with_end_dates(openings: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,7 +58,8 @@ def overwrite_members(
     dated = [F.col(BATCH_DATE).alias(name) for name in ("inserted_on", "changed_on")]
     rows = union_all([stored, clean.select(*key, *attributes, *dated, "seq_no")])
     order = ["changed_on", "seq_no"]
-    changes = changes_only(_not_before_stored(rows, key, "changed_on"), key, order, attributes)
+    news = _keep(rows, _not_before_stored(F.col("changed_on"), Window.partitionBy(*key).orderBy(*order)))
+    changes = changes_only(news, key, order, attributes)
     changes = changes.withColumn("inserted_on", F.min("inserted_on").over(Window.partitionBy(*key)))
     return last_per_key(changes, key, order).drop("seq_no")
 
@@ -83,18 +84,26 @@ def merge_versions(
     attributes = [field.name for field in source.attributes]
     dated = [F.col(BATCH_DATE).alias(name) for name in ("start_date", "inserted_on")]
     rows = union_all([stored.drop("end_date", "is_current"), clean.select(*key, *attributes, *dated, "seq_no")])
-    if not repair:
-        rows = _not_before_stored(rows, key, "start_date")
 
-    so_far = Window.partitionBy(*key).orderBy("start_date")
+    # Within a date the stored version comes first, as it has no seq_no. The row after it takes its place.
+    order = ["start_date", "seq_no"]
+    in_order = Window.partitionBy(*key).orderBy(*order)
+    start, is_stored = F.col("start_date"), F.isnull("seq_no")
+    opens_date = ~start.eqNullSafe(F.lag(start).over(in_order))
+    ends_date = ~start.eqNullSafe(F.lead(start).over(in_order))
+    corrects = ~opens_date & F.lag("seq_no").over(in_order).isNull()
+    counts = F.when(is_stored, ends_date).otherwise(opens_date | corrects)
+    if not repair:
+        counts &= _not_before_stored(start, in_order)
     inherited = {
-        source.surrogate_key: F.max(source.surrogate_key).over(so_far.rangeBetween(0, 0)),
-        "inserted_on": F.min("inserted_on").over(so_far),
+        name: F.when(corrects, F.lag(name).over(in_order)).otherwise(F.col(name))
+        for name in (source.surrogate_key, "inserted_on")
     }
-    rows = rows.withColumns(inherited)
-    daily = changes_only(rows, key, ["start_date", F.asc_nulls_last("seq_no")], ["start_date"])
-    openings = changes_only(daily, key, ["start_date"], [comparable(field) for field in source.tracked])
-    return with_end_dates(openings, key).withColumn("is_current", F.isnull("end_date"))
+    daily = rows.withColumns({**inherited, "_counts": counts}).where("_counts").drop("_counts")
+
+    openings = changes_only(daily, key, order, [comparable(field) for field in source.tracked])
+    first_start = F.min("inserted_on").over(Window.partitionBy(*key).orderBy("start_date"))
+    return with_end_dates(openings, key).withColumns({"is_current": F.isnull("end_date"), "inserted_on": first_start})
 
 
 def with_surrogate_keys(
@@ -108,8 +117,12 @@ def with_surrogate_keys(
     return versions.where(~is_new).unionByName(numbered)
 
 
-def _not_before_stored(rows: DataFrame, key: Sequence[str], date: str) -> DataFrame:
-    """Drop incoming rows that are older than their key's stored row, the one without a seq_no."""
-    stored_date = F.max(F.when(F.isnull("seq_no"), F.col(date))).over(Window.partitionBy(*key))
-    is_news = F.coalesce(F.col(date) >= stored_date, F.lit(True))
-    return rows.withColumn("_is_news", is_news).where("_is_news").drop("_is_news")
+def _not_before_stored(date: Column, in_order: WindowSpec) -> Column:
+    """Whether a row is at least as new as its key's stored row, the one without a seq_no, if there is one."""
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.coalesce(date >= F.max(F.when(F.isnull("seq_no"), date)).over(whole_key), F.lit(True))
+
+
+def _keep(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on a condition that uses window functions, which `where` does not take."""
+    return rows.withColumn("_keep", condition).where("_keep").drop("_keep")

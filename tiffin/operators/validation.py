@@ -134,19 +134,19 @@ def validate(rows: DataFrame, source: Source, rules: RuleSet = STRICT, file: Seq
     def failures(rule: str) -> Column:
         return F.concat_ws("; ", *(F.when(check.failed, check.reason) for check in checks if check.rule == rule))
 
-    keyed = rows.withColumn("_file_key", F.struct(*(file or [source.folder]), source.key))
+    key = [*(file or [source.folder]), source.key]
     repeated_keys = (
-        keyed.groupBy("_file_key")
+        rows.groupBy(key)
         .agg(F.min("seq_no").alias("_first_seq_no"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    judged = keyed.withColumns({f"_{rule}": failures(rule) for rule in (MISSING, TYPE, BUSINESS)})
+    judged = rows.withColumns({f"_{rule}": failures(rule) for rule in (MISSING, TYPE, BUSINESS)})
     found = {rule: F.nullif(F.col(f"_{rule}"), F.lit("")) for rule in (MISSING, TYPE, BUSINESS)}
     found[DUPLICATE] = F.when(F.col("seq_no") > F.col("_first_seq_no"), duplicate_reason(source))
 
     first_tier = F.nullif(F.concat_ws("; ", found[MISSING], found[DUPLICATE]), F.lit(""))
     first_rule = F.coalesce(*(F.when(found[rule].isNotNull(), rule) for rule in (MISSING, DUPLICATE, TYPE, BUSINESS)))
-    return lookup(judged, repeated_keys, "_file_key").select(
+    return lookup(judged, repeated_keys, key, nulls_match=True).select(
         *rows.columns,
         first_rule.alias("first_rule"),
         F.coalesce(first_tier, found[TYPE], found[BUSINESS]).alias("reasons"),

@@ -4,6 +4,7 @@ import re
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # The columns of Spark's binaryFile source, which a stream must be told.
@@ -23,15 +24,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _entry(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _entry(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")
 
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system, without scheme and host."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
+        return self._files.makeQualified(self._root).toUri().getPath()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
