@@ -53,12 +53,12 @@ def parse_json(content: str) -> Parsed:
         if name != "NaN":
             raise ValueError(name)
 
-    def flat_object(members: list[tuple]) -> dict:
+    def flat(members: list[tuple]) -> dict:
         if any(isinstance(value, (list, dict)) for _, value in members):
             raise ValueError("nested value")
         return {name: json.dumps(value) if isinstance(value, bool) else value for name, value in members}
 
-    records = json.loads(content, parse_int=str, parse_float=str, parse_constant=constant, object_pairs_hook=flat_object)
+    records = json.loads(content, parse_int=str, parse_float=str, parse_constant=constant, object_pairs_hook=flat)
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
         raise ValueError("not an array of objects")
     return list({name: None for record in records for name in record}), records
@@ -196,7 +196,8 @@ def read_order_json_files(data_dir: str):
     readers = {name: {int: whole, float: cents}.get(type(value)) for name, value in VALID["orders"].items()}
     readers |= {"order_created_at": moment, "delivered_at": moment}
     for file, place, record in _hourly_records(data_dir, "orders"):
-        yield file.path, place, *(read(record.get(name)) if read else record.get(name) for name, read in readers.items())
+        values = (read(record.get(name)) if read else record.get(name) for name, read in readers.items())
+        yield file.path, place, *values
 
 
 def quarantine_bad_files(data_dir: str):

@@ -65,7 +65,8 @@ def test_a_failed_date_is_recorded_and_later_repairs_the_history(spark, archive,
     assert_same_rows(history(warehouse, DRIVERS, "start_date"), [(1, day(1)), (2, day(3))])
 
     assert DailyJob(Warehouse(spark, warehouse.root), raw, sources).run() == ([day(2)], [])
-    assert_same_rows(history(warehouse, DRIVERS, "start_date", "end_date"), [(1, day(1), day(1)), (3, day(2), None)])
+    # The night shift now starts a day earlier, under the key that facts may already point to.
+    assert_same_rows(history(warehouse, DRIVERS, "start_date", "end_date"), [(1, day(1), day(1)), (2, day(2), None)])
     assert_same_rows(history(warehouse, CUSTOMERS, "segment_id"), [(1, 1), (2, 2), (3, 3)])
 
 

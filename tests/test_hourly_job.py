@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.archives import day, hour, row
 from tests.support.awkward import deliver_in_turns
-from tests.support.compare import assert_matches_twin, assert_same_rows, sql_rows
+from tests.support.compare import assert_matches_twin, assert_same_rows, physical_plan, sql_rows
 from tiffin.jobs.daily import DailyJob
 from tiffin.jobs.dimensions import load_dimensions
 from tiffin.jobs.hourly import HourlyJob
@@ -17,8 +17,10 @@ from tiffin.jobs.retry import OrphanRetry
 from tiffin.jobs.upkeep import reload_quarantined
 from tiffin.jobs.watch import Watch
 from tiffin.marts import operations
+from tiffin.marts.galaxy import as_text
 from tiffin.model import tables
 from tiffin.model.registry import CUSTOMERS, ENTITIES, HOURLY, ORDERS
+from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Change, Warehouse
 from tiffin.streaming.intake import watch_archive
 
@@ -91,8 +93,8 @@ def test_facts_carry_their_measures(archive, raw, stocked):
         tickets=[row("tickets", hour(1, 16), customer_id=9, **times)],
     )
     catch_up(raw, stocked)
-    orders = stocked.read(tables.FACT_ORDERS).select("delivery_duration_min", "is_on_time")
-    assert_same_rows(orders, [(45, True), (75, False)])
+    orders = as_text(stocked.read(tables.FACT_ORDERS)).select("delivery_time", "delivery_duration_min", "is_on_time")
+    assert_same_rows(orders, [(deliveries["o1"], 45, "True"), (deliveries["o2"], 75, "False")])
     measures = ["resolve_from_creating_min", "resolve_from_response_min", "delay_of_resolving", "resolved_on_time"]
     assert_same_rows(stocked.read(tables.FACT_TICKETS).select(*measures, "customer_sk"), [(34, 33, 19, False, None)])
 
@@ -107,6 +109,16 @@ def test_an_unreadable_file_is_quarantined_and_the_others_load(archive, raw, sto
     assert bad_file.rejection_reason == "[orders][FAILED_TO_READ] Could not read file"
 
 
+def test_a_table_that_is_partitioned_by_folder_is_streamed_and_pruned(spark, archive, raw, stocked, tmp_path):
+    archive.add(orders=[row("orders", hour(number, 10), order_id=f"o{number}") for number in (1, 2)])
+    partitioned = RawTables(spark, str(tmp_path / "partitioned"))
+    raw.rows(ORDERS).write.partitionBy("folder_hour").parquet(f"{partitioned.folder}/raw_orders.parquet")
+    catch_up(partitioned, stocked)
+    assert_same_rows(stocked.read(tables.FACT_ORDERS).select("folder_hour"), [(hour(1, 10),), (hour(2, 10),)])
+    one_date = partitioned.delivery([ORDERS]).on_date(day(2)).rows(ORDERS)
+    assert "PartitionFilters: [isnotnull(folder_hour" in physical_plan(one_date)
+
+
 def test_repeats_are_recognised_within_the_look_back(archive, raw, stocked):
     for number in (1, 3, 9):
         archive.add(orders=[row("orders", hour(number, 10))])

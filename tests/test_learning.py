@@ -10,11 +10,15 @@ from tests.support.compare import assert_same_rows, sql_rows
 from tiffin.learning import delivery_time
 from tiffin.learning.regression import Regression
 from tiffin.model.registry import DRIVERS, ORDERS, RESTAURANTS
-from tiffin.plans.forecasts.queries import delivery_delay_attribution, predict_delivery_minutes, predict_ticket_sla_breach
+from tiffin.plans.forecasts.queries import (
+    delivery_delay_attribution,
+    predict_delivery_minutes,
+    predict_ticket_sla_breach,
+)
 from tiffin.sources.raw import RawTables
 
-LAST_ORDER_DAYS = "order_date IN (SELECT DISTINCT order_date FROM accepted_orders ORDER BY 1 DESC LIMIT 3)"
-LAST_TICKET_DAYS = "created_at::DATE IN (SELECT DISTINCT created_at::DATE FROM accepted_tickets ORDER BY 1 DESC LIMIT 4)"
+NEW_ORDERS = "order_date IN (SELECT DISTINCT order_date FROM accepted_orders ORDER BY 1 DESC LIMIT 3)"
+NEW_TICKETS = "created_at::DATE IN (SELECT DISTINCT created_at::DATE FROM accepted_tickets ORDER BY 1 DESC LIMIT 4)"
 
 
 def test_delay_effects_balance_the_residuals_of_every_party(spark, on_every_archive):
@@ -36,7 +40,7 @@ def test_delay_effects_balance_the_residuals_of_every_party(spark, on_every_arch
 
 def test_delivery_times_beat_the_median_and_the_saved_model_agrees(spark, sample_dir, tmp_path):
     predicted = predict_delivery_minutes(spark, sample_dir, str(tmp_path / "model")).collect()
-    [(median,)] = sql_rows(sample_dir, f"SELECT median(duration) FROM accepted_orders WHERE NOT {LAST_ORDER_DAYS}")
+    [(median,)] = sql_rows(sample_dir, f"SELECT median(duration) FROM accepted_orders WHERE NOT {NEW_ORDERS}")
     error = fmean(abs(each.actual_minutes - each.predicted_minutes) for each in predicted)
     assert error <= 0.85 * fmean(abs(each.actual_minutes - median) for each in predicted)
 
@@ -57,11 +61,11 @@ def test_breached_tickets_outscore_the_others(spark, sample_dir):
 
 def test_every_held_out_fact_is_scored_however_odd(spark, awkward_dir):
     orders = predict_delivery_minutes(spark, awkward_dir).where("abs(predicted_minutes) < 1000")
-    expected = f"SELECT order_id, duration FROM accepted_orders WHERE {LAST_ORDER_DAYS}"
+    expected = f"SELECT order_id, duration FROM accepted_orders WHERE {NEW_ORDERS}"
     assert_same_rows(orders.drop("predicted_minutes"), sql_rows(awkward_dir, expected))
 
     tickets = predict_ticket_sla_breach(spark, awkward_dir).where("breach_risk BETWEEN 0 AND 1")
-    expected = f"SELECT ticket_id, resolved_at > sla_resolve_due_at FROM accepted_tickets WHERE {LAST_TICKET_DAYS}"
+    expected = f"SELECT ticket_id, resolved_at > sla_resolve_due_at FROM accepted_tickets WHERE {NEW_TICKETS}"
     assert_same_rows(tickets.drop("breach_risk"), sql_rows(awkward_dir, expected))
 
 

@@ -33,7 +33,15 @@ def test_plan_matches_the_version_worked_by_hand(spark, on_every_archive, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["scd2_drivers", "scd1_insert_restaurants", "scd1_upsert_restaurants", "load_pii_vault", "build_dim_date"]
+    "name",
+    [
+        "scd2_drivers",
+        "scd1_insert_restaurants",
+        "scd1_upsert_restaurants",
+        "load_lookup_dimensions",
+        "load_pii_vault",
+        "build_dim_date",
+    ],
 )
 def test_running_again_on_the_same_warehouse_changes_nothing(spark, awkward_dir, warehouse, name):
     PLANS[name](spark, awkward_dir, warehouse.root)

@@ -75,6 +75,23 @@ class DailyJob:
         complete = [day for folders in backlog.in_passes(dates_per_pass) for day in self._attempt(folders)]
         return Outcome(complete, sorted(set(backlog.dates) - set(complete)))
 
+    def load(self, delivery: Delivery, later: Delivery | None = None) -> dict[Source, DataFrame]:
+        """Quarantine, vault and merge a delivery, whatever the ledger says, and return its validated rows.
+
+        The sources are prepared side by side and published one by one, the versioned ones last; those
+        whose parents are enforced wait for the others. Given the `later` snapshots, the history is repaired.
+        """
+        ordered = sorted(delivery.sources, key=lambda source: source.is_versioned)
+        waiting = [source for source in ordered if self.enforce_parents and source.enforced_keys]
+        checked = {}
+        for wave in ([source for source in ordered if source not in waiting], waiting):
+            prepare = partial(self._prepare, self.warehouse.snapshot(), delivery, later)
+            prepared = results_in_turn(self.warehouse.spark, (partial(prepare, source) for source in wave))
+            for (rows, written), source in zip(prepared, wave):
+                self.warehouse.commit(written)
+                checked[source] = rows
+        return checked
+
     def _attempt(self, folders: BatchFolders) -> Sequence[date]:
         """Apply some dates together, or singly if that fails, and return those that were completed."""
         first, last = folders.dates[0], folders.dates[-1]
@@ -98,7 +115,7 @@ class DailyJob:
         newest_tried = date.min if snapshot.is_empty(LEDGER) else distinct_dates(snapshot.read(LEDGER))[-1]
         later = self._snapshots_after(folders.dates[0]) if newest_tried > folders.dates[0] else None
         delivery = self.feed.open_batches(folders, self.sources)
-        checked = self._load_sources(delivery, later)
+        checked = self.load(delivery, later)
 
         # A late batch is retried against today's dimensions, not against those of its own date.
         OrphanRetry(warehouse, sorted({max(day, newest_tried) for day in folders.dates}), self.replay).run()
@@ -116,22 +133,6 @@ class DailyJob:
         versioned = [source for source in self.sources if source.is_versioned]
         return self.feed.open_batches(BatchFolders.of(complete.where(F.col(BATCH_DATE) > day)), versioned)
 
-    def _load_sources(self, delivery: Delivery, later: Delivery | None) -> dict[Source, DataFrame]:
-        """Prepare the sources side by side and publish them one by one, the versioned ones last.
-
-        Returns the validated rows of each. Sources whose parents are enforced wait for the others.
-        """
-        ordered = sorted(delivery.sources, key=lambda source: source.is_versioned)
-        waiting = [source for source in ordered if self.enforce_parents and source.enforced_keys]
-        checked = {}
-        for wave in ([source for source in ordered if source not in waiting], waiting):
-            prepare = partial(self._prepare, self.warehouse.snapshot(), delivery, later)
-            prepared = results_in_turn(self.warehouse.spark, (partial(prepare, source) for source in wave))
-            for (rows, written), source in zip(prepared, wave):
-                self.warehouse.commit(written)
-                checked[source] = rows
-        return checked
-
     def _prepare(
         self, snapshot: Snapshot, delivery: Delivery, later: Delivery | None, source: Source
     ) -> tuple[DataFrame, list[Written]]:
@@ -139,7 +140,7 @@ class DailyJob:
         checked = materialize(self._check(snapshot, source, delivery.rows(source)))
         clean = to_stored_types(split(checked).clean, source)
         steps = [
-            lambda: [add_bad_rows(snapshot, rejected_rows(checked, source, scope=snapshot.scope))],
+            lambda: [add_bad_rows(snapshot, rejected_rows(checked, source, snapshot.scope))],
             lambda: dimensions.vault_people(snapshot, source, clean),
             lambda: self._merge(snapshot, source, clean, later),
         ]

@@ -19,7 +19,8 @@ IDS = ("restaurant_id", "driver_id", "region_id", "vehicle_type", "hour_of_day",
 def describe_orders(orders: DataFrame, clean_restaurants: DataFrame, clean_drivers: DataFrame) -> DataFrame:
     """The model's inputs for each order, from snapshots no newer than the order, and its `actual_minutes`."""
     prep = F.col("prep_time_avg_min")
-    kitchens = periods(clean_restaurants, "restaurant_id", prep_minutes=F.when(prep.between(0, LONGEST_USUAL_MINUTES), prep))
+    plausible_prep = F.when(prep.between(0, LONGEST_USUAL_MINUTES), prep)
+    kitchens = periods(clean_restaurants, "restaurant_id", prep_minutes=plausible_prep)
     couriers = periods(
         clean_drivers, "driver_id", vehicle_type=trimmed("vehicle_type"), driver_on_time_rate=F.col("on_time_rate")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import money_sum, ratio
+from tiffin.functions.times import start_of_second
 from tiffin.model import tables
 from tiffin.model.registry import SNAPSHOTS
 from tiffin.operators.frames import union_all
@@ -12,12 +13,9 @@ from tiffin.storage.warehouse import Snapshot
 
 # Each view with the tables behind it. The vault and the quarantine hold personal data, and have none.
 VIEWS = {
-    **{
-        f"dim_{source.entity}": tables.versions(source) if source.is_versioned else [tables.dimension(source)]
-        for source in SNAPSHOTS
-    },
-    **{table.name: [table] for table in (tables.DIM_DATE, *tables.FACT_TABLES.values(), *tables.ORPHAN_TABLES.values())},
-}
+    f"dim_{source.entity}": tables.versions(source) if source.is_versioned else [tables.dimension(source)]
+    for source in SNAPSHOTS
+} | {table.name: [table] for table in (tables.DIM_DATE, *tables.FACT_TABLES.values(), *tables.ORPHAN_TABLES.values())}
 
 
 def view(snapshot: Snapshot, name: str) -> DataFrame:
@@ -29,6 +27,17 @@ def register_views(snapshot: Snapshot) -> None:
     """Make all views available to `spark.sql`. They keep showing this snapshot while loads go on."""
     for name in VIEWS:
         view(snapshot, name).createOrReplaceTempView(name)
+    for table in tables.FACT_TABLES.values():
+        as_text(snapshot.read(table)).createOrReplaceTempView(f"{table.name}_as_text")
+
+
+def as_text(facts: DataFrame) -> DataFrame:
+    """Facts for consumers that take times as `2026-03-01 10:05:00`, and flags as `True` and `False`."""
+    spellings = {
+        "timestamp_ntz": lambda value: start_of_second(value).cast("string"),
+        "boolean": lambda value: F.initcap(value.cast("string")),
+    }
+    return facts.withColumns({name: spellings[kind](F.col(name)) for name, kind in facts.dtypes if kind in spellings})
 
 
 def daily_kpis(snapshot: Snapshot) -> DataFrame:

@@ -112,7 +112,8 @@ def breaches(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every missed delivery, first-response and resolution deadline."""
 
     def deadline(sla: str, missed: Column, due_at: Column, met_at: str) -> Column:
-        return F.struct(F.lit(sla).alias("sla"), missed.alias("missed"), due_at.alias("due_at"), F.col(met_at).alias("met_at"))
+        fields = {"sla": F.lit(sla), "missed": missed, "due_at": due_at, "met_at": F.col(met_at)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def deadlines(facts: DataFrame, fact: str, owner: str, *each: Column) -> DataFrame:
         return facts.select(F.col(fact).alias("fact_id"), F.col(owner).alias("owner_id"), F.inline(F.array(*each)))
@@ -124,7 +125,8 @@ def breaches(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     of_orders = deadlines(orders, "order_id", "driver_id", delivery)
     of_tickets = deadlines(tickets, "ticket_id", "agent_id", response, resolution)
     lateness = whole_minutes("due_at", "met_at").alias("minutes_late")
-    return of_orders.union(of_tickets).where("missed").select("sla", "fact_id", "due_at", "met_at", lateness, "owner_id")
+    missed = of_orders.union(of_tickets).where("missed")
+    return missed.select("sla", "fact_id", "due_at", "met_at", lateness, "owner_id")
 
 
 def open_tickets_by_hour(tickets: DataFrame) -> DataFrame:

@@ -19,6 +19,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if they come from too few files to keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
 def repeat_rows(rows: DataFrame, count: Column, step: str) -> DataFrame:
     """Give each row `count` times, numbered from 0 in the column `step`.
 

@@ -16,14 +16,15 @@ from tiffin.operators.frames import union_all
 from tiffin.operators.ordering import first_per_key, last_per_key, number_rows
 from tiffin.session import materialize
 
+# A stored version has no seq_no, so it sorts ahead of the incoming rows of its date.
+_VERSION_ORDER = ("start_date", "seq_no")
+
 
 def changes_only(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], values: Sequence[Column | str]
 ) -> DataFrame:
     """Each key's first row, and every row whose values differ from the row before. Nulls are equal."""
-    state = F.struct(*values)
-    before = F.lag(state).over(Window.partitionBy(*key).orderBy(*order))
-    return _keep(rows, ~state.eqNullSafe(before))
+    return _keep(rows, _differs_from_previous(values, Window.partitionBy(*key).orderBy(*order)))
 
 
 def with_end_dates(openings: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,9 +46,7 @@ def unseen_members(stored: DataFrame, clean: DataFrame, key: Sequence[str]) -> D
     return first_per_key(clean.join(stored, list(key), "left_anti"), key, [BATCH_DATE, "seq_no"])
 
 
-def overwrite_members(
-    stored: DataFrame, clean: DataFrame, source: Source, scope: Sequence[str] = ()
-) -> DataFrame:
+def overwrite_members(stored: DataFrame, clean: DataFrame, source: Source, scope: Sequence[str] = ()) -> DataFrame:
     """Type 1, upsert: the whole dimension with each key's latest values.
 
     `inserted_on` is the date of a key's first row and `changed_on` that of its last real change. Rows
@@ -65,11 +64,7 @@ def overwrite_members(
 
 
 def merge_versions(
-    stored: DataFrame,
-    clean: DataFrame,
-    source: Source,
-    scope: Sequence[str] = (),
-    repair: bool = False,
+    stored: DataFrame, clean: DataFrame, source: Source, scope: Sequence[str] = (), repair: bool = False
 ) -> DataFrame:
     """Type 2: the stored versions merged with new snapshots. New versions have no surrogate key yet.
 
@@ -78,45 +73,59 @@ def merge_versions(
 
     Ordinarily `stored` holds the current versions only and older snapshots are ignored. To `repair`
     the history with a snapshot that comes late, pass all versions, and that snapshot together with
-    the later ones; versions that still start on the same date keep their surrogate keys.
+    the later ones. Versions keep their surrogate keys, even those that turn out to have started
+    earlier, so the facts that point to them stay valid.
     """
     key = [*scope, source.key]
     attributes = [field.name for field in source.attributes]
+    tracked = [comparable(field) for field in source.tracked]
     dated = [F.col(BATCH_DATE).alias(name) for name in ("start_date", "inserted_on")]
     rows = union_all([stored.drop("end_date", "is_current"), clean.select(*key, *attributes, *dated, "seq_no")])
 
-    # Within a date the stored version comes first, as it has no seq_no. The row after it takes its place.
-    order = ["start_date", "seq_no"]
-    in_order = Window.partitionBy(*key).orderBy(*order)
-    start, is_stored = F.col("start_date"), F.isnull("seq_no")
-    opens_date = ~start.eqNullSafe(F.lag(start).over(in_order))
-    ends_date = ~start.eqNullSafe(F.lead(start).over(in_order))
-    corrects = ~opens_date & F.lag("seq_no").over(in_order).isNull()
-    counts = F.when(is_stored, ends_date).otherwise(opens_date | corrects)
-    if not repair:
-        counts &= _not_before_stored(start, in_order)
-    inherited = {
-        name: F.when(corrects, F.lag(name).over(in_order)).otherwise(F.col(name))
-        for name in (source.surrogate_key, "inserted_on")
-    }
-    daily = rows.withColumns({**inherited, "_counts": counts}).where("_counts").drop("_counts")
-
-    openings = changes_only(daily, key, order, [comparable(field) for field in source.tracked])
+    daily = _one_per_date(rows, key, [source.surrogate_key, "inserted_on"], ignore_older=not repair)
+    if repair:
+        daily = _shared_while_unchanged(daily, key, tracked, source.surrogate_key)
+    versions = with_end_dates(changes_only(daily, key, _VERSION_ORDER, tracked), key)
     first_start = F.min("inserted_on").over(Window.partitionBy(*key).orderBy("start_date"))
-    return with_end_dates(openings, key).withColumns({"is_current": F.isnull("end_date"), "inserted_on": first_start})
+    return versions.withColumns({"is_current": F.isnull("end_date"), "inserted_on": first_start})
 
 
-def with_surrogate_keys(
-    versions: DataFrame, source: Source, next_key: int, scope: Sequence[str] = ()
-) -> DataFrame:
+def with_surrogate_keys(versions: DataFrame, source: Source, next_key: int, scope: Sequence[str] = ()) -> DataFrame:
     """Number the versions that have no surrogate key yet, in arrival order and without gaps."""
     versions = materialize(versions)
     is_new = F.isnull(source.surrogate_key)
-    order = ["start_date", *scope, "seq_no"]
-    numbered = number_rows(versions.where(is_new), order, source.surrogate_key, next_key)
+    numbered = number_rows(versions.where(is_new), ["start_date", *scope, "seq_no"], source.surrogate_key, next_key)
     return versions.where(~is_new).unionByName(numbered)
 
 
+def _one_per_date(rows: DataFrame, key: Sequence[str], inherited: Sequence[str], ignore_older: bool) -> DataFrame:
+    """Per key and date: the first incoming row, with the `inherited` columns of the stored one, or else that."""
+    in_order = Window.partitionBy(*key).orderBy(*_VERSION_ORDER)
+    start = F.col("start_date")
+    opens_date = ~start.eqNullSafe(F.lag(start).over(in_order))
+    ends_date = ~start.eqNullSafe(F.lead(start).over(in_order))
+    corrects = ~opens_date & F.lag("seq_no").over(in_order).isNull()
+    counts = F.when(F.isnull("seq_no"), ends_date).otherwise(opens_date | corrects)
+    if ignore_older:
+        counts &= _not_before_stored(start, in_order)
+    values = {name: F.when(corrects, F.lag(name).over(in_order)).otherwise(F.col(name)) for name in inherited}
+    return rows.withColumns({**values, "_counts": counts}).where("_counts").drop("_counts")
+
+
+def _shared_while_unchanged(rows: DataFrame, key: Sequence[str], values: Sequence[Column], name: str) -> DataFrame:
+    """Fill the nulls of a column from the other rows of the same spell of unchanged values."""
+    in_order = Window.partitionBy(*key).orderBy(*_VERSION_ORDER)
+    spells = rows.withColumn("_changed", _differs_from_previous(values, in_order))
+    spells = spells.withColumn("_spell", F.count_if("_changed").over(in_order))
+    same_spell = Window.partitionBy(*key, "_spell")
+    return spells.withColumn(name, F.coalesce(name, F.min(name).over(same_spell))).drop("_changed", "_spell")
+
+
+def _differs_from_previous(values: Sequence[Column | str], in_order: WindowSpec) -> Column:
+    state = F.struct(*values)
+    return ~state.eqNullSafe(F.lag(state).over(in_order))
+
+
 def _not_before_stored(date: Column, in_order: WindowSpec) -> Column:
     """Whether a row is at least as new as its key's stored row, the one without a seq_no, if there is one."""
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY restaurant_id ORDER BY batch_date) AS differs
+    SELECT *,
+        attributes IS DISTINCT FROM lag(attributes) OVER (PARTITION BY restaurant_id ORDER BY batch_date) AS differs
     FROM (
         SELECT *, (restaurant_name, category_id, price_tier, rating_avg, prep_time_avg_min, is_active) AS attributes
         FROM clean_restaurants

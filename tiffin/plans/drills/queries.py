@@ -54,8 +54,9 @@ class _FeedOutage:
 
 
 def daily_batch_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Let the first date fail between its customers and its drivers, restart, and count what is stored."""
+    """Let the second date fail between its customers and its drivers, restart, and count what is stored."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
+    DailyJob(warehouse, raw, VERSIONED).run(until=min(raw.batch_dates(VERSIONED), default=None))
     with suppress(PlannedStop):
         DailyJob(warehouse, _FeedOutage(raw, DRIVERS), VERSIONED).run(dates_per_pass=1)
 

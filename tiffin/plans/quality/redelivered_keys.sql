@@ -1,5 +1,6 @@
 WITH copies AS (
-    SELECT source, record_key, count(*) AS deliveries, min(folder_hour) AS first_folder, max(folder_hour) AS last_folder,
+    SELECT source, record_key, count(*) AS deliveries,
+        min(folder_hour) AS first_folder, max(folder_hour) AS last_folder,
         list(record ORDER BY folder_hour) AS records
     FROM (
         SELECT 'orders' AS source, order_id AS record_key, folder_hour, to_json(t) AS record FROM clean_orders t

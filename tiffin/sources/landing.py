@@ -14,6 +14,7 @@ from tiffin.functions.parsing import read_time
 from tiffin.functions.times import date_of
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import HOURLY, SITE_SOURCES
+from tiffin.operators.frames import spread_over_cores
 from tiffin.operators.joins import lookup
 from tiffin.operators.ledger import pending_folders
 from tiffin.session import materialize
@@ -84,7 +85,7 @@ def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> Data
     `file_class`: the first of BAD_PATH, SCHEMA_NOT_FOUND, FAILED_TO_READ, EMPTY_FILE and
     MISSING_COLUMNS that applies, else OK.
     """
-    named = located.withColumn("source", F.when(F.isnotnull("run_date"), source_name(sources)))
+    named = spread_over_cores(located).withColumn("source", F.when(F.isnotnull("run_date"), source_name(sources)))
 
     def content_if(file_format: str) -> Column:
         return F.when(F.isnotnull("source") & F.col("file_name").endswith(file_format), F.col("content"))

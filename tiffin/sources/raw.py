@@ -37,8 +37,9 @@ def source_of_file(path: str) -> Source:
 class RawTables:
     """The tables `raw_<source>.parquet` in one folder. The code lists share `raw_lookups.parquet`.
 
-    A table is one file or a directory of them. Producers add all rows that a source has for one folder
-    in one step, as a single file or a directory renamed into place, so that no run sees half of them.
+    A table is one file or a directory of them, which may be partitioned by its folder column. Producers
+    add all rows that a source has for one folder in one step, as a single file or as a partition that
+    is renamed into place, so that no run sees half of them.
     """
 
     spark: SparkSession
@@ -102,7 +103,11 @@ class RawTables:
             files.setdefault(source_of_file(path), []).append(literal_pattern(path))
 
         def rows(source: Source) -> DataFrame:
-            return self.spark.read.schema(source.delivered_schema).parquet(*files[source])
+            table, reader = f"raw_{source.name}.parquet", self.spark.read.schema(source.delivered_schema)
+            if f"/{table}/" in files[source][0]:
+                # The table is a directory, whose partitions Spark only sees from its top.
+                reader = reader.option("basePath", f"{self.folder}/{table}")
+            return reader.parquet(*files[source])
 
         return Delivery(list(files), rows)
 
@@ -112,8 +117,7 @@ class RawTables:
 
     def landing_stream(self) -> DataFrame:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        reader = self.spark.readStream.schema(FILES_SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder}/{{landing_files.parquet}}")
+        return self.spark.readStream.schema(FILES_SCHEMA).parquet(f"{self.folder}/{{landing_files.parquet}}")
 
     def site_ledger(self) -> DataFrame:
         """Earlier attempts to load the sites' batch folders."""
@@ -124,5 +128,4 @@ class RawTables:
         return self._read("raw_lookups", LOOKUPS_SCHEMA).where(F.col("list_name").isin(names))
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

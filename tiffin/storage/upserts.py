@@ -16,13 +16,8 @@ from tiffin.storage.warehouse import Change, Warehouse
 FOLD_AFTER_UPDATES = 100
 
 
-def upsert(
-    warehouse: Warehouse,
-    table: Table,
-    rows: DataFrame,
-    fold_after: int = FOLD_AFTER_UPDATES,
-) -> None:
-    """Insert the rows, or put them in place of those with the same key. Doing so twice is harmless."""
+def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, fold_after: int = FOLD_AFTER_UPDATES) -> None:
+    """Insert the rows, one per key, or put them in place of the stored ones. Doing so twice is harmless."""
     stored, snapshot = _with_revision(table), warehouse.snapshot()
     revised = rows.withColumn("revision", F.lit(snapshot.version + 1)).select(*stored.columns)
     if len(snapshot.parts_of(stored)) < fold_after:
@@ -34,7 +29,11 @@ def upsert(
 
 def current_rows(warehouse: Warehouse, table: Table) -> DataFrame:
     """The table as its upserts have left it."""
-    return last_per_key(warehouse.read(_with_revision(table)), table.key, ["revision"]).drop("revision")
+    stored, snapshot = _with_revision(table), warehouse.snapshot()
+    rows = snapshot.read(stored)
+    if len(snapshot.parts_of(stored)) > 1:
+        rows = last_per_key(rows, table.key, ["revision"])
+    return rows.drop("revision")
 
 
 def _with_revision(table: Table) -> Table:
