@@ -7,7 +7,7 @@ from tests.support.archives import hour, row
 from tests.support.awkward import awkward_tables, deliver_in_turns
 from tests.support.compare import assert_matches_twin, assert_same_rows
 from tiffin.plans.catalog import all_plans
-from tiffin.streaming.monitors import DeliveryAlerts
+from tiffin.streaming.monitors import DeliveryAlerts, HourlyRevenue
 
 PLANS = all_plans()
 
@@ -40,6 +40,14 @@ def test_site_folders_are_loaded_once_across_restarts(spark, archive, warehouse)
     assert_same_rows(totals, landing_by_hand.ingest_hour_folders(archive.path))
 
 
+def test_a_look_back_bounds_the_search_for_repeats(archive, raw, warehouse):
+    monitor = HourlyRevenue(warehouse, raw, look_back_days=2)
+    for number in (1, 3, 9):
+        archive.add(orders=[row("orders", hour(number, 10))])
+        monitor.catch_up()
+    assert_same_rows(monitor.result().select("orders", "too_late_orders"), [(1, 1)])
+
+
 def test_a_running_monitor_withdraws_an_alert_that_later_orders_clear(archive, raw, warehouse):
     monitor = DeliveryAlerts(warehouse, raw)
     stages = monitor.start(every="200 milliseconds")

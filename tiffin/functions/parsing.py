@@ -28,6 +28,7 @@ def read_time(text: Column) -> Column:
 
 
 def read_number(text: Column) -> Column:
+    """Digits with an optional sign, point and exponent, as a double. Spaces around them are allowed."""
     return F.when(matches_whole(text, NUMBER_FORM), text.try_cast("double"))
 
 
@@ -42,6 +43,8 @@ def read_whole(text: Column) -> Column:
 
 
 def read_flag(text: Column) -> Column:
+    """One of the spellings of true or false, as a boolean."""
+
     def is_one_of(words: tuple[str, ...]) -> Column:
         return matches_whole(text, f"(?i:{'|'.join(words)})")
 

@@ -102,4 +102,5 @@ def time_literal(moment: datetime | None) -> Column:
 
 
 def date_array(days: Iterable[date]) -> Column:
+    """Fixed dates as one constant, however many there are."""
     return F.array_remove(F.split(F.lit(",".join(map(str, days))), ","), "").cast("array<date>")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import date_in_effect, hours, time_literal
+from tiffin.functions.times import date_in_effect
 from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows, with_payload
 from tiffin.jobs.retry import OrphanRetry
 from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
@@ -26,9 +26,12 @@ from tiffin.session import materialize, run_together
 from tiffin.sources.delivery import NOT_FOUND, OK, Delivery
 from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse
 
-# What becomes of a row, if it is not REPEATED. A row is passed over if it is stored already, or if its
-# source is only validated.
-REJECTED, PASSED_OVER, LOADED, PARKED, NOTED = "rejected", "passed_over", "loaded", "parked", "noted"
+# The fates of a row, besides REPEATED.
+REJECTED = "rejected"
+LOADED = "loaded"
+PARKED = "parked"
+NOTED = "noted"  # Only its key is kept, to recognise repeats.
+PASSED_OVER = "passed_over"  # It is stored already, or its source is only validated.
 
 # Where a source's new rows go, by fate. Together these tables hold every key that it has brought so far.
 _DESTINATIONS = {
@@ -36,6 +39,7 @@ _DESTINATIONS = {
     TICKETS: {LOADED: FACT_TABLES[TICKETS], PARKED: ORPHAN_TABLES[TICKETS]},
     TICKET_EVENTS: {NOTED: SEEN_EVENTS},
 }
+# What the quarantine and the log need of every row.
 _VERDICT_COLUMNS = (FOLDER_HOUR, "seq_no", "first_rule", "reasons", "payload")
 
 
@@ -110,7 +114,7 @@ class HourlyJob:
         fate = F.when(F.col("first_rule") == REPEATED, REPEATED).when(~is_clean(), REJECTED)
         if tables:
             identity = [*scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
-            stored = named_by(self._recent(snapshot.read(*tables), rows), rows, identity)
+            stored = named_by(snapshot.read(*tables), rows, identity, self.look_back_days)
             judged = reject_repeats(judged, stored, identity, f"{REPEATED}:{source.key}")
         judged = with_payload(judged, source)
         if source in FACT_TABLES:
@@ -128,7 +132,7 @@ class HourlyJob:
         as_of = date_in_effect(FOLDER_HOUR) if self.timing == Timing.AS_IT_HAPPENED else None
         if source == ORDERS:
             return route_orders(order_facts(typed), parents, as_of)
-        orders = named_by(self._recent(snapshot.read(FACT_ORDERS), delivered), delivered, [*snapshot.scope, "order_id"])
+        orders = named_by(snapshot.read(FACT_ORDERS), delivered, [*snapshot.scope, "order_id"], self.look_back_days)
         order_is_loaded = {
             Timing.ALL_AT_ONCE: F.isnotnull("order_folder_hour"),
             Timing.FOLDER_BY_FOLDER: F.col("order_folder_hour") <= F.col(FOLDER_HOUR),
@@ -137,13 +141,6 @@ class HourlyJob:
         tickets = attach_order(ticket_facts(typed), orders, snapshot.scope)
         return route_tickets(tickets, parents, order_is_loaded[self.timing], as_of)
 
-    def _recent(self, history: DataFrame, rows: DataFrame) -> DataFrame:
-        """Cut history to the look-back. Parquet's statistics then let the scan skip the older loads."""
-        if self.look_back_days is None:
-            return history
-        first = rows.agg(F.min(FOLDER_HOUR)).first()[0]
-        return history.where(F.col(FOLDER_HOUR) >= time_literal(first) - hours(24 * self.look_back_days))
-
     def _make_up_for_retries(self, source: Source) -> None:
         """In a replay, give parked rows the retries of the batches that were applied ahead of them."""
         snapshot = self.warehouse.snapshot()

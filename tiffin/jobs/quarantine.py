@@ -58,10 +58,12 @@ def restored_rows(quarantined: DataFrame, source: Source, scope: Sequence[str] =
 
 
 def add_bad_rows(snapshot: Snapshot, rejected: DataFrame) -> Change:
+    """The change that appends those of the `rejected_rows` that the quarantine does not hold yet."""
     return _add_unseen(snapshot, BAD_ROWS, rejected, [*snapshot.scope, "source", "folder", "seq_no"])
 
 
 def add_bad_files(snapshot: Snapshot, bad_files: DataFrame) -> Change:
+    """The change that appends the bad files whose path the quarantine does not hold yet."""
     return _add_unseen(snapshot, BAD_FILES, bad_files, ["path"])
 
 

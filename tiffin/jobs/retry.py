@@ -42,6 +42,7 @@ class OrphanRetry:
         self.retry(TICKETS)
 
     def retry(self, source: Source) -> None:
+        """Read the parked orders or tickets, and move those whose parents are now known to the facts."""
         snapshot, orphans = self.warehouse.snapshot(), ORPHAN_TABLES[source]
         if not self.batch_dates or snapshot.is_empty(orphans):
             return

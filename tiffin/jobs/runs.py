@@ -47,6 +47,7 @@ def recorded_run(warehouse: Warehouse, job: str) -> Iterator[Column]:
 
 
 def recorded_runs(warehouse: Warehouse) -> DataFrame:
+    """One row per run, with the columns of RUNS."""
     folder = Folder(warehouse.spark, warehouse.location(RUNS))
     schema = ", ".join(f"{name} {kind}" for name, kind in RUNS.columns.items())
     if folder.last_match("*.json") is None:

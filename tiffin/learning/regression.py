@@ -62,6 +62,7 @@ class Regression:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Regression":
+        """The model that `fit` saved in the folder."""
         saved = Folder(spark, folder)
         return cls(
             **json.loads(saved.read_text("model.json")),

@@ -7,6 +7,7 @@ from tiffin.functions.masking import EMAIL_IN_TEXT, PHONE_IN_TEXT, masked_phone,
 from tiffin.functions.parsing import ascii_lower
 from tiffin.operators.components import component_roots
 from tiffin.operators.joins import lookup
+from tiffin.session import materialize
 
 # An e-mail or phone that more customers than this have had is a placeholder, and links nobody.
 MOST_SHARERS = 10
@@ -40,7 +41,7 @@ def mask_free_text(rows: DataFrame, column: str) -> DataFrame:
 def identity_groups(clean_customers: DataFrame, most_sharers: int = MOST_SHARERS) -> DataFrame:
     """Accounts joined by any chain of shared e-mails or phones, under the smallest id among them."""
     contact = F.explode(F.array(ascii_lower("email"), "phone")).alias("contact")
-    uses = clean_customers.select("customer_id", contact).distinct()
+    uses = materialize(clean_customers.select("customer_id", contact).distinct())
     sharers = uses.groupBy("contact").agg(F.count("*").alias("sharers"), F.min("customer_id").alias("first"))
     shared = sharers.where(F.col("sharers").between(2, most_sharers))
     # Tying each sharer to the first one connects them all, without listing every pair.
@@ -48,6 +49,6 @@ def identity_groups(clean_customers: DataFrame, most_sharers: int = MOST_SHARERS
 
     members = roots.toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    everyone = clean_customers.select("customer_id").distinct().join(members, "customer_id", "left")
+    everyone = uses.select("customer_id").distinct().join(members, "customer_id", "left")
     grouped = everyone.withColumn("group_id", F.coalesce("group_id", "customer_id"))
     return lookup(grouped, sizes, "group_id").fillna(1, ["group_size"])

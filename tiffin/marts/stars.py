@@ -35,6 +35,7 @@ def _describe(rows: DataFrame, members: Members, source: Source, *columns: str)
 
 
 def order_star(orders: DataFrame, customers: DataFrame, drivers: DataFrame, members: Members) -> DataFrame:
+    """Each order with its customer's segment, its driver's vehicle and rating, its restaurant and its region."""
     # The outer tables are joined to the dimensions first, which spares the orders two of their joins.
     restaurants = _describe(members[registry.RESTAURANTS], members, registry.CATEGORIES, "category_name")
     regions = _describe(members[registry.REGIONS], members, registry.CITIES, "city_name")
@@ -63,6 +64,7 @@ def order_star(orders: DataFrame, customers: DataFrame, drivers: DataFrame, memb
 
 
 def ticket_star(tickets: DataFrame, orders: DataFrame, agents: DataFrame, members: Members) -> DataFrame:
+    """Each ticket with its order's amount and region, its agent's team, and its reason, priority and channel."""
     reasons = _describe(members[registry.REASONS], members, registry.REASON_CATEGORIES, "category_name")
     postings = periods(agents, "agent_id", team_id=F.col("team_id"), skill_level=trimmed("skill_level"))
     postings = _describe(postings, members, registry.TEAMS, "team_name")

@@ -35,6 +35,7 @@ def stored_value(field: Field, unparsed: frozenset[str]) -> Column:
 
 
 def to_stored_types(rows: DataFrame, source: Source) -> DataFrame:
+    """Cast a source's columns to their stored types. A value that cannot be read or stored becomes null."""
     unparsed = unparsed_columns(rows, source)
     changing = [field for field in source.fields if field.name in unparsed or field.is_decimal]
     return rows.withColumns({field.name: stored_value(field, unparsed) for field in changing})

@@ -37,4 +37,5 @@ def median(value: str) -> Column:
 
 
 def mean(value: str) -> Column:
+    """Over a histogram's group: the mean of all its rows."""
     return F.sum(F.col(value).cast("double") * F.col("rows")) / F.sum("rows")

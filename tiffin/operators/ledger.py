@@ -28,6 +28,7 @@ def pending_folders(folders: DataFrame, ledger: DataFrame, scope: Sequence[str]
 
 
 def complete_folders(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The folders whose newest entry is a completion."""
     return folder_states(ledger, scope).where(F.col("last_status") == COMPLETE).select(*scope, BATCH_DATE)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import hours, time_literal
 from tiffin.model.fields import FOLDER_HOUR
 from tiffin.operators.frames import union_all
 from tiffin.operators.validation import is_clean, reject
@@ -12,12 +13,18 @@ from tiffin.operators.validation import is_clean, reject
 REPEATED = "repeated"
 
 
-def named_by(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def named_by(history: DataFrame, rows: DataFrame, key: Sequence[str], look_back_days: int | None = None) -> DataFrame:
     """The part of a long history whose keys occur in a short delivery.
 
     An outer or anti join from the delivery would have to shuffle all of the history. This way around
     Spark can broadcast the delivery's keys when it finds them few, and then only scans the history.
+
+    With a look-back, the search starts that many days before the delivery's first folder, and Parquet's
+    statistics let the scan skip the older loads.
     """
+    if look_back_days is not None:
+        first_folder = time_literal(rows.agg(F.min(FOLDER_HOUR)).first()[0])
+        history = history.where(F.col(FOLDER_HOUR) >= first_folder - hours(24 * look_back_days))
     return history.join(rows.select(*key).distinct(), list(key), "left_semi")
 
 

@@ -38,10 +38,12 @@ class Exemption:
 
 
 def must_match(name: str, columns: tuple[str, ...], form: str) -> Rule:
+    """A rule that the whole text has the form of a regular expression."""
     return Rule(name, columns, lambda value: ~matches_whole(value, form))
 
 
 def must_lie_within(name: str, columns: tuple[str, ...], low: float, high: float) -> Rule:
+    """A rule that the unrounded value lies between the bounds, both included."""
     return Rule(name, columns, lambda value: ~value.between(low, high), f"({low}-{high})")
 
 

@@ -44,6 +44,8 @@ class Check:
 
 
 class Split(NamedTuple):
+    """The two outputs of validation. Only the rejected rows have `first_rule` and `reasons`."""
+
     clean: DataFrame
     rejected: DataFrame
 
@@ -117,6 +119,7 @@ def duplicate_reason(source: Source) -> str:
 
 
 def passes_row_checks(rows: DataFrame, source: Source, rules: RuleSet = STRICT) -> Column:
+    """Whether a row is clean, provided that it is not a duplicate."""
     failed = reduce(or_, (check.failed for check in row_checks(rows, source, rules)))
     return ~F.coalesce(failed, F.lit(False))
 

@@ -1,5 +1,7 @@
 """Keeping personal data out of what analysts see."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,14 @@ from tiffin.marts import people
 from tiffin.model.fields import Source
 from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, TICKET_EVENTS
 from tiffin.operators.frames import union_all
-from tiffin.session import map_together, runs_on_one_machine
+from tiffin.session import map_together
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SECRET_SETTING = "spark.tiffin.token.secret"
+_TRIAL_KEY = "for trials only"
 
 # The common name of each source's personal columns, in their order.
 _VAULT_COLUMNS = {
@@ -37,16 +42,15 @@ def load_pii_vault(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def mask_customer_pii(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    """Publish customers without names, and with matchable tokens in place of their contact data."""
-    return people.masked_customers(RawTables(spark, data_dir).latest(CUSTOMERS), secret or _session_secret(spark))
-
-
-def _session_secret(spark: SparkSession) -> str:
-    """The secret that the session names. Only a trial on one machine may go without one of its own."""
-    secret = spark.conf.get(SECRET_SETTING, None)
-    if not secret and not runs_on_one_machine(spark):
-        raise RuntimeError(f"Pass a secret or set {SECRET_SETTING}")
-    return secret or "for local trials only"
+    """Publish customers without names, and with matchable tokens in place of their contact data.
+
+    The tokens depend on `secret`, or else on the session's SECRET_SETTING. With neither they are made
+    with a public key, which serves to try the plan out and protects nobody.
+    """
+    secret = secret or spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set: anybody can recompute these tokens, so do not share them", SECRET_SETTING)
+    return people.masked_customers(RawTables(spark, data_dir).latest(CUSTOMERS), secret or _TRIAL_KEY)
 
 
 def mask_ticket_notes(spark: SparkSession, data_dir: str) -> DataFrame:

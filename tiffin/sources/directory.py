@@ -12,7 +12,7 @@ from tiffin.model.fields import Source
 from tiffin.operators.frames import empty_frame, union_all
 from tiffin.sources.delivery import BatchFolders, Delivery
 from tiffin.sources.landing import FILES_SCHEMA, LandingBatches
-from tiffin.storage.files import LISTING_SCHEMA, Folder
+from tiffin.storage.files import Folder, new_files
 
 
 @dataclass(frozen=True)
@@ -41,8 +41,7 @@ class LandingDirectory:
 
     def arrivals(self, run_date: date | None = None) -> DataFrame:
         """A stream of the `path` and `modificationTime` of new files in the hour folders, or those of one date."""
-        listing = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-        files = listing.load(f"{self.root.rstrip('/')}/*/stream/{run_date or '*'}/*")
+        files = new_files(self.spark, f"{self.root.rstrip('/')}/*/stream/{run_date or '*'}/*")
         return files.select(self._relative(F.col("path")), "modificationTime")
 
     def batch_folders(self, sources: Sequence[Source]) -> DataFrame:

@@ -75,6 +75,7 @@ def by_file_name(values: Mapping[str, str]) -> Column:
 
 
 def source_name(sources: Sequence[Source] = SITE_SOURCES) -> Column:
+    """The source that a file's name is registered for, null for any other name."""
     return by_file_name({source.file_name: source.name for source in sources})
 
 
@@ -150,6 +151,7 @@ def read_records(triaged: DataFrame, source: Source) -> DataFrame:
 
 
 def is_bad_file() -> Column:
+    """Whether a triaged file has a registered name and a proper folder, but cannot be used."""
     return F.col("file_class").isin(FAILED_TO_READ, EMPTY_FILE, MISSING_COLUMNS)
 
 

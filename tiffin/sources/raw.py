@@ -18,7 +18,7 @@ from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import accepted_rows, clean_rows, validate
 from tiffin.sources.delivery import BatchFolders, Delivery
 from tiffin.sources.landing import FILES_SCHEMA
-from tiffin.storage.files import LISTING_SCHEMA, literal_pattern
+from tiffin.storage.files import literal_pattern, new_files
 
 LOOKUPS_SCHEMA = (
     "seq_no bigint, batch_date date, list_name string, code_id bigint, code_name string, country string, "
@@ -74,6 +74,7 @@ class RawTables:
         return {source: key_history(self.rows(source), source) for source in ORDER_PARENTS}
 
     def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
+        """One row for each batch_date on which any of these sources has rows."""
         tables = [self.rows(source) for source in sources if source not in CODE_LISTS]
         if lists := [source for source in sources if source in CODE_LISTS]:
             tables.append(self._code_lists(lists))
@@ -93,8 +94,7 @@ class RawTables:
     def arrivals(self, sources: Sequence[Source]) -> DataFrame:
         """A stream of the paths of new files. One listing covers all sources, so none runs ahead."""
         tables = ",".join(f"raw_{source.name}.parquet" for source in sources)
-        listing = self.spark.readStream.format("binaryFile").schema(LISTING_SCHEMA)
-        return listing.option("recursiveFileLookup", True).load(f"{self.folder}/{{{tables}}}").select("path")
+        return new_files(self.spark, f"{self.folder}/{{{tables}}}").select("path")
 
     def delivery_of_files(self, paths: Sequence[str]) -> Delivery:
         """The rows in some of the tables' files, such as those of one micro-batch of `arrivals`."""
@@ -116,6 +116,7 @@ class RawTables:
         return self._read("landing_files", FILES_SCHEMA)
 
     def landing_stream(self) -> DataFrame:
+        """The rows of `landing_files`, as they are added."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return self.spark.readStream.schema(FILES_SCHEMA).parquet(f"{self.folder}/{{landing_files.parquet}}")
 

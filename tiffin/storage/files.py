@@ -5,15 +5,23 @@ import threading
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The columns of Spark's binaryFile source, which a stream must be told.
-LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A stream passes over files that are this much older than its newest. Spark's default is only a week.
+_OLDEST_NEW_FILE = "400d"
 
 # HDFS refuses to rename onto an existing file. A local disk does not, so threads also take turns.
 _claiming = threading.Lock()
 
 
+def new_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """A stream of the `path` and `modificationTime` of the files that appear under a glob pattern."""
+    options = {"recursiveFileLookup": "true", "maxFileAge": _OLDEST_NEW_FILE}
+    return spark.readStream.load(pattern, "binaryFile", _LISTING_SCHEMA, **options).select("path", "modificationTime")
+
+
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches this path and nothing else."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -72,6 +72,7 @@ class Snapshot:
         return not any(map(self.parts_of, tables))
 
     def has_reached(self, progress: Progress | None) -> bool:
+        """Whether the rows of that batch are published already."""
         return progress is not None and self.progress.get(progress.stream, -1) >= progress.batch_id
 
     def read(self, *tables: Table) -> DataFrame:

@@ -53,9 +53,10 @@ USABLE_EVENTS = Selection(TICKET_EVENTS, usable_events, ("ticket_id", "agent_id"
 class AcceptedLog:
     """The rows that a monitor has counted so far, one entry per micro-batch."""
 
-    def __init__(self, warehouse: Warehouse, name: str, selections: Sequence[Selection]):
+    def __init__(self, warehouse: Warehouse, name: str, selections: Sequence[Selection], look_back_days: int | None):
         self._entries = Journal(warehouse.spark, f"{warehouse.root}/{MONITORS}/{name}_accepted")
         self._selections = selections
+        self._look_back_days = look_back_days
 
     def append(self, delivery: Delivery, progress: Progress) -> str:
         """Log the delivery's rows whose keys are new, and return the entry's name. A replay adds nothing."""
@@ -65,13 +66,14 @@ class AcceptedLog:
             source = selection.source
             if source in delivery.sources:
                 rows = delivery.rows(source)
-                known = named_by(self.read(selection), rows, [source.key])
+                known = named_by(self.read(selection), rows, [source.key], self._look_back_days)
                 new = selection.choose(rows).join(known, source.key, "left_anti")
                 datasets[source.name] = new.select(*selection.columns)
         self._entries.append(entry, datasets)
         return entry
 
     def read(self, selection: Selection, entry: str = "*") -> DataFrame:
+        """The logged rows of one entry, or of all."""
         return self._entries.read(selection.source.name, selection.schema, entry)
 
     def read_stream(self, selection: Selection) -> DataFrame:

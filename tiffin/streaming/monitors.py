@@ -54,6 +54,7 @@ class Monitor(ABC):
         return list(self._stages(every))
 
     def result(self) -> DataFrame:
+        """The monitor's table as it stands."""
         return current_rows(self.warehouse, self.table)
 
     def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
@@ -66,14 +67,14 @@ class Monitor(ABC):
 
 
 class CountingMonitor(Monitor):
-    """A monitor for which every key counts once."""
+    """A monitor for which every key counts once: in all history, or else within `look_back_days`."""
 
     selections: Sequence[Selection]
 
-    def __init__(self, warehouse: Warehouse, raw: RawTables):
+    def __init__(self, warehouse: Warehouse, raw: RawTables, look_back_days: int | None = None):
         super().__init__(warehouse, raw)
         self.sources = [selection.source for selection in self.selections]
-        self.accepted = AcceptedLog(warehouse, self.table.name, self.selections)
+        self.accepted = AcceptedLog(warehouse, self.table.name, self.selections, look_back_days)
 
 
 class AggregatingMonitor(CountingMonitor):
