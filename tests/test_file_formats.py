@@ -1,4 +1,4 @@
-"""The CSV and JSON readers against plain Python, on files that are damaged on purpose."""
+"""The CSV and JSON readers against plain Python, on files that are made up and damaged on purpose."""
 
 import json
 import random

@@ -8,6 +8,7 @@ from tests.support.awkward import awkward_tables, deliver_in_turns
 from tests.support.compare import assert_matches_twin, assert_same_rows
 from tiffin.plans.catalog import all_plans
 from tiffin.streaming.monitors import DeliveryAlerts, HourlyRevenue
+from tiffin.streaming.queries import session_for_state
 
 PLANS = all_plans()
 
@@ -48,6 +49,16 @@ def test_a_look_back_bounds_the_search_for_repeats(archive, raw, warehouse):
     assert_same_rows(monitor.result().select("orders", "too_late_orders"), [(1, 1)])
 
 
+def test_state_gets_at_most_one_partition_per_core(spark):
+    sized_for_batches = spark.newSession()
+    sized_for_batches.conf.set("spark.sql.shuffle.partitions", 20_000)
+    sized_for_batches.conf.set("spark.sql.session.timeZone", "Africa/Cairo")
+    settings = session_for_state(sized_for_batches).conf
+    assert int(settings.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert settings.get("spark.sql.session.timeZone") == "Africa/Cairo"
+    assert sized_for_batches.conf.get("spark.sql.shuffle.partitions") == "20000"
+
+
 def test_a_running_monitor_withdraws_an_alert_that_later_orders_clear(archive, raw, warehouse):
     monitor = DeliveryAlerts(warehouse, raw)
     stages = monitor.start(every="200 milliseconds")

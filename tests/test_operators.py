@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, physical_plan
 from tiffin.operators import histograms
 from tiffin.operators.calendar import days_to_add
 from tiffin.operators.components import component_roots
-from tiffin.operators.frames import repeat_rows
+from tiffin.operators.frames import repeat_rows, spread_over_cores
 from tiffin.operators.joins import lookup
 from tiffin.operators.ordering import first_per_key, max_before, min_after, number_rows, sum_before, with_running
 
@@ -85,6 +85,12 @@ def test_long_runs_of_repeated_rows_are_complete(spark):
     assert_same_rows(totals, [(count,) * 4 for count in (1, 4096, 100_000)])
 
 
+def test_only_a_small_scan_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    spread = [spread_over_cores(spark.range(1000, numPartitions=splits)) for splits in (1, 3 * cores)]
+    assert [rows.rdd.getNumPartitions() for rows in spread] == [cores, 3 * cores]
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     ids = random.Random(5).sample(range(-500, 500), 700)
     chain, star, ring = ids[:300], ids[300:690], ids[690:]

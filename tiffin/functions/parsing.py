@@ -5,6 +5,7 @@ Spark's own casts are more lenient than the senders' formats (they take `5d` for
 """
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def read_flag(text: Column) -> Column:
     return F.when(is_one_of(TRUE_WORDS), True).when(is_one_of(FALSE_WORDS), False)
 
 
+def translated(text: Column | str, meanings: Mapping[str, str]) -> Column:
+    """What a small, fixed dictionary has for the text; null if it has nothing."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values()))), text)
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without spaces, tabs and line breaks at either end."""
     return F.btrim(text, F.lit(" \t\r\n"))

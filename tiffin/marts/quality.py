@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_sum, ratio
+from tiffin.functions.parsing import translated
 from tiffin.functions.times import date_of, start_of_hour, whole_hours
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
@@ -32,9 +33,9 @@ SKETCH_BITS = 14
 
 def failures_by_rule(rows: DataFrame, source: Source) -> DataFrame:
     """Per day, rule and column: how many of a source's rows fail there, and their share of the day."""
-    meanings = {check.reason: f"{check.rule} {check.column}" for check in row_checks(rows, source)}
-    meanings[duplicate_reason(source)] = f"{DUPLICATE} {source.key}"
-    meaning = F.create_map(*(F.lit(item) for entry in meanings.items() for item in entry))[F.col("reason")]
+    checks = row_checks(rows, source)
+    rules = {check.reason: check.rule for check in checks} | {duplicate_reason(source): DUPLICATE}
+    columns = {check.reason: check.column for check in checks} | {duplicate_reason(source): source.key}
 
     # A day has only as many rows here as there are combinations of reasons.
     combinations = validate(rows, source).groupBy(date_of(source.folder).alias("run_date"), "reasons").count()
@@ -42,8 +43,8 @@ def failures_by_rule(rows: DataFrame, source: Source) -> DataFrame:
     failures = combinations.withColumn("reason", F.explode(F.split("reasons", "; "))).groupBy(
         F.lit(source.name).alias("source"),
         "run_date",
-        F.substring_index(meaning, " ", 1).alias("rule_name"),
-        F.substring_index(meaning, " ", -1).alias("column_name"),
+        translated("reason", rules).alias("rule_name"),
+        translated("reason", columns).alias("column_name"),
     )
     counted = failures.agg(F.sum("count").alias("failures"), F.max("rows_in").alias("rows_in"))
     return counted.withColumn("failure_rate", ratio("failures", "rows_in"))

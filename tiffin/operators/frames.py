@@ -20,9 +20,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process, if they come from too few files to keep every core busy."""
+    """Deal out the rows of a small scan that are costly to process. A large scan is left as it is.
+
+    A scan has at most one split per core only while it is small, and then most splits may hold no row group.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def repeat_rows(rows: DataFrame, count: Column, step: str) -> DataFrame:

@@ -11,21 +11,28 @@ from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKETS
 from tiffin.model.tables import BAD_FILES
 from tiffin.operators.casting import to_stored_types
+from tiffin.operators.frames import spread_over_cores
 from tiffin.sources import landing
 from tiffin.sources.delivery import MISSING_COLUMNS
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.discovery import folders_created_since, track_hour_folders
+from tiffin.streaming.queries import session_for_state
 
+# When the watch over the landing area began, unless the caller names another moment.
 WATCH_BEGAN = datetime(2026, 1, 29)
 
 
+def _files_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_over_cores(RawTables(spark, data_dir).landing_files())
+
+
 def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.triage(landing.with_folders(RawTables(spark, data_dir).landing_files()))
+    return landing.triage(landing.with_folders(_files_to_parse(spark, data_dir)))
 
 
 def _hourly_records(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    files = landing.in_hour_folders(RawTables(spark, data_dir).landing_files())
+    files = landing.in_hour_folders(_files_to_parse(spark, data_dir))
     triaged = landing.triage(files.where(F.col("file_name") == source.file_name), [source])
     return landing.read_records(triaged, source).withColumnRenamed("seq_no", "record_no")
 
@@ -57,8 +64,8 @@ def discover_hour_folders(
     spark: SparkSession, data_dir: str, root: str | None = None, since: datetime = WATCH_BEGAN
 ) -> DataFrame:
     """Watch the landing area and list, once each, the hour folders created since the watch began."""
-    warehouse = Warehouse(spark, root)
-    track_hour_folders(RawTables(spark, data_dir).landing_stream(), warehouse).awaitTermination()
+    raw, warehouse = RawTables(session_for_state(spark), data_dir), Warehouse(spark, root)
+    track_hour_folders(raw.landing_stream(), warehouse).awaitTermination()
     return folders_created_since(warehouse, since)
 
 

@@ -4,13 +4,13 @@ Files are rows (path, modified_at, content), so thousands of them are classified
 Spark job, and a broken one is a row with a verdict rather than an exception.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.parsing import read_time
+from tiffin.functions.parsing import read_time, translated
 from tiffin.functions.times import date_of
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import HOURLY, SITE_SOURCES
@@ -68,15 +68,9 @@ def in_hour_folders(files: DataFrame) -> DataFrame:
     return with_folders(files).where(F.isnotnull(FOLDER_HOUR))
 
 
-def by_file_name(values: Mapping[str, str]) -> Column:
-    """The value that belongs to a file's name, null for any other name."""
-    entries = (F.lit(item) for entry in values.items() for item in entry)
-    return F.try_element_at(F.create_map(*entries), F.col("file_name"))
-
-
 def source_name(sources: Sequence[Source] = SITE_SOURCES) -> Column:
     """The source that a file's name is registered for, null for any other name."""
-    return by_file_name({source.file_name: source.name for source in sources})
+    return translated("file_name", {source.file_name: source.name for source in sources})
 
 
 def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> DataFrame:
@@ -86,7 +80,7 @@ def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> Data
     `file_class`: the first of BAD_PATH, SCHEMA_NOT_FOUND, FAILED_TO_READ, EMPTY_FILE and
     MISSING_COLUMNS that applies, else OK.
     """
-    named = spread_over_cores(located).withColumn("source", F.when(F.isnotnull("run_date"), source_name(sources)))
+    named = located.withColumn("source", F.when(F.isnotnull("run_date"), source_name(sources)))
 
     def content_if(file_format: str) -> Column:
         return F.when(F.isnotnull("source") & F.col("file_name").endswith(file_format), F.col("content"))
@@ -107,7 +101,7 @@ def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> Data
     # Passing the outline through a generator keeps later filters from parsing the file over again.
     outlined = parsed.select(*named.columns, F.inline_outer(F.array(shape)))
 
-    names = by_file_name({source.file_name: ",".join(source.required_columns) for source in sources})
+    names = translated("file_name", {source.file_name: ",".join(source.required_columns) for source in sources})
     compared = outlined.withColumns(
         {
             "missing_columns": F.array_except(F.split(names, ","), "_columns"),
@@ -231,5 +225,6 @@ class LandingBatches:
         return pending_folders(folders, self.earlier_ledger, ["site"]).select(*folders.columns)
 
     def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
-        wanted = lookup(in_batch_folders(self.files), folders.rows, ["site", BATCH_DATE], "left_semi")
+        files = in_batch_folders(spread_over_cores(self.files))
+        wanted = lookup(files, folders.rows, ["site", BATCH_DATE], "left_semi")
         return _delivery(wanted, BATCH_DATE, sources, expected=sources)

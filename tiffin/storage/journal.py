@@ -32,8 +32,9 @@ class Journal:
         paths = self._folder.matches(f"{entry}/{dataset}")
         return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
 
-    def read_stream(self, dataset: str, schema: str) -> DataFrame:
-        return self._spark.readStream.schema(schema).parquet(self._path("*", dataset))
+    def read_stream(self, dataset: str, schema: str, session: SparkSession) -> DataFrame:
+        """A dataset's rows as their entries appear, for a query that runs in the given session."""
+        return session.readStream.schema(schema).parquet(self._path("*", dataset))
 
     def _path(self, entry: str, dataset: str) -> str:
         return f"{self._folder.path}/{entry}/{dataset}"

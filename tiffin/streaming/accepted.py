@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
@@ -76,5 +76,5 @@ class AcceptedLog:
         """The logged rows of one entry, or of all."""
         return self._entries.read(selection.source.name, selection.schema, entry)
 
-    def read_stream(self, selection: Selection) -> DataFrame:
-        return self._entries.read_stream(selection.source.name, selection.schema)
+    def read_stream(self, selection: Selection, session: SparkSession) -> DataFrame:
+        return self._entries.read_stream(selection.source.name, selection.schema, session)

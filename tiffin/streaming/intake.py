@@ -16,6 +16,7 @@ from tiffin.jobs.quarantine import add_bad_files
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import SOURCES
 from tiffin.model.tables import HOURLY_LOG
+from tiffin.operators.frames import spread_over_cores
 from tiffin.sources import landing
 from tiffin.sources.delivery import FAILED_TO_READ, NOT_FOUND, Delivery
 from tiffin.sources.directory import LandingDirectory
@@ -66,7 +67,7 @@ def watch_landing(
     """Feed the hour folders in a stream of rows that hold whole CSV and JSON files to `consume`."""
 
     def handle(new_files: DataFrame, progress: Progress) -> None:
-        consume(landing.hour_delivery(new_files), progress)
+        consume(landing.hour_delivery(spread_over_cores(new_files)), progress)
 
     return start_query(files, warehouse, name, handle, every)
 

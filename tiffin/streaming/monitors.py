@@ -28,7 +28,7 @@ from tiffin.storage.upserts import current_rows, upsert
 from tiffin.storage.warehouse import Progress, Warehouse
 from tiffin.streaming.accepted import ACCEPTED_ORDERS, ACCEPTED_TICKETS, USABLE_EVENTS, AcceptedLog, Selection
 from tiffin.streaming.intake import watch_archive
-from tiffin.streaming.queries import keep_table_updated
+from tiffin.streaming.queries import keep_table_updated, session_for_state
 
 # A ticket and its order belong together if their folders are at most this far apart.
 MATCH_HOURS = 24
@@ -90,7 +90,8 @@ class AggregatingMonitor(CountingMonitor):
 
     def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
         yield from super()._stages(every)
-        totals = self.aggregate(self.accepted.read_stream(*self.selections))
+        (selection,) = self.selections
+        totals = self.aggregate(self.accepted.read_stream(selection, session_for_state(self.warehouse.spark)))
         yield keep_table_updated(totals, self.warehouse, self.table, every)
 
 

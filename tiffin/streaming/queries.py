@@ -2,13 +2,30 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.model.tables import Table
 from tiffin.storage.upserts import upsert
 from tiffin.storage.warehouse import Progress, Warehouse
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A session like this one, from which to read a stream that will keep state.
+
+    State keeps the partitions that it starts with, and each costs a file in every micro-batch. So it
+    gets at most one per core, rather than the number that suits the largest batch job.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
+    session.conf.set(_PARTITIONS_SETTING, partitions)
+    return session
+
 
 def start_query(
     stream: DataFrame,
