@@ -80,59 +80,71 @@ class HourlyJob:
 
     def load(self, delivery: Delivery, progress: Progress | None = None) -> None:
         """Load a delivery. With `progress`, whatever a stream has already published for it is skipped."""
-        with recorded_run(self.warehouse, HOURLY_RUN) as now:
-            load_source = partial(self._load_source, delivery, progress, now)
+        snapshot = self.warehouse.snapshot()
+        pending = [source for source in delivery.sources if not snapshot.has_reached(_step(progress, source.name))]
 
-            def load_facts() -> None:
-                for source in FACT_TABLES:
-                    if source in delivery.sources:
-                        load_source(source)
-                    self._make_up_for_retries(source)
+        def screen(source: Source) -> DataFrame:
+            return self._screen(snapshot, source, delivery.rows(source))
 
-            others = (partial(load_source, source) for source in delivery.sources if source not in FACT_TABLES)
-            run_together(self.warehouse.spark, load_facts, *others, partial(self._set_aside, delivery, progress, now))
+        def screen_tickets() -> DataFrame | None:
+            return materialize(screen(TICKETS)) if TICKETS in pending else None
+
+        with recorded_run(self.warehouse, HOURLY_RUN) as now:
 
-    def _load_source(self, delivery: Delivery, progress: Progress | None, now: Column, source: Source) -> None:
+            def screen_and_store(source: Source) -> None:
+                self._store(source, screen(source), progress, now)
+
+            # Tickets are screened beside all the rest, but can only be stored once the orders are.
+            the_rest = [partial(screen_and_store, source) for source in pending if source != TICKETS]
+            the_rest.append(partial(self._set_aside, delivery, progress, now))
+            tickets, *_ = run_together(self.warehouse.spark, screen_tickets, *the_rest)
+            self._make_up_for_retries(ORDERS)
+            if tickets is not None:
+                self._store(TICKETS, tickets, progress, now)
+            self._make_up_for_retries(TICKETS)
+
+    def _screen(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
+        """Validate a source's rows and, if it is one that is stored, tell new keys from known ones."""
+        checked = validate(rows, source, self.rules, file=[*snapshot.scope, FOLDER_HOUR])
+        if source in _DESTINATIONS:
+            identity = [*snapshot.scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
+            stored = named_by(snapshot.read(*_DESTINATIONS[source].values()), rows, identity, self.look_back_days)
+            checked = reject_repeats(checked, stored, identity, f"{REPEATED}:{source.key}")
+        return with_payload(checked, source)
+
+    def _store(self, source: Source, screened: DataFrame, progress: Progress | None, now: Column) -> None:
         """Publish one source's facts, orphans, quarantine rows and log entries together."""
-        snapshot, progress = self.warehouse.snapshot(), progress and progress.of(source.name)
-        if snapshot.has_reached(progress):
-            return
-        rows = materialize(self._decide_fates(snapshot, source, delivery.rows(source)))
+        snapshot = self.warehouse.snapshot()
+        rows = materialize(self._decide_fates(snapshot, source, screened))
         stamped = rows.withColumns({"promoted_on": F.lit(None), "row_timestamp": now, "rejected_at": now})
         destinations = _DESTINATIONS.get(source, {}).items()
         self.warehouse.publish(
             *(Change(table, stamped.where(F.col("fate") == fate)) for fate, table in destinations),
             add_bad_rows(snapshot, rejected_rows(rows, source, snapshot.scope, FOLDER_HOUR)),
             Change(HOURLY_LOG, _file_log(rows, source, snapshot.scope).withColumn("started_at", now)),
-            progress=progress,
+            progress=_step(progress, source.name),
         )
 
-    def _decide_fates(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
-        """Every delivered row with its `fate`, and the columns of the tables that it may go to."""
-        scope, tables = snapshot.scope, _DESTINATIONS.get(source, {}).values()
-        judged = validate(rows, source, self.rules, file=[*scope, FOLDER_HOUR])
+    def _decide_fates(self, snapshot: Snapshot, source: Source, screened: DataFrame) -> DataFrame:
+        """Every screened row with its `fate`, and only the columns of the tables that it may go to."""
+        rows, tables = screened, _DESTINATIONS.get(source, {}).values()
         fate = F.when(F.col("first_rule") == REPEATED, REPEATED).when(~is_clean(), REJECTED)
-        if tables:
-            identity = [*scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
-            stored = named_by(snapshot.read(*tables), rows, identity, self.look_back_days)
-            judged = reject_repeats(judged, stored, identity, f"{REPEATED}:{source.key}")
-        judged = with_payload(judged, source)
         if source in FACT_TABLES:
-            judged = self._route(snapshot, source, to_stored_types(judged, source), rows)
+            rows = self._route(snapshot, source, to_stored_types(screened, source))
             fate = fate.when(F.col("is_new"), F.when(is_orphan(), PARKED).otherwise(LOADED))
         elif tables:
             fate = fate.when(F.col("is_new"), NOTED)
-        needed = {*scope, source.key, *_VERDICT_COLUMNS}.union(*(table.columns for table in tables))
-        kept = [name for name in judged.columns if name in needed]
-        return judged.select(*kept, fate.otherwise(PASSED_OVER).alias("fate"))
+        needed = {*snapshot.scope, source.key, *_VERDICT_COLUMNS}.union(*(table.columns for table in tables))
+        kept = [name for name in rows.columns if name in needed]
+        return rows.select(*kept, fate.otherwise(PASSED_OVER).alias("fate"))
 
-    def _route(self, snapshot: Snapshot, source: Source, typed: DataFrame, delivered: DataFrame) -> DataFrame:
+    def _route(self, snapshot: Snapshot, source: Source, typed: DataFrame) -> DataFrame:
         """Add the fact columns, the surrogate keys and the orphan flags."""
         parents = Parents(self.dimensions.snapshot() if self.dimensions else snapshot)
         as_of = date_in_effect(FOLDER_HOUR) if self.timing == Timing.AS_IT_HAPPENED else None
         if source == ORDERS:
             return route_orders(order_facts(typed), parents, as_of)
-        orders = named_by(snapshot.read(FACT_ORDERS), delivered, [*snapshot.scope, "order_id"], self.look_back_days)
+        orders = named_by(snapshot.read(FACT_ORDERS), typed, [*snapshot.scope, "order_id"], self.look_back_days)
         order_is_loaded = {
             Timing.ALL_AT_ONCE: F.isnotnull("order_folder_hour"),
             Timing.FOLDER_BY_FOLDER: F.col("order_folder_hour") <= F.col(FOLDER_HOUR),
@@ -150,7 +162,7 @@ class HourlyJob:
 
     def _set_aside(self, delivery: Delivery, progress: Progress | None, now: Column) -> None:
         """Quarantine the bad files, and log them along with those that have not come, now or earlier."""
-        snapshot, progress = self.warehouse.snapshot(), progress and progress.of("files")
+        snapshot, progress = self.warehouse.snapshot(), _step(progress, "files")
         if delivery.unusable is None or snapshot.has_reached(progress):
             return
         logged = snapshot.read(HOURLY_LOG).select(*snapshot.scope, FOLDER_HOUR, "source")
@@ -163,6 +175,10 @@ class HourlyJob:
         self.warehouse.publish(*changes, progress=progress)
 
 
+def _step(progress: Progress | None, name: str) -> Progress | None:
+    return progress.of(name) if progress else None
+
+
 def _file_log(rows: DataFrame, source: Source, scope: Sequence[str]) -> DataFrame:
     """The counts of each file. A repeat is quarantined, but counts as clean: there is no fault in it."""
     return rows.groupBy(*scope, FOLDER_HOUR).agg(
