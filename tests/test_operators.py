@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, physical_plan
-from tiffin.operators import histograms
+from tiffin.operators import histograms, repeats
 from tiffin.operators.calendar import days_to_add
 from tiffin.operators.components import component_roots
 from tiffin.operators.frames import repeat_rows, spread_over_cores
@@ -49,6 +49,15 @@ def test_a_lookup_refuses_keys_of_different_types(skewed):
         lookup(skewed, skewed.select(F.col("key").cast("int")), "key")
 
 
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(100, True), (99, False)])
+def test_history_is_only_scanned_while_the_delivery_is_small(skewed, monkeypatch, most_rows, is_broadcast):
+    monkeypatch.setattr(repeats, "MOST_BROADCAST_ROWS", most_rows)
+    delivery = skewed.where("id < 100").withColumn("folder_hour", F.localtimestamp())
+    named = repeats.named_by(skewed, delivery, ["key"]).dropna(subset=["key"])
+    assert ("Exchange hashpartitioning" not in physical_plan(named)) == is_broadcast
+    assert_same_rows(named, skewed.join(delivery, "key", "left_semi").select(skewed.columns))
+
+
 def test_first_rows_are_picked_before_the_shuffle(skewed):
     firsts = first_per_key(skewed, ["key"], ["id"]).select("key", "id")
     assert_same_rows(firsts, skewed.groupBy("key").agg(F.min("id")))

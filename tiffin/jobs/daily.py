@@ -50,6 +50,7 @@ class DailyJob:
     comes after later ones have been applied repairs the history.
 
     Attributes:
+        sources: What to load. The ledger is kept per date, so give one warehouse the same ones on every run.
         overwrite: Dimensions without history take over changed values, rather than only new keys.
         enforce_parents: Quarantine rows whose segment, category or team is not loaded yet.
         keep_going: Go on with later dates after one has failed, rather than raising its error.

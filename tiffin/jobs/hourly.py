@@ -106,9 +106,11 @@ class HourlyJob:
     def _screen(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
         """Validate a source's rows and, if it is one that is stored, tell new keys from known ones."""
         checked = validate(rows, source, self.rules, file=[*snapshot.scope, FOLDER_HOUR])
-        if source in _DESTINATIONS:
+        if tables := _DESTINATIONS.get(source, {}).values():
             identity = [*snapshot.scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
-            stored = named_by(snapshot.read(*_DESTINATIONS[source].values()), rows, identity, self.look_back_days)
+            stored = snapshot.read(*tables)
+            if not snapshot.is_empty(*tables):
+                stored = named_by(stored, rows, identity, self.look_back_days)
             checked = reject_repeats(checked, stored, identity, f"{REPEATED}:{source.key}")
         return with_payload(checked, source)
 

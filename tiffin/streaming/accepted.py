@@ -66,8 +66,10 @@ class AcceptedLog:
             source = selection.source
             if source in delivery.sources:
                 rows = delivery.rows(source)
-                known = named_by(self.read(selection), rows, [source.key], self._look_back_days)
-                new = selection.choose(rows).join(known, source.key, "left_anti")
+                new = selection.choose(rows)
+                if progress.batch_id > 0:
+                    known = named_by(self.read(selection), rows, [source.key], self._look_back_days)
+                    new = new.join(known, source.key, "left_anti")
                 datasets[source.name] = new.select(*selection.columns)
         self._entries.append(entry, datasets)
         return entry

@@ -20,6 +20,7 @@ from tiffin.model.registry import ORDERS, TICKETS
 from tiffin.operators.events import resolution_clocks
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
+from tiffin.operators.repeats import named_by
 from tiffin.operators.validation import file_counts
 from tiffin.session import materialize
 from tiffin.sources.delivery import Delivery
@@ -171,8 +172,8 @@ class OverdueTickets(CountingMonitor):
 
     def _consume(self, delivery: Delivery, progress: Progress) -> None:
         entry = self.accepted.append(delivery, progress)
-        touched = self.accepted.read(USABLE_EVENTS, entry).select("ticket_id").distinct()
-        stories = lookup(self.accepted.read(USABLE_EVENTS), touched, "ticket_id", "left_semi")
+        # A late event can stop any clock of its ticket, so the touched tickets are timed afresh.
+        stories = named_by(self.accepted.read(USABLE_EVENTS), self.accepted.read(USABLE_EVENTS, entry), ["ticket_id"])
         upsert(self.warehouse, self.table, resolution_clocks(stories))
 
     def result(self) -> DataFrame:
