@@ -1,6 +1,6 @@
 """Small conveniences for combining DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +28,12 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
-def repeat_rows(rows: DataFrame, count: Column, step: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: Column, step: str, key: Sequence[str] | None = None) -> DataFrame:
     """Give each row `count` times, numbered from 0 in the column `step`.
 
     Long runs are cut into chunks and spread out first, so a row that spans centuries because of a
-    mistyped year neither builds one huge array nor keeps one task busy.
+    mistyped year neither builds one huge array nor keeps one task busy. The chunks are dealt out by
+    `key`, or else by all columns.
     """
     last_step = (count - 1).cast("bigint")
     chunks = rows.where(count > 0).select(
@@ -40,6 +41,6 @@ def repeat_rows(rows: DataFrame, count: Column, step: str) -> DataFrame:
         last_step.alias("_last"),
         F.explode(F.sequence(F.lit(0), last_step, F.lit(_STEPS_PER_CHUNK))).alias("_first"),
     )
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *(key or rows.columns), "_first")
     steps = F.sequence("_first", F.least(F.col("_first") + (_STEPS_PER_CHUNK - 1), F.col("_last")))
     return spread.withColumn(step, F.explode(steps)).drop("_first", "_last")

@@ -42,6 +42,10 @@ class Folder:
         """The folder's path from the root of its file system, without scheme and host."""
         return self._files.makeQualified(self._root).toUri().getPath()
 
+    def uri(self) -> str:
+        """The folder's path with scheme and host, as it is the same from every machine."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -77,11 +81,14 @@ class Folder:
         raise OSError(f"Could not rename {draft} to {name} in {self.path}")
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Write a small file, unless its name is taken."""
         draft = self.draft_name()
         stream = self._files.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return self.claim(draft, name)
