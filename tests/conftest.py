@@ -18,8 +18,8 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", SETTINGS | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Fifteen days of realistic deliveries."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -1,6 +1,7 @@
 """Comparing DataFrames with expected rows, and getting those rows from DuckDB."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -10,14 +11,23 @@ from pyspark.sql import DataFrame
 from tiffin.plans import twins
 
 
-def ask_duckdb(data_dir: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a statement over an archive's tables."""
+# DuckDB widens the whole numbers and decimals that it sums, so widths are not compared; a decimal's scale is.
+_KINDS = {
+    r"\w*int(eger)?": "whole",
+    r"decimal\(\d+,(\d+)\)": r"decimal with \1 places",
+    "varchar": "string",
+    "timestamp": "timestamp_ntz",
+}
+
+
+def ask_duckdb(data_dir: str | Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The names and types of the columns, and the rows, of a statement over a folder's tables."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = f"{table}/**/*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        return list(zip(result.columns, map(str, result.types))), result.fetchall()
 
 
 def sql_rows(data_dir: str | Path, query: str) -> list[tuple]:
@@ -50,12 +60,24 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert len(ours) == len(theirs) and all(map(_is_same, ours, theirs)), f"{ours} in place of {theirs}"
 
 
-def assert_matches_twin(actual: DataFrame, name: str, data_dir: str | Path) -> None:
-    columns, expected = ask_duckdb(data_dir, twins.statement(name))
-    assert actual.columns == columns
+def _kinds(columns: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    def kind(name: str) -> str:
+        return next((found.expand(to) for form, to in _KINDS.items() if (found := re.fullmatch(form, name))), name)
+
+    return [(name, kind(declared.lower())) for name, declared in columns]
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
+    columns, expected = ask_duckdb(data_dir, statement)
+    assert "timestamp" not in dict(actual.dtypes).values()
+    assert _kinds(actual.dtypes) == _kinds(columns), f"{actual.dtypes} in place of {columns}"
     assert_same_rows(actual, expected)
 
 
+def assert_matches_twin(actual: DataFrame, name: str, data_dir: str | Path) -> None:
+    assert_matches_sql(actual, twins.statement(name), data_dir)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; once the rows have been collected, as it was adapted while it ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
