@@ -62,7 +62,7 @@ def strip_boilerplate(
     stays = computed(_staying_lines, F.struct(_hashes(lines).alias("lines"), "boilerplate"), "array<boolean>")
     changes = {"text": F.array_join(F.filter(lines, lambda _, place: F.col("stays")[place]), "\n")}
     if count_as:
-        changes[count_as] = F.size(F.filter("stays", lambda stay: ~stay)).cast("bigint")
+        changes[count_as] = F.size(F.array_remove("stays", True)).cast("bigint")
     return with_fields(pages.withColumn("stays", stays), **changes)
 
 
