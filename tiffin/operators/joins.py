@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.session import materialize
+
+BROADCAST_SETTING = "spark.tiffin.broadcast.maxBytes"
+_BROADCAST_BYTES = 32 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -41,6 +46,17 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str | Sequence[str],
     return lookup(rows, versions, on, condition=valid).drop("start_date", "end_date")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute and measure one side of a join, so that the other side needs no shuffle if it is small.
+
+    Above `spark.tiffin.broadcast.maxBytes` the join is left to Spark, and gives the same rows.
+    """
+    table = materialize(table)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return F.broadcast(table) if size <= limit else table
+
+
 def _require_same_types(rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> None:
     """Equal numbers of different types hash differently, and would silently fail to match."""
     for key in keys:
