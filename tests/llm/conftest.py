@@ -1,8 +1,8 @@
 import pytest
 
 from tests.llm.corpus import odd_documents, odd_pages, write_tables
-from tiffin.llm.frames import BROADCAST_SETTING
 from tiffin.llm.queries import read_documents
+from tiffin.operators.joins import BROADCAST_SETTING
 from tiffin.session import map_together
 
 

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import Words, offsets_of, owners_of, ranges, split_words, utf8_bytes
-from tiffin.llm.frames import broadcast_if_small, text_size, whole_row
+from tiffin.llm.frames import text_size, whole_row
 from tiffin.llm.tasks import computed
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_small, lookup
 from tiffin.operators.ordering import top_per_key
 
 UNDETERMINED = "und"

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import as_lists, from_lists, owners_of
-from tiffin.llm.frames import broadcast_if_small, whole_row, with_fields
+from tiffin.llm.frames import whole_row, with_fields
 from tiffin.llm.tasks import computed
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_small, lookup
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5

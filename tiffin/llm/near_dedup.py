@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.llm.frames import broadcast_if_small, spilled, whole_row
+from tiffin.llm.frames import spilled, whole_row
 from tiffin.llm.minhash import MinHash
 from tiffin.llm.tasks import computed, slices, whole_groups
 from tiffin.operators.components import component_roots
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_small, lookup
 from tiffin.operators.ordering import first_per_key
 from tiffin.session import materialize
 

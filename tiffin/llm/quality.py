@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tiffin.llm import sketches
 from tiffin.llm.arrays import Words, count_per_run, owners_of, split_words, utf8_bytes
-from tiffin.llm.frames import broadcast_if_small, whole_row
+from tiffin.llm.frames import whole_row
 from tiffin.llm.tasks import computed
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_small, lookup
 from tiffin.session import materialize
 
 PEERS = ("lang", "source")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from tiffin.llm.frames import broadcast_if_small, text_size, whole_row
+from tiffin.llm.frames import text_size, whole_row
 from tiffin.operators.frames import repeat_rows
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import broadcast_if_small, lookup
 from tiffin.session import materialize
 
 # What a row takes in memory besides its text.
