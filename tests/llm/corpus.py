@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
@@ -71,6 +71,11 @@ def crc_of(ids: Sequence[int]) -> int:
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
+def with_checksums(rows: DataFrame) -> list[Row]:
+    """Rows that have `token_ids` as a list, with its length and checksum."""
+    return [Row(**row.asDict(), n_tokens=len(row.token_ids), ids_crc32=crc_of(row.token_ids)) for row in rows.collect()]
+
+
 def document(doc_id: int | None, text: str | None, lang: str | None = "north", source: str | None = "a") -> dict:
     return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": text and len(text) or 0}
 

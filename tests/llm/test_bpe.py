@@ -108,7 +108,7 @@ def test_the_word_cache_asks_once_per_word_until_it_is_full():
         asked.extend(words)
         return pa.array(map(len, words), pa.int64())
 
-    cache = WordCache(lengths, max_bytes=60, step=2)
+    cache = WordCache(lengths, max_bytes=40, step=2)
     for words in (["a", "bb"], ["bb", "ccc", "a", "dddd"], ["a"]):
         assert cache.values_of(pa.array(words)).to_pylist() == list(map(len, words))
     assert asked == ["a", "bb", "ccc", "dddd", "a"]

@@ -4,10 +4,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import crc_of, read_documents, with_clashing_columns
+from tests.llm.corpus import crc_of, read_documents, with_checksums, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tiffin.llm import packing, queries
-from tiffin.llm.tokens import ids_crc32, tokenizer_file
+from tiffin.llm.tokens import tokenizer_file
 
 
 def assert_packed(pieces, documents, capacity):
@@ -38,7 +38,7 @@ def test_all_ids_are_packed_with_little_padding(spark, on_every_corpus):
 def test_many_groups_pack_the_same_whatever_the_layout(odd_docs, odd_dir):
     def pack(docs):
         sequences = packing.pack_documents(docs, tokenizer_file(queries.WORD_TOKENIZER), 512, 2, group_bytes=30_000)
-        return packing.pieces_of(sequences).withColumn("ids_crc32", ids_crc32("token_ids")).drop("token_ids").collect()
+        return with_checksums(packing.pieces_of(sequences))
 
     pieces = pack(odd_docs)
     assert_packed(pieces, read_documents(odd_dir), 512)

@@ -1,18 +1,17 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, read_documents
+from tests.llm.corpus import DOCUMENTS, read_documents, with_checksums
 from tests.llm.test_near_dedup import groups_by_all_pairs, shingles_of
 from tests.llm.test_packing import assert_packed
 from tests.support.compare import ask_duckdb, assert_same_rows
 from tiffin.llm import twins
-from tiffin.llm.tokens import ids_crc32
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, on_every_corpus, tmp_path):
     def check(folder):
         output = tmp_path / folder.replace("/", "-")
-        pieces = corpus_pipeline.run(spark, folder, str(output)).withColumn("ids_crc32", ids_crc32("token_ids"))
+        pieces = with_checksums(corpus_pipeline.run(spark, folder, str(output)))
         tables = [pq.read_table(output / name) for name, _ in corpus_pipeline.STAGES[:-1]]
         assert all(table.schema.equals(DOCUMENTS) for table in tables)
         good, identified, stripped, distinct = (table.to_pylist() for table in tables)
@@ -23,7 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, on_every_corpus, tmp
         assert all(row["n_chars"] == len(row["text"]) for row in stripped)
         groups = groups_by_all_pairs([shingles_of(row["text"]) for row in stripped])
         assert len(distinct) == len(set(map(frozenset, groups)))
-        assert_packed(pieces.drop("token_ids").collect(), distinct, 4096)
+        assert_packed(pieces, distinct, 4096)
         if read_documents(folder):
             assert sum(row["n_chars"] for row in stripped) < sum(len(row["text"]) for row in identified)
             assert len(distinct) < len(stripped)

@@ -6,6 +6,7 @@ the words, so that both agree on every Unicode class; `MergeTable` turns the wor
 
 import json
 import re
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -16,8 +17,8 @@ from tokenizers import Tokenizer
 
 from tiffin.llm.arrays import WordCache, Words, as_lists, from_lists, offsets_of
 from tiffin.llm.merges import MergeTable
-from tiffin.llm.tasks import PerWorker, computed
-from tiffin.llm.tokens import SLICE_BYTES, has_plain_added_tokens, read_definition, splitter_for
+from tiffin.llm.tasks import SLICE_BYTES, PerWorker, computed
+from tiffin.llm.tokens import Encoder, has_plain_added_tokens, read_definition, splitter_for
 
 # The bytes that byte-level vocabularies write as themselves. The others are numbered from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -32,10 +33,7 @@ def encode(text: Column | str, tokenizer_path: str) -> Column:
     Null and empty texts give no ids. The string of an added token gives that token. Each row is encoded by
     itself, whatever other rows and columns there are.
     """
-    definition = read_definition(tokenizer_path)
-    _require_plain_bpe(json.loads(definition))
-    encoder = PerWorker(partial(SpeculativeEncoder, definition))
-    return computed(lambda texts: encoder.get().encode(texts), text, "array<int>", SLICE_BYTES)
+    return computed(_encoder(tokenizer_path), text, "array<int>")
 
 
 def decode(token_ids: Column | str, tokenizer_path: str) -> Column:
@@ -44,6 +42,28 @@ def decode(token_ids: Column | str, tokenizer_path: str) -> Column:
     A byte-level decoder restores the bytes, with U+FFFD for broken characters. A tokenizer without a decoder
     gives its tokens joined by spaces. Ids outside the vocabulary are skipped.
     """
+    return computed(_decoder(tokenizer_path), token_ids, "string")
+
+
+def round_trip(text: Column | str, tokenizer_path: str) -> Column:
+    """A struct of the `token_ids` of a text and what they are `decoded` to. Both steps share one Python worker."""
+    to_ids, to_text = _encoder(tokenizer_path), _decoder(tokenizer_path)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        token_ids = to_ids(texts)
+        return pa.StructArray.from_arrays([token_ids, to_text(token_ids)], ["token_ids", "decoded"])
+
+    return computed(both, text, "token_ids array<int>, decoded string", SLICE_BYTES // 2)
+
+
+def _encoder(tokenizer_path: str) -> Encoder:
+    definition = read_definition(tokenizer_path)
+    _require_plain_bpe(json.loads(definition))
+    encoder = PerWorker(partial(SpeculativeEncoder, definition))
+    return lambda texts: encoder.get().encode(texts)
+
+
+def _decoder(tokenizer_path: str) -> Callable[[pa.ListArray], pa.Array]:
     config = json.loads(read_definition(tokenizer_path))
     kind = config["decoder"] and config["decoder"]["type"]
     if kind not in (None, "ByteLevel"):
@@ -56,7 +76,7 @@ def decode(token_ids: Column | str, tokenizer_path: str) -> Column:
         return bytes(map(byte_of.get, name)) if kind and byte_of.keys() >= set(name) else name.encode()
 
     spellings = pa.array([names.get(number) and spelling(names[number]) for number in range(max(names) + 2)])
-    return computed(partial(_spell, spellings, b"" if kind else b" "), token_ids, "string")
+    return partial(_spell, spellings, b"" if kind else b" ")
 
 
 def _spell(spellings: pa.BinaryArray, separator: bytes, lists: pa.ListArray) -> pa.Array:
@@ -84,7 +104,10 @@ class SpeculativeEncoder:
     """Cuts texts into segments and those into words, and encodes each distinct one once."""
 
     def __init__(self, definition: str):
-        config, library = json.loads(definition), Tokenizer.from_str(definition)
+        config = json.loads(definition)
+        # The library only finds the words, and is given no vocabulary.
+        bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = Tokenizer.from_str(json.dumps(config | bare))
         self._normalise = library.normalizer.normalize_str if config["normalizer"] else str
         self._find_words = library.pre_tokenizer.pre_tokenize_str
         self._split = splitter_for(config)
@@ -102,8 +125,8 @@ class SpeculativeEncoder:
             np.array([vocabulary.get(character + suffix, -1) for character in characters])
             for suffix in ("", model.get("end_of_word_suffix") or "")
         )
-        self._words = WordCache(self._encode_words, max_bytes=32 << 20)
-        self._segments = WordCache(self._encode_segments, step=1 << 17)
+        self._words = WordCache(self._encode_words, max_bytes=24 << 20)
+        self._segments = WordCache(self._encode_segments, max_bytes=24 << 20)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._segments.joined(self._split(texts))

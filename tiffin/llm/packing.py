@@ -1,6 +1,6 @@
 """Packing tokenised documents into training sequences with little padding, by first-fit decreasing.
 
-The corpus is scattered into random groups of a few thousand documents, and each group is packed by itself. A
+The corpus is scattered into random groups of a thousand documents or so, and each group is packed by itself. A
 random group has the lengths of the whole corpus, so it packs almost as well: it wastes about one sequence more.
 Only a document longer than a sequence is cut.
 """
@@ -9,25 +9,31 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import as_lists, from_lists, offsets_of, owners_of, ranges
 from tiffin.llm.scatter import scatter
 from tiffin.llm.tasks import ship_package
-from tiffin.llm.tokens import encoder_per_worker
+from tiffin.llm.tokens import as_uint32_bytes, encoder_per_worker
 
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
-_SEQUENCE = f"sequence_id bigint, token_ids array<int>, pieces array<struct<{' bigint, '.join(_PIECE)} bigint>>"
+_PIECES_TYPE = f"array<struct<{', '.join(f'{name} bigint' for name in _PIECE)}>>"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, seed: int = 0, group_bytes: int = 6 << 20
+    docs: DataFrame,
+    tokenizer_path: str,
+    capacity: int,
+    end_id: int,
+    seed: int = 0,
+    group_bytes: int = 4 << 20,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """One row per sequence: a unique `sequence_id`, at most `capacity` `token_ids`, and the `pieces` they make.
 
     A piece is `length` ids of a document from its `start` on, at `offset` in the sequence; `doc_tokens` counts
-    all ids of the document, whose last is `end_id`. Padding is left to the trainer.
+    all ids of the document, whose last is `end_id`. The ids are a list or `as_uint32_bytes`, and are not padded.
 
     A null text counts as empty, and is its end id alone. Every row is packed, also a repeated one or one
     without a doc_id. Pieces of equal length go in a seeded random order, so the result does not depend on the
@@ -43,18 +49,22 @@ def pack_documents(
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         rows = group.sort_by("draw")["row"].combine_chunks()
         token_ids, pieces = _pack(rows.field("doc_id"), encoder.get()(rows.field("text")), capacity)
+        token_ids = as_uint32_bytes(token_ids) if as_bytes else token_ids
         numbers = np.arange(len(pieces)) * groups + key[0].as_py()
         return pa.table({"sequence_id": numbers, "token_ids": token_ids, "pieces": pieces})
 
-    return scattered.rows.groupBy("bucket").applyInArrow(pack_group, _SEQUENCE)
+    columns = f"sequence_id bigint, token_ids {'binary' if as_bytes else 'array<int>'}, pieces {_PIECES_TYPE}"
+    return scattered.rows.groupBy("bucket").applyInArrow(pack_group, columns)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece, with its `sequence_id` and its own `token_ids`."""
-    filled = F.transform(
-        "pieces", lambda piece: piece.withField("token_ids", F.slice("token_ids", piece["offset"] + 1, piece["length"]))
-    )
-    return sequences.select("sequence_id", F.inline(filled))
+    cut, width = (F.substring, 4) if dict(sequences.dtypes)["token_ids"] == "binary" else (F.slice, 1)
+
+    def filled(piece: Column) -> Column:
+        return piece.withField("token_ids", cut("token_ids", width * piece["offset"] + 1, width * piece["length"]))
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", filled)))
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> list[int]:
@@ -88,10 +98,10 @@ def _pack(doc_ids: pa.Array, token_ids: pa.ListArray, capacity: int) -> tuple[pa
     decreasing = np.argsort(-lengths, kind="stable")
     bins = np.array(first_fit(lengths[decreasing].tolist(), capacity))
     by_bin = decreasing[np.argsort(bins, kind="stable")]
+    packed = as_lists(ids, offsets_of(lengths)).take(by_bin).values
     docs, starts, lengths = docs[by_bin], starts[by_bin], lengths[by_bin]
 
     first_pieces, places = offsets_of(np.bincount(bins)), offsets_of(lengths)
     offsets = places[:-1] - places[first_pieces][owners_of(first_pieces)]
     pieces = pa.StructArray.from_arrays([doc_ids.take(docs), starts, lengths, doc_tokens[docs], offsets], _PIECE)
-    packed = ids[ranges(doc_offsets[docs] + starts, lengths)]
     return as_lists(packed, places[first_pieces]), as_lists(pieces, first_pieces)

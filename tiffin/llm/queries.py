@@ -36,11 +36,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Encode each document and decode it again: the number of ids, and digests of the ids and the decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     docs = spread_over_cores(read_documents(spark, data_dir).select("doc_id", "text"))
-    return docs.select("doc_id", bpe.encode("text", tokenizer).alias("ids")).select(
+    return docs.select("doc_id", bpe.round_trip("text", tokenizer).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size("trip.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -90,10 +90,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into training sequences, and report where each piece lies."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    sequences = packing.pack_documents(read_documents(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_ID)
+    docs, tokenizer = read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    sequences = packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_ID, as_bytes=True)
     return packing.pieces_of(sequences).select(
-        "doc_id", "start", "length", ids_crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 

@@ -1,5 +1,6 @@
 """Running Arrow and NumPy code inside Spark tasks, in bounded memory."""
 
+import gc
 import io
 import threading
 import uuid
@@ -90,5 +91,6 @@ class PerWorker(Generic[State]):
     def get(self) -> State:
         if self._key not in _worker_states:
             _worker_states.clear()
+            gc.collect()
             _worker_states[self._key] = self._build()
         return _worker_states[self._key]

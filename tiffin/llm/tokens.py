@@ -127,3 +127,10 @@ def ids_crc32(token_ids: Column | str) -> Column:
         return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)], pa.int64())
 
     return computed(checksums, token_ids, "bigint")
+
+
+def as_uint32_bytes(token_ids: pa.ListArray) -> pa.BinaryArray:
+    """Each list as little-endian unsigned 32-bit integers, which a trainer can use without copying."""
+    ids, offsets = from_lists(token_ids)
+    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(token_ids), buffers)
