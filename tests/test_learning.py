@@ -7,9 +7,9 @@ import pytest
 
 from tests.support.archives import Archive, hour, row
 from tests.support.compare import assert_same_rows, sql_rows
-from tiffin.learning import delivery_time
+from tiffin.learning import breach_risk, delivery_time
 from tiffin.learning.regression import Regression
-from tiffin.model.registry import DRIVERS, ORDERS, RESTAURANTS
+from tiffin.model.registry import AGENTS, DRIVERS, ORDERS, REASONS, RESTAURANTS, TICKETS
 from tiffin.plans.forecasts.queries import (
     delivery_delay_attribution,
     predict_delivery_minutes,
@@ -53,11 +53,39 @@ def test_delivery_times_beat_the_median_and_the_saved_model_agrees(spark, sample
     assert rescored and rescored == pytest.approx({order_id: first_time[order_id] for order_id in rescored})
 
 
-def test_breached_tickets_outscore_the_others(spark, sample_dir):
-    scored = predict_ticket_sla_breach(spark, sample_dir).collect()
+def test_breached_tickets_outscore_the_others_and_the_saved_model_agrees(spark, sample_dir, tmp_path):
+    scored = predict_ticket_sla_breach(spark, sample_dir, str(tmp_path / "model")).collect()
     breached, kept = ([each.breach_risk for each in scored if each.breached == flag] for flag in (True, False))
     assert fmean((high > low) + (high == low) / 2 for high in breached for low in kept) >= 0.75
 
+    raw = RawTables(spark, sample_dir)
+    described = breach_risk.describe_tickets(raw.accepted(TICKETS), raw.clean(AGENTS), raw.clean(REASONS))
+    model = Regression.load(spark, str(tmp_path / "model"))
+    rescored = breach_risk.score(model, described.drop("actual_minutes", "breached"))
+    rescored = dict(rescored.select("ticket_id", "breach_risk").collect())
+    assert [each.breach_risk for each in scored] == pytest.approx([rescored[each.ticket_id] for each in scored])
+
+
+def test_risks_do_not_depend_on_held_out_outcomes(spark, tmp_path):
+    def risks(held_out_minutes: int):
+        tickets = [
+            row(
+                "tickets",
+                hour(number, 10),
+                ticket_id=f"t{number}-{agent_id}",
+                agent_id=agent_id,
+                created_at=f"2026-03-0{number} 10:00:00",
+                sla_resolve_due_at=f"2026-03-0{number} 10:15:00",
+                resolved_at=f"2026-03-0{number} 10:{held_out_minutes if number > 3 else 10 * agent_id}:00",
+            )
+            for number in range(1, 8)
+            for agent_id in (1, 2, 5)
+        ]
+        archive = Archive(tmp_path / str(held_out_minutes)).add(tickets=tickets)
+        return predict_ticket_sla_breach(spark, archive.path).drop("breached")
+
+    assert_same_rows(risks(11), risks(59))
+
 
 def test_every_held_out_fact_is_scored_however_odd(spark, awkward_dir):
     orders = predict_delivery_minutes(spark, awkward_dir).where("abs(predicted_minutes) < 1000")

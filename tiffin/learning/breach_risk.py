@@ -16,7 +16,7 @@ from tiffin.learning.regression import Regression
 from tiffin.operators.joins import lookup_as_of
 from tiffin.operators.scd import periods
 
-# Longer times are those of forgotten tickets. They are cut to this length so that they do not pull the fit.
+# Longer times are those of forgotten tickets.
 LONGEST_USUAL_MINUTES = 120
 # The scale of the log-logistic distribution: half of all tickets end within a third of their predicted time.
 SPREAD = 0.26
@@ -51,10 +51,16 @@ def describe_tickets(tickets: DataFrame, clean_agents: DataFrame, clean_reasons:
     )
 
 
-def train(described: DataFrame, folder: str) -> Regression:
-    """Fit on resolved tickets and save the model in `folder`; `Regression.load` brings it back."""
-    label = _log_minutes(F.least("actual_minutes", F.lit(LONGEST_USUAL_MINUTES)))
-    plausible = described.where(F.col("actual_minutes") > 0).withColumn("label", label)
+def train(
+    described: DataFrame, folder: str, shortest_minutes: float = 0, longest_minutes: float = LONGEST_USUAL_MINUTES
+) -> Regression:
+    """Fit on resolved tickets and save the model in `folder`; `Regression.load` brings it back.
+
+    A time above `longest_minutes` counts as that, so that it does not pull the fit. A ticket that took no more than
+    `shortest_minutes` has a wrong stamp and no time to learn from; with minus infinity all tickets take part.
+    """
+    label = _log_minutes(F.least("actual_minutes", F.lit(longest_minutes)))
+    plausible = described.where(F.col("actual_minutes") > shortest_minutes).withColumn("label", label)
     return Regression.fit(plausible, MEASURES, IDS, math.log(RESOLUTION_PROMISE_MINUTES), folder)
 
 

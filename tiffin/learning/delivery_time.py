@@ -9,17 +9,25 @@ from tiffin.learning.regression import Regression
 from tiffin.operators.joins import lookup_as_of
 from tiffin.operators.scd import periods
 
-# Longer times are mishaps or mistakes. They are cut to this length so that they do not pull the fit.
+# Longer times are mishaps or mistakes.
 LONGEST_USUAL_MINUTES = 2 * DELIVERY_PROMISE_MINUTES
 
 MEASURES = ("prep_minutes", "driver_on_time_rate")
 IDS = ("restaurant_id", "driver_id", "region_id", "vehicle_type", "hour_of_day", "day_of_week")
 
 
-def describe_orders(orders: DataFrame, clean_restaurants: DataFrame, clean_drivers: DataFrame) -> DataFrame:
-    """The model's inputs for each order, from snapshots no newer than the order, and its `actual_minutes`."""
+def describe_orders(
+    orders: DataFrame,
+    clean_restaurants: DataFrame,
+    clean_drivers: DataFrame,
+    longest_minutes: float = LONGEST_USUAL_MINUTES,
+) -> DataFrame:
+    """The model's inputs for each order, from snapshots no newer than the order, and its `actual_minutes`.
+
+    A kitchen's stated time counts as unknown if it is negative or above `longest_minutes`.
+    """
     prep = F.col("prep_time_avg_min")
-    plausible_prep = F.when(prep.between(0, LONGEST_USUAL_MINUTES), prep)
+    plausible_prep = F.when(prep.between(0, longest_minutes), prep)
     kitchens = periods(clean_restaurants, "restaurant_id", prep_minutes=plausible_prep)
     couriers = periods(
         clean_drivers, "driver_id", vehicle_type=trimmed("vehicle_type"), driver_on_time_rate=F.col("on_time_rate")
@@ -31,9 +39,14 @@ def describe_orders(orders: DataFrame, clean_restaurants: DataFrame, clean_drive
     return timed.select("order_id", *outcome, *MEASURES, *IDS)
 
 
-def train(described: DataFrame, folder: str) -> Regression:
-    """Fit on delivered orders and save the model in `folder`; `Regression.load` brings it back."""
-    label = F.greatest(F.lit(0), F.least("actual_minutes", F.lit(LONGEST_USUAL_MINUTES))).cast("double")
+def train(
+    described: DataFrame, folder: str, shortest_minutes: float = 0, longest_minutes: float = LONGEST_USUAL_MINUTES
+) -> Regression:
+    """Fit on delivered orders and save the model in `folder`; `Regression.load` brings it back.
+
+    Every order takes part. A time outside the two bounds counts as the nearer one, so that it does not pull the fit.
+    """
+    label = F.greatest(F.lit(shortest_minutes), F.least("actual_minutes", F.lit(longest_minutes))).cast("double")
     return Regression.fit(described.withColumn("label", label), MEASURES, IDS, float(DELIVERY_PROMISE_MINUTES), folder)
 
 

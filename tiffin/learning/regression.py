@@ -5,6 +5,7 @@ means live in a table and are joined in, so neither training nor scoring collect
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ PRIOR_ROWS = 20
 _RIDGE = 1e-3
 _EFFECTS_SCHEMA = "feature string, value string, effect double"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -58,6 +61,7 @@ class Regression:
             linear.save(f"{folder}/linear")
         settings = {"measures": list(measures), "ids": list(ids), "fallback": fallback}
         Folder(spark, folder).create_text("model.json", json.dumps(settings))
+        log.info("The model is saved in %s", folder)
         return cls(**settings, effects=effects, linear=linear)
 
     @classmethod

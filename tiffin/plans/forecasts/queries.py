@@ -18,19 +18,34 @@ def delivery_delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_effects(RawTables(spark, data_dir).accepted(ORDERS))
 
 
-def predict_delivery_minutes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def predict_delivery_minutes(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    shortest_minutes: float = 0,
+    longest_minutes: float = delivery_time.LONGEST_USUAL_MINUTES,
+) -> DataFrame:
     """Train and save a model of delivery times, and predict the orders of the last three days."""
     raw = RawTables(spark, data_dir)
-    orders = delivery_time.describe_orders(raw.accepted(ORDERS), raw.clean(RESTAURANTS), raw.clean(DRIVERS))
+    parents = raw.clean(RESTAURANTS), raw.clean(DRIVERS)
+    orders = delivery_time.describe_orders(raw.accepted(ORDERS), *parents, longest_minutes)
     past, recent = split_by_recency(materialize(orders), "order_date", HELD_OUT_ORDER_DAYS)
-    model = delivery_time.train(past, model_dir or scratch_folder(spark, "delivery-time-model"))
+    folder = model_dir or scratch_folder(spark, "delivery-time-model")
+    model = delivery_time.train(past, folder, shortest_minutes, longest_minutes)
     return delivery_time.score(model, recent).select("order_id", "actual_minutes", "predicted_minutes")
 
 
-def predict_ticket_sla_breach(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def predict_ticket_sla_breach(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    shortest_minutes: float = 0,
+    longest_minutes: float = breach_risk.LONGEST_USUAL_MINUTES,
+) -> DataFrame:
     """Train and save a model of missed resolution deadlines, and score the tickets of the last four days."""
     raw = RawTables(spark, data_dir)
     tickets = breach_risk.describe_tickets(raw.accepted(TICKETS), raw.clean(AGENTS), raw.clean(REASONS))
     past, recent = split_by_recency(materialize(tickets), "created_date", HELD_OUT_TICKET_DAYS)
-    model = breach_risk.train(past, model_dir or scratch_folder(spark, "breach-risk-model"))
+    folder = model_dir or scratch_folder(spark, "breach-risk-model")
+    model = breach_risk.train(past, folder, shortest_minutes, longest_minutes)
     return breach_risk.score(model, recent).select("ticket_id", "breached", "breach_risk")
