@@ -7,7 +7,7 @@ import pytest
 from tests.support.archives import day, hour, row
 from tests.support.compare import assert_same_rows, physical_plan
 from tiffin.model.registry import CUSTOMERS, DRIVERS, ORDERS, source_named
-from tiffin.operators.rules import BUSINESS_RULES, RELAXED, RuleSet, must_match
+from tiffin.operators.rules import RELAXED, STRICT, RuleSet, Settings, must_match
 from tiffin.operators.validation import split, validate
 from tiffin.sources.raw import RawTables
 
@@ -58,12 +58,19 @@ def test_the_relaxed_rules_waive_only_what_they_name(archive, raw):
 
 
 def test_a_new_rule_binds_by_column_name(archive, raw):
-    rules = RuleSet((*BUSINESS_RULES, must_match("id_invalid", ("national_id",), "[0-9]{14}")))
+    rules = RuleSet((*STRICT.rules, must_match("id_invalid", ("national_id",), "[0-9]{14}")))
     archive.add(drivers=[row("drivers", day(1)), row("drivers", day(2), national_id="junk", rating_avg=6.0)])
     expected = [None, "rating_out_of_range:rating_avg(0.0-5.0); id_invalid:national_id"]
     assert reasons(raw.checked(DRIVERS, rules)) == expected
 
 
+def test_settings_that_a_file_leaves_out_keep_their_defaults(archive, raw, tmp_path):
+    (tmp_path / "rules.toml").write_text("max_rating = 10.0")
+    archive.add(drivers=[row("drivers", day(1), rating_avg=9.0), row("drivers", day(2), rating_avg=-1.0)])
+    rules = Settings.read(str(tmp_path / "rules.toml")).rule_set()
+    assert reasons(raw.checked(DRIVERS, rules)) == [None, "rating_out_of_range:rating_avg(0.0-10.0)"]
+
+
 def test_both_ways_to_the_clean_rows_agree_and_nothing_is_lost(spark, awkward_dir):
     raw = RawTables(spark, awkward_dir)
     clean, rejected = (rows.select("seq_no") for rows in split(raw.checked(ORDERS)))

@@ -26,9 +26,9 @@ def delivery_minutes() -> Column:
     return whole_minutes("order_created_at", "delivered_at")
 
 
-def delivered_on_time() -> Column:
+def delivered_on_time(promise_minutes: int = DELIVERY_PROMISE_MINUTES) -> Column:
     """The promise counts whole minutes, so 45 minutes and 59 seconds is on time."""
-    return delivery_minutes() <= DELIVERY_PROMISE_MINUTES
+    return delivery_minutes() <= promise_minutes
 
 
 def resolve_minutes() -> Column:

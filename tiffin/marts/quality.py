@@ -5,14 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.measures import count_sum, ratio
+from tiffin.functions.measures import count_sum, delivered_on_time, ratio
 from tiffin.functions.parsing import translated
 from tiffin.functions.times import date_of, start_of_hour, whole_hours
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
-from tiffin.operators.casting import stored_value, unparsed_columns
+from tiffin.operators.casting import stored_value, to_stored_types, unparsed_columns
 from tiffin.operators.frames import union_all
 from tiffin.operators.histograms import histogram
+from tiffin.operators.ordering import first_per_key
 from tiffin.operators.rules import RELAXED, RuleSet
 from tiffin.operators.validation import (
     DUPLICATE,
@@ -31,17 +32,21 @@ EVENT_TIMES = {ORDERS: "order_created_at", TICKETS: "created_at", TICKET_EVENTS:
 SKETCH_BITS = 14
 
 
-def failures_by_rule(rows: DataFrame, source: Source) -> DataFrame:
-    """Per day, rule and column: how many of a source's rows fail there, and their share of the day."""
-    checks = row_checks(rows, source)
-    rules = {check.reason: check.rule for check in checks} | {duplicate_reason(source): DUPLICATE}
-    columns = {check.reason: check.column for check in checks} | {duplicate_reason(source): source.key}
+def failures_by_rule(deliveries: Mapping[Source, DataFrame]) -> DataFrame:
+    """Per source, day, rule and column: how many rows fail there, and their share of the day."""
+    rules, columns, verdicts = {}, {}, []
+    for source, rows in deliveries.items():
+        checks = row_checks(rows, source)
+        rules |= {check.reason: check.rule for check in checks} | {duplicate_reason(source): DUPLICATE}
+        columns |= {check.reason: check.column for check in checks} | {duplicate_reason(source): source.key}
+        day = [F.lit(source.name).alias("source"), date_of(source.folder).alias("run_date")]
+        verdicts.append(validate(rows, source).select(*day, "reasons"))
 
     # A day has only as many rows here as there are combinations of reasons.
-    combinations = validate(rows, source).groupBy(date_of(source.folder).alias("run_date"), "reasons").count()
-    combinations = combinations.withColumn("rows_in", F.sum("count").over(Window.partitionBy("run_date")))
+    combinations = union_all(verdicts).groupBy("source", "run_date", "reasons").count()
+    combinations = combinations.withColumn("rows_in", F.sum("count").over(Window.partitionBy("source", "run_date")))
     failures = combinations.withColumn("reason", F.explode(F.split("reasons", "; "))).groupBy(
-        F.lit(source.name).alias("source"),
+        "source",
         "run_date",
         translated("reason", rules).alias("rule_name"),
         translated("reason", columns).alias("column_name"),
@@ -50,6 +55,28 @@ def failures_by_rule(rows: DataFrame, source: Source) -> DataFrame:
     return counted.withColumn("failure_rate", ratio("failures", "rows_in"))
 
 
+def changed_verdicts(rows: DataFrame, source: Source, current: RuleSet, proposed: RuleSet) -> DataFrame:
+    """The rows that other rules would judge differently: how they `change`, and the `failed_columns`.
+
+    Both verdicts come from one scan. A duplicate is rejected under any rules, so only first copies can change.
+    """
+
+    def at_fault(rules: RuleSet) -> Column:
+        checks = sorted(row_checks(rows, source, rules), key=lambda check: source.columns.index(check.column))
+        return F.nullif(F.concat_ws(", ", *(F.when(check.failed, check.column) for check in checks)), F.lit(""))
+
+    judged = rows.withColumns({"_now": at_fault(current), "_then": at_fault(proposed)})
+    passes_now, passes_then = F.isnull("_now"), F.isnull("_then")
+    change = F.when(passes_now & ~passes_then, "newly_rejected").when(~passes_now & passes_then, "newly_clean")
+    if source == ORDERS:
+        judged = to_stored_types(judged, source)
+        now, then = (delivered_on_time(rules.promise_minutes) for rules in (current, proposed))
+        change = change.when(passes_now & now & ~then, "newly_late").when(passes_now & ~now & then, "newly_on_time")
+    judged = judged.withColumns({"change": change, "failed_columns": F.coalesce("_now", "_then")})
+    firsts = first_per_key(judged, [source.key, source.folder], ["seq_no"]).where(F.isnotnull("change"))
+    return firsts.select(F.lit(source.name).alias("source"), "seq_no", "change", "failed_columns")
+
+
 def foreign_key_audit(clean: Mapping[Source, DataFrame]) -> DataFrame:
     """Per declared foreign key: how many clean rows, and which values, name no clean row of the parent.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import (
+    DELIVERY_PROMISE_MINUTES,
     delivered_on_time,
     delivery_minutes,
     resolution_breached,
@@ -17,7 +18,7 @@ MISSING_ORDER = "Missing Order"
 MISSING_AGENT = "Missing Agent"
 
 
-def order_facts(orders: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, promise_minutes: int = DELIVERY_PROMISE_MINUTES) -> DataFrame:
     """Add the fact columns to typed orders. The amount is the total, with fee and discount."""
     derived = {
         "order_date_id": date_id("order_created_at"),
@@ -26,7 +27,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
         "order_amount": F.col("total_amount"),
         "status": F.col("order_status"),
         "delivery_duration_min": delivery_minutes(),
-        "is_on_time": delivered_on_time(),
+        "is_on_time": delivered_on_time(promise_minutes),
     }
     return orders.withColumns(derived)
 

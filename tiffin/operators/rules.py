@@ -1,11 +1,13 @@
 """The business rules and exemptions. They bind by column name, to every source that has the column."""
 
+import tomllib
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from pathlib import Path
 
 from pyspark.sql import Column
 
-from tiffin.functions.measures import CANCELLED, OPEN, REFUNDED
+from tiffin.functions.measures import CANCELLED, DELIVERY_PROMISE_MINUTES, OPEN, REFUNDED
 from tiffin.functions.parsing import matches_whole
 
 # The forms that contact data must have. Agents' phones may have lost their leading zero.
@@ -47,36 +49,54 @@ def must_lie_within(name: str, columns: tuple[str, ...], low: float, high: float
     return Rule(name, columns, lambda value: ~value.between(low, high), f"({low}-{high})")
 
 
-# Reasons are reported in the order of these rules and of their columns.
-BUSINESS_RULES = (
-    must_match("email_invalid", ("email", "agent_email"), EMAIL_FORM),
-    must_match("phone_invalid", ("phone", "driver_phone"), PHONE_FORM),
-    must_match("phone_invalid", ("agent_phone",), AGENT_PHONE_FORM),
-    must_lie_within("rating_out_of_range", ("rating_avg",), 0.0, 5.0),
-    must_lie_within("rate_out_of_range", ("on_time_rate", "cancel_rate", "resolution_rate"), 0.0, 1.0),
-    Rule(
-        "negative_amount",
-        ("order_amount", "total_amount", "delivery_fee", "refund_amount", "discount_amount"),
-        lambda value: value < 0,
-    ),
-    Rule("invalid_date", ("created_at", "signup_date", "hire_date"), lambda value: value.isNull()),
-)
-
-
 @dataclass(frozen=True)
 class RuleSet:
-    """What a row must satisfy beyond its source's declaration, and where that declaration is waived."""
+    """What a row must satisfy beyond its source's declaration, where that is waived, and when an order is on time."""
 
-    rules: tuple[Rule, ...] = BUSINESS_RULES
+    rules: tuple[Rule, ...]
     exemptions: tuple[Exemption, ...] = ()
+    promise_minutes: int = DELIVERY_PROMISE_MINUTES
 
+    def relaxed(self) -> "RuleSet":
+        """Orders that were never delivered have no delivery time, and a ticket's first event has no past."""
+        undelivered = Exemption("delivered_at", "order_status", (CANCELLED, REFUNDED))
+        return replace(self, exemptions=(*self.exemptions, undelivered, Exemption("old_status", "new_status", (OPEN,))))
 
-STRICT = RuleSet()
 
-# Orders that were never delivered have no delivery time, and a ticket's first event has no past.
-RELAXED = RuleSet(
-    exemptions=(
-        Exemption("delivered_at", "order_status", (CANCELLED, REFUNDED)),
-        Exemption("old_status", "new_status", (OPEN,)),
-    )
-)
+@dataclass(frozen=True)
+class Settings:
+    """The patterns and bounds that the business may change. Patterns must match a whole value; bounds are allowed."""
+
+    email_form: str = EMAIL_FORM
+    phone_form: str = PHONE_FORM
+    agent_phone_form: str = AGENT_PHONE_FORM
+    min_rating: float = 0.0
+    max_rating: float = 5.0
+    min_rate: float = 0.0
+    max_rate: float = 1.0
+    min_amount: float = 0.0
+    promise_minutes: int = DELIVERY_PROMISE_MINUTES
+
+    @classmethod
+    def read(cls, path: str) -> "Settings":
+        """From a TOML file. A setting that it leaves out keeps its default, and an unknown one is a TypeError."""
+        return cls(**tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+    def rule_set(self) -> RuleSet:
+        """Reasons are reported in the order of these rules and of their columns."""
+        rates = ("on_time_rate", "cancel_rate", "resolution_rate")
+        amounts = ("order_amount", "total_amount", "delivery_fee", "refund_amount", "discount_amount")
+        rules = (
+            must_match("email_invalid", ("email", "agent_email"), self.email_form),
+            must_match("phone_invalid", ("phone", "driver_phone"), self.phone_form),
+            must_match("phone_invalid", ("agent_phone",), self.agent_phone_form),
+            must_lie_within("rating_out_of_range", ("rating_avg",), self.min_rating, self.max_rating),
+            must_lie_within("rate_out_of_range", rates, self.min_rate, self.max_rate),
+            Rule("negative_amount", amounts, lambda value: value < self.min_amount),
+            Rule("invalid_date", ("created_at", "signup_date", "hire_date"), lambda value: value.isNull()),
+        )
+        return RuleSet(rules, promise_minutes=self.promise_minutes)
+
+
+STRICT = Settings().rule_set()
+RELAXED = STRICT.relaxed()

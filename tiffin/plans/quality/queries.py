@@ -23,19 +23,30 @@ from tiffin.model.registry import (
 from tiffin.model.tables import BAD_ROWS
 from tiffin.operators.frames import union_all
 from tiffin.operators.parents import known_keys
-from tiffin.operators.validation import file_counts, split, stage
+from tiffin.operators.rules import Settings
+from tiffin.operators.validation import file_counts, stage
 from tiffin.session import map_together
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Warehouse
 
 LARGE_SOURCES = (*HOURLY, *ENTITIES)
 
+# The change under discussion: lower-case e-mails, a fifth phone network, wider bounds and a tighter promise.
+PROPOSED_SETTINGS = Settings(
+    email_form=r"[a-z0-9_.+-]+@[a-z0-9-]+\.[a-z0-9.-]+",
+    phone_form=r"0(10|11|12|13|15)[0-9]{8}",
+    agent_phone_form=r"(10|11|12|15)[0-9]{8}",
+    min_rating=1.0,
+    max_rating=5.5,
+    max_rate=1.25,
+    min_amount=-5.0,
+    promise_minutes=40,
+)
+
 
 def _verdicts(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """Split a source into its clean and its rejected rows, and list both with their stage and reasons."""
-    clean, rejected = split(RawTables(spark, data_dir).checked(source))
-    passed = clean.select("seq_no", source.key, F.lit("clean").alias("stage"))
-    return union_all([passed, rejected.select("seq_no", source.key, stage().alias("stage"), "reasons")])
+    """Every row of a source with the stage at which it was stopped, if any, and the reasons."""
+    return RawTables(spark, data_dir).checked(source).select("seq_no", source.key, stage().alias("stage"), "reasons")
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +96,16 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, root: str | None = N
 def quality_metrics_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count validation failures per source, day, rule and column."""
     raw = RawTables(spark, data_dir)
-    return union_all(quality.failures_by_rule(raw.rows(source), source) for source in LARGE_SOURCES)
+    return quality.failures_by_rule({source: raw.rows(source) for source in LARGE_SOURCES})
+
+
+def settings_change_impact(
+    spark: SparkSession, data_dir: str, proposed: Settings = PROPOSED_SETTINGS, current: Settings = Settings()
+) -> DataFrame:
+    """Try other patterns, bounds and delivery promise before they go live, and list the rows that they would affect."""
+    raw, rules = RawTables(spark, data_dir), (current.rule_set(), proposed.rule_set())
+    sources = (ORDERS, TICKETS, *ENTITIES)
+    return union_all(quality.changed_verdicts(raw.rows(source), source, *rules) for source in sources)
 
 
 def daily_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
