@@ -1,6 +1,7 @@
 """Small archives of delivered data. Every name, address, phone and id in them is made up for the tests."""
 
 import itertools
+import os
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
@@ -173,3 +174,8 @@ class Archive:
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_incoming")
         (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+    def back_date(self, table: str, days: int) -> None:
+        """Make the file that was added last look old, as a backfill that is copied with its times does."""
+        newest = max(Path(self.path, f"{table}.parquet").glob("*.parquet"), key=lambda file: file.stat().st_ctime_ns)
+        os.utime(newest, (newest.stat().st_mtime - days * 86_400,) * 2)

@@ -4,7 +4,7 @@ import json
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from tests.support.archives import VALID
@@ -234,22 +234,62 @@ def ingest_batch_folders(data_dir: str):
             yield site, batch_date, source, file.file_class, read, clean, read - clean, len(added)
 
 
-def ingest_hour_folders(data_dir: str):
+def _loaded_hours(data_dir: str, ignored=frozenset()):
+    """Each hour folder with its files, and with its clean orders and tickets and whether each is loaded."""
     known, loaded = set(sql_rows(data_dir, "SELECT source, parent_id FROM known_parents")), set()
 
     def has(record: dict, *parents: str) -> bool:
         return all((f"{parent}s", whole(record[f"{parent}_id"])) in known for parent in parents)
 
     for (site, folder_hour), files in _by_folder(data_dir, "folder_hour"):
-        orders, tickets = (files[source].clean if source in files else [] for source in ("orders", "tickets"))
-        good_orders = [each for each in orders if has(each, "customer", "restaurant", "driver")]
-        loaded |= {(site, each["order_id"]) for each in good_orders}
-        good_tickets = [each for each in tickets if has(each, "agent") and (site, each["order_id"]) in loaded]
+        if (site, folder_hour) not in ignored:
+            orders, tickets = (files[source].clean if source in files else [] for source in ("orders", "tickets"))
+            orders = [(each, has(each, "customer", "restaurant", "driver")) for each in orders]
+            loaded |= {(site, each["order_id"]) for each, is_loaded in orders if is_loaded}
+            tickets = [(each, has(each, "agent") and (site, each["order_id"]) in loaded) for each in tickets]
+            yield site, folder_hour, files, orders, tickets
+
+
+def ingest_hour_folders(data_dir: str):
+    for site, folder_hour, files, *facts in _loaded_hours(data_dir):
         read, clean = (sum(len(getattr(file, rows)) for file in files.values()) for rows in ("records", "clean"))
         yield (
             *(site, folder_hour, len(files)),
             sum(file.file_class != "OK" for file in files.values()),
             sum(name.split(".")[0] not in files for name in HOURLY_FILES),
             *(read, clean, read - clean),
-            *(len(good_orders), len(orders) - len(good_orders), len(good_tickets), len(tickets) - len(good_tickets)),
+            *(sum(is_loaded == fate for _, is_loaded in rows) for rows in facts for fate in (True, False)),
         )
+
+
+def watch_and_load_new_hours(data_dir: str):
+    older = (File(*row) for row in sql_rows(data_dir, "SELECT path, '' FROM landing_files WHERE modified_at < '2026-01-29'"))
+    for site, folder_hour, _, orders, tickets in _loaded_hours(data_dir, {(f.site, f.folder_hour) for f in older}):
+        for source, rows, times in (
+            ("order", orders, ("order_created_at", "delivered_at")),
+            ("ticket", tickets, ("created_at", "resolved_at", "sla_resolve_due_at")),
+        ):
+            for record, is_loaded in rows:
+                start, end, *due = (moment(record[name]) for name in times)
+                on_time = end <= due[0] if due else end - start < timedelta(minutes=46)
+                fact = f"{source}s", record[f"{source}_id"], "loaded" if is_loaded else "parked"
+                yield site, folder_hour, *fact, *(at.isoformat(" ", "seconds") for at in (start, end)), str(on_time)
+
+
+def operator_incidents(data_dir: str):
+    entries = sql_rows(data_dir, "SELECT site, batch_date::TIMESTAMP, seq_no, status, reason FROM batch_ledger ORDER BY 3")
+    last = {(site, midnight): seq_no for site, midnight, seq_no, *_ in entries}
+    for site, midnight, seq_no, status, reason in entries:
+        if status == "failed":
+            kind = "BATCH_FAILED" if seq_no == last[site, midnight] else "RUN_FAILED"
+            yield site, "daily", midnight, None, seq_no, kind, reason
+
+    for job, kind, names in (("daily", "batch_date", DAILY_FILES), ("hourly", "folder_hour", HOURLY_FILES)):
+        for (site, folder), files in _by_folder(data_dir, kind):
+            place = site, job, datetime.fromisoformat(str(folder))
+            for source in {name.split(".")[0] for name in names} - files.keys():
+                yield *place, source, None, "NOT_FOUND", None
+            for source, file in files.items():
+                if file.file_class != "OK":
+                    detail = ", ".join(file.missing) if file.file_class == "MISSING_COLUMNS" else None
+                    yield *place, source, None, file.file_class, detail

@@ -3,20 +3,25 @@
 import csv
 import json
 import os
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.support.archives import VALID, hour, row
+from tests.support.archives import VALID, day, hour, row
 from tests.support.compare import assert_matches_twin, assert_same_rows
 from tiffin.cli import main
+from tiffin.learning.regression import Regression
+from tiffin.marts.operations import hourly_files
 from tiffin.model.tables import ORPHAN_ORDERS
+from tiffin.storage.warehouse import Warehouse
 
 
 @pytest.fixture
 def deliver(tmp_path):
     """Writes a file of made-up records, long since settled, for a site with an awkward name."""
 
-    def write(path: str, *changes: dict) -> None:
+    def write(path: str, *changes: dict) -> Path:
         file = tmp_path / "landing" / "north [1] 5%+" / path
         file.parent.mkdir(parents=True, exist_ok=True)
         records = [VALID[file.stem] | change for change in changes]
@@ -26,6 +31,7 @@ def deliver(tmp_path):
             elif records:
                 csv.writer(text).writerows([records[0], *(record.values() for record in records)])
         os.utime(file, (file.stat().st_mtime - 60,) * 2)
+        return file
 
     return write
 
@@ -49,7 +55,7 @@ def test_from_a_landing_directory_to_sql(spark, tmp_path, deliver):
     deliver("stream/2026-03-01/10/tickets.csv", {})
     deliver("batch/2026-03-02/customers.csv", {"customer_id": 2, "segment_id": 7})
     assert main(["hourly", *fed]) == main(["daily", *fed]) == 0
-    assert [main([command, *warehouse]) for command in ("retry", "release", "compact", "audit")] == [0] * 4
+    assert [main([command, *warehouse]) for command in ("retry", "release", "amend", "compact", "audit")] == [0] * 5
 
     star = """
         SELECT o.order_id, segment_id, ticket_id FROM fact_orders o
@@ -68,6 +74,52 @@ def test_loading_one_date_leaves_the_others_for_later(archive, warehouse):
     assert_same_rows(warehouse.read(ORPHAN_ORDERS).select("order_id"), [("o1",), ("o2",)])
 
 
+@pytest.mark.parametrize("feed", ["landing", "archive"])
+def test_a_broken_file_loads_exactly_once_after_it_is_replaced(spark, tmp_path, archive, deliver, feed):
+    archive.add(orders=[row("orders", hour(1, 10))])
+    archived = max(Path(archive.path).glob("raw_orders.parquet/*"), key=os.path.getsize)
+    file = deliver("stream/2026-03-01/10/orders.json", {}) if feed == "landing" else archived
+    command = ["hourly", f"--{feed}", str(tmp_path / feed), "--warehouse", str(tmp_path / "dwh")]
+    whole = file.read_bytes()
+    file.write_bytes(whole[:40])
+    main(command)
+    assert Warehouse(spark, command[-1]).read(ORPHAN_ORDERS).isEmpty()
+
+    file.write_bytes(whole)
+    main([*command, "--date", "2026-03-01", "--hour", "10"])
+    main([*command, "--date", "2026-03-01"])
+    snapshot = Warehouse(spark, command[-1]).snapshot()
+    assert snapshot.read(ORPHAN_ORDERS).count() == 1
+    logged = hourly_files(snapshot).where("source = 'orders'").select("outcome", "rows_in", "rows_parked")
+    assert_same_rows(logged, [("OK", 1, 1)])
+
+
+def test_a_watch_leaves_older_folders_alone_and_takes_its_settings_from_a_file(spark, tmp_path, deliver):
+    os.utime(deliver("stream/2026-03-01/09/tickets.csv", {}), (datetime(2020, 1, 1).timestamp(),) * 2)
+    for at in ("09", "10"):
+        deliver(f"stream/2026-03-01/{at}/orders.json", {"order_id": at, "discount_amount": -1})
+    (tmp_path / "rules.toml").write_text("promise_minutes = 29\nmin_amount = -1")
+    fed = ["--landing", str(tmp_path / "landing"), "--warehouse", str(tmp_path / "dwh")]
+    main(["hourly", *fed, "--since", "2021-01-01T00:00", "--settings", str(tmp_path / "rules.toml")])
+    assert_same_rows(Warehouse(spark, fed[-1]).read(ORPHAN_ORDERS).select("order_id", "is_on_time"), [("10", False)])
+
+
+def test_the_vault_is_named_once_and_found_again_by_the_purge(archive, tmp_path, capsys):
+    archive.add(customers=[row("customers", day(number), customer_id=number) for number in (1, 2)])
+    fed = ["--archive", archive.path, "--warehouse", str(tmp_path / "dwh")]
+    assert main(["daily", *fed, "--vault", str(tmp_path / "locked")]) == main(["purge", *fed]) == 0
+    assert main(["purge", *fed, "--absent-days", "1"]) == 1
+    assert capsys.readouterr().out.startswith(f"file:{tmp_path}/locked/dim_customer_pii/part=")
+
+
+def test_a_plan_takes_its_parameters_by_name(spark, archive, tmp_path):
+    command = ["run", "predict_delivery_minutes", "--archive", archive.path, "--set", "longest_minutes=60"]
+    main([*command, "--set", f"model_dir={tmp_path}/model"])
+    assert Regression.load(spark, f"{tmp_path}/model").fallback == 45
+    with pytest.raises(SystemExit, match="takes no colour"):
+        main([*command, "--set", "colour=red"])
+
+
 def test_plans_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["plans"])
     assert "sla_breach_list" in capsys.readouterr().out

@@ -2,20 +2,25 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.archives import day, hour, row
+from tests.support.archives import VALID, day, hour, row
 from tests.support.compare import assert_same_rows
-from tiffin.jobs import dimensions
+from tiffin.jobs import dimensions, erasure
 from tiffin.jobs.daily import DailyJob
 from tiffin.jobs.hourly import HourlyJob
 from tiffin.jobs.runs import recorded_runs
 from tiffin.marts import galaxy, operations
 from tiffin.model import tables
 from tiffin.model.registry import CUSTOMERS, DRIVERS, ENTITIES, ORDERS, RESTAURANTS, SEGMENTS, TICKETS
+from tiffin.session import run_together
+from tiffin.sources.landing import LandingBatches
 from tiffin.sources.raw import RawTables
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.upserts import current_rows
+from tiffin.storage.warehouse import BY_SITE, Warehouse
 
 
 class FlakyFeed(RawTables):
@@ -75,9 +80,110 @@ def test_a_failure_stops_the_run_unless_it_is_told_to_keep_going(spark, archive,
     with pytest.raises(OSError, match="outage"):
         DailyJob(warehouse, FlakyFeed(spark, archive.path), [CUSTOMERS, DRIVERS]).run(dates_per_pass=1)
     assert_same_rows(warehouse.read(tables.LEDGER).select("batch_date", "status"), [(day(2), "failed")])
+    raised = current_rows(warehouse, tables.INCIDENTS).select("job", "incident", "detail")
+    assert_same_rows(raised, [("daily", "RUN_FAILED", "made-up outage")])
     assert (history(warehouse, CUSTOMERS).count(), history(warehouse, DRIVERS).count()) == (1, 0)
 
 
+def every_course(source: str, key: str, column: str, number: int, values: tuple) -> list[dict]:
+    """One day's rows of 27 members, which between them are absent or have either value on three days in every way."""
+    states = ((member, member // 3 ** (number - 1) % 3) for member in range(27))
+    return [row(source, day(number), **{key: member, column: values[state - 1]}) for member, state in states if state]
+
+
+@pytest.mark.parametrize("overwrite", [False, True])
+@pytest.mark.parametrize("whole_job", [False, True])
+def test_a_late_date_gives_what_the_right_order_gives(spark, archive, raw, tmp_path, whole_job, overwrite):
+    sources = [RESTAURANTS] if overwrite else [RESTAURANTS, DRIVERS]
+    late, in_order = (Warehouse(spark, str(tmp_path / name)) for name in ("late", "in_order"))
+
+    def deliver(number):
+        restaurants = every_course("restaurants", "restaurant_id", "restaurant_name", number, ("A", "B"))
+        archive.add(restaurants=restaurants, drivers=every_course("drivers", "driver_id", "shift", number, ("am", "pm")))
+
+    def load(warehouse):
+        if whole_job:
+            DailyJob(warehouse, raw, sources, overwrite=overwrite).run()
+        else:
+            dimensions.load_dimensions(warehouse, raw, sources, overwrite=overwrite)
+        return warehouse.snapshot()
+
+    deliver(1)
+    deliver(3)
+    load(late)
+    deliver(2)
+    snapshots = run_together(spark, lambda: load(late), lambda: load(in_order))
+    for stored in ([tables.dimension(RESTAURANTS)], tables.versions(DRIVERS), [tables.vault(DRIVERS)]):
+        assert_same_rows(*(each.read(*stored).drop("driver_sk", "pii_sk") for each in snapshots))
+    assert_same_rows(*map(operations.daily_files, snapshots))
+    assert load(late).version == snapshots[0].version
+
+
+def test_an_old_snapshot_alone_cannot_bring_old_values_back(archive, raw, warehouse):
+    archive.add(restaurants=[row("restaurants", day(n), restaurant_name=name) for n, name in enumerate("ABA", 1)])
+    for dates in ("day(batch_date) <> 2", "day(batch_date) = 2"):
+        clean = raw.clean(RESTAURANTS).where(dates)
+        warehouse.publish(*dimensions.overwrite_members(warehouse.snapshot(), RESTAURANTS, clean))
+    assert warehouse.read(tables.dimension(RESTAURANTS)).first().restaurant_name == "A"
+
+
+def test_an_absent_file_is_an_incident_until_its_date_is_redone(archive, raw, warehouse):
+    def incidents():
+        return operations.incidents(warehouse.snapshot(), recorded_runs(warehouse))
+
+    archive.add(customers=[row("customers", day(1))])
+    job = DailyJob(warehouse, raw, [CUSTOMERS, DRIVERS])
+    job.run()
+    assert_same_rows(incidents(), [("NOT_FOUND", hour(1, 0), "drivers")])
+    archive.add(drivers=[row("drivers", day(1))])
+    assert [job.redo(day(1)).complete for _ in range(2)] == [[day(1)]] * 2
+    assert incidents().isEmpty()
+    assert_same_rows(history(warehouse, DRIVERS).union(history(warehouse, CUSTOMERS)), [(1,), (1,)])
+
+
+def test_a_late_folder_at_one_site_neither_reads_nor_rewrites_another(spark, archive, raw, tmp_path):
+    warehouse, opened = Warehouse(spark, str(tmp_path / "sites"), BY_SITE), []
+
+    class Watched(LandingBatches):
+        def open_batches(self, folders, sources):
+            opened.append(sorted((site, date.day) for site, date in folders.rows.collect()))
+            return super().open_batches(folders, sources)
+
+    def run(*folders):
+        for site, number in folders:
+            record = VALID["customers"] | {"segment_id": number}
+            content = "\n".join(",".join(map(str, line)) for line in (record, record.values()))
+            archive.add_to("landing_files", [{"path": f"{site}/batch/{day(number)}/customers.csv", "content": content}])
+        DailyJob(warehouse, Watched(raw.landing_files()), [CUSTOMERS]).run()
+        return set(warehouse.snapshot().parts_of(tables.versions(CUSTOMERS).closed))
+
+    history_of_a = run(("a", 2), ("a", 3), ("a", 5))
+    assert history_of_a < run(("b", 1), ("b", 3))
+    assert history_of_a < run(("b", 2))
+    assert opened[1:] == [[("b", 1), ("b", 3)], [("b", 2), ("b", 3)]]
+    of_b = history(warehouse, CUSTOMERS, "site", "end_date").where("site = 'b'").drop("site")
+    assert_same_rows(of_b, [(4, day(1)), (6, day(2)), (5, None)])
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_erased_people_are_in_no_file_but_those_that_are_reported(spark, archive, raw, warehouse, monkeypatch, same_run):
+    frame = type(spark.range(0))
+    checkpoint, checkpointed = frame.checkpoint, set()
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpointed.update(rows.columns) or checkpoint(rows))
+    leaver = [row("customers", day(1), customer_id=2, full_name="Made-up Leaver") for _ in range(2)]
+    archive.add(customers=[*leaver, *(row("customers", day(number)) for number in (1, 1, 4))])
+    DailyJob(warehouse, raw, [CUSTOMERS]).run()
+
+    departed = erasure.departures(raw.rows(CUSTOMERS), CUSTOMERS).where("departed")
+    left = erasure.erase_people(warehouse if same_run else Warehouse(spark, warehouse.root), departed, [CUSTOMERS])
+    files = (file for file in Path(warehouse.root).rglob("*.parquet"))
+    holding = [f"file:{file}" for file in files if "Leaver" in str(pq.ParquetFile(file).read().to_pylist())]
+    assert len(holding) == len(left) == (0 if same_run else 2)
+    assert all(file.startswith(tuple(left)) for file in holding)
+    assert not checkpointed & {*CUSTOMERS.personal_columns, "payload"}
+    assert [warehouse.read(table).count() for table in (tables.vault(CUSTOMERS), tables.BAD_ROWS)] == [1, 1]
+
+
 def test_only_a_change_at_the_stored_scale_opens_a_version(archive, raw, warehouse):
     ratings = {1: 4.444, 2: 4.4449, 3: 4.445, 4: 4.45, 6: 4.44}
     archive.add(drivers=[row("drivers", day(number), rating_avg=rating) for number, rating in ratings.items()])

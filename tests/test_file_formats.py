@@ -2,14 +2,17 @@
 
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import landing_by_hand
 from tests.support.archives import VALID
 from tests.support.compare import assert_same_rows
+from tiffin.model.registry import TICKETS, source_named
 from tiffin.plans.landing import queries
+from tiffin.sources.directory import LandingDirectory
 
 CSV = '\ufeffticket_id,"status",status,x\r\n"a,""b""\nc",N/A,2\n\n"NULL",q"r\nt3,"",,\n'
 JSON = (
@@ -35,9 +38,7 @@ def assert_reads_as_by_hand(spark, archive, *plans):
         assert_same_rows(getattr(queries, name)(spark, archive.path), getattr(landing_by_hand, name)(archive.path))
 
 
-@pytest.mark.parametrize("file_name", FORMATS)
-def test_damaged_files_are_read_or_refused_as_by_hand(spark, archive, file_name):
-    intact, splinters, reader = FORMATS[file_name]
+def damaged_copies(intact: str, splinters: list[str], count: int) -> list[str]:
     chance = random.Random(3)
 
     def damaged(text: str) -> str:
@@ -45,11 +46,64 @@ def test_damaged_files_are_read_or_refused_as_by_hand(spark, archive, file_name)
         return text[:at] + chance.choice(splinters) + text[at + chance.choice((0, 1, 1, 4)) :]
 
     contents = [intact, *(intact[:end] for end in range(len(intact)))]
-    contents += [damaged(intact) for _ in range(1500)] + [damaged(damaged(intact)) for _ in range(1500)]
-    deliver(archive, file_name, contents)
+    return contents + [damaged(intact) for _ in range(count)] + [damaged(damaged(intact)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("file_name", FORMATS)
+def test_damaged_files_are_read_or_refused_as_by_hand(spark, archive, file_name):
+    intact, splinters, reader = FORMATS[file_name]
+    deliver(archive, file_name, damaged_copies(intact, splinters, 1500))
     assert_reads_as_by_hand(spark, archive, "triage_landing_files", reader)
 
 
+def from_disk(spark, root, file_name, contents, split_bytes):
+    """Write one file per site. Gives their delivery, read in splits of that size, and the files as read by hand."""
+    files = [landing_by_hand.File(f"s{at}/stream/2026-03-01/10/{file_name}", text) for at, text in enumerate(contents)]
+    for file in files:
+        (root / file.path).parent.mkdir(parents=True)
+        (root / file.path).write_bytes(file.content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 16)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", len(files))
+    directory = LandingDirectory(session, str(root))
+    return directory.open_hours(directory.hour_folders(date(2026, 3, 1))), files
+
+
+@pytest.mark.parametrize("file_name", FORMATS)
+def test_files_on_disk_get_the_same_verdicts_wherever_they_are_split(spark, tmp_path, file_name):
+    (intact, splinters, _), source = FORMATS[file_name], source_named(file_name.partition(".")[0])
+    # The required columns are put in after the damage is done, so that the files that survive it are usable.
+    marker, completed = {
+        "csv": (",x", ",x," + ",".join(source.columns)),
+        "json": ("{}", json.dumps(VALID["orders"] | {"order_id": "}a}"})),
+    }[source.file_format]
+    contents = [*damaged_copies(intact, splinters, 120), f"{intact}}}", f"\ufeff{intact}", " [ ] ", f'{intact}"\n\n,"\n']
+    delivery, files = from_disk(spark, tmp_path, file_name, [text.replace(marker, completed) for text in contents], 64)
+
+    refused = delivery.unusable.where(F.col("source") == source.name).select("site", "outcome", "rows_in")
+    assert_same_rows(refused, [(f.site, f.file_class, len(f.records)) for f in files if f.file_class != "OK"])
+    kept = [(f.path, f.content) for f in files if f.file_class != "OK"]
+    assert_same_rows(delivery.bad_files.select("path", "content"), kept)
+    records = ((f.site, *entry) for f in files if f.file_class == "OK" for entry in enumerate(f.records, 1))
+    expected = [(site, place, *map(record.get, source.columns)) for site, place, record in records]
+    assert_same_rows(delivery.rows(source).drop("folder_hour"), expected)
+
+
+def test_a_large_file_on_disk_is_parsed_by_several_tasks(spark, tmp_path):
+    _, *others = map(str, VALID["tickets"].values())
+    rest, count = ",".join(others), 400_000
+    content = "\n".join([",".join(VALID["tickets"]), *(f"t{number},{rest}" for number in range(1, count + 1))])
+    delivery, _ = from_disk(spark, tmp_path, "tickets.csv", [""], 8 << 20)
+    assert len(content) > 50_000_000 and not delivery.sources
+
+    next(tmp_path.rglob("tickets.csv")).write_text(content)
+    rows = LandingDirectory(spark, str(tmp_path)).open_hours(["s0/stream/2026-03-01/10"]).rows(TICKETS)
+    in_place = rows.where("ticket_id = concat('t', seq_no)").groupBy(F.spark_partition_id()).count()
+    per_task = [each["count"] for each in in_place.collect()]
+    assert sum(per_task) == count and len(per_task) >= min(spark.sparkContext.defaultParallelism, 4)
+
+
 def test_long_files_and_long_values_are_read_whole(spark, archive):
     long_value = 'line "one"\n' * 20_000
     tickets = "".join(f"t{number},Resolved\n" for number in range(20_000))

@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.archives import day, hour, row
 from tests.support.awkward import deliver_in_turns
@@ -22,7 +23,7 @@ from tiffin.model import tables
 from tiffin.model.registry import CUSTOMERS, ENTITIES, HOURLY, ORDERS
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Change, Warehouse
-from tiffin.streaming.intake import watch_archive
+from tiffin.streaming.intake import in_steps, of_rows, watch_archive
 
 STORES = (*tables.FACT_TABLES.values(), *tables.ORPHAN_TABLES.values(), tables.BAD_ROWS)
 
@@ -35,9 +36,13 @@ def stocked(archive, raw, warehouse):
     return warehouse
 
 
-def catch_up(raw, warehouse, **options):
+def catch_up(raw, warehouse):
     reopened = Warehouse(warehouse.spark, warehouse.root)
-    watch_archive(raw, HOURLY, reopened, HourlyJob(reopened, **options).load).awaitTermination()
+    watch_archive(raw, HOURLY, reopened, HourlyJob(reopened).load).awaitTermination()
+
+
+def file_counts(warehouse):
+    return operations.hourly_files(warehouse.snapshot()).drop("outcome")
 
 
 def test_a_restarted_stream_logs_what_a_single_run_would(archive, raw, warehouse):
@@ -45,8 +50,7 @@ def test_a_restarted_stream_logs_what_a_single_run_would(archive, raw, warehouse
         if turn == 0:
             load_dimensions(warehouse, raw, ENTITIES)
         catch_up(raw, warehouse)
-    log = warehouse.read(tables.HOURLY_LOG).drop("outcome", "started_at")
-    assert_matches_twin(log, "hourly_stream_load", archive.path)
+    assert_matches_twin(file_counts(warehouse), "hourly_stream_load", archive.path)
     quarantined = warehouse.read(tables.BAD_ROWS).where("first_rule <> 'repeated'").select("seq_no", "rejection_reason")
     rejected = """
         SELECT seq_no, '[' || source || '] ' || reasons FROM row_verdicts
@@ -56,6 +60,7 @@ def test_a_restarted_stream_logs_what_a_single_run_would(archive, raw, warehouse
     before = warehouse.snapshot()
     HourlyJob(warehouse).load(raw.delivery(HOURLY))
     assert all(warehouse.snapshot().parts_of(table) == before.parts_of(table) for table in STORES)
+    assert_matches_twin(file_counts(warehouse), "hourly_stream_load", archive.path)
     assert_same_rows(audit(warehouse.snapshot()).select(*FAULTS), [(0, 0, 0)] * 2)
 
 
@@ -119,12 +124,33 @@ def test_a_table_that_is_partitioned_by_folder_is_streamed_and_pruned(spark, arc
     assert "PartitionFilters: [isnotnull(folder_hour" in physical_plan(one_date)
 
 
-def test_repeats_are_recognised_within_the_look_back(archive, raw, stocked):
-    for number in (1, 3, 9):
-        archive.add(orders=[row("orders", hour(number, 10))])
-        catch_up(raw, stocked, look_back_days=2)
-    assert_same_rows(stocked.read(tables.FACT_ORDERS).select("folder_hour"), [(hour(1, 10),), (hour(9, 10),)])
-    assert_same_rows(stocked.read(tables.BAD_ROWS).select("run_date", "first_rule"), [(day(3), "repeated")])
+def test_a_repeat_of_any_age_is_caught_and_the_audit_would_see_it_doubled(archive, raw, stocked):
+    years_later = hour(1, 10).replace(year=2036)
+    for folder in (hour(1, 10), years_later):
+        archive.add(orders=[row("orders", folder)])
+        catch_up(raw, stocked)
+    assert_same_rows(stocked.read(tables.FACT_ORDERS).select("folder_hour"), [(hour(1, 10),)])
+    assert_same_rows(stocked.read(tables.BAD_ROWS).select("folder", "first_rule"), [(years_later, "repeated")])
+
+    HourlyJob(stocked, drop_repeats=False).load(raw.delivery([ORDERS]))
+    assert [audit(stocked.snapshot(), drop).first().doubled_rows for drop in (True, False)] == [1, 0]
+
+
+def test_a_backlog_is_committed_in_bounded_steps_and_resumed_after_a_failure(archive, raw, stocked):
+    archive.add(orders=[row("orders", hour(1, at), order_id=f"o{n}") for n, at in enumerate((1, 2, 3, 3, 3, 4))])
+    job, stops = HourlyJob(stocked), [False, True]
+
+    def load(delivery, progress):
+        if stops and stops.pop(0):
+            raise OSError("made-up stop")
+        job.load(delivery, progress)
+
+    with pytest.raises(StreamingQueryException):
+        watch_archive(raw, [ORDERS], stocked, in_steps(load, of_rows(2))).awaitTermination()
+    assert stocked.read(tables.FACT_ORDERS).count() == 2
+    watch_archive(raw, [ORDERS], stocked, in_steps(load, of_rows(2))).awaitTermination()
+    steps = stocked.read(tables.HOURLY_LOG).groupBy("started_at").sum("rows_loaded")
+    assert [loaded for _, loaded in sorted(steps.collect())] == [2, 3, 1]
 
 
 def test_a_retry_that_stops_before_publishing_loses_and_doubles_nothing(archive, raw, stocked, monkeypatch):
@@ -151,6 +177,10 @@ def test_an_undelivered_order_can_be_reloaded_from_the_quarantine_once(archive,
     for _ in range(2):
         reload_quarantined(stocked, ORDERS)
     assert_same_rows(stocked.read(tables.FACT_ORDERS).select("status", "is_on_time"), [("Cancelled", None)])
+    counts = [(hour(1, 10), "orders", 2, 1, 1, 0, 1, 0)]
+    assert_same_rows(file_counts(stocked), counts)
+    HourlyJob(stocked).rerun(raw.delivery([ORDERS]))
+    assert_same_rows(file_counts(stocked), counts)
 
 
 def test_the_audit_finds_doubled_dangling_and_lost_facts(archive, raw, stocked):

@@ -1,5 +1,8 @@
 """The monitors give the same result when folders arrive in several turns, with a restart after each."""
 
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from tests.support import landing_by_hand
@@ -8,7 +11,7 @@ from tests.support.awkward import awkward_tables, deliver_in_turns
 from tests.support.compare import assert_matches_twin, assert_same_rows
 from tiffin.plans.catalog import all_plans
 from tiffin.streaming.monitors import DeliveryAlerts, HourlyRevenue
-from tiffin.streaming.queries import session_for_state
+from tiffin.streaming.queries import STATE_PARTITIONS_SETTING, session_for_state
 
 PLANS = all_plans()
 
@@ -41,20 +44,40 @@ def test_site_folders_are_loaded_once_across_restarts(spark, archive, warehouse)
     assert_same_rows(totals, landing_by_hand.ingest_hour_folders(archive.path))
 
 
-def test_a_look_back_bounds_the_search_for_repeats(archive, raw, warehouse):
-    monitor = HourlyRevenue(warehouse, raw, look_back_days=2)
-    for number in (1, 3, 9):
-        archive.add(orders=[row("orders", hour(number, 10))])
-        monitor.catch_up()
-    assert_same_rows(monitor.result().select("orders", "too_late_orders"), [(1, 1)])
-
-
-def test_state_gets_at_most_one_partition_per_core(spark):
+@pytest.mark.parametrize(
+    "name", ["discover_hour_folders", "ingest_hour_folders", "hourly_stream_load", "stream_hourly_revenue"]
+)
+def test_files_of_any_age_are_read_after_a_restart(spark, archive, warehouse, name):
+    for turn in ({1: 0}, {2: 8, 3: 5 * 365}):
+        for number, days_old in turn.items():
+            file = {"path": f"a/stream/2026-03-0{number}/10/orders.json", "content": "[]"}
+            archive.add_to("landing_files", [file | {"modified_at": datetime(2026, 3, 9)}])
+            archive.add(orders=[row("orders", hour(number, 10), order_id=f"o{number}", region_id=number)])
+            for table in ("landing_files", "raw_orders"):
+                archive.back_date(table, days_old)
+        result = PLANS[name](spark, archive.path, warehouse.root)
+    assert result.count() == 3
+
+
+def test_monitors_share_one_log_and_count_a_repeat_of_any_age_once(archive, raw, warehouse):
+    for folder in (hour(1, 10), hour(1, 10).replace(year=2036)):
+        archive.add(orders=[row("orders", folder)])
+        DeliveryAlerts(warehouse, raw).catch_up()
+    late_starter = HourlyRevenue(warehouse, raw)
+    late_starter.catch_up()
+    assert_same_rows(late_starter.result().select("orders", "too_late_orders"), [(1, 0)])
+    assert [log.name for log in Path(warehouse.root).glob("monitors/*accepted*")] == ["accepted_orders"]
+
+
+def test_state_gets_the_partitions_that_the_user_asks_for(spark):
     sized_for_batches = spark.newSession()
     sized_for_batches.conf.set("spark.sql.shuffle.partitions", 20_000)
     sized_for_batches.conf.set("spark.sql.session.timeZone", "Africa/Cairo")
+    assert session_for_state(sized_for_batches).conf.get("spark.sql.shuffle.partitions") == "20000"
+
+    sized_for_batches.conf.set(STATE_PARTITIONS_SETTING, 64)
     settings = session_for_state(sized_for_batches).conf
-    assert int(settings.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert settings.get("spark.sql.shuffle.partitions") == "64"
     assert settings.get("spark.sql.session.timeZone") == "Africa/Cairo"
     assert sized_for_batches.conf.get("spark.sql.shuffle.partitions") == "20000"
 

@@ -4,18 +4,24 @@ import hashlib
 import hmac
 import json
 import math
+import threading
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from tests.support.compare import assert_same_rows, sql_rows
-from tiffin.jobs.integrity import FAULTS
+from tiffin.jobs.integrity import FAULTS, audit
+from tiffin.jobs.runs import recorded_run
+from tiffin.model.registry import CUSTOMERS
+from tiffin.model.tables import FACT_ORDERS, vault
 from tiffin.plans.drills.queries import concurrent_batch_and_stream
 from tiffin.plans.loads.queries import run_throughput_log
 from tiffin.plans.privacy.queries import mask_customer_pii
 from tiffin.plans.quality.queries import LARGE_SOURCES, approx_source_profile, quarantine_bad_rows
 from tiffin.plans.revenue.queries import approx_active_customers
 from tiffin.plans.service.queries import approx_delivery_percentiles
+from tiffin.session import map_together
+from tiffin.storage.warehouse import Warehouse
 
 
 def assert_estimates(actual, expected, exact_columns: int):
@@ -97,20 +103,42 @@ def test_masked_customers_carry_keyed_tokens(spark, awkward_dir):
         for *ids, email, phone in sql_rows(awkward_dir, latest)
     ]
     assert_same_rows(mask_customer_pii(spark, awkward_dir, secret), expected)
-
-
-def test_throughput_log_accounts_for_every_row(spark, awkward_dir):
-    runs = run_throughput_log(spark, awkward_dir).collect()
-    assert sorted(run.job for run in runs) == ["daily", "hourly", "hourly"]
+    with pytest.raises(ValueError, match="secret"):
+        mask_customer_pii(spark, awkward_dir)
+
+
+def test_throughput_log_accounts_for_every_row_and_every_run(spark, awkward_dir, warehouse):
+    with pytest.raises(OSError), recorded_run(warehouse, "daily"):
+        raise OSError("made-up outage")
+    log = run_throughput_log(spark, awkward_dir, warehouse.root, live_hours=2, hourly_budget_seconds=0.001)
+    failed, *runs = log.orderBy("started_at").collect()
+    assert (failed.error, failed.rows_in) == ("made-up outage", 0)
+    is_live = [(run.job, run.first_folder == run.last_folder) for run in runs]
+    assert is_live == [("daily", False), ("daily", True), ("hourly", False), ("hourly", True), ("hourly", True)]
     hourly_rows = "SELECT count(*) FROM delivered_rows WHERE source IN ('orders', 'tickets', 'ticket_events')"
     assert [(sum(run.rows_in for run in runs if run.job == "hourly"),)] == sql_rows(awkward_dir, hourly_rows)
     for run in runs:
         assert run.rows_per_second == pytest.approx(run.rows_in / run.seconds)
-        assert run.error is None and not run.is_behind
+        assert run.error is None and run.is_behind == (run.job == "hourly")
+
+
+def test_readers_see_a_consistent_warehouse_while_both_jobs_run(spark, sample_dir, monkeypatch):
+    commit, published = Warehouse.commit, []
+    # Each job has written from its own snapshot, and neither publishes until the other is about to.
+    meeting, to_meet = threading.Barrier(2, timeout=600), {FACT_ORDERS, vault(CUSTOMERS)}
 
+    def commit_together(warehouse, written, progress=None):
+        if first_time := to_meet & {each.table for each in written}:
+            to_meet.difference_update(first_time)
+            meeting.wait()
+        published.append(snapshot := commit(warehouse, written, progress))
+        return snapshot
 
-def test_readers_see_a_consistent_warehouse_while_both_jobs_run(spark, sample_dir):
+    monkeypatch.setattr(Warehouse, "commit", commit_together)
     findings = concurrent_batch_and_stream(spark, sample_dir).collect()
+    assert not to_meet
+    for faults in map_together(spark, lambda snapshot: audit(snapshot).select(*FAULTS).collect(), published):
+        assert_same_rows(faults, [(0, 0, 0)] * 2)
     assert len(findings) == 6
     assert not any(finding[fault] for finding in findings for fault in FAULTS)
     loadable = """

@@ -52,7 +52,7 @@ def test_a_lookup_refuses_keys_of_different_types(skewed):
 @pytest.mark.parametrize(("most_rows", "is_broadcast"), [(100, True), (99, False)])
 def test_history_is_only_scanned_while_the_delivery_is_small(skewed, monkeypatch, most_rows, is_broadcast):
     monkeypatch.setattr(repeats, "MOST_BROADCAST_ROWS", most_rows)
-    delivery = skewed.where("id < 100").withColumn("folder_hour", F.localtimestamp())
+    delivery = skewed.where("id < 100")
     named = repeats.named_by(skewed, delivery, ["key"]).dropna(subset=["key"])
     assert ("Exchange hashpartitioning" not in physical_plan(named)) == is_broadcast
     assert_same_rows(named, skewed.join(delivery, "key", "left_semi").select(skewed.columns))

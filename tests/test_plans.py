@@ -8,6 +8,7 @@ from tests.support import landing_by_hand
 from tests.support.compare import assert_matches_twin, assert_same_rows, physical_plan
 from tiffin.plans import twins
 from tiffin.plans.catalog import all_plans, purpose_of
+from tiffin.storage.warehouse import Warehouse
 
 PLANS = all_plans()
 WORKED_BY_HAND = [name for name in PLANS if hasattr(landing_by_hand, name)]
@@ -16,6 +17,22 @@ WORKED_BY_HAND = [name for name in PLANS if hasattr(landing_by_hand, name)]
 DOES_NOT_SCALE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
+@pytest.fixture(autouse=True)
+def written_frames_scale(spark, monkeypatch):
+    """Also looks at the plan of each frame that is written to a warehouse or checkpointed."""
+    frame, write = type(spark.range(0)), Warehouse.write
+    checkpoint = frame.checkpoint
+
+    def scaling(rows):
+        assert not re.search(DOES_NOT_SCALE, physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(scaling(rows)))
+    monkeypatch.setattr(
+        Warehouse, "write", lambda self, *changes: write(self, *(c._replace(rows=scaling(c.rows)) for c in changes))
+    )
+
+
 @pytest.mark.parametrize("name", twins.names())
 def test_plan_matches_its_twin(spark, on_every_archive, name):
     def check(data_dir):
@@ -41,6 +58,8 @@ def test_plan_matches_the_version_worked_by_hand(spark, on_every_archive, name):
         "load_lookup_dimensions",
         "load_pii_vault",
         "build_dim_date",
+        "apply_amended_facts",
+        "purge_departed_pii",
     ],
 )
 def test_running_again_on_the_same_warehouse_changes_nothing(spark, awkward_dir, warehouse, name):
@@ -48,10 +67,16 @@ def test_running_again_on_the_same_warehouse_changes_nothing(spark, awkward_dir,
     assert_matches_twin(PLANS[name](spark, awkward_dir, warehouse.root), name, awkward_dir)
 
 
-def test_bad_files_are_stored_once(spark, awkward_dir, warehouse):
+@pytest.mark.parametrize("name", ["quarantine_bad_files", "operator_incidents"])
+def test_bad_files_are_stored_once(spark, awkward_dir, warehouse, name):
     for _ in range(2):
-        stored = PLANS["quarantine_bad_files"](spark, awkward_dir, warehouse.root)
-    assert_same_rows(stored, landing_by_hand.quarantine_bad_files(awkward_dir))
+        stored = PLANS[name](spark, awkward_dir, warehouse.root)
+    assert_same_rows(stored, getattr(landing_by_hand, name)(awkward_dir))
+    assert [len(parts) for parts in warehouse.snapshot().parts.values()] == [1]
+
+
+def test_validation_scans_its_table_twice_at_most(spark, awkward_dir):
+    assert physical_plan(PLANS["validate_orders"](spark, awkward_dir)).count("FileScan") <= 2
 
 
 def test_every_plan_says_what_it_is_for():

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 from tiffin.jobs.upkeep import compact
 from tiffin.model.tables import VAULT, WAREHOUSE, Table
 from tiffin.session import CHECKPOINT_SETTING, map_together, scratch_folder, shared_folder
@@ -18,6 +18,7 @@ from tiffin.storage.warehouse import BY_SITE, Change, ConcurrentChange, Progress
 OPEN = Table("open", WAREHOUSE, {"id": "bigint"})
 SECRET = Table("secret", VAULT, {"id": "bigint"})
 KEYED = Table("keyed", WAREHOUSE, {"id": "bigint", "value": "int"}, key=("id",))
+BUCKETED = Table("bucketed", WAREHOUSE, {"id": "bigint"}, bucket_by="id")
 
 
 def ids(rows):
@@ -62,6 +63,32 @@ def test_an_area_can_lie_outside_the_root(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "root"), locations={VAULT: str(tmp_path / "locked")})
     assert ids(warehouse.publish(Change(SECRET, spark.range(2))).read(SECRET)) == [0, 1]
     assert not list(Path(warehouse.root).rglob("*.parquet"))
+    assert ids(Warehouse(spark, warehouse.root).read(SECRET)) == [0, 1]
+    with pytest.raises(ValueError, match="locations"):
+        Warehouse(spark, warehouse.root, locations={VAULT: str(tmp_path / "elsewhere")})
+
+
+def test_looking_up_keys_shuffles_only_the_keys(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse = Warehouse(session, str(tmp_path / "it's 100% here"))
+    for first in (0, 100, 200):
+        warehouse.publish(Change(BUCKETED, session.range(first, first + 100)))
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+
+    for snapshot in (warehouse.snapshot(), compact(warehouse, [BUCKETED])):
+        found = snapshot.matching(BUCKETED, session.range(50, 1000, 100))
+        assert ids(found) == [50, 150, 250]
+        above_history, _, below = physical_plan(found).partition("FileScan parquet")
+        assert "Exchange" not in above_history and "Sort" not in above_history and "Bucketed: true" in below
+
+
+def test_exchanging_rows_leaves_the_other_parts_alone(spark, warehouse):
+    for first in (0, 2):
+        before = warehouse.publish(Change(OPEN, spark.range(first, first + 2)))
+    after = warehouse.publish(before.exchanging(OPEN, spark.range(3, 4), spark.range(9, 10)))
+    assert ids(after.read(OPEN)) == [0, 1, 2, 9]
+    assert set(before.parts_of(OPEN)) & set(after.parts_of(OPEN)) == {before.parts_of(OPEN)[0]}
 
 
 def test_the_scope_is_remembered_and_cannot_change(spark, tmp_path):
@@ -78,11 +105,10 @@ def test_upserts_keep_the_newest_row_of_each_key_also_when_folded(spark, warehou
 
 
 def test_a_journal_entry_is_written_once(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path))
+    journal = Journal(spark, str(tmp_path), "id bigint")
     for entry, size in (("first", 1), ("first", 5), ("second", 2)):
-        journal.append(entry, {"numbers": spark.range(size)})
-    assert ids(journal.read("numbers", "id bigint")) == [0, 0, 1]
-    assert ids(journal.read("letters", "id bigint")) == []
+        journal.append(entry, spark.range(size))
+    assert [ids(journal.read(entry)) for entry in ("*", "second", "third")] == [[0, 0, 1], [0, 1], []]
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):

@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.jobs import integrity, upkeep
+from tiffin.jobs import amendments, erasure, integrity, upkeep
 from tiffin.jobs.daily import DailyJob
 from tiffin.jobs.hourly import HourlyJob
 from tiffin.jobs.retry import OrphanRetry
@@ -18,37 +19,71 @@ from tiffin.jobs.runs import recorded_runs
 from tiffin.jobs.watch import Watch
 from tiffin.marts import galaxy, operations
 from tiffin.model.registry import HOURLY, SNAPSHOTS
-from tiffin.model.tables import LEDGER
+from tiffin.model.tables import LEDGER, VAULT
+from tiffin.operators.frames import union_all
 from tiffin.operators.ledger import complete_dates
-from tiffin.operators.rules import RELAXED, STRICT
-from tiffin.plans.catalog import all_plans, purpose_of
+from tiffin.operators.rules import Settings
+from tiffin.plans.catalog import Plan, all_plans, purpose_of
 from tiffin.session import build_session
 from tiffin.sources.directory import LandingDirectory
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import BY_SITE, Warehouse
-from tiffin.streaming.intake import on_date, stream_name, watch_archive, watch_directory
+from tiffin.streaming import intake
 
 Options = argparse.Namespace
 
+# How the value of a plan's parameter is read from the command line, where its type cannot do that itself.
+_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Settings: Settings.read}
+
 
 def _warehouse(options: Options) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, BY_SITE if getattr(options, "landing", None) else None)
+    scope = BY_SITE if getattr(options, "landing", None) else None
+    vault = getattr(options, "vault", None)
+    return Warehouse(build_session(), options.warehouse, scope, {VAULT: vault} if vault else None)
 
 
 def _daily_job(options: Options) -> DailyJob:
     spark = build_session()
     feed = LandingDirectory(spark, options.landing) if options.landing else RawTables(spark, options.archive)
     choices = {"overwrite": options.overwrite, "enforce_parents": options.enforce_parents}
-    return DailyJob(_warehouse(options), feed, SNAPSHOTS, keep_going=True, **choices)
+    return DailyJob(_warehouse(options), feed, SNAPSHOTS, options.settings.rule_set(), keep_going=True, **choices)
+
+
+def _hourly_job(options: Options) -> HourlyJob:
+    rules = options.settings.rule_set()
+    return HourlyJob(_warehouse(options), rules=rules.relaxed() if options.relaxed else rules)
 
 
 def _start_hourly(options: Options, every: str | None = None) -> StreamingQuery:
-    spark, warehouse = build_session(), _warehouse(options)
-    job = HourlyJob(warehouse, rules=RELAXED if options.relaxed else STRICT, look_back_days=options.look_back_days)
+    spark, job = build_session(), _hourly_job(options)
+    load = intake.in_steps(job.load, intake.of_rows(options.rows_per_step))
     if options.landing:
-        return watch_directory(LandingDirectory(spark, options.landing), warehouse, job.load, options.date, every)
-    load = on_date(job.load, options.date) if options.date else job.load
-    return watch_archive(RawTables(spark, options.archive), HOURLY, warehouse, load, stream_name(options.date), every)
+        directory = LandingDirectory(spark, options.landing)
+        return intake.watch_directory(directory, job.warehouse, load, options.date, options.since, every)
+    load = intake.on_date(load, options.date) if options.date else load
+    raw = RawTables(spark, options.archive)
+    return intake.watch_archive(raw, HOURLY, job.warehouse, load, intake.stream_name(options.date), every)
+
+
+def _rerun_hours(options: Options) -> None:
+    spark, job, when = build_session(), _hourly_job(options), (options.date, options.hour)
+    if options.landing:
+        directory = LandingDirectory(spark, options.landing)
+        job.rerun(directory.open_hours(directory.hour_folders(*when)))
+    else:
+        raw = RawTables(spark, options.archive)
+        intake.around_broken_files(raw, raw.delivery(HOURLY), job.warehouse, lambda files: job.rerun(files.on_date(*when)))
+
+
+def _arguments_for(plan: Plan, options: Options) -> dict[str, object]:
+    parameters = inspect.signature(plan).parameters
+    arguments = {"root": options.warehouse} if "root" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters:
+            raise SystemExit(f"{plan.__name__} takes no {name}, but: {', '.join(list(parameters)[2:]) or 'nothing'}")
+        kind, *_ = get_args(parameters[name].annotation) or [parameters[name].annotation]
+        arguments[name] = _READERS.get(kind, kind)(text)
+    return arguments
 
 
 def _report(rows: DataFrame, options: Options) -> None:
@@ -60,13 +95,17 @@ def _report(rows: DataFrame, options: Options) -> None:
 
 def daily(options: Options) -> int:
     """Apply the pending daily snapshots. Exits with 1 if a date failed."""
-    outcome = _daily_job(options).run(until=options.until)
+    job = _daily_job(options)
+    outcome = job.redo(options.redo) if options.redo else job.run(until=options.until)
     return 1 if outcome.failed else 0
 
 
 def hourly(options: Options) -> None:
-    """Load the hour folders that have arrived since the last run."""
-    _start_hourly(options).awaitTermination()
+    """Load the hour folders that have arrived since the last run. With --date, read that date's files again instead."""
+    if options.date:
+        _rerun_hours(options)
+    else:
+        _start_hourly(options).awaitTermination()
 
 
 def watch(options: Options) -> None:
@@ -86,6 +125,21 @@ def release(options: Options) -> None:
         upkeep.reload_quarantined(_warehouse(options), source)
 
 
+def amend(options: Options) -> None:
+    """Give the facts the amounts and statuses of the copies that were sent later."""
+    amendments.amend_facts(_warehouse(options))
+
+
+def purge(options: Options) -> int:
+    """Erase the personal data of those who have left. Exits with 1 while the folders that it prints still exist."""
+    raw, sources = RawTables(build_session(), options.archive), [source for source in SNAPSHOTS if source.personal]
+    people = union_all(erasure.departures(raw.rows(source), source, options.absent_days) for source in sources)
+    left = erasure.erase_people(_warehouse(options), people.where("departed"), sources)
+    for folder in left:
+        print(folder)
+    return 1 if left else 0
+
+
 def compact(options: Options) -> None:
     """Fold the parts that the hourly runs have added into one per table."""
     upkeep.compact(_warehouse(options))
@@ -121,8 +175,7 @@ def plans(_: Options) -> None:
 def run(options: Options) -> None:
     """Run one ready-made plan on an archive."""
     plan = all_plans()[options.plan]
-    where = {"root": options.warehouse} if "root" in inspect.signature(plan).parameters else {}
-    _report(plan(build_session(), options.archive, **where), options)
+    _report(plan(build_session(), options.archive, **_arguments_for(plan, options)), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,11 +184,14 @@ def _parser() -> argparse.ArgumentParser:
     feeds = fed.add_mutually_exclusive_group(required=True)
     feeds.add_argument("--archive", help="folder of raw_<source>.parquet tables")
     feeds.add_argument("--landing", help="folder of <site>/batch/<date> and <site>/stream/<date>/<hour> files")
+    fed.add_argument("--settings", type=Settings.read, default=Settings(), help="TOML file of patterns and bounds")
+    fed.add_argument("--vault", help="folder for the personal data of a new warehouse, which remembers it")
     snapshots.add_argument("--overwrite", action="store_true", help="update dimensions without history in place")
     snapshots.add_argument("--enforce-parents", action="store_true", help="quarantine unknown segments and the like")
     hours.add_argument("--date", type=date.fromisoformat, help="load only the hour folders of this date")
     hours.add_argument("--relaxed", action="store_true", help="accept undelivered orders and opening events")
-    hours.add_argument("--look-back-days", type=int, help="how far back to search for repeats; default: all history")
+    hours.add_argument("--since", type=datetime.fromisoformat, help="with --landing: ignore folders made before then")
+    hours.add_argument("--rows-per-step", type=int, default=intake.ROWS_PER_STEP, help="how much of a backlog at once")
     report.add_argument("--output", help="write the whole result to this new Parquet folder")
     report.add_argument("--rows", type=int, default=20, help="rows to print when there is no --output")
 
@@ -147,11 +203,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(daily, stored, fed, snapshots).add_argument("--until", type=date.fromisoformat, help="last date to apply")
-    command(hourly, stored, fed, hours)
+    dates = command(daily, stored, fed, snapshots).add_mutually_exclusive_group()
+    dates.add_argument("--until", type=date.fromisoformat, help="last date to apply")
+    dates.add_argument("--redo", type=date.fromisoformat, help="apply this date again, with the files it has now")
+    command(hourly, stored, fed, hours).add_argument("--hour", type=int, help="with --date: only this hour of it")
     command(watch, stored, fed, snapshots, hours).add_argument("--poll-seconds", type=int, default=60)
-    for action in (retry, release, compact, audit):
+    for action in (retry, release, amend, compact, audit):
         command(action, stored)
+    erasing = command(purge, stored)
+    erasing.add_argument("--archive", required=True, help="folder of raw_<source>.parquet tables")
+    erasing.add_argument("--absent-days", type=int, default=erasure.ABSENT_DAYS, help="days after which one has left")
     command(incidents, stored, report)
     command(sql, stored, report).add_argument("statement")
     command(plans)
@@ -159,12 +220,17 @@ def _parser() -> argparse.ArgumentParser:
     one_plan.add_argument("plan", choices=all_plans(), metavar="plan", help="see `tiffin plans`")
     one_plan.add_argument("--archive", required=True, help="folder of raw_<source>.parquet tables")
     one_plan.add_argument("--warehouse", help="root folder of the warehouse; default: a new one in the shared folder")
+    one_plan.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the plan")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    for option, needed in (("hour", "date"), ("since", "landing")):
+        if getattr(options, option, None) is not None and not getattr(options, needed):
+            parser.error(f"--{option} needs --{needed}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tiffin").setLevel(logging.INFO)
     return options.action(options) or 0

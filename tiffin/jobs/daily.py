@@ -12,20 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.jobs import dimensions
+from tiffin.jobs.incidents import DAILY_RUN
 from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows
 from tiffin.jobs.retry import OrphanRetry
-from tiffin.jobs.runs import DAILY_RUN, reason_for, recorded_run
+from tiffin.jobs.runs import reason_for, recorded_run
 from tiffin.model.fields import BATCH_DATE, Source
 from tiffin.model.registry import DAILY, source_named
-from tiffin.model.tables import DAILY_LOG, LEDGER, dimension, versions
+from tiffin.model.tables import DAILY_LOG, LEDGER, MERGED_SNAPSHOTS, dimension, versions
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.frames import union_all
-from tiffin.operators.ledger import COMPLETE, FAILED, complete_folders, distinct_dates, pending_folders
+from tiffin.operators.ledger import COMPLETE, FAILED, distinct_dates, folder_states, pending_folders
 from tiffin.operators.parents import reject_unknown_parents
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import is_clean, split, validate
 from tiffin.session import map_together, materialize, results_in_turn
-from tiffin.sources.delivery import OK, BatchFolders, Delivery, SnapshotFeed
+from tiffin.sources.delivery import NOT_FOUND, OK, BatchFolders, Choice, Delivery, SnapshotFeed
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse, Written
 
 log = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ class DailyJob:
 
     A backlog of dates is merged in one pass, with the same result as one run per date. Every step
     can be repeated without effect, so a date that failed half-way is simply done again. A date that
-    comes after later ones have been applied repairs the history.
+    comes after later ones of its site have been applied repairs that site's history.
 
     Attributes:
         sources: What to load. The ledger is kept per date, so give one warehouse the same ones on every run.
@@ -68,31 +69,40 @@ class DailyJob:
 
     def run(self, until: date | None = None, dates_per_pass: int | None = None) -> Outcome:
         """Apply the pending folders up to `until`, so many dates at a time or all at once."""
-        offered = self.feed.batch_folders(self.sources)
-        if until is not None:
-            offered = offered.where(F.col(BATCH_DATE) <= until)
-        pending = pending_folders(offered, self.warehouse.read(LEDGER), self.warehouse.scope)
-        backlog = BatchFolders.of(pending.select(offered.columns))
-        complete = [day for folders in backlog.in_passes(dates_per_pass) for day in self._attempt(folders)]
-        return Outcome(complete, sorted(set(backlog.dates) - set(complete)))
+        ledger = self.warehouse.read(LEDGER)
+
+        def pending(offered: DataFrame) -> DataFrame:
+            due = offered if until is None else offered.where(F.col(BATCH_DATE) <= until)
+            return pending_folders(due, ledger, self.warehouse.scope).select(offered.columns)
 
-    def load(self, delivery: Delivery, later: Delivery | None = None) -> dict[Source, DataFrame]:
+        return self._run(pending, dates_per_pass)
+
+    def redo(self, day: date) -> Outcome:
+        """Apply a date again although it is complete, as when one of its files has come after all."""
+        return self._run(lambda offered: offered.where(F.col(BATCH_DATE) == day))
+
+    def load(self, delivery: Delivery, repair_from: date | None = None) -> dict[Source, DataFrame]:
         """Quarantine, vault and merge a delivery, whatever the ledger says, and return its validated rows.
 
         The sources are prepared side by side and published one by one, the versioned ones last; those
-        whose parents are enforced wait for the others. Given the `later` snapshots, the history is repaired.
+        whose parents are enforced wait for the others.
         """
         ordered = sorted(delivery.sources, key=lambda source: source.is_versioned)
         waiting = [source for source in ordered if self.enforce_parents and source.enforced_keys]
         checked = {}
         for wave in ([source for source in ordered if source not in waiting], waiting):
-            prepare = partial(self._prepare, self.warehouse.snapshot(), delivery, later)
+            prepare = partial(self._prepare, self.warehouse.snapshot(), delivery, repair_from)
             prepared = results_in_turn(self.warehouse.spark, (partial(prepare, source) for source in wave))
             for (rows, written), source in zip(prepared, wave):
                 self.warehouse.commit(written)
                 checked[source] = rows
         return checked
 
+    def _run(self, choose: Choice, dates_per_pass: int | None = None) -> Outcome:
+        backlog = BatchFolders.of(self.feed.batch_folders(self.sources, choose))
+        complete = [day for folders in backlog.in_passes(dates_per_pass) for day in self._attempt(folders)]
+        return Outcome(complete, sorted(set(backlog.dates) - set(complete)))
+
     def _attempt(self, folders: BatchFolders) -> Sequence[date]:
         """Apply some dates together, or singly if that fails, and return those that were completed."""
         first, last = folders.dates[0], folders.dates[-1]
@@ -114,36 +124,52 @@ class DailyJob:
     def _apply(self, folders: BatchFolders, started_at: Column) -> None:
         warehouse, snapshot = self.warehouse, self.warehouse.snapshot()
         newest_tried = date.min if snapshot.is_empty(LEDGER) else distinct_dates(snapshot.read(LEDGER))[-1]
-        later = self._snapshots_after(folders.dates[0]) if newest_tried > folders.dates[0] else None
-        delivery = self.feed.open_batches(folders, self.sources)
-        checked = self.load(delivery, later)
+        overtaking = self._overtaking(snapshot, folders)
+        merged = BatchFolders.of(folders.rows.unionByName(overtaking).distinct()) if overtaking is not None else folders
+        delivery = self.feed.open_batches(merged, self.sources)
+        checked = self.load(delivery, repair_from=None if overtaking is None else folders.dates[0])
 
         # A late batch is retried against today's dimensions, not against those of its own date.
         OrphanRetry(warehouse, sorted({max(day, newest_tried) for day in folders.dates}), self.replay).run()
 
         snapshot = warehouse.snapshot()
-        entries = _file_log(snapshot, folders, checked, delivery).withColumn("started_at", started_at)
+        entries = _file_log(snapshot, merged, checked, delivery).withColumn("started_at", started_at)
         changes = [*dimensions.extend_calendar(snapshot, folders.dates), Change(DAILY_LOG, entries)]
         if delivery.bad_files is not None:
             changes.append(add_bad_files(snapshot, delivery.bad_files))
         warehouse.publish(*changes, _ledger_entries(snapshot, folders, COMPLETE))
 
-    def _snapshots_after(self, day: date) -> Delivery:
-        """The completed snapshots of the versioned sources that a late date has to be merged in front of."""
-        complete = complete_folders(self.warehouse.read(LEDGER), self.warehouse.scope)
-        versioned = [source for source in self.sources if source.is_versioned]
-        return self.feed.open_batches(BatchFolders.of(complete.where(F.col(BATCH_DATE) > day)), versioned)
+    @staticmethod
+    def _overtaking(snapshot: Snapshot, folders: BatchFolders) -> DataFrame | None:
+        """If any of the folders is late at its own site: the complete ones that it has to be merged in front of."""
+        if snapshot.is_empty(LEDGER, MERGED_SNAPSHOTS):
+            return None
+        tried = [folder_states(snapshot.read(LEDGER), snapshot.scope), snapshot.read(MERGED_SNAPSHOTS)]
+        sites = union_all([*tried, folders.rows.withColumnRenamed(BATCH_DATE, "due")]).groupBy(*snapshot.scope)
+        # The calendar bounds the dates of a site.
+        dates = sites.agg(F.min("due").alias("due"), F.collect_set(F.struct(BATCH_DATE, "last_status")).alias("tried"))
+        ahead = materialize(dates.select(*snapshot.scope, "due", F.inline("tried")).where(f"{BATCH_DATE} > due"))
+        return None if ahead.isEmpty() else ahead.where(F.col("last_status") == COMPLETE).select(folders.rows.columns)
 
     def _prepare(
-        self, snapshot: Snapshot, delivery: Delivery, later: Delivery | None, source: Source
+        self, snapshot: Snapshot, delivery: Delivery, repair_from: date | None, source: Source
     ) -> tuple[DataFrame, list[Written]]:
-        """Validate one source, and write its quarantine, vault and dimension rows."""
-        checked = materialize(self._check(snapshot, source, delivery.rows(source)))
-        clean = to_stored_types(split(checked).clean, source)
+        """Validate one source, and write its quarantine, vault and dimension rows.
+
+        The verdicts are kept in the shared folder without the personal columns. The few rows that need those,
+        for the quarantine or the vault, fetch them from the delivery again.
+        """
+        delivered, personal = delivery.rows(source), source.personal_columns
+        checked = materialize(self._check(snapshot, source, delivered).drop(*personal))
+        clean, rejected = split(checked)
+        if personal:
+            place = [*snapshot.scope, *source.arrival_order]
+            rejected = delivered.select(*place, *personal).join(rejected, place)
+        typed = to_stored_types(clean, source)
         steps = [
-            lambda: [add_bad_rows(snapshot, rejected_rows(checked, source, snapshot.scope))],
-            lambda: dimensions.vault_people(snapshot, source, clean),
-            lambda: self._merge(snapshot, source, clean, later),
+            lambda: [add_bad_rows(snapshot, rejected_rows(rejected, source, snapshot.scope))],
+            lambda: dimensions.vault_people(snapshot, source, typed, delivered, repair_from),
+            lambda: dimensions.merge(snapshot, source, typed, self.overwrite, repair_from),
         ]
         written = map_together(self.warehouse.spark, lambda step: self.warehouse.write(*step()), steps)
         return checked, list(chain.from_iterable(written))
@@ -156,15 +182,6 @@ class DailyJob:
             checked = reject_unknown_parents(checked, field, known, snapshot.scope)
         return checked
 
-    def _merge(self, snapshot: Snapshot, source: Source, clean: DataFrame, later: Delivery | None) -> list[Change]:
-        if not source.is_versioned:
-            merge = dimensions.overwrite_members if self.overwrite else dimensions.insert_members
-            return merge(snapshot, source, clean)
-        if later is not None and source in later.sources:
-            again = split(self._check(snapshot, source, later.rows(source))).clean
-            clean = clean.unionByName(to_stored_types(again, source))
-        return dimensions.merge_versions(snapshot, source, clean, repair=later is not None)
-
 
 def _ledger_entries(snapshot: Snapshot, folders: BatchFolders, status: str, reason: str | None = None) -> Change:
     entry = {"seq_no": F.lit(snapshot.version + 1), "status": F.lit(status), "reason": F.lit(reason)}
@@ -183,7 +200,7 @@ def _openings(snapshot: Snapshot, source: Source) -> DataFrame:
 def _file_log(
     snapshot: Snapshot, folders: BatchFolders, checked: dict[Source, DataFrame], delivery: Delivery
 ) -> DataFrame:
-    """What each file did.
+    """What each file did, and which did not come.
 
     Keys and versions are counted in the stored dimensions, so the numbers are also right for a date
     that an earlier, failed attempt had partly loaded.
@@ -193,19 +210,21 @@ def _file_log(
     def tallies(source: Source) -> DataFrame:
         verdicts = checked[source].select(*folder, is_clean().alias("is_clean"))
         opened = _openings(snapshot, source).where(F.col(BATCH_DATE) >= folders.dates[0])
-        return union_all([verdicts, opened]).withColumn("source", F.lit(source.name))
+        # A feed that has no list of its unusable files is taken to lack those that have no rows.
+        expected = folders.rows.withColumn("is_expected", F.lit(delivery.unusable is None))
+        return union_all([verdicts, opened, expected]).withColumn("source", F.lit(source.name))
 
     entries = []
     if checked:
         files = union_all(map(tallies, checked)).groupBy(*folder, "source")
         totals = files.agg(
-            F.lit(OK).alias("outcome"),
+            F.when(F.count("is_clean") > 0, OK).when(F.bool_or("is_expected"), NOT_FOUND).alias("outcome"),
             F.count("is_clean").alias("rows_read"),
             F.count_if("is_clean").alias("rows_clean"),
             F.count_if("is_new").alias("keys_added"),
             F.count_if(~F.col("is_new")).alias("versions_closed"),
         )
-        entries.append(totals.where(F.col("rows_read") > 0))
+        entries.append(totals.dropna(subset="outcome"))
     if delivery.unusable is not None:
         nothing = dict.fromkeys(("rows_clean", "keys_added", "versions_closed"), F.lit(0))
         entries.append(delivery.unusable.withColumnRenamed("rows_in", "rows_read").withColumns(nothing))

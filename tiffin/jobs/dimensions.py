@@ -2,7 +2,8 @@
 
 The merges read one snapshot of the warehouse and return the changes to publish, so that a caller can
 make several of them visible together. They take the rows of one date or of a whole backlog, and
-applying a date again changes nothing.
+applying a date again changes nothing. A date that comes after later ones is passed together with those,
+and named as `repair_from`; the result is then that of the right order, but for surrogate keys.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,37 +13,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
-from tiffin.model.tables import DIM_DATE, Table, dimension, vault, versions
+from tiffin.model.tables import DAILY_LOG, DIM_DATE, MERGED_SNAPSHOTS, Table, dimension, members, vault, versions
 from tiffin.operators import scd
 from tiffin.operators.calendar import calendar_days, days_to_add
+from tiffin.operators.ledger import distinct_dates
 from tiffin.operators.ordering import number_rows
-from tiffin.session import map_together
+from tiffin.operators.validation import clean_rows
+from tiffin.session import map_together, materialize
+from tiffin.sources.delivery import OK
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
 
 def load_dimensions(
-    warehouse: Warehouse, raw: RawTables, sources: Sequence[Source], dates: Column | None = None
+    warehouse: Warehouse,
+    raw: RawTables,
+    sources: Sequence[Source],
+    dates: Column | None = None,
+    overwrite: bool = False,
 ) -> Snapshot:
-    """Merge the archived snapshots, or those whose batch_date meets `dates`, into their dimensions.
+    """Merge the archived snapshots that are not merged yet, or those of them whose batch_date meets `dates`.
 
-    This is the part of the daily job that facts depend on, without quarantine, vault and ledger.
+    This is the part of the daily job that facts depend on, without quarantine, vault and ledger. With nothing
+    new it reads only the dates, and writes nothing.
     """
 
     def load(source: Source) -> None:
-        clean = raw.clean(source) if dates is None else raw.clean(source).where(dates)
-        merge = merge_versions if source.is_versioned else insert_members
-        warehouse.publish(*merge(warehouse.snapshot(), source, clean))
+        snapshot, archived, repair_from = warehouse.snapshot(), raw.rows(source), None
+        rows = new = archived if dates is None else archived.where(dates)
+        if merged := _merged_dates(snapshot, source):
+            if not (pending := sorted(set(distinct_dates(new)).difference(merged))):
+                return
+            later = [day for day in merged if day > pending[0]]
+            new, rows = (archived.where(F.col(BATCH_DATE).isin(days)) for days in (pending, pending + later))
+            repair_from = pending[0] if later else None
+        entries = new.select(F.lit(source.name).alias("source"), BATCH_DATE).distinct()
+        changes = merge(snapshot, source, clean_rows(rows, source), overwrite, repair_from)
+        warehouse.publish(*changes, Change(MERGED_SNAPSHOTS, entries))
 
     map_together(warehouse.spark, load, sources)
     return warehouse.snapshot()
 
 
-def insert_members(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
-    """Add unseen keys and leave known ones untouched."""
-    table = dimension(source)
-    new = scd.unseen_members(snapshot.read(table), clean, [*snapshot.scope, source.key])
-    return [Change(table, new.withColumns(dict.fromkeys(("inserted_on", "changed_on"), F.col(BATCH_DATE))))]
+def _merged_dates(snapshot: Snapshot, source: Source) -> list[date]:
+    if snapshot.is_empty(members(source)):
+        return []
+    entries = snapshot.read(MERGED_SNAPSHOTS, DAILY_LOG).where(F.col("source") == source.name)
+    return distinct_dates(entries.where(F.coalesce("outcome", F.lit(OK)) == OK))
+
+
+def merge(
+    snapshot: Snapshot, source: Source, clean: DataFrame, overwrite: bool = False, repair_from: date | None = None
+) -> list[Change]:
+    """Merge as the source calls for: into versions if it has tracked columns, else by inserting or overwriting."""
+    if source.is_versioned:
+        return merge_versions(snapshot, source, clean, repair_from)
+    if overwrite:
+        return overwrite_members(snapshot, source, clean)
+    return insert_members(snapshot, source, clean, repair_from)
+
+
+def insert_members(snapshot: Snapshot, source: Source, clean: DataFrame, repair_from: date | None) -> list[Change]:
+    """Store each key's first row, and leave it untouched from then on."""
+    table, key = dimension(source), [*snapshot.scope, source.key]
+    stored = snapshot.read(table).select(*key, "inserted_on")
+    dated = dict.fromkeys(("inserted_on", "changed_on", "last_seen_on"), F.col(BATCH_DATE))
+    changes = [Change(table, scd.unseen_members(stored, clean, key).withColumns(dated))]
+    if repair_from:
+        newer = stored.where(F.col("inserted_on") > repair_from)
+        earlier = materialize(scd.earlier_members(newer, clean, key, "inserted_on").drop(*source.personal_columns))
+        changes.append(snapshot.exchanging(table, earlier.select(*key), earlier.withColumns(dated)))
+    return changes
 
 
 def overwrite_members(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
@@ -51,30 +92,52 @@ def overwrite_members(snapshot: Snapshot, source: Source, clean: DataFrame) -> l
     return [snapshot.replacing(table, scd.overwrite_members(snapshot.read(table), clean, source, snapshot.scope))]
 
 
-def merge_versions(snapshot: Snapshot, source: Source, clean: DataFrame, repair: bool = False) -> list[Change]:
-    """Open and close versions. Closed versions are only merged and rewritten to `repair` the history."""
+def merge_versions(
+    snapshot: Snapshot, source: Source, clean: DataFrame, repair_from: date | None = None
+) -> list[Change]:
+    """Open and close versions.
+
+    A repair also merges the closed versions that reach up to its date, and rewrites those that this alters.
+    """
     current, closed = versions(source)
-    stored = snapshot.read(current, closed) if repair else snapshot.read(current)
+    stored = snapshot.read(current)
+    if repair_from:
+        reopened = snapshot.read(closed).where(F.col("end_date") >= F.date_sub(F.lit(repair_from), 1))
+        stored = stored.union(reopened)
     next_key = (_largest(snapshot, source.surrogate_key, current, closed) or 0) + 1
-    merged = scd.merge_versions(stored, clean, source, snapshot.scope, repair)
+    merged = scd.merge_versions(stored, clean, source, snapshot.scope, repair=bool(repair_from))
     keyed = scd.with_surrogate_keys(merged, source, next_key, snapshot.scope)
-    ended = keyed.where(~F.col("is_current"))
-    return [
-        snapshot.replacing(current, keyed.where("is_current")),
-        snapshot.replacing(closed, ended) if repair else Change(closed, ended),
-    ]
+    ended = keyed.where(~F.col("is_current")).select(*stored.columns)
+    history = Change(closed, ended)
+    if repair_from:
+        altered = reopened.exceptAll(ended).select(source.surrogate_key)
+        history = snapshot.exchanging(closed, altered, ended.exceptAll(reopened))
+    return [snapshot.replacing(current, keyed.where("is_current")), history]
 
 
-def vault_people(snapshot: Snapshot, source: Source, clean: DataFrame) -> list[Change]:
-    """Store the personal columns, if the source has any, of each person who is not in the vault yet."""
+def vault_people(
+    snapshot: Snapshot, source: Source, clean: DataFrame, delivered: DataFrame, repair_from: date | None = None
+) -> list[Change]:
+    """Store the personal columns, if the source has any, of each person's first clean row.
+
+    The rows are chosen and numbered by their keys alone, and only then joined to the `delivered` values. So those
+    go straight to the vault, and never into the shared folder.
+    """
     if not source.personal:
         return []
-    table, key = vault(source), [*snapshot.scope, source.key]
-    personal = clean.select(*key, *(field.name for field in source.personal), BATCH_DATE, "seq_no")
-    new = scd.unseen_members(snapshot.read(table), personal, key)
+    table, key, place = vault(source), [*snapshot.scope, source.key], [BATCH_DATE, *snapshot.scope, "seq_no"]
+    stored, rows = snapshot.read(table).select(*key, "pii_sk", "stored_on"), clean.select(source.key, *place)
+
+    def filled(chosen: DataFrame) -> DataFrame:
+        personal = delivered.select(*place, *source.personal_columns)
+        return personal.join(chosen, place).withColumnRenamed(BATCH_DATE, "stored_on")
+
     next_key = (_largest(snapshot, "pii_sk", table) or 0) + 1
-    numbered = number_rows(new, [BATCH_DATE, *snapshot.scope, "seq_no"], "pii_sk", next_key)
-    return [Change(table, numbered.withColumnRenamed(BATCH_DATE, "stored_on"))]
+    changes = [Change(table, filled(number_rows(scd.unseen_members(stored, rows, key), place, "pii_sk", next_key)))]
+    if repair_from:
+        earlier = materialize(scd.earlier_members(stored.where(F.col("stored_on") > repair_from), rows, key, "stored_on"))
+        changes.append(snapshot.exchanging(table, earlier.select("pii_sk"), filled(earlier)))
+    return changes
 
 
 def extend_calendar(snapshot: Snapshot, batch_dates: Iterable[date]) -> list[Change]:

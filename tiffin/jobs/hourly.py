@@ -9,17 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import date_in_effect
+from tiffin.jobs.incidents import HOURLY_RUN
 from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows, with_payload
-from tiffin.jobs.retry import OrphanRetry
+from tiffin.jobs.retry import OrphanRetry, promote
 from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
-from tiffin.jobs.runs import HOURLY_RUN, recorded_run
+from tiffin.jobs.runs import recorded_run
 from tiffin.model.fields import FOLDER_HOUR, Source
-from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
-from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, HOURLY_LOG, LEDGER, ORPHAN_TABLES, SEEN_EVENTS
+from tiffin.model.registry import ORDERS, TICKETS
+from tiffin.model.tables import FACT_TABLES, HOURLY_LOG, LEDGER, ORPHAN_TABLES, ORPHAN_TICKETS, SEEN_KEYS, Table
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.facts import is_orphan, order_facts, ticket_facts
 from tiffin.operators.ledger import complete_dates
-from tiffin.operators.repeats import REPEATED, named_by, reject_repeats
+from tiffin.operators.repeats import REPEATED, reject_repeats
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import is_clean, validate
 from tiffin.session import materialize, run_together
@@ -32,13 +33,8 @@ LOADED = "loaded"
 PARKED = "parked"
 NOTED = "noted"  # Only its key is kept, to recognise repeats.
 PASSED_OVER = "passed_over"  # It is stored already, or its source is only validated.
+_NEW = (LOADED, PARKED, NOTED)
 
-# Where a source's new rows go, by fate. Together these tables hold every key that it has brought so far.
-_DESTINATIONS = {
-    ORDERS: {LOADED: FACT_TABLES[ORDERS], PARKED: ORPHAN_TABLES[ORDERS]},
-    TICKETS: {LOADED: FACT_TABLES[TICKETS], PARKED: ORPHAN_TABLES[TICKETS]},
-    TICKET_EVENTS: {NOTED: SEEN_EVENTS},
-}
 # What the quarantine and the log need of every row.
 _VERDICT_COLUMNS = (FOLDER_HOUR, "seq_no", "first_rule", "reasons", "payload")
 
@@ -66,9 +62,6 @@ class HourlyJob:
     Attributes:
         dimensions: The warehouse whose dimensions the facts point to, if it is not the same one.
         drop_repeats: Quarantine a key that an earlier folder has brought, rather than load it again.
-        look_back_days: How far back to look for a key's earlier copy and a ticket's order. By default
-            all history is searched. With a limit, an older repeat loads again, and the ticket of an
-            older order is parked until the next daily retry.
     """
 
     warehouse: Warehouse
@@ -76,7 +69,6 @@ class HourlyJob:
     rules: RuleSet = STRICT
     dimensions: Warehouse | None = None
     drop_repeats: bool = True
-    look_back_days: int | None = None
 
     def load(self, delivery: Delivery, progress: Progress | None = None) -> None:
         """Load a delivery. With `progress`, whatever a stream has already published for it is skipped."""
@@ -90,70 +82,79 @@ class HourlyJob:
             return materialize(screen(TICKETS)) if TICKETS in pending else None
 
         with recorded_run(self.warehouse, HOURLY_RUN) as now:
+            stamps = {"started_at": now, "is_whole_file": F.lit(delivery.has_whole_files)}
 
             def screen_and_store(source: Source) -> None:
-                self._store(source, screen(source), progress, now)
+                self._store(source, screen(source), progress, stamps)
 
             # Tickets are screened beside all the rest, but can only be stored once the orders are.
             the_rest = [partial(screen_and_store, source) for source in pending if source != TICKETS]
-            the_rest.append(partial(self._set_aside, delivery, progress, now))
+            the_rest.append(partial(self._set_aside, delivery, progress, stamps))
             tickets, *_ = run_together(self.warehouse.spark, screen_tickets, *the_rest)
             self._make_up_for_retries(ORDERS)
             if tickets is not None:
-                self._store(TICKETS, tickets, progress, now)
+                self._store(TICKETS, tickets, progress, stamps)
             self._make_up_for_retries(TICKETS)
 
+    def rerun(self, delivery: Delivery) -> None:
+        """Load folders again after a file was corrected, then the parked tickets that only lacked its orders."""
+        self.load(delivery)
+        snapshot = self.warehouse.snapshot()
+        if not snapshot.is_empty(ORPHAN_TICKETS):
+            parked = snapshot.read(ORPHAN_TICKETS).withColumn("promoted_on", F.lit(None).cast("date"))
+            promote(snapshot, TICKETS, self._route(snapshot, TICKETS, parked))
+
     def _screen(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
-        """Validate a source's rows and, if it is one that is stored, tell new keys from known ones."""
+        """Validate a source's rows and, if it is one that is stored, tell new keys from known ones of any age."""
         checked = validate(rows, source, self.rules, file=[*snapshot.scope, FOLDER_HOUR])
-        if tables := _DESTINATIONS.get(source, {}).values():
+        if source in SEEN_KEYS:
             identity = [*snapshot.scope, source.key, *([] if self.drop_repeats else [FOLDER_HOUR])]
-            stored = snapshot.read(*tables)
-            if not snapshot.is_empty(*tables):
-                stored = named_by(stored, rows, identity, self.look_back_days)
+            stored = snapshot.matching(SEEN_KEYS[source], rows)
             checked = reject_repeats(checked, stored, identity, f"{REPEATED}:{source.key}")
         return with_payload(checked, source)
 
-    def _store(self, source: Source, screened: DataFrame, progress: Progress | None, now: Column) -> None:
-        """Publish one source's facts, orphans, quarantine rows and log entries together."""
-        snapshot = self.warehouse.snapshot()
+    def _store(self, source: Source, screened: DataFrame, progress: Progress | None, stamps: dict[str, Column]) -> None:
+        """Publish one source's facts, orphans, keys, quarantine rows and log entries together."""
+        snapshot, now = self.warehouse.snapshot(), stamps["started_at"]
         rows = materialize(self._decide_fates(snapshot, source, screened))
-        stamped = rows.withColumns({"promoted_on": F.lit(None), "row_timestamp": now, "rejected_at": now})
-        destinations = _DESTINATIONS.get(source, {}).items()
+        stamped = rows.withColumns(
+            {"promoted_on": F.lit(None), "is_loaded": F.col("fate") == LOADED, "row_timestamp": now, "rejected_at": now}
+        )
         self.warehouse.publish(
-            *(Change(table, stamped.where(F.col("fate") == fate)) for fate, table in destinations),
+            *(Change(table, stamped.where(F.col("fate").isin(*fates))) for table, fates in _destinations(source)),
             add_bad_rows(snapshot, rejected_rows(rows, source, snapshot.scope, FOLDER_HOUR)),
-            Change(HOURLY_LOG, _file_log(rows, source, snapshot.scope).withColumn("started_at", now)),
+            Change(HOURLY_LOG, _file_log(rows, source, snapshot.scope).withColumns(stamps)),
             progress=_step(progress, source.name),
         )
 
     def _decide_fates(self, snapshot: Snapshot, source: Source, screened: DataFrame) -> DataFrame:
         """Every screened row with its `fate`, and only the columns of the tables that it may go to."""
-        rows, tables = screened, _DESTINATIONS.get(source, {}).values()
+        rows = screened
         fate = F.when(F.col("first_rule") == REPEATED, REPEATED).when(~is_clean(), REJECTED)
         if source in FACT_TABLES:
-            rows = self._route(snapshot, source, to_stored_types(screened, source))
+            typed = to_stored_types(screened, source)
+            facts = order_facts(typed, self.rules.promise_minutes) if source == ORDERS else ticket_facts(typed)
+            rows = self._route(snapshot, source, facts)
             fate = fate.when(F.col("is_new"), F.when(is_orphan(), PARKED).otherwise(LOADED))
-        elif tables:
+        elif source in SEEN_KEYS:
             fate = fate.when(F.col("is_new"), NOTED)
-        needed = {*snapshot.scope, source.key, *_VERDICT_COLUMNS}.union(*(table.columns for table in tables))
+        stored = (table.columns for table, _ in _destinations(source))
+        needed = {*snapshot.scope, source.key, *_VERDICT_COLUMNS}.union(*stored)
         kept = [name for name in rows.columns if name in needed]
         return rows.select(*kept, fate.otherwise(PASSED_OVER).alias("fate"))
 
-    def _route(self, snapshot: Snapshot, source: Source, typed: DataFrame) -> DataFrame:
-        """Add the fact columns, the surrogate keys and the orphan flags."""
+    def _route(self, snapshot: Snapshot, source: Source, facts: DataFrame) -> DataFrame:
+        """Add the surrogate keys and the orphan flags."""
         parents = Parents(self.dimensions.snapshot() if self.dimensions else snapshot)
         as_of = date_in_effect(FOLDER_HOUR) if self.timing == Timing.AS_IT_HAPPENED else None
         if source == ORDERS:
-            return route_orders(order_facts(typed), parents, as_of)
-        orders = named_by(snapshot.read(FACT_ORDERS), typed, [*snapshot.scope, "order_id"], self.look_back_days)
+            return route_orders(facts, parents, as_of)
         order_is_loaded = {
             Timing.ALL_AT_ONCE: F.isnotnull("order_folder_hour"),
             Timing.FOLDER_BY_FOLDER: F.col("order_folder_hour") <= F.col(FOLDER_HOUR),
             Timing.AS_IT_HAPPENED: F.col("order_loaded_at") <= F.col(FOLDER_HOUR),
         }
-        tickets = attach_order(ticket_facts(typed), orders, snapshot.scope)
-        return route_tickets(tickets, parents, order_is_loaded[self.timing], as_of)
+        return route_tickets(attach_order(facts, snapshot), parents, order_is_loaded[self.timing], as_of)
 
     def _make_up_for_retries(self, source: Source) -> None:
         """In a replay, give parked rows the retries of the batches that were applied ahead of them."""
@@ -162,21 +163,27 @@ class HourlyJob:
             batches = complete_dates(snapshot.read(LEDGER), snapshot.scope)
             OrphanRetry(self.warehouse, batches, replay=True).retry(source)
 
-    def _set_aside(self, delivery: Delivery, progress: Progress | None, now: Column) -> None:
+    def _set_aside(self, delivery: Delivery, progress: Progress | None, stamps: dict[str, Column]) -> None:
         """Quarantine the bad files, and log them along with those that have not come, now or earlier."""
         snapshot, progress = self.warehouse.snapshot(), _step(progress, "files")
         if delivery.unusable is None or snapshot.has_reached(progress):
             return
         logged = snapshot.read(HOURLY_LOG).select(*snapshot.scope, FOLDER_HOUR, "source")
         not_missing = logged.withColumn("outcome", F.lit(NOT_FOUND))
-        nothing = dict.fromkeys(("rows_clean", "rows_repeated", "rows_loaded", "rows_parked"), F.lit(0))
+        nothing = dict.fromkeys(("rows_clean", "rows_repeated", "rows_loaded", "rows_parked", "rows_new"), F.lit(0))
         entries = delivery.unusable.join(not_missing, not_missing.columns, "left_anti").withColumns(
-            {**nothing, "rows_rejected": F.col("rows_in"), "started_at": now}
+            {**nothing, **stamps, "rows_rejected": F.col("rows_in")}
         )
         changes = add_bad_files(snapshot, delivery.bad_files), Change(HOURLY_LOG, entries)
         self.warehouse.publish(*changes, progress=progress)
 
 
+def _destinations(source: Source) -> list[tuple[Table, tuple[str, ...]]]:
+    """The tables that a source's new rows go to, each with the fates that lead there."""
+    kinds = ((FACT_TABLES, (LOADED,)), (ORPHAN_TABLES, (PARKED,)), (SEEN_KEYS, _NEW))
+    return [(tables[source], fates) for tables, fates in kinds if source in tables]
+
+
 def _step(progress: Progress | None, name: str) -> Progress | None:
     return progress.of(name) if progress else None
 
@@ -189,4 +196,5 @@ def _file_log(rows: DataFrame, source: Source, scope: Sequence[str]) -> DataFram
         F.count("*").alias("rows_in"),
         F.count_if(F.col("fate") != REJECTED).alias("rows_clean"),
         *(F.count_if(F.col("fate") == fate).alias(f"rows_{fate}") for fate in (REJECTED, REPEATED, LOADED, PARKED)),
+        F.count_if(F.col("fate").isin(*_NEW)).alias("rows_new"),
     )

@@ -14,11 +14,12 @@ from tiffin.storage.warehouse import Snapshot
 FAULTS = ("doubled_rows", "lost_rows", "dangling_rows")
 
 
-def audit(snapshot: Snapshot) -> DataFrame:
+def audit(snapshot: Snapshot, drop_repeats: bool = True) -> DataFrame:
     """One row each for orders and tickets, with `fact_rows`, `parked_rows` and three counts that must be 0.
 
     `doubled_rows` are stored more than once, `lost_rows` were logged as taken in but are neither facts
     nor parked, and `dangling_rows` are facts that point to something the snapshot does not hold.
+    Where the hourly job does not `drop_repeats`, a key may be stored once per folder.
     """
 
     def surrogate_keys(source: Source) -> DataFrame:
@@ -26,12 +27,13 @@ def audit(snapshot: Snapshot) -> DataFrame:
 
     restaurants = snapshot.read(dimension(RESTAURANTS)).select(*snapshot.scope, RESTAURANTS.key)
     orders = snapshot.read(FACT_ORDERS).select(*snapshot.scope, ORDERS.key).distinct()
-    of_orders = _audit(snapshot, ORDERS, surrogate_keys(CUSTOMERS), surrogate_keys(DRIVERS), restaurants)
-    return of_orders.union(_audit(snapshot, TICKETS, surrogate_keys(AGENTS), orders))
+    within = [*snapshot.scope, *([] if drop_repeats else [FOLDER_HOUR])]
+    of_orders = _audit(snapshot, ORDERS, within, surrogate_keys(CUSTOMERS), surrogate_keys(DRIVERS), restaurants)
+    return of_orders.union(_audit(snapshot, TICKETS, within, surrogate_keys(AGENTS), orders))
 
 
-def _audit(snapshot: Snapshot, source: Source, *parents: DataFrame) -> DataFrame:
-    identity = [*snapshot.scope, source.key, FOLDER_HOUR]
+def _audit(snapshot: Snapshot, source: Source, within: list[str], *parents: DataFrame) -> DataFrame:
+    identity = [*within, source.key]
     facts = snapshot.read(FACT_TABLES[source]).withColumn("dangles", F.lit(False))
     for keys in parents:
         facts = lookup(facts, keys.withColumn("exists", F.lit(True)), keys.columns)

@@ -9,6 +9,7 @@ from tiffin.functions.times import date_of, time_literal, utc_now
 from tiffin.model.fields import FOLDER_TYPES, Source
 from tiffin.model.tables import BAD_FILES, BAD_ROWS, Table
 from tiffin.operators.casting import unparsed_columns
+from tiffin.operators.joins import lookup
 from tiffin.operators.validation import is_clean, is_missing
 from tiffin.storage.warehouse import Change, Snapshot
 
@@ -59,17 +60,18 @@ def restored_rows(quarantined: DataFrame, source: Source, scope: Sequence[str] =
 
 def add_bad_rows(snapshot: Snapshot, rejected: DataFrame) -> Change:
     """The change that appends those of the `rejected_rows` that the quarantine does not hold yet."""
-    return _add_unseen(snapshot, BAD_ROWS, rejected, [*snapshot.scope, "source", "folder", "seq_no"])
+    return _add_unseen(snapshot, BAD_ROWS, rejected, [*snapshot.scope, "source", "folder", "seq_no", "record_key"])
 
 
 def add_bad_files(snapshot: Snapshot, bad_files: DataFrame) -> Change:
-    """The change that appends the bad files whose path the quarantine does not hold yet."""
-    return _add_unseen(snapshot, BAD_FILES, bad_files, ["path"])
+    """The change that appends the bad files that the quarantine does not hold yet for the same reason."""
+    return _add_unseen(snapshot, BAD_FILES, bad_files, ["path", "rejection_reason"])
 
 
 def _add_unseen(snapshot: Snapshot, table: Table, rows: DataFrame, identity: list[str]) -> Change:
     if not snapshot.is_empty(table):
         # Only the partitions of these rows' dates can hold them already.
         first, last = rows.agg(F.min("run_date"), F.max("run_date")).first()
-        rows = rows.join(snapshot.read(table).where(F.col("run_date").between(first, last)), identity, "left_anti")
+        held = snapshot.read(table).where(F.col("run_date").between(first, last)).select(*identity)
+        rows = lookup(rows, held, identity, "left_anti", nulls_match=True)
     return Change(table, rows.withColumn("rejected_at", time_literal(utc_now())))

@@ -11,13 +11,24 @@ from tiffin.functions.times import batch_time, date_array, date_in_effect, time_
 from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import AGENTS, ORDER_PARENTS, ORDERS, TICKETS
-from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, ORPHAN_TABLES
+from tiffin.model.tables import FACT_TABLES, ORPHAN_TABLES, SEEN_ORDERS
 from tiffin.operators.facts import is_orphan
-from tiffin.operators.repeats import named_by
+from tiffin.operators.frames import union_all
 from tiffin.session import materialize
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
 
+def promote(snapshot: Snapshot, source: Source, routed: DataFrame, *not_retried: DataFrame) -> None:
+    """Given a snapshot's parked rows, routed afresh: move those that are no orphans any more to the facts."""
+    routed = materialize(routed)
+    promoted = routed.where(~is_orphan()).withColumn("row_timestamp", time_literal(utc_now()))
+    remaining = union_all([routed.where(is_orphan()), *not_retried])
+    changes = [Change(FACT_TABLES[source], promoted), snapshot.replacing(ORPHAN_TABLES[source], remaining)]
+    if source == ORDERS:
+        changes.append(Change(SEEN_ORDERS, promoted.withColumn("is_loaded", F.lit(True))))
+    snapshot.warehouse.publish(*changes)
+
+
 @dataclass(frozen=True)
 class OrphanRetry:
     """The retries that follow one or more daily batches, done in a single pass.
@@ -49,11 +60,7 @@ class OrphanRetry:
         parked = snapshot.read(orphans)
         is_due = F.col(FOLDER_HOUR) < batch_time(self._last_batch) if self.replay else F.lit(True)
         route = self._route_orders if source == ORDERS else self._route_tickets
-        routed = materialize(route(parked.where(is_due), snapshot))
-
-        promoted = routed.where(~is_orphan()).withColumn("row_timestamp", time_literal(utc_now()))
-        remaining = routed.where(is_orphan()).selectExpr(*parked.columns).union(parked.where(~is_due))
-        self.warehouse.publish(Change(FACT_TABLES[source], promoted), snapshot.replacing(orphans, remaining))
+        promote(snapshot, source, route(parked.where(is_due), snapshot), parked.where(~is_due))
 
     @property
     def _last_batch(self) -> Column:
@@ -81,8 +88,7 @@ class OrphanRetry:
 
     def _route_tickets(self, tickets: DataFrame, snapshot: Snapshot) -> DataFrame:
         parents = Parents(snapshot)
-        orders = named_by(snapshot.read(FACT_ORDERS), tickets, [*snapshot.scope, "order_id"])
-        tickets = attach_order(tickets, orders, snapshot.scope)
+        tickets = attach_order(tickets, snapshot)
         has_order = F.isnotnull("order_loaded_at")
         if self._uses_current_keys:
             return route_tickets(tickets.withColumn("promoted_on", self._last_batch), parents, has_order)

@@ -1,6 +1,5 @@
 """Looking up the parents of orders and tickets, which decides between the facts and the orphan store."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ORDER_PARENTS
-from tiffin.model.tables import dimension, members, versions
+from tiffin.model.tables import SEEN_ORDERS, dimension, members, versions
 from tiffin.operators.facts import flag_orphan_orders, flag_orphan_tickets, loaded_at
 from tiffin.operators.joins import lookup, lookup_as_of
 from tiffin.operators.ordering import first_per_key
@@ -49,13 +48,13 @@ def route_orders(orders: DataFrame, parents: Parents, as_of: Column | None = Non
     return flag_orphan_orders(orders)
 
 
-def attach_order(tickets: DataFrame, fact_orders: DataFrame, scope: Sequence[str]) -> DataFrame:
+def attach_order(tickets: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Add the `region_id` of each ticket's loaded order, and when that order came and was loaded.
 
     Should the facts hold an order twice, the earlier counts, so a ticket is never multiplied.
     """
-    key = [*scope, "order_id"]
-    orders = first_per_key(fact_orders, key, [FOLDER_HOUR]).select(
+    key = [*snapshot.scope, "order_id"]
+    orders = first_per_key(snapshot.matching(SEEN_ORDERS, tickets).where("is_loaded"), key, [FOLDER_HOUR]).select(
         *key,
         "region_id",
         F.col(FOLDER_HOUR).alias("order_folder_hour"),

@@ -1,7 +1,8 @@
 """A record of every run of a job: when it started, how long it took, and why it failed if it did.
 
 Each record is a one-line JSON file. Writing it needs no Spark job, so it is also written when the
-cluster is what failed. The jobs stamp their file logs with the same start time, which ties the two.
+cluster is what failed. A failed run is also raised as an incident, if Spark can still do that.
+The jobs stamp their file logs with the same start time, which ties the two.
 """
 
 import json
@@ -10,10 +11,13 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.functions.times import time_literal, utc_now
+from tiffin.jobs.incidents import RUN_FAILED, raise_incidents
 from tiffin.model.tables import RUNS
 from tiffin.operators.frames import empty_frame
 from tiffin.storage.files import Folder
@@ -21,9 +25,6 @@ from tiffin.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-DAILY_RUN = "daily"
-HOURLY_RUN = "hourly"
-
 
 def reason_for(error: Exception) -> str:
     """The first line of an error. Spark's run to pages."""
@@ -44,12 +45,23 @@ def recorded_run(warehouse: Warehouse, job: str) -> Iterator[Column]:
         record = {"job": job, "started_at": started_at.isoformat(), "seconds": seconds, "error": reason}
         Folder(warehouse.spark, warehouse.location(RUNS)).create_text(f"{uuid.uuid4().hex}.json", json.dumps(record))
         log.info("The %s run %s after %.1f seconds", job, "failed" if reason else "ended", seconds)
+        if reason:
+            _raise_failure(warehouse, job, started_at, reason)
+
+
+def _raise_failure(warehouse: Warehouse, job: str, started_at: datetime, reason: str) -> None:
+    values = {"job": F.lit(job), "folder_time": time_literal(started_at), "detail": F.lit(reason)}
+    try:
+        raise_incidents(warehouse, warehouse.spark.range(1).withColumns({**values, "incident": F.lit(RUN_FAILED)}))
+    except Exception:
+        # The run's own error is the one to pass on, and its record is written already.
+        log.exception("Could not raise an incident for the failed %s run", job)
 
 
 def recorded_runs(warehouse: Warehouse) -> DataFrame:
     """One row per run, with the columns of RUNS."""
     folder = Folder(warehouse.spark, warehouse.location(RUNS))
-    schema = ", ".join(f"{name} {kind}" for name, kind in RUNS.columns.items())
+    schema = RUNS.schema_in()
     if folder.last_match("*.json") is None:
         return empty_frame(warehouse.spark, schema)
     return warehouse.spark.read.schema(schema).json(folder.path)

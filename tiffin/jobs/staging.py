@@ -39,6 +39,6 @@ def hold_back_misfits(warehouse: Warehouse, source: Source, clean: DataFrame) ->
 
 def split_off_personal_data(warehouse: Warehouse, source: Source, clean: DataFrame) -> DataFrame:
     """Put people who are not in the vault yet there, and return the source's vault table."""
-    snapshot, clean = warehouse.snapshot(), materialize(clean)
-    changes = [*vault_people(snapshot, source, clean), snapshot.replacing(staged(source), clean)]
+    snapshot, impersonal = warehouse.snapshot(), materialize(clean.drop(*source.personal_columns))
+    changes = [*vault_people(snapshot, source, impersonal, clean), snapshot.replacing(staged(source), impersonal)]
     return warehouse.publish(*changes).read(vault(source))

@@ -16,7 +16,14 @@ from tiffin.sources.delivery import Delivery
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
 # The tables to which every hourly run adds a part.
-HOURLY_TABLES = (*tables.FACT_TABLES.values(), tables.SEEN_EVENTS, tables.BAD_ROWS, tables.BAD_FILES, tables.HOURLY_LOG)
+HOURLY_TABLES = (
+    *tables.FACT_TABLES.values(),
+    *tables.SEEN_KEYS.values(),
+    *tables.COUNTED_KEYS.values(),
+    tables.BAD_ROWS,
+    tables.BAD_FILES,
+    tables.HOURLY_LOG,
+)
 _FOLDED = "folded"
 
 
@@ -40,4 +47,4 @@ def reload_quarantined(warehouse: Warehouse, source: Source, rules: RuleSet = RE
     is_copy = F.col("rejection_reason").contains(duplicate_reason(source)) | (F.col("first_rule") == REPEATED)
     restored = materialize(restored_rows(warehouse.read(tables.BAD_ROWS).where(~is_copy), source, warehouse.scope))
     released = restored.where(passes_row_checks(restored, source, rules))
-    HourlyJob(warehouse, Timing.ALL_AT_ONCE, rules).load(Delivery([source], lambda _: released))
+    HourlyJob(warehouse, Timing.ALL_AT_ONCE, rules).load(Delivery([source], lambda _: released, has_whole_files=False))

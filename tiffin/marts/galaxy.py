@@ -1,12 +1,14 @@
 """The stored facts and dimensions as analysts see them: two facts that share their dimensions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import money_sum, ratio
 from tiffin.functions.times import start_of_second
 from tiffin.model import tables
-from tiffin.model.registry import SNAPSHOTS
+from tiffin.model.registry import CUSTOMERS, ORDERS, SNAPSHOTS, TICKETS
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
 from tiffin.storage.warehouse import Snapshot
@@ -31,13 +33,48 @@ def register_views(snapshot: Snapshot) -> None:
         as_text(snapshot.read(table)).createOrReplaceTempView(f"{table.name}_as_text")
 
 
-def as_text(facts: DataFrame) -> DataFrame:
+def as_text(facts: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Facts for consumers that take times as `2026-03-01 10:05:00`, and flags as `True` and `False`."""
     spellings = {
         "timestamp_ntz": lambda value: start_of_second(value).cast("string"),
         "boolean": lambda value: F.initcap(value.cast("string")),
     }
-    return facts.withColumns({name: spellings[kind](F.col(name)) for name, kind in facts.dtypes if kind in spellings})
+    types = facts.select(*columns).dtypes
+    return facts.withColumns({name: spellings[kind](F.col(name)) for name, kind in types if kind in spellings})
+
+
+def timings(snapshot: Snapshot) -> DataFrame:
+    """Every stored order and ticket, loaded or parked, with when it began and ended and whether that was on time."""
+    columns = {
+        ORDERS: ("order_time AS start_time", "delivery_time AS end_time", "is_on_time AS on_time"),
+        TICKETS: ("ticket_create_time AS start_time", "resolved_at AS end_time", "resolved_on_time AS on_time"),
+    }
+    return union_all(
+        snapshot.read(stores[source]).selectExpr(
+            *snapshot.scope,
+            "folder_hour",
+            f"'{source.name}' AS source",
+            f"{source.key} AS fact_id",
+            f"'{outcome}' AS outcome",
+            *columns[source],
+        )
+        for source in columns
+        for outcome, stores in (("loaded", tables.FACT_TABLES), ("parked", tables.ORPHAN_TABLES))
+    )
+
+
+def late_delivery_contacts(snapshot: Snapshot) -> DataFrame:
+    """The customers who had late orders, with their contact data. This is the one report that opens the vault."""
+    key = [*snapshot.scope, CUSTOMERS.key]
+    late = snapshot.read(tables.FACT_ORDERS).where(~F.col("is_on_time")).groupBy(*key)
+    totals = late.agg(
+        F.count("*").alias("late_orders"),
+        money_sum("order_amount").alias("late_amount"),
+        F.max("delivery_duration_min").alias("worst_minutes"),
+    )
+    contacts = snapshot.read(tables.vault(CUSTOMERS)).select(*key, *CUSTOMERS.personal_columns)
+    segments = snapshot.read(tables.members(CUSTOMERS)).select(*key, "segment_id")
+    return contacts.join(segments.join(totals, key), key)
 
 
 def daily_kpis(snapshot: Snapshot) -> DataFrame:

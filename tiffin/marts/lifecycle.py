@@ -33,24 +33,25 @@ def status_periods(events: DataFrame) -> DataFrame:
     )
 
 
-def current_statuses(events: DataFrame) -> DataFrame:
-    """Each ticket's latest event and some totals. A plain aggregate, so it also runs on a stream."""
-    totals = events.groupBy("ticket_id").agg(
-        F.max(F.struct(*_EVENT_ORDER, "new_status", "agent_id")).alias("latest"),
-        F.min("event_ts").alias("first_event_at"),
-        F.count("*").alias("events"),
-        F.count_if(F.col("new_status") == REOPENED).alias("reopenings"),
-    )
-    return totals.select(
+def current_statuses(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each ticket's latest event and some totals, from new events and what this gave for the `earlier` ones."""
+    singly = events.select(
         "ticket_id",
-        F.col("latest.new_status").alias("status"),
-        "latest.agent_id",
-        F.col("latest.event_ts").alias("status_since"),
-        "first_event_at",
-        "events",
-        "reopenings",
-        (~F.col("latest.new_status").isin(*FINAL_STATUSES)).alias("is_open"),
+        F.col("new_status").alias("status"),
+        "agent_id",
+        *(F.col("event_ts").alias(name) for name in ("status_since", "first_event_at")),
+        F.lit(1).alias("events"),
+        (F.col("new_status") == REOPENED).cast("int").alias("reopenings"),
+        *TICKET_EVENTS.arrival_order,
+    )
+    tickets = singly.union(earlier.select(*singly.columns)).groupBy("ticket_id")
+    totals = tickets.agg(
+        F.max(F.struct("status_since", *TICKET_EVENTS.arrival_order, "status", "agent_id")).alias("latest"),
+        F.min("first_event_at").alias("first_event_at"),
+        *(F.sum(name).alias(name) for name in ("events", "reopenings")),
     )
+    is_open = ~F.col("latest.status").isin(*FINAL_STATUSES)
+    return totals.select("*", "latest.*", is_open.alias("is_open")).drop("latest")
 
 
 def reopen_rates(tickets: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """What the jobs have stored, read back for those who operate them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.measures import count_sum, money_sum, ratio
-from tiffin.functions.times import date_of, hours, whole_seconds
+from tiffin.functions.times import date_of
 from tiffin.model import tables
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import CUSTOMERS, ORDERS, TICKETS
@@ -14,6 +14,7 @@ from tiffin.operators.facts import loaded_at
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.ledger import FAILED, folder_states
+from tiffin.operators.ordering import last_per_key
 from tiffin.sources.delivery import OK
 from tiffin.storage.warehouse import Snapshot
 
@@ -96,6 +97,52 @@ def orders_added(before: Snapshot, after: Snapshot) -> DataFrame:
     return added.select(*after.scope, "order_id", FOLDER_HOUR, "status", "order_amount", is_parked)
 
 
+def daily_files(snapshot: Snapshot) -> DataFrame:
+    """Each daily file once, as its latest attempt found it."""
+    file = [*snapshot.scope, BATCH_DATE, "source"]
+    return last_per_key(snapshot.read(tables.DAILY_LOG), file, ["started_at"]).drop("started_at")
+
+
+def hourly_files(snapshot: Snapshot) -> DataFrame:
+    """Each hourly file once: as it was last read, and with all that any attempt has stored from it.
+
+    So a rerun changes nothing here, and a row that is released from the quarantine turns from rejected to clean.
+    """
+    counts = F.struct("outcome", "rows_in", "rows_clean", "rows_repeated")
+    files = snapshot.read(tables.HOURLY_LOG).groupBy(*snapshot.scope, FOLDER_HOUR, "source")
+    totals = files.agg(
+        F.max_by(counts, F.struct("is_whole_file", "started_at")).alias("last"),
+        *(F.sum(name).alias(name) for name in ("rows_new", "rows_loaded", "rows_parked")),
+    )
+    clean = F.greatest("last.rows_clean", F.col("rows_new") + F.col("last.rows_repeated"))
+    rows_in = F.greatest("last.rows_in", clean)
+    return totals.select(
+        *snapshot.scope,
+        FOLDER_HOUR,
+        "source",
+        "last.outcome",
+        rows_in.alias("rows_in"),
+        clean.alias("rows_clean"),
+        (rows_in - clean).alias("rows_rejected"),
+        "last.rows_repeated",
+        "rows_loaded",
+        "rows_parked",
+    )
+
+
+def stored_per_folder(snapshot: Snapshot) -> DataFrame:
+    """For each hour folder that was handled: its orders and tickets that are now loaded, and now parked."""
+    folder = [*snapshot.scope, FOLDER_HOUR]
+    stores = {
+        f"{source.name}_{fate}": kind[source]
+        for source in (ORDERS, TICKETS)
+        for fate, kind in (("loaded", tables.FACT_TABLES), ("parked", tables.ORPHAN_TABLES))
+    }
+    stored = (snapshot.read(table).select(*folder, F.lit(name).alias("store")) for name, table in stores.items())
+    rows = union_all([*stored, snapshot.read(tables.HOURLY_LOG).select(*folder)])
+    return rows.groupBy(*folder).agg(*(F.count_if(F.col("store") == name).alias(name) for name in stores))
+
+
 def incidents(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
     """What to alert on: failed runs, batches whose last attempt failed, and files whose last verdict is not OK."""
     scope = snapshot.scope
@@ -109,34 +156,30 @@ def incidents(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
         incident(runs.where(F.isnotnull("error")), F.lit("RUN_FAILED"), "started_at", "error"),
         incident(batches, F.lit("BATCH_FAILED"), BATCH_DATE, "last_reason", *scope),
     ]
-    for table, folder in ((tables.DAILY_LOG, BATCH_DATE), (tables.HOURLY_LOG, FOLDER_HOUR)):
-        files = snapshot.read(table).groupBy(*scope, folder, "source")
-        verdicts = files.agg(F.max_by("outcome", "started_at").alias("outcome"))
-        found.append(incident(verdicts.where(F.col("outcome") != OK), F.col("outcome"), folder, "source", *scope))
+    for files, folder in ((daily_files(snapshot), BATCH_DATE), (hourly_files(snapshot), FOLDER_HOUR)):
+        found.append(incident(files.where(F.col("outcome") != OK), F.col("outcome"), folder, "source", *scope))
     return union_all(found)
 
 
-def throughput(snapshot: Snapshot, runs: DataFrame) -> DataFrame:
-    """The volume and speed of each run that logged files.
+def throughput(snapshot: Snapshot, runs: DataFrame, budget_seconds: Mapping[str, float]) -> DataFrame:
+    """The volume and speed of each run, failed ones too. A run is behind if it took longer than its job's budget."""
 
-    A run is behind if it took longer than the time that its folders stand for: at that pace the next
-    ones pile up.
-    """
-
-    def files(table: tables.Table, folder: str, rows: str, period_hours: int) -> DataFrame:
-        start = F.col(folder).cast("timestamp_ntz")
-        period = [start.alias("folder"), (start + hours(period_hours)).alias("until")]
-        return snapshot.read(table).select("started_at", *period, F.col(rows).alias("rows_in"), "rows_clean")
+    def files(table: tables.Table, folder: str, rows: str) -> DataFrame:
+        counts = [F.col(folder).cast("timestamp_ntz").alias("folder"), F.col(rows).alias("rows_in"), "rows_clean"]
+        return snapshot.read(table).select("started_at", *counts)
 
-    logged = files(tables.HOURLY_LOG, FOLDER_HOUR, "rows_in", 1)
-    logged = logged.union(files(tables.DAILY_LOG, BATCH_DATE, "rows_read", 24))
+    logged = files(tables.HOURLY_LOG, FOLDER_HOUR, "rows_in").union(files(tables.DAILY_LOG, BATCH_DATE, "rows_read"))
     volumes = logged.groupBy("started_at").agg(
         F.min("folder").alias("first_folder"),
         F.max("folder").alias("last_folder"),
         F.count_if(F.col("rows_in") > 0).alias("files"),
         F.sum("rows_in").alias("rows_in"),
         ratio(F.sum("rows_clean") * 100, F.sum("rows_in")).alias("acceptance_pct"),
-        whole_seconds(F.min("folder"), F.max("until")).alias("covered_seconds"),
     )
-    pace = {"rows_per_second": ratio("rows_in", "seconds"), "is_behind": F.col("seconds") > F.col("covered_seconds")}
-    return runs.join(volumes, "started_at").withColumns(pace)
+    budget = F.coalesce(*(F.when(F.col("job") == job, float(seconds)) for job, seconds in budget_seconds.items()))
+    pace = {
+        "rows_per_second": ratio("rows_in", "seconds"),
+        "budget_seconds": budget,
+        "is_behind": F.col("seconds") > budget,
+    }
+    return runs.join(volumes, "started_at", "left").fillna(0, ["files", "rows_in"]).withColumns(pace)

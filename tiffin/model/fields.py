@@ -142,6 +142,10 @@ class Source:
     def personal(self) -> list[Field]:
         return [field for field in self.fields if field.personal]
 
+    @property
+    def personal_columns(self) -> list[str]:
+        return [field.name for field in self.personal]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]

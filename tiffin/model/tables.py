@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from tiffin.model.fields import FOLDER_TYPES, Field, Source
-from tiffin.model.registry import ORDERS, TICKETS
+from tiffin.model.registry import HOURLY, ORDERS, TICKETS
 
 # Areas are separate folders, so that each can have its own location and access rights.
 WAREHOUSE = "warehouse"
@@ -24,6 +24,7 @@ class Table:
     Attributes:
         columns: Name and Spark type of each column; rows are cast to these when they are written.
         key: For tables that are updated row by row, the columns that identify a row.
+        bucket_by: For tables in which every run looks up its own keys, the column that holds them.
         scoped: In a warehouse that keeps sites apart, each row belongs to one site.
     """
 
@@ -32,12 +33,16 @@ class Table:
     columns: dict[str, str] = field(compare=False)
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
     scoped: bool = True
 
     def columns_in(self, scope: Sequence[str]) -> dict[str, str]:
         """The columns as a warehouse of that scope stores them."""
         return dict.fromkeys(scope if self.scoped else (), "string") | self.columns
 
+    def schema_in(self, scope: Sequence[str] = ()) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.columns_in(scope).items())
+
 
 class Versions(NamedTuple):
     """A dimension with history. Every merge rewrites the `current` versions, but only appends `closed` ones."""
@@ -51,9 +56,9 @@ def _stored(fields: Iterable[Field]) -> dict[str, str]:
 
 
 def dimension(source: Source) -> Table:
-    """The dimension of a source without history: one row per key."""
-    columns = {source.key: "bigint", **_stored(source.attributes)}
-    return Table(f"dim_{source.entity}", WAREHOUSE, {**columns, "inserted_on": "date", "changed_on": "date"})
+    """The dimension of a source without history: one row per key. `last_seen_on` is the last date merged into it."""
+    dates = dict.fromkeys(("inserted_on", "changed_on", "last_seen_on"), "date")
+    return Table(f"dim_{source.entity}", WAREHOUSE, {source.key: "bigint", **_stored(source.attributes), **dates})
 
 
 def versions(source: Source) -> Versions:
@@ -248,14 +253,57 @@ BAD_FILES = Table(
     scoped=False,
 )
 
-# Ticket events are not loaded by the hourly job, so their keys are kept here to recognise repeats.
-SEEN_EVENTS = Table("seen_ticket_events", LOGS, {"event_id": "string", "folder_hour": "timestamp_ntz"})
 
+def seen_keys(name: str, area: str, source: Source, **more: str) -> Table:
+    """A narrow table of the keys that an hourly source has brought, with their folders, to recognise repeats."""
+    return Table(name, area, {source.key: "string", "folder_hour": "timestamp_ntz", **more}, bucket_by=source.key)
+
+
+# Tickets find their order here too, so an order gets a second row if it is loaded after it was parked.
+SEEN_ORDERS = seen_keys("seen_orders", LOGS, ORDERS, is_loaded="boolean", region_id="bigint", promoted_on="date")
+SEEN_KEYS = {source: seen_keys(f"seen_{source.name}", LOGS, source) for source in HOURLY} | {ORDERS: SEEN_ORDERS}
+# The monitors run without the hourly job, and so keep their own.
+COUNTED_KEYS = {source: seen_keys(f"counted_{source.name}", MONITORS, source) for source in HOURLY}
+
+RESTATEMENTS = Table(
+    "restatements",
+    LOGS,
+    {
+        "source": "string",
+        "fact_id": "string",
+        "date_id": "int",
+        "amended_in": "timestamp_ntz",
+        "amount_before": "decimal(12,2)",
+        "amount_after": "decimal(12,2)",
+        "status_before": "string",
+        "status_after": "string",
+    },
+)
+ERASURES = Table("erasures", LOGS, {"source": "string", "person_id": "bigint", "rows_erased": "bigint"})
+INCIDENTS = Table(
+    "incidents",
+    LOGS,
+    {
+        "site": "string",
+        "job": "string",
+        "folder_time": "timestamp_ntz",
+        "source": "string",
+        "seq_no": "bigint",
+        "incident": "string",
+        "detail": "string",
+    },
+    key=("site", "job", "folder_time", "source", "seq_no"),
+    scoped=False,
+)
+
+# The snapshots that were merged into a dimension outside the daily job, which has the ledger and its own log.
+MERGED_SNAPSHOTS = Table("merged_snapshots", LOGS, {"source": "string", "batch_date": "date"})
 LEDGER = Table(
     "batch_ledger",
     LOGS,
     {"seq_no": "bigint", "batch_date": "date", "status": "string", "reason": "string"},
 )
+# The two file logs have a row for each attempt at a file. `marts.operations` gives each file once.
 DAILY_LOG = Table(
     "daily_file_log",
     LOGS,
@@ -284,6 +332,8 @@ HOURLY_LOG = Table(
         "rows_repeated": "bigint",
         "rows_loaded": "bigint",
         "rows_parked": "bigint",
+        "rows_new": "bigint",
+        "is_whole_file": "boolean",
         "started_at": "timestamp_ntz",
     },
 )
@@ -342,8 +392,12 @@ TICKET_STATUSES = Table(
         "events": "bigint",
         "reopenings": "bigint",
         "is_open": "boolean",
+        # Where the current event arrived, which settles a tie with one that comes later.
+        "folder_hour": "timestamp_ntz",
+        "seq_no": "bigint",
     },
     key=("ticket_id",),
+    bucket_by="ticket_id",
 )
 ORDER_MATCHES = Table(
     "order_matches",
@@ -371,6 +425,7 @@ RESOLUTION_CLOCKS = Table(
     },
     key=("event_id",),
 )
+LATEST_EVENT = Table("latest_event", MONITORS, {"event_ts": "timestamp_ntz"})
 HOURLY_QUALITY = Table(
     "hourly_quality",
     MONITORS,

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import hours, time_literal
 from tiffin.model.fields import FOLDER_HOUR
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
@@ -17,20 +16,14 @@ REPEATED = "repeated"
 MOST_BROADCAST_ROWS = 2_000_000
 
 
-def named_by(history: DataFrame, rows: DataFrame, key: Sequence[str], look_back_days: int | None = None) -> DataFrame:
-    """Narrow a long history to the keys that occur in a delivery, plus any whose hash equals one of theirs.
+def named_by(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Narrow an unbucketed history to the keys that occur in a delivery, plus any whose hash equals one of theirs.
 
     An outer or anti join from the delivery would shuffle all of the history. Here it is only scanned,
     unless the delivery is counted as too large to broadcast. Adaptive execution cannot be left to decide
     that, since it would start to shuffle the history before it knew.
-
-    With a look-back, the search starts that many days before the delivery's first folder, and Parquet's
-    statistics let the scan skip the older loads.
     """
-    count, first_folder = rows.agg(F.count("*"), F.min(FOLDER_HOUR)).first()
-    if look_back_days is not None:
-        history = history.where(F.col(FOLDER_HOUR) >= time_literal(first_folder) - hours(24 * look_back_days))
-    if count > MOST_BROADCAST_ROWS:
+    if rows.count() > MOST_BROADCAST_ROWS:
         return lookup(history, rows.select(*key).distinct(), key, "left_semi")
     hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_key_hash")))
     return history.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")

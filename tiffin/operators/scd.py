@@ -46,21 +46,34 @@ def unseen_members(stored: DataFrame, clean: DataFrame, key: Sequence[str]) -> D
     return first_per_key(clean.join(stored, list(key), "left_anti"), key, [BATCH_DATE, "seq_no"])
 
 
+def earlier_members(stored: DataFrame, clean: DataFrame, key: Sequence[str], stored_on: str) -> DataFrame:
+    """Type 1, insert only: the first clean rows that should have been stored, had they not come late.
+
+    They carry the other columns of `stored` along.
+    """
+    earlier = clean.join(stored, list(key)).where(F.col(BATCH_DATE) < F.col(stored_on)).drop(stored_on)
+    return first_per_key(earlier, key, [BATCH_DATE, "seq_no"])
+
+
 def overwrite_members(stored: DataFrame, clean: DataFrame, source: Source, scope: Sequence[str] = ()) -> DataFrame:
     """Type 1, upsert: the whole dimension with each key's latest values.
 
-    `inserted_on` is the date of a key's first row and `changed_on` that of its last real change. Rows
-    from before that change are ignored, so applying an old date again does not bring old values back.
+    `inserted_on` and `last_seen_on` are the dates of a key's first and last row, and `changed_on` that of its
+    last real change. Rows that all lie before `last_seen_on` change no value, so an old date cannot bring old
+    values back. Pass a late snapshot together with the later ones, and `changed_on` is repaired too.
     """
     key = [*scope, source.key]
     attributes = [field.name for field in source.attributes]
-    dated = [F.col(BATCH_DATE).alias(name) for name in ("inserted_on", "changed_on")]
+    dated = [F.col(BATCH_DATE).alias(name) for name in ("inserted_on", "changed_on", "last_seen_on")]
     rows = union_all([stored, clean.select(*key, *attributes, *dated, "seq_no")])
+
+    whole_key, is_stored = Window.partitionBy(*key), F.isnull("seq_no")
+    last_seen = F.max("last_seen_on").over(whole_key)
+    is_up_to_date = F.max(F.when(~is_stored, F.col("last_seen_on"))).over(whole_key) == last_seen
+    span = {"inserted_on": F.min("inserted_on").over(whole_key), "last_seen_on": last_seen}
+    news = rows.withColumns({**span, "_counts": is_stored | is_up_to_date}).where("_counts")
     order = ["changed_on", "seq_no"]
-    news = _keep(rows, _not_before_stored(F.col("changed_on"), Window.partitionBy(*key).orderBy(*order)))
-    changes = changes_only(news, key, order, attributes)
-    changes = changes.withColumn("inserted_on", F.min("inserted_on").over(Window.partitionBy(*key)))
-    return last_per_key(changes, key, order).drop("seq_no")
+    return last_per_key(changes_only(news, key, order, attributes), key, order).drop("seq_no", "_counts")
 
 
 def merge_versions(

@@ -49,22 +49,21 @@ def scd2_late_snapshot(spark: SparkSession, data_dir: str, root: str | None = No
     dates = raw.batch_dates([DRIVERS])
     late = F.lit(dates[(len(dates) - 1) // 2] if dates else None)
     before = dimensions.load_dimensions(warehouse, raw, [DRIVERS], F.col(BATCH_DATE) != late)
-    from_then_on = raw.clean(DRIVERS).where(F.col(BATCH_DATE) >= late)
-    after = warehouse.publish(*dimensions.merge_versions(before, DRIVERS, from_then_on, repair=True))
+    after = dimensions.load_dimensions(warehouse, raw, [DRIVERS])
     return history.version_changes(before.read(*versions(DRIVERS)), after.read(*versions(DRIVERS)), DRIVERS)
 
 
 def scd1_insert_restaurants(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add unseen restaurants to their dimension and leave known ones untouched."""
     snapshot = dimensions.load_dimensions(Warehouse(spark, root), RawTables(spark, data_dir), [RESTAURANTS])
-    return snapshot.read(dimension(RESTAURANTS)).drop("changed_on")
+    return snapshot.read(dimension(RESTAURANTS)).drop("changed_on", "last_seen_on")
 
 
 def scd1_upsert_restaurants(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add unseen restaurants and overwrite known ones with their latest valid values."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    changes = dimensions.overwrite_members(warehouse.snapshot(), RESTAURANTS, raw.clean(RESTAURANTS))
-    return warehouse.publish(*changes).read(dimension(RESTAURANTS))
+    snapshot = dimensions.load_dimensions(warehouse, raw, [RESTAURANTS], overwrite=True)
+    return snapshot.read(dimension(RESTAURANTS)).drop("last_seen_on")
 
 
 def load_lookup_dimensions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

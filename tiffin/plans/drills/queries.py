@@ -18,14 +18,24 @@ from tiffin.jobs.integrity import audit
 from tiffin.jobs.retry import OrphanRetry
 from tiffin.marts import operations
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
-from tiffin.model.registry import DRIVERS, ENTITIES, ORDER_PARENTS, ORDERS, TICKETS, VERSIONED
+from tiffin.model.registry import (
+    CUSTOMERS,
+    DRIVERS,
+    ENTITIES,
+    ORDER_PARENTS,
+    ORDERS,
+    RESTAURANTS,
+    TICKETS,
+    VERSIONED,
+)
 from tiffin.model.tables import FACT_ORDERS
 from tiffin.operators.frames import union_all
+from tiffin.operators.ledger import distinct_dates
 from tiffin.session import run_together
-from tiffin.sources.delivery import Delivery, SnapshotFeed
+from tiffin.sources.delivery import NOT_FOUND, BatchFolders, Choice, Delivery, SnapshotFeed, all_of_them
 from tiffin.sources.raw import RawTables
-from tiffin.storage.warehouse import Progress, Warehouse
-from tiffin.streaming.intake import in_spans, watch_archive
+from tiffin.storage.warehouse import Progress, Snapshot, Warehouse
+from tiffin.streaming.intake import halves, in_steps, watch_archive
 
 
 class PlannedStop(RuntimeError):
@@ -39,10 +49,10 @@ class _FeedOutage:
     feed: SnapshotFeed
     unreachable: Source
 
-    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
-        return self.feed.batch_folders(sources)
+    def batch_folders(self, sources: Sequence[Source], choose: Choice = all_of_them) -> DataFrame:
+        return self.feed.batch_folders(sources, choose)
 
-    def open_batches(self, folders: DataFrame, sources: Sequence[Source]) -> Delivery:
+    def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
         delivery = self.feed.open_batches(folders, sources)
 
         def rows(source: Source) -> DataFrame:
@@ -53,6 +63,50 @@ class _FeedOutage:
         return replace(delivery, rows=rows)
 
 
+@dataclass(frozen=True)
+class _DelayedFiles:
+    """An archive that offers every date on which anything came, but lacks some sources' files of one day."""
+
+    raw: RawTables
+    delayed: Sequence[Source]
+    day: date | None
+
+    def batch_folders(self, sources: Sequence[Source], choose: Choice = all_of_them) -> DataFrame:
+        return choose(self.raw.all_batch_folders())
+
+    def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
+        delivery = self.raw.open_batches(folders, sources)
+
+        def rows(source: Source) -> DataFrame:
+            is_there = F.col(BATCH_DATE) != self.day if source in self.delayed else F.lit(True)
+            return delivery.rows(source).where(is_there)
+
+        return replace(delivery, rows=rows)
+
+
+def redo_incomplete_batches(
+    spark: SparkSession, data_dir: str, root: str | None = None, redo_date: date | None = None
+) -> DataFrame:
+    """Complete a date without its customers and restaurants, redo it once they have come, and report each file.
+
+    By default that is the middle date. The counts are of the dimension rows that start on each date.
+    """
+    raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
+    dates = distinct_dates(raw.all_batch_folders())
+    redo_date = redo_date or (dates[(len(dates) - 1) // 2] if dates else None)
+    DailyJob(warehouse, _DelayedFiles(raw, (CUSTOMERS, RESTAURANTS), redo_date)).run()
+    before = warehouse.snapshot()
+    DailyJob(warehouse, _DelayedFiles(raw, (), redo_date)).redo(redo_date)
+
+    def files(snapshot: Snapshot, moment: str) -> DataFrame:
+        started = (F.col("keys_added") + F.col("versions_closed")).alias(f"started_{moment}")
+        return operations.daily_files(snapshot).select(BATCH_DATE, "source", F.col("outcome").alias(moment), started)
+
+    state = F.when(F.col("after") == NOT_FOUND, NOT_FOUND).when(F.col("before") == NOT_FOUND, "LATE").otherwise("ON_TIME")
+    compared = files(before, "before").join(files(warehouse.snapshot(), "after"), [BATCH_DATE, "source"])
+    return compared.select(BATCH_DATE, "source", state.alias("file_state"), "started_before", "started_after")
+
+
 def daily_batch_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Let the second date fail between its customers and its drivers, restart, and count what is stored."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
@@ -77,7 +131,7 @@ def hourly_stream_restart(spark: SparkSession, data_dir: str, root: str | None =
 
     for load in (load_and_stop, job.load, job.load):
         try:
-            watch_archive(raw, [ORDERS], warehouse, in_spans(load, 2)).awaitTermination()
+            watch_archive(raw, [ORDERS], warehouse, in_steps(load, halves)).awaitTermination()
         except StreamingQueryException as error:
             if PlannedStop.__name__ not in str(error):
                 raise
@@ -123,7 +177,7 @@ def concurrent_batch_and_stream(spark: SparkSession, data_dir: str, root: str |
         DailyJob(warehouse, raw, ENTITIES).run()
         seen["after the daily run"] = warehouse.snapshot()
 
-    stream = watch_archive(raw, (ORDERS, TICKETS), warehouse, in_spans(load_hours, 2))
+    stream = watch_archive(raw, (ORDERS, TICKETS), warehouse, in_steps(load_hours, halves))
     run_together(spark, load_days, stream.awaitTermination)
     OrphanRetry(warehouse, dates[-1:]).run()
     seen["at rest"] = warehouse.snapshot()

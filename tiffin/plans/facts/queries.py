@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.jobs.amendments import amend_facts, net_restatements
 from tiffin.jobs.dimensions import extend_calendar, load_dimensions
 from tiffin.jobs.hourly import HourlyJob, Timing
 from tiffin.jobs.retry import OrphanRetry
@@ -151,6 +152,13 @@ def reload_quarantined_orders(spark: SparkSession, data_dir: str, root: str | No
     return operations.orders_added(before, warehouse.snapshot())
 
 
+def apply_amended_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give the facts the amounts and statuses of the copies that were sent later, and list what that restates."""
+    warehouse = Warehouse(spark, root)
+    _load(RawTables(spark, data_dir), warehouse, [ORDERS, TICKETS], Timing.ALL_AT_ONCE)
+    return net_restatements(amend_facts(warehouse))
+
+
 def warehouse_daily_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the schema, then report sales and support per day, city and segment from the stored tables alone."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)

@@ -5,16 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.jobs.incidents import file_incidents, ledger_incidents, raise_incidents
 from tiffin.jobs.quarantine import add_bad_files
 from tiffin.marts import landing as reports
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKETS
-from tiffin.model.tables import BAD_FILES
+from tiffin.model.tables import BAD_FILES, INCIDENTS
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.frames import spread_over_cores
 from tiffin.sources import landing
 from tiffin.sources.delivery import MISSING_COLUMNS
 from tiffin.sources.raw import RawTables
+from tiffin.storage.upserts import current_rows
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.discovery import folders_created_since, track_hour_folders
 from tiffin.streaming.queries import session_for_state
@@ -81,6 +83,13 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str, root: str | None =
     return warehouse.publish(change).read(BAD_FILES).drop("rejected_at")
 
 
+def operator_incidents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raise, once each, the sites' failed runs and batches, and their files that are unusable or never came."""
+    warehouse, ledger = Warehouse(spark, root), RawTables(spark, data_dir).site_ledger()
+    raise_incidents(warehouse, ledger_incidents(ledger), file_incidents(_triaged(spark, data_dir)))
+    return current_rows(warehouse, INCIDENTS)
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns the senders have dropped or added, how widely and since when."""
     return reports.schema_drift(_triaged(spark, data_dir))

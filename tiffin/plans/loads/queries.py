@@ -1,43 +1,50 @@
 """The daily and hourly jobs from start to end, each returning the report that it leaves behind."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tiffin.jobs.daily import DailyJob
 from tiffin.jobs.dimensions import load_dimensions
 from tiffin.jobs.hourly import HourlyJob, Timing
+from tiffin.jobs.incidents import DAILY_RUN, HOURLY_RUN
 from tiffin.jobs.runs import recorded_runs
+from tiffin.jobs.sites import site_job
 from tiffin.jobs.watch import Watch
-from tiffin.marts import landing, operations
+from tiffin.marts import galaxy, landing, operations
 from tiffin.model.registry import ENTITIES, HOURLY, ORDERS, SITE_DAILY, TICKETS
-from tiffin.model.tables import DAILY_LOG, HOURLY_LOG
-from tiffin.sources.landing import LandingBatches
+from tiffin.plans.landing.queries import WATCH_BEGAN
+from tiffin.session import materialize
+from tiffin.sources.delivery import OK
+from tiffin.sources.landing import LandingBatches, folders_made_before
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import BY_SITE, Warehouse
-from tiffin.streaming.intake import in_spans, watch_archive, watch_landing
+from tiffin.streaming.intake import in_steps, of_rows, watch_archive, watch_landing
 
 
 def daily_batch_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply all pending snapshots to the dimensions, the vault and the calendar; report each file."""
     warehouse = Warehouse(spark, root)
     DailyJob(warehouse, RawTables(spark, data_dir)).run()
-    return warehouse.read(DAILY_LOG).drop("outcome", "started_at")
+    return operations.daily_files(warehouse.snapshot()).where(F.col("outcome") == OK).drop("outcome")
 
 
 def hourly_stream_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the hour folders into the facts, the orphan stores and the quarantine; report each file."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
     load_dimensions(warehouse, raw, ENTITIES)
-    watch_archive(raw, HOURLY, warehouse, HourlyJob(warehouse).load).awaitTermination()
-    return warehouse.read(HOURLY_LOG).drop("outcome", "started_at")
+    watch_archive(raw, HOURLY, warehouse, in_steps(HourlyJob(warehouse).load)).awaitTermination()
+    return operations.hourly_files(warehouse.snapshot()).drop("outcome")
 
 
 def warehouse_watch_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run both jobs and the retries over the whole history, and tell when each order and ticket was loaded."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
     daily, hourly = DailyJob(warehouse, raw, ENTITIES, replay=True), HourlyJob(warehouse, Timing.AS_IT_HAPPENED)
-    Watch(daily, partial(watch_archive, raw, (ORDERS, TICKETS), warehouse, hourly.load)).catch_up()
+    Watch(daily, partial(watch_archive, raw, (ORDERS, TICKETS), warehouse, in_steps(hourly.load))).catch_up()
     return operations.fact_outcomes(warehouse.snapshot())
 
 
@@ -45,7 +52,7 @@ def ingest_batch_folders(spark: SparkSession, data_dir: str, root: str | None =
     """Load the sites' pending batch folders from their CSV and JSON files; report each expected file."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root, BY_SITE)
     DailyJob(warehouse, LandingBatches(raw.landing_files(), raw.site_ledger()), SITE_DAILY).run()
-    return warehouse.read(DAILY_LOG).drop("versions_closed", "started_at")
+    return operations.daily_files(warehouse.snapshot()).drop("versions_closed")
 
 
 def ingest_hour_folders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -53,19 +60,42 @@ def ingest_hour_folders(spark: SparkSession, data_dir: str, root: str | None = N
 
     The sites keep their own facts, but share the central customers, restaurants, drivers and agents.
     """
-    raw, sites = RawTables(spark, data_dir), Warehouse(spark, root, BY_SITE)
-    central = Warehouse(spark, f"{sites.root}/central")
-    load_dimensions(central, raw, ENTITIES)
-    job = HourlyJob(sites, dimensions=central, drop_repeats=False)
-    watch_landing(raw.landing_stream(), sites, job.load).awaitTermination()
-    return landing.hour_folder_totals(sites.read(HOURLY_LOG))
+    raw = RawTables(spark, data_dir)
+    job = site_job(raw, root)
+    watch_landing(raw.landing_stream(), job.warehouse, in_steps(job.load)).awaitTermination()
+    return landing.hour_folder_totals(operations.hourly_files(job.warehouse.snapshot()))
+
+
+def watch_and_load_new_hours(
+    spark: SparkSession, data_dir: str, root: str | None = None, since: datetime = WATCH_BEGAN
+) -> DataFrame:
+    """Load only the sites' hour folders that were made since the watch began, and list their facts as text."""
+    raw = RawTables(spark, data_dir)
+    job, older = site_job(raw, root), materialize(folders_made_before(raw.landing_files(), since))
+    watch_landing(raw.landing_stream(), job.warehouse, in_steps(job.load), older).awaitTermination()
+    timings = galaxy.timings(job.warehouse.snapshot())
+    return galaxy.as_text(timings, ["start_time", "end_time", "on_time"])
 
 
 def run_throughput_log(
-    spark: SparkSession, data_dir: str, root: str | None = None, hourly_runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    live_hours: int = 6,
+    hourly_budget_seconds: float = 300,
+    daily_budget_seconds: float = 3600,
 ) -> DataFrame:
-    """Run both jobs and report each run's wall time and rows per second, and whether it fell behind."""
+    """Run both jobs and report each run's wall time and rows per second, and whether it fell behind.
+
+    The older history is caught up as a backlog. The last snapshot and the last `live_hours` hour folders then get
+    a run each, as they do in production, which shows the pace on top of all that history.
+    """
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    load = in_spans(HourlyJob(warehouse).load, hourly_runs)
-    Watch(DailyJob(warehouse, raw, ENTITIES), partial(watch_archive, raw, HOURLY, warehouse, load)).catch_up()
-    return operations.throughput(warehouse.snapshot(), recorded_runs(warehouse))
+
+    def backlog_then_live(backlog: Sequence[tuple[datetime, int]]) -> list[datetime]:
+        return [*of_rows()(backlog), *(hour for hour, _ in backlog[max(len(backlog) - live_hours, 0) :])]
+
+    DailyJob(warehouse, raw, ENTITIES, keep_going=True).run(dates_per_pass=max(len(raw.batch_dates(ENTITIES)) - 1, 1))
+    watch_archive(raw, HOURLY, warehouse, in_steps(HourlyJob(warehouse).load, backlog_then_live)).awaitTermination()
+    budgets = {HOURLY_RUN: hourly_budget_seconds, DAILY_RUN: daily_budget_seconds}
+    return operations.throughput(warehouse.snapshot(), recorded_runs(warehouse), budgets)

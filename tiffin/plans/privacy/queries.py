@@ -1,23 +1,22 @@
 """Keeping personal data out of what analysts see."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.jobs import erasure
+from tiffin.jobs.daily import DailyJob
+from tiffin.jobs.hourly import HourlyJob
 from tiffin.jobs.staging import split_off_personal_data
-from tiffin.marts import people
+from tiffin.marts import galaxy, people
 from tiffin.model.fields import Source
-from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, TICKET_EVENTS
+from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ORDER_PARENTS, ORDERS, TICKET_EVENTS
+from tiffin.model.tables import VAULT
 from tiffin.operators.frames import union_all
-from tiffin.session import map_together
+from tiffin.session import map_together, materialize, scratch_folder
 from tiffin.sources.raw import RawTables
 from tiffin.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 SECRET_SETTING = "spark.tiffin.token.secret"
-_TRIAL_KEY = "for trials only"
 
 # The common name of each source's personal columns, in their order.
 _VAULT_COLUMNS = {
@@ -41,16 +40,43 @@ def load_pii_vault(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
+def vault_contact_list(
+    spark: SparkSession, data_dir: str, root: str | None = None, vault_dir: str | None = None
+) -> DataFrame:
+    """Load with the vault in a place of its own, then list from storage whom to contact about late deliveries.
+
+    A new warehouse gets its vault in `vault_dir`, by default in the folder `<root>-vault` beside it.
+    """
+    raw, root = RawTables(spark, data_dir), (root or scratch_folder(spark, "warehouse")).rstrip("/")
+    warehouse = Warehouse(spark, root)
+    if vault_dir or not warehouse.snapshot().version:
+        warehouse = Warehouse(spark, root, locations={VAULT: vault_dir or f"{root}-vault"})
+    DailyJob(warehouse, raw, ORDER_PARENTS).run()
+    HourlyJob(warehouse).load(raw.delivery([ORDERS]))
+    return galaxy.late_delivery_contacts(Warehouse(spark, root).snapshot())
+
+
+def purge_departed_pii(
+    spark: SparkSession, data_dir: str, root: str | None = None, absent_days: int = erasure.ABSENT_DAYS
+) -> DataFrame:
+    """Erase from the vault and the quarantine those who have left the snapshots, and account for every person."""
+    raw, warehouse, sources = RawTables(spark, data_dir), Warehouse(spark, root), list(_VAULT_COLUMNS)
+    DailyJob(warehouse, raw, sources).run()
+    everyone = materialize(union_all(erasure.departures(raw.rows(source), source, absent_days) for source in sources))
+    erasure.erase_people(warehouse, everyone.where("departed"), sources)
+    return erasure.holdings(warehouse.snapshot(), everyone, sources)
+
+
 def mask_customer_pii(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Publish customers without names, and with matchable tokens in place of their contact data.
 
-    The tokens depend on `secret`, or else on the session's SECRET_SETTING. With neither they are made
-    with a public key, which serves to try the plan out and protects nobody.
+    The tokens depend on `secret`, or else on the session's SECRET_SETTING. There is no default:
+    whoever knows the secret can find a phone number by trying them all.
     """
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
-        log.warning("%s is not set: anybody can recompute these tokens, so do not share them", SECRET_SETTING)
-    return people.masked_customers(RawTables(spark, data_dir).latest(CUSTOMERS), secret or _TRIAL_KEY)
+        raise ValueError(f"Pass a secret for the tokens, or set {SECRET_SETTING}")
+    return people.masked_customers(RawTables(spark, data_dir).latest(CUSTOMERS), secret)
 
 
 def mask_ticket_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,16 @@ def records(content: Column) -> Column:
     return F.when(text.rlike(rf"\A(?:{_RECORD}\r?\n)*+\z"), F.array_remove(found, ""))
 
 
+def is_record(text: Column) -> Column:
+    """Whether a text without its line end is one record with sound quoting."""
+    return ~text.contains('"') | text.rlike(rf"\A{_RECORD}\z")
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the beginning of a record stops inside a quoted field."""
+    return text.contains('"') & text.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
 def fields(record: Column) -> Column:
     """The fields of one record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,13 @@ FAILED_TO_READ = "FAILED_TO_READ"
 EMPTY_FILE = "EMPTY_FILE"
 MISSING_COLUMNS = "MISSING_COLUMNS"
 
+# Narrows a list of folders or files to those that are wanted, so that a reader can skip the others early.
+Choice = Callable[[DataFrame], DataFrame]
+
+
+def all_of_them(listing: DataFrame) -> DataFrame:
+    return listing
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -34,36 +41,35 @@ class Delivery:
         unusable: One row per file that is absent or was set aside: its folder, `source`, `outcome`
             and `rows_in`.
         bad_files: The files that were set aside, as rows for the file quarantine.
+        has_whole_files: False for rows that were picked out of their files, such as those released from the quarantine.
     """
 
     sources: Sequence[Source]
     rows: Callable[[Source], DataFrame]
     unusable: DataFrame | None = None
     bad_files: DataFrame | None = None
+    has_whole_files: bool = True
+
+    def on_date(self, run_date: date, hour: int | None = None) -> "Delivery":
+        """Only the hour folders of one date, or of one hour of it."""
+        start, length = start_of_day(F.lit(run_date)) + hours(hour or 0), hours(24 if hour is None else 1)
+        return self._where((F.col(FOLDER_HOUR) >= start) & (F.col(FOLDER_HOUR) < start + length))
 
-    def on_date(self, run_date: date) -> "Delivery":
-        """Only the hour folders of one date."""
-        midnight = start_of_day(F.lit(run_date))
-        return self._where((F.col(FOLDER_HOUR) >= midnight) & (F.col(FOLDER_HOUR) < midnight + hours(24)))
+    def between(self, first: datetime, last: datetime) -> "Delivery":
+        """Only the hour folders from the first to the last."""
+        return self._where(F.col(FOLDER_HOUR).between(time_literal(first), time_literal(last)))
 
-    def spans(self, count: int) -> Iterator["Delivery"]:
-        """The hour folders in `count` equal spans of time, oldest first."""
+    def rows_per_hour(self) -> list[tuple[datetime, int]]:
+        """The hours that have a folder, oldest first, with their rows. The calendar bounds the list."""
         parts = [*map(self.rows, self.sources), *([] if self.unusable is None else [self.unusable])]
         if not parts:
-            return
+            return []
         folders = union_all(part.select(FOLDER_HOUR) for part in parts)
-        first, last = folders.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
-        if first is None:
-            return
-        is_left = F.lit(True)
-        for spans_to_come in reversed(range(count)):
-            end = time_literal(last - (last - first) * spans_to_come / count)
-            yield self._where(is_left & (F.col(FOLDER_HOUR) <= end))
-            is_left = F.col(FOLDER_HOUR) > end
+        return sorted(map(tuple, folders.groupBy(FOLDER_HOUR).count().collect()))
 
     def _where(self, folders: Column) -> "Delivery":
         files = (None if each is None else each.where(folders) for each in (self.unusable, self.bad_files))
-        return Delivery(self.sources, lambda source: self.rows(source).where(folders), *files)
+        return Delivery(self.sources, lambda source: self.rows(source).where(folders), *files, self.has_whole_files)
 
 
 @dataclass(frozen=True)
@@ -90,8 +96,8 @@ class BatchFolders:
 class SnapshotFeed(Protocol):
     """Where the daily job finds its snapshots."""
 
-    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
-        """One row per folder on offer: its batch_date and, where there are several, its site."""
+    def batch_folders(self, sources: Sequence[Source], choose: Choice = all_of_them) -> DataFrame:
+        """One row per chosen folder on offer: its batch_date and, where there are several, its site."""
 
     def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
         """The files of the given folders."""

@@ -1,4 +1,4 @@
-"""A landing area that is a directory tree, read into the rows that `landing` works on."""
+"""A landing area that is a directory tree. Its files are read in splits, however large they are."""
 
 import re
 from collections.abc import Sequence
@@ -8,48 +8,134 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.model.fields import Source
+from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
+from tiffin.model.registry import HOURLY, SOURCES
 from tiffin.operators.frames import empty_frame, union_all
-from tiffin.sources.delivery import BatchFolders, Delivery
-from tiffin.sources.landing import FILES_SCHEMA, LandingBatches
-from tiffin.storage.files import Folder, new_files
+from tiffin.operators.joins import broadcast_if_small, lookup
+from tiffin.session import map_together, materialize
+from tiffin.sources import json_text, landing, splits
+from tiffin.sources.delivery import BatchFolders, Choice, Delivery, all_of_them
+from tiffin.storage.files import Folder, listed_files, literal_pattern, new_files
+
+_READERS = {"csv": (splits.csv_records, splits.csv_outlines), "json": (splits.json_records, splits.json_outlines)}
 
 
 @dataclass(frozen=True)
 class LandingDirectory:
-    """The files under `<root>/<site>/batch/<date>` and `<root>/<site>/stream/<date>/<hour>`."""
+    """The files under `<root>/<site>/batch/<date>` and `<root>/<site>/stream/<date>/<hour>`.
+
+    Attributes:
+        copied_bytes: A bad file of up to this size is copied into its row of the quarantine. The row of a
+            larger one has no content, and the file is to be found at its path.
+    """
 
     spark: SparkSession
     root: str
-
-    def files(self, *folders: str) -> DataFrame:
-        """The files directly in the folders that match these glob patterns, with paths relative to the root."""
-        root = Folder(self.spark, self.root)
-        present = [path for pattern in folders for path in root.matches(pattern)]
-        if not present:
-            return empty_frame(self.spark, FILES_SCHEMA)
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-        with_content = listing.select(
-            self._relative(F.col("path")),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        )
-        # Spark lists files of zero bytes but gives no row for them, and they must be reported as broken.
-        listed = self.spark.createDataFrame([(uri,) for uri in listing.inputFiles()], "uri string")
-        paths = listed.select(self._relative(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-        return union_all([with_content, paths.join(with_content, "path", "left_anti").withColumn("content", F.lit(""))])
+    copied_bytes: int = 64 << 20
 
     def arrivals(self, run_date: date | None = None) -> DataFrame:
         """A stream of the `path` and `modificationTime` of new files in the hour folders, or those of one date."""
         files = new_files(self.spark, f"{self.root.rstrip('/')}/*/stream/{run_date or '*'}/*")
         return files.select(self._relative(F.col("path")), "modificationTime")
 
-    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
-        return LandingBatches(self.files("*/batch/*")).batch_folders(sources)
+    def folders(self, pattern: str) -> list[str]:
+        """The folders that match a glob pattern, relative to the root."""
+        root = Folder(self.spark, self.root)
+        prefix = f"{root.uri().rstrip('/')}/"
+        return [uri.removeprefix(prefix) for uri in root.matches(pattern)]
+
+    def hour_folders(self, run_date: date, hour: int | None = None) -> list[str]:
+        return self.folders(f"*/stream/{run_date}/{'*' if hour is None else f'{hour:02d}'}")
+
+    def files(self, folders: Sequence[str]) -> DataFrame:
+        """The `path` and `modified_at` of the files in some folders. No file is opened."""
+        if not folders:
+            return empty_frame(self.spark, "path string, modified_at timestamp_ntz")
+        listing = self._scan(folders, "binaryFile")
+        times = listing.select(self._relative(F.col("path")), F.col("modificationTime").cast("timestamp_ntz"))
+        # Spark lists files of zero bytes but gives no row for them, and they must be reported as broken.
+        paths = listed_files(listing).select(self._relative(_unescaped(F.col("uri"))))
+        return paths.join(times.toDF("path", "modified_at"), "path", "left")
+
+    def open_hours(self, folders: Sequence[str], choose: Choice = all_of_them) -> Delivery:
+        """The files of some hour folders, or those that `choose` leaves of them."""
+        return self._open(folders, choose(landing.in_hour_folders(self.files(folders))), FOLDER_HOUR, SOURCES, HOURLY)
+
+    def batch_folders(self, sources: Sequence[Source], choose: Choice = all_of_them) -> DataFrame:
+        """Only the chosen folders are looked into, to see whether they hold a file."""
+
+        def folders_of(files: DataFrame) -> DataFrame:
+            return landing.in_batch_folders(files).select("site", BATCH_DATE).distinct()
+
+        any_files = "\0".join(f"{folder}/file" for folder in self.folders("*/batch/*"))
+        named = self.spark.range(1).select(F.explode(F.split(F.lit(any_files), "\0")).alias("path"))
+        return folders_of(self.files(_batch_paths(choose(folders_of(named)))))
 
     def open_batches(self, folders: BatchFolders, sources: Sequence[Source]) -> Delivery:
-        return LandingBatches(self.files(*(f"*/batch/{day}" for day in folders.dates))).open_batches(folders, sources)
+        paths = _batch_paths(folders.rows)
+        return self._open(paths, landing.in_batch_folders(self.files(paths)), BATCH_DATE, sources, sources)
+
+    def _open(
+        self, paths: Sequence[str], located: DataFrame, folder: str, sources: Sequence[Source], expected: Sequence[Source]
+    ) -> Delivery:
+        named = materialize(landing.with_source(located, sources))
+        present = {row.source for row in named.select("source").distinct().collect()}
+        names = {kind: [s.file_name for s in sources if s.name in present and s.file_format == kind] for kind in _READERS}
+        formats = [kind for kind in _READERS if names[kind]]
+
+        def read(kind: str) -> DataFrame:
+            return _READERS[kind][0](self._pieces(paths, names[kind], splits.SEPARATORS[kind]))
+
+        records = dict(zip(formats, map_together(self.spark, read, formats)))
+        outlines = [empty_frame(self.spark, "path string, columns array<string>, records bigint")]
+        outlines += [_READERS[kind][1](records[kind]) for kind in formats]
+        triaged = materialize(landing.classify(lookup(named, union_all(outlines), "path"), sources))
+
+        def rows(files: DataFrame, source: Source) -> DataFrame:
+            own = files.where(F.col("source") == source.name)
+            own = own.select("path", "site", folder, "records", landing.places_in(F.col("columns"), source))
+            found = lookup(records[source.file_format], broadcast_if_small(own), "path", "inner")
+            found = found.where("place BETWEEN 1 AND records").withColumnRenamed("place", "seq_no")
+            if source.file_format == "csv":
+                return landing.with_csv_values(found, F.col("record"), source)
+            return found.select("*", F.inline(json_text.objects(F.col("record"), source.columns)))
+
+        return landing.delivery_of(triaged, rows, self._bad_files(triaged), folder, sources, expected)
+
+    def _pieces(self, folders: Sequence[str], file_names: Sequence[str], separator: str) -> DataFrame:
+        text = self._scan(folders, "text", lineSep=separator, pathGlobFilter=f"{{{','.join(file_names)}}}")
+        return text.select(
+            self._relative(_unescaped(F.col("_metadata.file_path"))),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("split"),
+            "value",
+        )
+
+    def _bad_files(self, triaged: DataFrame) -> DataFrame:
+        """The folders that have a bad file are read once more, for its content."""
+        bad = triaged.where(landing.is_bad_file())
+        folders = [row[0] for row in bad.select(F.regexp_replace("path", r"/[^/]*\z", "")).distinct().collect()]
+        if not folders:
+            return landing.bad_files(bad.withColumn("content", F.lit("")))
+        files = self._scan(folders, "binaryFile")
+        fits, path = F.col("length") <= self.copied_bytes, self._relative(F.col("path"))
+        copies = files.where(fits).select(path, F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+        known = lookup(bad, union_all([copies, files.where(~fits).select(path, "length")]), "path")
+        return landing.bad_files(known.withColumn("content", F.when(F.isnull("length"), F.coalesce("content", F.lit("")))))
+
+    def _scan(self, folders: Sequence[str], file_format: str, **options: str) -> DataFrame:
+        paths = [literal_pattern(f"{self.root.rstrip('/')}/{folder}") for folder in folders]
+        return self.spark.read.load(paths, file_format, recursiveFileLookup=True, **options)
 
     def _relative(self, path: Column) -> Column:
         root = re.escape(Folder(self.spark, self.root).absolute_path().rstrip("/"))
         return F.regexp_replace(path, rf"\A[^/]*(?://[^/]*)?{root}/", "").alias("path")
+
+
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _batch_paths(folders: DataFrame) -> list[str]:
+    """One path for each folder that is to be loaded now, which Spark's readers need as a list."""
+    return [f"{site}/batch/{day}" for site, day in folders.select("site", BATCH_DATE).collect()]

@@ -28,6 +28,24 @@ def names_per_object(content: Column) -> Column:
     return F.transform(objects, lambda each: F.map_keys(each))
 
 
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a text that begins outside any string stops inside one."""
+    inside = r'"(?:[^"\\]++|\\.)*+'
+    return text.rlike(rf'(?s)\A(?:[^"]++|{inside}")*+{inside}\\?\z')
+
+
+def as_own_array(piece: Column, is_first: Column) -> Column:
+    """The text up to an object's closing brace, as a file with that object alone; null if it begins wrongly."""
+    opener = F.when(is_first, "[").otherwise(",")
+    text = F.ltrim(piece, F.lit(" \t\r\n"))
+    return F.when(text.startswith(opener), F.concat(F.lit("["), F.substr(text, F.lit(2)), F.lit("}]")))
+
+
+def ends_array(piece: Column, is_first: Column) -> Column:
+    """Whether the text after the last closing brace ends the array, or with no brace at all is an empty one."""
+    return F.when(is_first, piece).otherwise(F.concat(F.lit("["), piece)).rlike(rf"\A{_SPACE}\[{_SPACE}\]{_SPACE}\z")
+
+
 def objects(content: Column, names: Sequence[str]) -> Column:
     """The objects of a well-formed file, as structs of the given names.
 

@@ -4,14 +4,16 @@ Files are rows (path, modified_at, content), so thousands of them are classified
 Spark job, and a broken one is a row with a verdict rather than an exception.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.parsing import read_time, translated
-from tiffin.functions.times import date_of
+from tiffin.functions.times import date_of, time_literal
 from tiffin.model.fields import BATCH_DATE, FOLDER_HOUR, Source
 from tiffin.model.registry import HOURLY, SITE_SOURCES
 from tiffin.operators.frames import spread_over_cores
@@ -28,10 +30,13 @@ from tiffin.sources.delivery import (
     OK,
     SCHEMA_NOT_FOUND,
     BatchFolders,
+    Choice,
     Delivery,
+    all_of_them,
 )
 
 FILES_SCHEMA = "path string, modified_at timestamp_ntz, content string"
+HOUR_FOLDER = ("site", FOLDER_HOUR)
 
 # A folder is taken as finished once nothing has been written to it for this long.
 SETTLING_SECONDS = 3
@@ -68,19 +73,23 @@ def in_hour_folders(files: DataFrame) -> DataFrame:
     return with_folders(files).where(F.isnotnull(FOLDER_HOUR))
 
 
+def folders_made_before(files: DataFrame, moment: datetime) -> DataFrame:
+    """The site and hour of each hour folder that had a file before that moment."""
+    return in_hour_folders(files).where(F.col("modified_at") < time_literal(moment)).select(*HOUR_FOLDER).distinct()
+
+
 def source_name(sources: Sequence[Source] = SITE_SOURCES) -> Column:
     """The source that a file's name is registered for, null for any other name."""
     return translated("file_name", {source.file_name: source.name for source in sources})
 
 
-def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> DataFrame:
-    """Classify files that have been through `with_folders`, without extracting their values.
+def with_source(located: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    return located.withColumn("source", F.when(F.isnotnull("run_date"), source_name(sources)))
 
-    Adds `source`, the number of `records`, the `missing_columns` and `extra_columns` as arrays, and
-    `file_class`: the first of BAD_PATH, SCHEMA_NOT_FOUND, FAILED_TO_READ, EMPTY_FILE and
-    MISSING_COLUMNS that applies, else OK.
-    """
-    named = located.withColumn("source", F.when(F.isnotnull("run_date"), source_name(sources)))
+
+def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> DataFrame:
+    """Add to files that have been through `with_folders` their `source` and number of `records`, and `classify` them."""
+    named = with_source(located, sources)
 
     def content_if(file_format: str) -> Column:
         return F.when(F.isnotnull("source") & F.col("file_name").endswith(file_format), F.col("content"))
@@ -94,18 +103,25 @@ def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> Data
     ).withColumn("_header", csv_text.header(lines))
 
     def outline(columns: Column, records: Column) -> Column:
-        return F.struct(columns.alias("_columns"), records.cast("bigint").alias("records"))
+        return F.struct(columns.alias("columns"), records.cast("bigint").alias("records"))
 
     shape = F.when(csv_text.widest(lines) <= F.array_size(header), outline(header, F.array_size(lines) - 1))
     shape = shape.when(objects.isNotNull(), outline(F.array_distinct(F.flatten(objects)), F.size(objects)))
     # Passing the outline through a generator keeps later filters from parsing the file over again.
-    outlined = parsed.select(*named.columns, F.inline_outer(F.array(shape)))
+    return classify(parsed.select(*named.columns, F.inline_outer(F.array(shape))), sources).drop("columns")
 
+
+def classify(outlined: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """Judge files by their `source`, `columns` and `records`, the last two null if a file cannot be parsed.
+
+    Adds the `missing_columns` and `extra_columns` as arrays, and `file_class`: the first of BAD_PATH,
+    SCHEMA_NOT_FOUND, FAILED_TO_READ, EMPTY_FILE and MISSING_COLUMNS that applies, else OK.
+    """
     names = translated("file_name", {source.file_name: ",".join(source.required_columns) for source in sources})
     compared = outlined.withColumns(
         {
-            "missing_columns": F.array_except(F.split(names, ","), "_columns"),
-            "extra_columns": F.array_except("_columns", F.split(names, ",")),
+            "missing_columns": F.array_except(F.split(names, ","), "columns"),
+            "extra_columns": F.array_except("columns", F.split(names, ",")),
         }
     )
     file_class = (
@@ -116,7 +132,7 @@ def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> Data
         .when(F.size("missing_columns") > 0, MISSING_COLUMNS)
         .otherwise(OK)
     )
-    return compared.withColumn("file_class", file_class).drop("_columns")
+    return compared.withColumn("file_class", file_class)
 
 
 def read_records(triaged: DataFrame, source: Source) -> DataFrame:
@@ -129,19 +145,27 @@ def read_records(triaged: DataFrame, source: Source) -> DataFrame:
     if source.file_format == "json":
         objects = json_text.objects(F.col("content"), source.columns)
         records = files.select(*origin, F.posexplode(objects).alias("_index", "_record"))
-        values = ["_record.*"]
+        records = records.select("*", "_record.*")
     else:
         lines = F.col("_lines")
         files = files.withColumn("_lines", csv_text.records(F.col("content")))
-        places = F.array(*(F.array_position("_header", name) for name in source.columns)).cast("array<int>")
-        files = files.withColumn("_header", csv_text.header(lines)).withColumn("_places", places)
+        files = files.withColumn("_header", csv_text.header(lines)).select("*", places_in(F.col("_header"), source))
         body = F.posexplode(F.slice(lines, 2, F.size(lines))).alias("_index", "_record")
-        records = files.select(*origin, "_places", body)
-        records = records.withColumn("_fields", csv_text.fields(F.col("_record")))
-        fields = F.array(*(F.get("_fields", F.col("_places")[at] - 1) for at in range(len(source.columns))))
-        records = records.withColumn("_values", F.transform(fields, csv_text.value))
-        values = [F.col("_values")[at].alias(name) for at, name in enumerate(source.columns)]
-    return records.select(*origin, (F.col("_index") + 1).cast("bigint").alias("seq_no"), *values)
+        records = with_csv_values(files.select(*origin, "places", body), F.col("_record"), source)
+    return records.select(*origin, (F.col("_index") + 1).cast("bigint").alias("seq_no"), *source.columns)
+
+
+def places_in(header: Column, source: Source) -> Column:
+    """As `places`, where a CSV header has each of a source's columns, from 1; 0 if it lacks one."""
+    return F.array(*(F.array_position(header, name) for name in source.columns)).cast("array<int>").alias("places")
+
+
+def with_csv_values(records: DataFrame, record: Column, source: Source) -> DataFrame:
+    """Add a source's columns to CSV records that have the `places` of their file."""
+    fields = F.array(*(F.get("_fields", F.col("places")[at] - 1) for at in range(len(source.columns))))
+    split = records.withColumn("_fields", csv_text.fields(record))
+    split = split.withColumn("_values", F.transform(fields, csv_text.value))
+    return split.select(*records.columns, *(F.col("_values")[at].alias(name) for at, name in enumerate(source.columns)))
 
 
 def is_bad_file() -> Column:
@@ -173,20 +197,25 @@ def bad_files(triaged: DataFrame) -> DataFrame:
     )
 
 
-def _delivery(
-    located: DataFrame, folder: str, sources: Sequence[Source], expected: Sequence[Source]
+def absent_files(triaged: DataFrame, folder: str, expected: Sequence[Source]) -> DataFrame:
+    """The site, folder and `source` of each expected file that a folder lacks."""
+    lacking = F.array_except(F.lit([source.name for source in expected]), F.collect_set("source"))
+    folders = triaged.groupBy("site", folder).agg(lacking.alias("lacking"))
+    return folders.select("site", folder, F.explode("lacking").alias("source"))
+
+
+def delivery_of(
+    triaged: DataFrame,
+    read: Callable[[DataFrame, Source], DataFrame],
+    for_quarantine: DataFrame,
+    folder: str,
+    sources: Sequence[Source],
+    expected: Sequence[Source],
 ) -> Delivery:
-    """The files of some folders, in each of which the `expected` sources should have come."""
-    triaged = materialize(triage(located, sources))
+    """Classified files, in each folder of which the `expected` sources should have come. `read` gives their records."""
     usable = triaged.where(F.col("file_class") == OK)
     present = {row.source for row in usable.select("source").distinct().collect()}
-
-    lacking = F.array_except(F.lit([source.name for source in expected]), F.collect_set("source"))
-    absent = (
-        triaged.groupBy("site", folder)
-        .agg(lacking.alias("_lacking"))
-        .select("site", folder, F.explode("_lacking"), F.lit(NOT_FOUND), F.lit(0))
-    )
+    absent = absent_files(triaged, folder, expected).select("*", F.lit(NOT_FOUND), F.lit(0))
     set_aside = triaged.where(is_bad_file()).select(
         "site",
         folder,
@@ -195,11 +224,17 @@ def _delivery(
         F.coalesce("records", F.lit(0)).alias("rows_in"),
     )
 
+    @cache
     def rows(source: Source) -> DataFrame:
-        return materialize(read_records(usable, source).select("site", folder, "seq_no", *source.columns))
+        return materialize(read(usable, source).select("site", folder, "seq_no", *source.columns))
 
     usable_sources = [source for source in sources if source.name in present]
-    return Delivery(usable_sources, rows, set_aside.union(absent), bad_files(triaged))
+    return Delivery(usable_sources, rows, set_aside.union(absent), for_quarantine)
+
+
+def _delivery(located: DataFrame, folder: str, sources: Sequence[Source], expected: Sequence[Source]) -> Delivery:
+    triaged = materialize(triage(located, sources))
+    return delivery_of(triaged, read_records, bad_files(triaged), folder, sources, expected)
 
 
 def hour_delivery(files: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> Delivery:
@@ -218,8 +253,8 @@ class LandingBatches:
     files: DataFrame
     earlier_ledger: DataFrame | None = None
 
-    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
-        folders = in_batch_folders(self.files).select("site", BATCH_DATE).distinct()
+    def batch_folders(self, sources: Sequence[Source], choose: Choice = all_of_them) -> DataFrame:
+        folders = choose(in_batch_folders(self.files).select("site", BATCH_DATE).distinct())
         if self.earlier_ledger is None:
             return folders
         return pending_folders(folders, self.earlier_ledger, ["site"]).select(*folders.columns)

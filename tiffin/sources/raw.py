@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model.fields import BATCH_DATE, Source
-from tiffin.model.registry import CODE_LISTS, ORDER_PARENTS, source_named
+from tiffin.model.registry import CODE_LISTS, ORDER_PARENTS, SITE_DAILY, source_named
 from tiffin.operators.frames import union_all
 from tiffin.operators.ledger import distinct_dates
 from tiffin.operators.ordering import last_per_key
 from tiffin.operators.parents import key_history
 from tiffin.operators.rules import STRICT, RuleSet
 from tiffin.operators.validation import accepted_rows, clean_rows, validate
-from tiffin.sources.delivery import BatchFolders, Delivery
+from tiffin.sources.delivery import BatchFolders, Choice, Delivery, all_of_them
 from tiffin.sources.landing import FILES_SCHEMA
-from tiffin.storage.files import literal_pattern, new_files
+from tiffin.storage.files import file_stream, literal_pattern, new_files
 
 LOOKUPS_SCHEMA = (
     "seq_no bigint, batch_date date, list_name string, code_id bigint, code_name string, country string, "
@@ -73,11 +73,16 @@ class RawTables:
         """The `key_history` of each source in which an order needs a parent."""
         return {source: key_history(self.rows(source), source) for source in ORDER_PARENTS}
 
-    def batch_folders(self, sources: Sequence[Source]) -> DataFrame:
-        """One row for each batch_date on which any of these sources has rows."""
+    def batch_folders(self, sources: Sequence[Source], choose: Choice = all_of_them) -> DataFrame:
+        """One row for each chosen batch_date on which any of these sources has rows."""
         tables = [self.rows(source) for source in sources if source not in CODE_LISTS]
         if lists := [source for source in sources if source in CODE_LISTS]:
             tables.append(self._code_lists(lists))
+        return choose(union_all(rows.select(BATCH_DATE) for rows in tables).distinct())
+
+    def all_batch_folders(self) -> DataFrame:
+        """One row for each batch_date on which anything came, even just a code list that nobody knows."""
+        tables = [*map(self.rows, SITE_DAILY), self._read("raw_lookups", LOOKUPS_SCHEMA)]
         return union_all(rows.select(BATCH_DATE) for rows in tables).distinct()
 
     def batch_dates(self, sources: Sequence[Source]) -> list[date]:
@@ -118,7 +123,7 @@ class RawTables:
     def landing_stream(self) -> DataFrame:
         """The rows of `landing_files`, as they are added."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        return self.spark.readStream.schema(FILES_SCHEMA).parquet(f"{self.folder}/{{landing_files.parquet}}")
+        return file_stream(self.spark, f"{self.folder}/{{landing_files.parquet}}", "parquet", FILES_SCHEMA)
 
     def site_ledger(self) -> DataFrame:
         """Earlier attempts to load the sites' batch folders."""

@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The columns of Spark's binaryFile source, which a stream must be told.
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# A stream passes over files that are this much older than its newest. Spark's default is only a week.
-_OLDEST_NEW_FILE = "400d"
+# A stream passes over files that are this much older than its newest, by default a week. No file is as old as this.
+_ANY_AGE = f"{100_000 * 366}d"
 
 # HDFS refuses to rename onto an existing file. A local disk does not, so threads also take turns.
 _claiming = threading.Lock()
 
 
+def file_stream(spark: SparkSession, pattern: str, file_format: str, schema: str, **options: str) -> DataFrame:
+    """A stream of the files under a glob pattern. Each is read when it appears, whatever its modification time."""
+    return spark.readStream.load(pattern, file_format, schema, maxFileAge=_ANY_AGE, **options)
+
+
 def new_files(spark: SparkSession, pattern: str) -> DataFrame:
     """A stream of the `path` and `modificationTime` of the files that appear under a glob pattern."""
-    options = {"recursiveFileLookup": "true", "maxFileAge": _OLDEST_NEW_FILE}
-    return spark.readStream.load(pattern, "binaryFile", _LISTING_SCHEMA, **options).select("path", "modificationTime")
+    listing = file_stream(spark, pattern, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup="true")
+    return listing.select("path", "modificationTime")
 
 
 def literal_pattern(path: str) -> str:
@@ -27,11 +32,28 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """As `uri`, every file that a scan has listed, even one of zero bytes. The list stays in the JVM."""
+    spark = scan.sparkSession
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = spark._jsparkSession.createDataset(_java_list(spark, scan._jdf.inputFiles()), as_text)
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
+def _java_list(spark: SparkSession, array: JavaObject) -> JavaObject:
+    """Py4J passes an array only as its exact type, so it is first copied to one of objects."""
+    java = spark._jvm.java
+    objects = spark.sparkContext._gateway.new_array(java.lang.Object, len(array))
+    java.lang.System.arraycopy(array, 0, objects, 0, len(array))
+    return java.util.Arrays.asList(objects)
+
+
 class Folder:
     """A folder whose entries are created once, appear whole, and are never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -55,9 +77,18 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def matches(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, as paths that Spark's readers take literally."""
-        found = self._files.globStatus(self._entry(pattern)) or []
-        return [literal_pattern(entry.getPath().toString()) for entry in found]
+        """The URIs of the entries that match a glob pattern. They come from the JVM in one piece."""
+        found = self._files.globStatus(self._entry(pattern))
+        if not found:
+            return []
+        apache = self._spark._jvm.org.apache
+        paths = _java_list(self._spark, apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return apache.commons.lang3.StringUtils.join(paths.toArray(), "\0\0").split("\0\0")
+
+    def remove(self, name: str) -> None:
+        """Delete an entry, which the caller must have made itself."""
+        if not self._files.delete(self._entry(name), True):
+            raise OSError(f"Could not delete {name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))

@@ -1,40 +1,37 @@
 """An append-only log of Parquet files, which one stream writes and the next one follows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.frames import empty_frame
-from tiffin.session import map_together
-from tiffin.storage.files import Folder
+from tiffin.storage.files import Folder, file_stream, literal_pattern
 
 
 class Journal:
-    """Parquet files in `<root>/<entry>/<dataset>/`.
+    """Parquet files in `<root>/<entry>/rows/`.
 
     An entry is written out of sight and then renamed into place, so a reader sees all of its files or none.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self._spark, self._schema = spark, schema
         self._folder = Folder(spark, root)
 
-    def append(self, entry: str, datasets: Mapping[str, DataFrame]) -> None:
-        """Publish the datasets under a name. A name that is already there keeps what it has."""
-        if not datasets or self._folder.has(entry):
-            return
-        draft = self._folder.draft_name()
-        map_together(self._spark, lambda name: datasets[name].write.parquet(self._path(draft, name)), list(datasets))
-        self._folder.claim(draft, entry)
-
-    def read(self, dataset: str, schema: str, entry: str = "*") -> DataFrame:
-        """A dataset's rows from one entry, or from all."""
-        paths = self._folder.matches(f"{entry}/{dataset}")
-        return self._spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self._spark, schema)
-
-    def read_stream(self, dataset: str, schema: str, session: SparkSession) -> DataFrame:
-        """A dataset's rows as their entries appear, for a query that runs in the given session."""
-        return session.readStream.schema(schema).parquet(self._path("*", dataset))
-
-    def _path(self, entry: str, dataset: str) -> str:
-        return f"{self._folder.path}/{entry}/{dataset}"
+    def append(self, entry: str, rows: DataFrame) -> None:
+        """Publish the rows under a name. A name that is already there keeps what it has."""
+        if not self._folder.has(entry):
+            draft = self._folder.draft_name()
+            rows.write.parquet(f"{self._folder.path}/{draft}/rows")
+            self._folder.claim(draft, entry)
+
+    def read(self, entry: str = "*") -> DataFrame:
+        """The rows of one entry, or of all."""
+        if self._folder.last_match(f"{entry}/rows") is None:
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._pattern(entry))
+
+    def read_stream(self, session: SparkSession) -> DataFrame:
+        """The rows as their entries appear, for a query that runs in the given session."""
+        return file_stream(session, self._pattern("*"), "parquet", self._schema)
+
+    def _pattern(self, entry: str) -> str:
+        return f"{literal_pattern(self._folder.path)}/{entry}/rows"

@@ -11,26 +11,34 @@ from pyspark.sql import functions as F
 
 from tiffin.model.tables import Table
 from tiffin.operators.ordering import last_per_key
-from tiffin.storage.warehouse import Change, Warehouse
+from tiffin.storage.warehouse import Change, Progress, Warehouse
 
 FOLD_AFTER_UPDATES = 100
 
 
-def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, fold_after: int = FOLD_AFTER_UPDATES) -> None:
+def upsert(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    *along_with: Change,
+    progress: Progress | None = None,
+    fold_after: int = FOLD_AFTER_UPDATES,
+) -> None:
     """Insert the rows, one per key, or put them in place of the stored ones. Doing so twice is harmless."""
     stored, snapshot = _with_revision(table), warehouse.snapshot()
     revised = rows.withColumn("revision", F.lit(snapshot.version + 1)).select(*stored.columns)
     if len(snapshot.parts_of(stored)) < fold_after:
-        warehouse.publish(Change(stored, revised))
+        change = Change(stored, revised)
     else:
         folded = last_per_key(snapshot.read(stored).unionByName(revised), table.key, ["revision"])
-        warehouse.publish(snapshot.replacing(stored, folded))
+        change = snapshot.replacing(stored, folded)
+    warehouse.publish(change, *along_with, progress=progress)
 
 
-def current_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The table as its upserts have left it."""
+def current_rows(warehouse: Warehouse, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    """The table as its upserts have left it. A bucketed one can be narrowed; see `Snapshot.matching`."""
     stored, snapshot = _with_revision(table), warehouse.snapshot()
-    rows = snapshot.read(stored)
+    rows = snapshot.read(stored) if matching is None else snapshot.matching(stored, matching)
     if len(snapshot.parts_of(stored)) > 1:
         rows = last_per_key(rows, table.key, ["revision"])
     return rows.drop("revision")

@@ -3,21 +3,24 @@
 A load writes its rows as new Parquet folders, called parts, and then publishes one small numbered
 file that lists the parts of every table. Readers go by the newest list. A load that stops half-way
 is therefore never seen, and an order that moves from the orphan store to the facts is always in
-exactly one of them. Nothing is overwritten or deleted.
+exactly one of them. Nothing is overwritten, and nothing deleted but to erase personal data.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.model.tables import Table
 from tiffin.operators.frames import empty_frame, union_all
-from tiffin.session import map_together, scratch_folder
+from tiffin.operators.joins import lookup
+from tiffin.session import map_together, materialize, scratch_folder
+from tiffin.storage.buckets import KEY_HASH, BucketedFolder
 from tiffin.storage.files import Folder
 
 BY_SITE = ("site",)
@@ -37,6 +40,10 @@ class Progress(NamedTuple):
         """The progress of one step of the batch, where steps are published one by one."""
         return Progress(f"{self.stream}/{step}", self.batch_id)
 
+    def up_to(self, folder: datetime) -> "Progress":
+        """The progress within a batch that is loaded in the order of its folders."""
+        return Progress(f"{self.stream}/folders", (self.batch_id << 64) + (folder - datetime.min) // datetime.resolution)
+
 
 class Change(NamedTuple):
     """Rows to add to a table, in place of the listed parts. The new part's name starts with the label."""
@@ -64,6 +71,7 @@ class Snapshot:
     version: int = 0
     parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     def parts_of(self, table: Table) -> tuple[str, ...]:
         return tuple(self.parts.get(table.name, ()))
@@ -77,20 +85,39 @@ class Snapshot:
 
     def read(self, *tables: Table) -> DataFrame:
         """The rows of a table, or of several stacked by column name."""
-        return union_all(map(self._read, tables))
+        return union_all(self._read(table, self.parts_of(table)).drop("part") for table in tables)
+
+    def matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Narrow a bucketed table to the keys that occur in `rows`, plus any whose hash equals one of theirs.
+
+        Only the hashes of `rows` are shuffled, to the buckets, and each bucket is scanned past its share.
+        """
+        if self.is_empty(table):
+            return self.read(table)
+        folder = BucketedFolder(self.warehouse.spark, self.warehouse.location(table))
+        history = folder.read(table.schema_in(self.scope), self.parts_of(table))
+        wanted = rows.select(_key_hash(table, self.scope)).distinct().repartition(folder.buckets, KEY_HASH)
+        return history.join(wanted.hint("shuffle_hash"), KEY_HASH, "semi").drop(KEY_HASH)
 
     def replacing(self, table: Table, rows: DataFrame) -> Change:
         """A change that swaps this snapshot's rows for others. Rows appended since then stay."""
         return Change(table, rows, self.parts_of(table))
 
-    def _read(self, table: Table) -> DataFrame:
+    def exchanging(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> Change:
+        """A change that takes out the rows with these keys and adds others. Parts without such a key stay as they are."""
+        keys = materialize(keys)
+        holding = lookup(self._read(table, self.parts_of(table)), keys, keys.columns, "semi")
+        parts = tuple(row.part for row in holding.select("part").distinct().collect())
+        others = lookup(self._read(table, parts), keys, keys.columns, "anti").drop("part")
+        return Change(table, others if rows is None else others.union(rows.select(*others.columns)), parts)
+
+    def _read(self, table: Table, parts: Sequence[str]) -> DataFrame:
         spark, location = self.warehouse.spark, self.warehouse.location(table)
-        columns = table.columns_in(self.scope)
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        if self.is_empty(table):
+        schema = f"{table.schema_in(self.scope)}, part string"
+        if not parts:
             return empty_frame(spark, schema)
-        reader = spark.read.schema(f"{schema}, part string").option("basePath", location)
-        return reader.parquet(*(f"{location}/part={part}" for part in self.parts_of(table))).selectExpr(*columns)
+        rows = spark.read.schema(schema).option("basePath", location).parquet(*(f"{location}/part={p}" for p in parts))
+        return rows.selectExpr(*table.columns_in(self.scope), "part")
 
 
 class Warehouse:
@@ -101,7 +128,8 @@ class Warehouse:
         scope: Columns that every table gets in front of its own. With BY_SITE each site has its own
             members, facts and ledger, while all sites are loaded by the same Spark jobs. It is fixed by
             the first load, and need not be given again.
-        locations: Folders for areas that should not lie under the root, such as the vault.
+        locations: Folders for areas that should not lie under the root, such as the vault. They too are
+            fixed by the first load and remembered.
     """
 
     def __init__(
@@ -113,13 +141,17 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._locations = dict(locations or {})
+        self._written: set[str] = set()
+        self._superseded: set[tuple[Table, str]] = set()
         self._versions = Folder(spark, f"{self.root}/_versions")
+        given = {area: Folder(spark, path).uri() for area, path in (locations or {}).items()}
         newest = self._versions.last_match("*.json")
-        self._last_seen = self._snapshot_in(newest) if newest else Snapshot(self, scope or ())
-        self.scope = tuple(self._last_seen.scope)
+        self._last_seen = self._snapshot_in(newest) if newest else Snapshot(self, scope or (), locations=given)
+        self.scope, self._locations = tuple(self._last_seen.scope), self._last_seen.locations
         if scope is not None and tuple(scope) != self.scope:
             raise ValueError(f"The warehouse in {self.root} has the scope {self.scope}, not {tuple(scope)}")
+        if not given.items() <= self._locations.items():
+            raise ValueError(f"The warehouse in {self.root} has the locations {self._locations}, not {given}")
 
     def location(self, table: Table) -> str:
         area = self._locations.get(table.area, f"{self.root}/{table.area}")
@@ -158,9 +190,23 @@ class Warehouse:
                 parts[table.name] = [part for part in live if part not in replaces] + list(adds)
             reached = {**latest.progress, progress.stream: progress.batch_id} if progress else latest.progress
             state = {"scope": self.scope, "version": latest.version + 1, "parts": parts, "progress": reached}
+            state["locations"] = self._locations
             if self._versions.create_text(_version_file(state["version"]), json.dumps(state)):
+                self._superseded.update((table, part) for table, _, replaces in written for part in replaces)
                 return Snapshot(self, **state)
 
+    def discard_superseded(self, table: Table) -> list[str]:
+        """Delete the parts of a table that this very object wrote and then replaced.
+
+        Unlisted parts that it did not make, which are those of other runs, are returned as paths and left alone.
+        """
+        folder = Folder(self.spark, self.location(table))
+        for part in [part for owner, part in list(self._superseded) if owner == table and part in self._written]:
+            folder.remove(f"part={part}")
+            self._written.remove(part)
+        listed = self.snapshot().parts_of(table)
+        return [path for path in folder.matches("part=*") if path.rpartition("=")[2] not in listed]
+
     def _snapshot_in(self, version_file: str) -> Snapshot:
         return Snapshot(self, **json.loads(self._versions.read_text(version_file)))
 
@@ -168,12 +214,25 @@ class Warehouse:
         table, part, counted = change.table, f"{change.label}-{uuid.uuid4().hex}", Observation()
         columns = table.columns_in(self.scope)
         rows = change.rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()))
-        if table.partition_by:
-            # Few files per partition, while a partition that is too large for one task is split.
-            rows = rows.hint("rebalance", *table.partition_by)
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
-        writer.partitionBy(*table.partition_by).parquet(f"{self.location(table)}/part={part}")
-        return Written(table, (part,) if counted.get["rows"] else (), change.replaces)
+        if table.bucket_by:
+            folder = BucketedFolder(self.spark, self.location(table))
+            rows = rows.select("*", _key_hash(table, self.scope)).repartition(folder.buckets, KEY_HASH)
+            folder.write(rows.observe(counted, F.count("*").alias("rows")), part)
+        else:
+            if table.partition_by:
+                # Few files per partition, while a partition that is too large for one task is split.
+                rows = rows.hint("rebalance", *table.partition_by)
+            writer = rows.observe(counted, F.count("*").alias("rows")).write
+            writer.partitionBy(*table.partition_by).parquet(f"{self.location(table)}/part={part}")
+        if not counted.get["rows"]:
+            Folder(self.spark, self.location(table)).remove(f"part={part}")
+            return Written(table, (), change.replaces)
+        self._written.add(part)
+        return Written(table, (part,), change.replaces)
+
+
+def _key_hash(table: Table, scope: Sequence[str]) -> Column:
+    return F.xxhash64(*(scope if table.scoped else ()), table.bucket_by).alias(KEY_HASH)
 
 
 def _version_file(version: int) -> str:

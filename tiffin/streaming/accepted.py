@@ -1,25 +1,28 @@
 """The first stage of the monitors: from hour folders to a log in which every key appears once.
 
 Spark's streaming deduplication keeps an arbitrary copy within a micro-batch, whereas here the first
-clean one must win. So keys are settled batch by batch against the log, which later stages can then
-read as a plain append-only stream.
+clean one must win. So keys are settled batch by batch against a bucketed table. There is one log per source,
+which all monitors of a warehouse read as a plain append-only stream.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
-from tiffin.model.tables import MONITORS
+from tiffin.model.tables import COUNTED_KEYS, MONITORS
 from tiffin.operators.events import usable_events
-from tiffin.operators.repeats import named_by
 from tiffin.operators.validation import accepted_rows
 from tiffin.sources.delivery import Delivery
+from tiffin.sources.raw import RawTables
 from tiffin.storage.journal import Journal
-from tiffin.storage.warehouse import Progress, Warehouse
+from tiffin.storage.warehouse import Change, Progress, Warehouse
+from tiffin.streaming.intake import watch_archive
+from tiffin.streaming.queries import running_query
 
 
 @dataclass(frozen=True)
@@ -50,33 +53,25 @@ ACCEPTED_TICKETS = Selection(TICKETS, partial(accepted_rows, source=TICKETS), ("
 USABLE_EVENTS = Selection(TICKET_EVENTS, usable_events, ("ticket_id", "agent_id", "event_ts", "new_status"))
 
 
-class AcceptedLog:
-    """The rows that a monitor has counted so far, one entry per micro-batch."""
-
-    def __init__(self, warehouse: Warehouse, name: str, selections: Sequence[Selection], look_back_days: int | None):
-        self._entries = Journal(warehouse.spark, f"{warehouse.root}/{MONITORS}/{name}_accepted")
-        self._selections = selections
-        self._look_back_days = look_back_days
-
-    def append(self, delivery: Delivery, progress: Progress) -> str:
-        """Log the delivery's rows whose keys are new, and return the entry's name. A replay adds nothing."""
-        entry = f"{progress.batch_id:012d}"
-        datasets = {}
-        for selection in self._selections:
-            source = selection.source
-            if source in delivery.sources:
-                rows = delivery.rows(source)
-                new = selection.choose(rows)
-                if progress.batch_id > 0:
-                    known = named_by(self.read(selection), rows, [source.key], self._look_back_days)
-                    new = new.join(known, source.key, "left_anti")
-                datasets[source.name] = new.select(*selection.columns)
-        self._entries.append(entry, datasets)
-        return entry
-
-    def read(self, selection: Selection, entry: str = "*") -> DataFrame:
-        """The logged rows of one entry, or of all."""
-        return self._entries.read(selection.source.name, selection.schema, entry)
-
-    def read_stream(self, selection: Selection, session: SparkSession) -> DataFrame:
-        return self._entries.read_stream(selection.source.name, selection.schema, session)
+class AcceptedLog(Journal):
+    """The rows of one source that the monitors count, one entry per micro-batch."""
+
+    def __init__(self, warehouse: Warehouse, selection: Selection):
+        self._warehouse, self._selection = warehouse, selection
+        self._name = f"accepted_{selection.source.name}"
+        super().__init__(warehouse.spark, f"{warehouse.root}/{MONITORS}/{self._name}", selection.schema)
+
+    def follow(self, raw: RawTables, every: str | None) -> StreamingQuery:
+        """The stream that fills the log from the archive. It is started unless another monitor has it running."""
+        running = running_query(self._warehouse, self._name)
+        return running or watch_archive(raw, [self._selection.source], self._warehouse, self._add, self._name, every)
+
+    def _add(self, delivery: Delivery, progress: Progress) -> None:
+        """Log the delivery's rows whose keys are new, and then note those keys. A replay adds nothing."""
+        source, snapshot = self._selection.source, self._warehouse.snapshot()
+        if snapshot.has_reached(progress) or source not in delivery.sources:
+            return
+        entry, rows, keys = f"{progress.batch_id:012d}", delivery.rows(source), COUNTED_KEYS[source]
+        new = self._selection.choose(rows).join(snapshot.matching(keys, rows), source.key, "left_anti")
+        self.append(entry, new.select(*self._selection.columns))
+        self._warehouse.publish(Change(keys, self.read(entry)), progress=progress)

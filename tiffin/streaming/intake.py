@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import date, datetime
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,21 +14,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.times import utc_now
 from tiffin.jobs.quarantine import add_bad_files
-from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.model.fields import Source
 from tiffin.model.registry import SOURCES
 from tiffin.model.tables import HOURLY_LOG
 from tiffin.operators.frames import spread_over_cores
+from tiffin.operators.joins import lookup
 from tiffin.sources import landing
-from tiffin.sources.delivery import FAILED_TO_READ, NOT_FOUND, Delivery
+from tiffin.sources.delivery import FAILED_TO_READ, OK, Delivery
 from tiffin.sources.directory import LandingDirectory
 from tiffin.sources.raw import RawTables, source_of_file
-from tiffin.storage.files import literal_pattern
 from tiffin.storage.warehouse import Progress, Warehouse
 from tiffin.streaming.queries import start_query
 
 log = logging.getLogger(__name__)
 
 Consumer = Callable[[Delivery, Progress], None]
+# Given the hours of a backlog and their rows: the hours at which a new step begins.
+Steps = Callable[[Sequence[tuple[datetime, int]]], Iterable[datetime]]
+
+ROWS_PER_STEP = 200_000_000
 
 
 def watch_archive(
@@ -49,27 +54,41 @@ def watch_archive(
     def handle(listing: DataFrame, progress: Progress) -> None:
         # These are the paths that the file source has just logged, one per new file.
         paths = sorted(row.path for row in listing.collect())
-        try:
-            consume(raw.delivery_of_files(paths), progress)
-        except (PySparkException, Py4JJavaError):
-            broken = _unreadable(raw, paths)
-            if not broken:
-                raise
-            _set_aside(warehouse, broken)
-            consume(raw.delivery_of_files(sorted(set(paths) - set(broken))), progress)
+        around_broken_files(raw, raw.delivery_of_files(paths), warehouse, lambda files: consume(files, progress))
 
     return start_query(raw.arrivals(sources), warehouse, name, handle, every)
 
 
+def around_broken_files(
+    raw: RawTables, delivery: Delivery, warehouse: Warehouse, load: Callable[[Delivery], None]
+) -> None:
+    """Load files of the archive. If some cannot be read, note those in the quarantine and load the others."""
+    try:
+        load(delivery)
+    except (PySparkException, Py4JJavaError):
+        paths = sorted(unquote(uri) for source in delivery.sources for uri in delivery.rows(source).inputFiles())
+        broken = _unreadable(raw, paths)
+        if not broken:
+            raise
+        _set_aside(warehouse, broken)
+        load(raw.delivery_of_files(sorted(set(paths) - set(broken))))
+
+
 def watch_landing(
-    files: DataFrame, warehouse: Warehouse, consume: Consumer, name: str = "hourly", every: str | None = None
+    files: DataFrame,
+    warehouse: Warehouse,
+    consume: Consumer,
+    ignored_folders: DataFrame | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Feed the hour folders in a stream of rows that hold whole CSV and JSON files to `consume`."""
 
     def handle(new_files: DataFrame, progress: Progress) -> None:
+        if ignored_folders is not None:
+            new_files = lookup(landing.in_hour_folders(new_files), ignored_folders, landing.HOUR_FOLDER, "anti")
         consume(landing.hour_delivery(spread_over_cores(new_files)), progress)
 
-    return start_query(files, warehouse, name, handle, every)
+    return start_query(files, warehouse, "hourly", handle, every)
 
 
 def watch_directory(
@@ -77,14 +96,23 @@ def watch_directory(
     warehouse: Warehouse,
     consume: Consumer,
     run_date: date | None = None,
+    since: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Feed the hour folders that appear in a landing directory, or those of one date, to the hourly job.
 
-    A new file announces its folder. Once that has had time to settle, all its files that the hourly log
-    does not have yet are read, which includes those that were still empty when it was listed.
+    A new file announces its folder. Once that has had time to settle, all its files are read that the hourly log
+    does not have as loaded, which includes those that were empty or broken before. With `since`, a folder
+    that had a file before that moment is left alone, also when it gains more.
     """
 
+    def still_to_load(files: DataFrame) -> DataFrame:
+        if since is not None:
+            files = lookup(files, landing.folders_made_before(files, since), landing.HOUR_FOLDER, "anti")
+        loaded = warehouse.read(HOURLY_LOG).where(F.col("outcome") == OK)
+        named = files.withColumn("source", landing.source_name(SOURCES))
+        return named.join(loaded, [*landing.HOUR_FOLDER, "source"], "anti")
+
     def handle(listing: DataFrame, progress: Progress) -> None:
         by_folder = listing.groupBy(F.substring_index("path", "/", 4))
         written_at = dict(by_folder.agg(F.max(F.unix_millis("modificationTime")) / 1000).collect())
@@ -92,12 +120,7 @@ def watch_directory(
             return
         age = max(time.time() - max(written_at.values()), 0)
         time.sleep(max(landing.SETTLING_SECONDS - age, 0))
-        files = landing.in_hour_folders(directory.files(*map(literal_pattern, written_at)))
-        logged = warehouse.read(HOURLY_LOG).where(F.col("outcome") != NOT_FOUND)
-        unseen = files.withColumn("source", landing.source_name(SOURCES)).join(
-            logged, ["site", FOLDER_HOUR, "source"], "left_anti"
-        )
-        consume(landing.hour_delivery(unseen, SOURCES), progress)
+        consume(directory.open_hours(list(written_at), still_to_load), progress)
 
     return start_query(directory.arrivals(run_date), warehouse, stream_name(run_date), handle, every)
 
@@ -112,14 +135,38 @@ def on_date(consume: Consumer, run_date: date) -> Consumer:
     return lambda delivery, progress: consume(delivery.on_date(run_date), progress)
 
 
-def in_spans(consume: Consumer, count: int) -> Consumer:
-    """Hand each delivery on in `count` spans of folders, oldest first, so that a stop loses less of a backlog."""
+def of_rows(most_rows: int = ROWS_PER_STEP) -> Steps:
+    """Steps of as many whole hours as have `most_rows` together, and at least one."""
+
+    def starts(backlog: Sequence[tuple[datetime, int]]) -> Iterator[datetime]:
+        taken = 0
+        for hour, rows in backlog:
+            taken += rows
+            if taken > most_rows:
+                yield hour
+                taken = rows
+
+    return starts
+
 
-    def consume_spans(delivery: Delivery, progress: Progress) -> None:
-        for number, span in enumerate(delivery.spans(count), 1):
-            consume(span, progress.of(f"{number}-of-{count}"))
+def halves(backlog: Sequence[tuple[datetime, int]]) -> list[datetime]:
+    return [backlog[len(backlog) // 2][0]]
 
-    return consume_spans
+
+def in_steps(consume: Consumer, steps: Steps = of_rows()) -> Consumer:
+    """Hand a backlog on in steps of whole folders, oldest first, so that a failure loses one step's work at most."""
+
+    def consume_steps(delivery: Delivery, progress: Progress) -> None:
+        if not (backlog := delivery.rows_per_hour()):
+            return
+        hours, starts = [hour for hour, _ in backlog], set(steps(backlog))
+        first = hours[0]
+        for last, following in zip(hours, [*hours[1:], None]):
+            if following is None or following in starts:
+                consume(delivery.between(first, last), progress.up_to(last))
+                first = following
+
+    return consume_steps
 
 
 def _unreadable(raw: RawTables, paths: Sequence[str]) -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.functions.times import hours, start_of_hour, time_literal, whole_hours, whole_minutes
 from tiffin.marts import alerts, lifecycle
 from tiffin.model import tables
-from tiffin.model.fields import FOLDER_HOUR, Source
+from tiffin.model.fields import FOLDER_HOUR
 from tiffin.model.registry import ORDERS, TICKETS
 from tiffin.operators.events import resolution_clocks
 from tiffin.operators.frames import union_all
@@ -29,7 +29,7 @@ from tiffin.storage.upserts import current_rows, upsert
 from tiffin.storage.warehouse import Progress, Warehouse
 from tiffin.streaming.accepted import ACCEPTED_ORDERS, ACCEPTED_TICKETS, USABLE_EVENTS, AcceptedLog, Selection
 from tiffin.streaming.intake import watch_archive
-from tiffin.streaming.queries import keep_table_updated, session_for_state
+from tiffin.streaming.queries import keep_table_updated, session_for_state, start_query
 
 # A ticket and its order belong together if their folders are at most this far apart.
 MATCH_HOURS = 24
@@ -39,7 +39,6 @@ class Monitor(ABC):
     """Watches the archive for new hour folders and keeps `table` up to date."""
 
     table: tables.Table
-    sources: Sequence[Source]
 
     def __init__(self, warehouse: Warehouse, raw: RawTables):
         self.warehouse = warehouse
@@ -47,8 +46,11 @@ class Monitor(ABC):
 
     def catch_up(self) -> None:
         """Handle everything that has arrived, then stop."""
+        running = {query.runId for query in self.warehouse.spark.streams.active}
         for query in self._stages(every=None):
-            query.awaitTermination()
+            # A log that another monitor keeps filling is only waited for.
+            wait = query.processAllAvailable if query.runId in running else query.awaitTermination
+            wait()
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep running, and look for new folders at an interval such as "1 minute"."""
@@ -58,24 +60,27 @@ class Monitor(ABC):
         """The monitor's table as it stands."""
         return current_rows(self.warehouse, self.table)
 
-    def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
-        name = f"{self.table.name}_intake"
-        yield watch_archive(self.raw, self.sources, self.warehouse, self._consume, name, every)
-
     @abstractmethod
-    def _consume(self, delivery: Delivery, progress: Progress) -> None:
-        """Handle one micro-batch. It may be handed over again after a stop."""
+    def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
+        """Start the monitor's queries, each after those that feed it."""
 
 
 class CountingMonitor(Monitor):
-    """A monitor for which every key counts once: in all history, or else within `look_back_days`."""
+    """A monitor for which every key counts once in all history. It follows the shared logs of its `selections`."""
 
     selections: Sequence[Selection]
 
-    def __init__(self, warehouse: Warehouse, raw: RawTables, look_back_days: int | None = None):
+    def __init__(self, warehouse: Warehouse, raw: RawTables):
         super().__init__(warehouse, raw)
-        self.sources = [selection.source for selection in self.selections]
-        self.accepted = AcceptedLog(warehouse, self.table.name, self.selections, look_back_days)
+        self.logs = [AcceptedLog(warehouse, selection) for selection in self.selections]
+
+    def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
+        yield from [log.follow(self.raw, every) for log in self.logs]
+        yield self._count(every)
+
+    @abstractmethod
+    def _count(self, every: str | None) -> StreamingQuery:
+        """Start the query that takes the logs to the table."""
 
 
 class AggregatingMonitor(CountingMonitor):
@@ -86,14 +91,26 @@ class AggregatingMonitor(CountingMonitor):
     def aggregate(rows: DataFrame) -> DataFrame:
         """The rows of `table`, grouped by its key."""
 
-    def _consume(self, delivery: Delivery, progress: Progress) -> None:
-        self.accepted.append(delivery, progress)
+    def _count(self, every: str | None) -> StreamingQuery:
+        (log,) = self.logs
+        totals = self.aggregate(log.read_stream(session_for_state(self.warehouse.spark)))
+        return keep_table_updated(totals, self.warehouse, self.table, every)
 
-    def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
-        yield from super()._stages(every)
-        (selection,) = self.selections
-        totals = self.aggregate(self.accepted.read_stream(selection, session_for_state(self.warehouse.spark)))
-        yield keep_table_updated(totals, self.warehouse, self.table, every)
+
+class MergingMonitor(CountingMonitor):
+    """A monitor with a row per ticket. Its table is its only state, and each micro-batch is merged into that."""
+
+    @abstractmethod
+    def _merge(self, new: DataFrame, progress: Progress) -> None:
+        """Update the table with newly accepted rows, and publish the progress along with it."""
+
+    def _count(self, every: str | None) -> StreamingQuery:
+        def handle(new: DataFrame, progress: Progress) -> None:
+            if not self.warehouse.snapshot().has_reached(progress):
+                self._merge(new, progress)
+
+        accepted = union_all(log.read_stream(self.warehouse.spark) for log in self.logs)
+        return start_query(accepted, self.warehouse, self.table.name, handle, every)
 
 
 class HourlyRevenue(AggregatingMonitor):
@@ -115,15 +132,21 @@ class DeliveryAlerts(AggregatingMonitor):
         return super().result().where("is_raised").drop("is_raised")
 
 
-class TicketStatuses(AggregatingMonitor):
+class TicketStatuses(MergingMonitor):
     """Each ticket's current status."""
 
     table = tables.TICKET_STATUSES
     selections = (USABLE_EVENTS,)
-    aggregate = staticmethod(lifecycle.current_statuses)
+
+    def _merge(self, new: DataFrame, progress: Progress) -> None:
+        earlier = current_rows(self.warehouse, self.table, matching=new)
+        upsert(self.warehouse, self.table, lifecycle.current_statuses(new, earlier), progress=progress)
+
+    def result(self) -> DataFrame:
+        return super().result().drop(FOLDER_HOUR, "seq_no")
 
 
-class OrderMatches(CountingMonitor):
+class OrderMatches(MergingMonitor):
     """Each ticket with its order, whichever of the two comes first.
 
     A stream-to-stream join would hold back a waiting ticket until its time is up, and keep all tickets
@@ -133,20 +156,19 @@ class OrderMatches(CountingMonitor):
     table = tables.ORDER_MATCHES
     selections = (ACCEPTED_ORDERS, ACCEPTED_TICKETS)
 
-    def _consume(self, delivery: Delivery, progress: Progress) -> None:
-        entry = self.accepted.append(delivery, progress)
-        new = union_all(self.accepted.read(each, entry).select(FOLDER_HOUR) for each in self.selections)
+    def _merge(self, new: DataFrame, progress: Progress) -> None:
         first, last = new.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
         if first is None:
             return
 
-        def within(selection: Selection, margin: int) -> DataFrame:
+        def within(log: AcceptedLog, margin: int) -> DataFrame:
             near = F.col(FOLDER_HOUR).between(time_literal(first) - hours(margin), time_literal(last) + hours(margin))
-            return self.accepted.read(selection).where(near)
+            return log.read().where(near)
 
         # Only tickets near the new folders can change, and only orders near those can be theirs.
-        matches = _match(within(ACCEPTED_TICKETS, MATCH_HOURS), within(ACCEPTED_ORDERS, 2 * MATCH_HOURS))
-        upsert(self.warehouse, self.table, matches)
+        orders, tickets = self.logs
+        matches = _match(within(tickets, MATCH_HOURS), within(orders, 2 * MATCH_HOURS))
+        upsert(self.warehouse, self.table, matches, progress=progress)
 
 
 def _match(tickets: DataFrame, orders: DataFrame) -> DataFrame:
@@ -164,20 +186,22 @@ def _match(tickets: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-class OverdueTickets(CountingMonitor):
+class OverdueTickets(MergingMonitor):
     """Openings and reopenings that were not resolved in time. Time is that of the latest event seen."""
 
     table = tables.RESOLUTION_CLOCKS
     selections = (USABLE_EVENTS,)
 
-    def _consume(self, delivery: Delivery, progress: Progress) -> None:
-        entry = self.accepted.append(delivery, progress)
+    def _merge(self, new: DataFrame, progress: Progress) -> None:
         # A late event can stop any clock of its ticket, so the touched tickets are timed afresh.
-        stories = named_by(self.accepted.read(USABLE_EVENTS), self.accepted.read(USABLE_EVENTS, entry), ["ticket_id"])
-        upsert(self.warehouse, self.table, resolution_clocks(stories))
+        stories = materialize(named_by(self.logs[0].read(), new, ["ticket_id"]))
+        snapshot = self.warehouse.snapshot()
+        latest = snapshot.read(tables.LATEST_EVENT).union(new.select("event_ts")).agg(F.max("event_ts").alias("event_ts"))
+        now = snapshot.replacing(tables.LATEST_EVENT, latest)
+        upsert(self.warehouse, self.table, resolution_clocks(stories), now, progress=progress)
 
     def result(self) -> DataFrame:
-        now = self.accepted.read(USABLE_EVENTS).agg(F.max("event_ts")).scalar()
+        now = self.warehouse.read(tables.LATEST_EVENT).scalar()
         return super().result().where(F.coalesce("stopped_at", now) > F.col("due_at"))
 
 
@@ -185,7 +209,9 @@ class QualityAlerts(Monitor):
     """Hours in which a source sent nothing, or far more bad rows than usual."""
 
     table = tables.QUALITY_ALERTS
-    sources = (ORDERS, TICKETS)
+
+    def _stages(self, every: str | None) -> Iterator[StreamingQuery]:
+        yield watch_archive(self.raw, (ORDERS, TICKETS), self.warehouse, self._consume, self.table.name, every)
 
     def _consume(self, delivery: Delivery, progress: Progress) -> None:
         snapshot = self.warehouse.snapshot()

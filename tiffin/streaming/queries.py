@@ -9,24 +9,31 @@ from tiffin.model.tables import Table
 from tiffin.storage.upserts import upsert
 from tiffin.storage.warehouse import Progress, Warehouse
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS_SETTING = "spark.tiffin.state.partitions"
 
 
 def session_for_state(spark: SparkSession) -> SparkSession:
-    """A session like this one, from which to read a stream that will keep state.
+    """The session from which to read a stream that will keep state.
 
-    State keeps the partitions that it starts with, and each costs a file in every micro-batch. So it
-    gets at most one per core, rather than the number that suits the largest batch job.
+    State keeps the partitions that it starts with, and each costs a file in every micro-batch. It gets the
+    session's shuffle partitions, unless STATE_PARTITIONS_SETTING names a number of its own.
     """
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, None)
+    if partitions is None:
+        return spark
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
-    partitions = min(int(spark.conf.get(_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
-    session.conf.set(_PARTITIONS_SETTING, partitions)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 
+def running_query(warehouse: Warehouse, name: str) -> StreamingQuery | None:
+    """The query that `start_query` has started under that name in this session, if it is still running."""
+    return next((each for each in warehouse.spark.streams.active if each.name == warehouse.stream_checkpoint(name)), None)
+
+
 def start_query(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -45,6 +52,7 @@ def start_query(
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, batch_id: handle(batch, Progress(name, batch_id)))
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
+        .queryName(warehouse.stream_checkpoint(name))
         .trigger(**trigger)
         .start()
     )
