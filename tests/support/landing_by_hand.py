@@ -263,7 +263,8 @@ def ingest_hour_folders(data_dir: str):
 
 
 def watch_and_load_new_hours(data_dir: str):
-    older = (File(*row) for row in sql_rows(data_dir, "SELECT path, '' FROM landing_files WHERE modified_at < '2026-01-29'"))
+    paths = sql_rows(data_dir, "SELECT path FROM landing_files WHERE modified_at < '2026-01-29'")
+    older = [File(path, "") for (path,) in paths]
     for site, folder_hour, _, orders, tickets in _loaded_hours(data_dir, {(f.site, f.folder_hour) for f in older}):
         for source, rows, times in (
             ("order", orders, ("order_created_at", "delivered_at")),
@@ -277,8 +278,8 @@ def watch_and_load_new_hours(data_dir: str):
 
 
 def operator_incidents(data_dir: str):
-    entries = sql_rows(data_dir, "SELECT site, batch_date::TIMESTAMP, seq_no, status, reason FROM batch_ledger ORDER BY 3")
-    last = {(site, midnight): seq_no for site, midnight, seq_no, *_ in entries}
+    entries = sql_rows(data_dir, "SELECT site, batch_date::TIMESTAMP, seq_no, status, reason FROM batch_ledger")
+    last = {(site, midnight): seq_no for site, midnight, seq_no, *_ in sorted(entries)}
     for site, midnight, seq_no, status, reason in entries:
         if status == "failed":
             kind = "BATCH_FAILED" if seq_no == last[site, midnight] else "RUN_FAILED"

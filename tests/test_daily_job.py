@@ -98,8 +98,8 @@ def test_a_late_date_gives_what_the_right_order_gives(spark, archive, raw, tmp_p
     late, in_order = (Warehouse(spark, str(tmp_path / name)) for name in ("late", "in_order"))
 
     def deliver(number):
-        restaurants = every_course("restaurants", "restaurant_id", "restaurant_name", number, ("A", "B"))
-        archive.add(restaurants=restaurants, drivers=every_course("drivers", "driver_id", "shift", number, ("am", "pm")))
+        archive.add(restaurants=every_course("restaurants", "restaurant_id", "restaurant_name", number, ("A", "B")))
+        archive.add(drivers=every_course("drivers", "driver_id", "shift", number, ("am", "pm")))
 
     def load(warehouse):
         if whole_job:
@@ -166,7 +166,7 @@ def test_a_late_folder_at_one_site_neither_reads_nor_rewrites_another(spark, arc
 
 
 @pytest.mark.parametrize("same_run", [True, False])
-def test_erased_people_are_in_no_file_but_those_that_are_reported(spark, archive, raw, warehouse, monkeypatch, same_run):
+def test_erased_people_are_in_no_file_but_those_reported(spark, archive, raw, warehouse, monkeypatch, same_run):
     frame = type(spark.range(0))
     checkpoint, checkpointed = frame.checkpoint, set()
     monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpointed.update(rows.columns) or checkpoint(rows))

@@ -78,7 +78,8 @@ def test_files_on_disk_get_the_same_verdicts_wherever_they_are_split(spark, tmp_
         "csv": (",x", ",x," + ",".join(source.columns)),
         "json": ("{}", json.dumps(VALID["orders"] | {"order_id": "}a}"})),
     }[source.file_format]
-    contents = [*damaged_copies(intact, splinters, 120), f"{intact}}}", f"\ufeff{intact}", " [ ] ", f'{intact}"\n\n,"\n']
+    contents = damaged_copies(intact, splinters, 120)
+    contents += [f"{intact}}}", f"\ufeff{intact}", " [ ] ", f'{intact}"\n\n,"\n']
     delivery, files = from_disk(spark, tmp_path, file_name, [text.replace(marker, completed) for text in contents], 64)
 
     refused = delivery.unusable.where(F.col("source") == source.name).select("site", "outcome", "rows_in")

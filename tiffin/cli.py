@@ -72,7 +72,9 @@ def _rerun_hours(options: Options) -> None:
         job.rerun(directory.open_hours(directory.hour_folders(*when)))
     else:
         raw = RawTables(spark, options.archive)
-        intake.around_broken_files(raw, raw.delivery(HOURLY), job.warehouse, lambda files: job.rerun(files.on_date(*when)))
+        intake.around_broken_files(
+            raw, raw.delivery(HOURLY), job.warehouse, lambda readable: job.rerun(readable.on_date(*when))
+        )
 
 
 def _arguments_for(plan: Plan, options: Options) -> dict[str, object]:

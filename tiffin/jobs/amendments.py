@@ -61,7 +61,8 @@ def _amendments(snapshot: Snapshot, source: Source) -> list[Change]:
 
     facts = named_by(snapshot.read(table), copies, key)
     facts = facts.withColumns({f"{name}_before": F.col(stored) for name, (_, stored) in columns.items()})
-    changed = materialize(_where_different(lookup(facts, copies, key, "inner", F.col("amended_in") > F.col(FOLDER_HOUR))))
+    sent_later = F.col("amended_in") > F.col(FOLDER_HOUR)
+    changed = materialize(_where_different(lookup(facts, copies, key, "inner", sent_later)))
     if changed.isEmpty():
         return []
     amended = changed.withColumns({stored: F.col(f"{name}_after") for name, (_, stored) in columns.items()})

@@ -135,7 +135,8 @@ def vault_people(
     next_key = (_largest(snapshot, "pii_sk", table) or 0) + 1
     changes = [Change(table, filled(number_rows(scd.unseen_members(stored, rows, key), place, "pii_sk", next_key)))]
     if repair_from:
-        earlier = materialize(scd.earlier_members(stored.where(F.col("stored_on") > repair_from), rows, key, "stored_on"))
+        newer = stored.where(F.col("stored_on") > repair_from)
+        earlier = materialize(scd.earlier_members(newer, rows, key, "stored_on"))
         changes.append(snapshot.exchanging(table, earlier.select("pii_sk"), filled(earlier)))
     return changes
 

@@ -24,8 +24,8 @@ def departures(rows: DataFrame, source: Source, absent_days: int = ABSENT_DAYS)
     That is so once the source has gone on for `absent_days` without them.
     """
     newest = rows.agg(F.max(BATCH_DATE)).scalar()
-    people = rows.dropna(subset=source.key).groupBy(F.lit(source.name).alias("source"), F.col(source.key).alias("person_id"))
-    seen = people.agg(F.max(BATCH_DATE).alias("last_seen_date"))
+    people = rows.groupBy(F.lit(source.name).alias("source"), F.col(source.key).alias("person_id"))
+    seen = people.agg(F.max(BATCH_DATE).alias("last_seen_date")).dropna(subset="person_id")
     return seen.withColumn("departed", F.datediff(newest, "last_seen_date") >= absent_days)
 
 

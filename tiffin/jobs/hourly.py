@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import date_in_effect
 from tiffin.jobs.incidents import HOURLY_RUN
 from tiffin.jobs.quarantine import add_bad_files, add_bad_rows, rejected_rows, with_payload
-from tiffin.jobs.retry import OrphanRetry, promote
+from tiffin.jobs.retry import OrphanRetry, promotion
 from tiffin.jobs.routing import Parents, attach_order, route_orders, route_tickets
 from tiffin.jobs.runs import recorded_run
 from tiffin.model.fields import FOLDER_HOUR, Source
@@ -19,6 +19,7 @@ from tiffin.model.registry import ORDERS, TICKETS
 from tiffin.model.tables import FACT_TABLES, HOURLY_LOG, LEDGER, ORPHAN_TABLES, ORPHAN_TICKETS, SEEN_KEYS, Table
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.facts import is_orphan, order_facts, ticket_facts
+from tiffin.operators.frames import union_all
 from tiffin.operators.ledger import complete_dates
 from tiffin.operators.repeats import REPEATED, reject_repeats
 from tiffin.operators.rules import STRICT, RuleSet
@@ -97,12 +98,22 @@ class HourlyJob:
             self._make_up_for_retries(TICKETS)
 
     def rerun(self, delivery: Delivery) -> None:
-        """Load folders again after a file was corrected, then the parked tickets that only lacked its orders."""
+        """Load folders again after a file was corrected, then the parked tickets that only lacked its orders.
+
+        The stores and the log end as if the file had been right from the start.
+        """
         self.load(delivery)
         snapshot = self.warehouse.snapshot()
-        if not snapshot.is_empty(ORPHAN_TICKETS):
-            parked = snapshot.read(ORPHAN_TICKETS).withColumn("promoted_on", F.lit(None).cast("date"))
-            promote(snapshot, TICKETS, self._route(snapshot, TICKETS, parked))
+        if snapshot.is_empty(ORPHAN_TICKETS):
+            return
+        parked = snapshot.read(ORPHAN_TICKETS).withColumn("promoted_on", F.lit(None).cast("date"))
+        routed = materialize(self._route(snapshot, TICKETS, parked))
+        if (freed := routed.where(~is_orphan())).isEmpty():
+            return
+        moved = freed.groupBy(*snapshot.scope, FOLDER_HOUR, F.lit(TICKETS.name).alias("source")).count()
+        counts = {"rows_loaded": F.col("count"), "rows_parked": -F.col("count"), "is_whole_file": F.lit(False)}
+        entries = union_all([snapshot.read(HOURLY_LOG).limit(0), moved.withColumns(counts)])
+        self.warehouse.publish(*promotion(snapshot, TICKETS, routed), Change(HOURLY_LOG, entries))
 
     def _screen(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
         """Validate a source's rows and, if it is one that is stored, tell new keys from known ones of any age."""

@@ -18,15 +18,14 @@ from tiffin.session import materialize
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse
 
 
-def promote(snapshot: Snapshot, source: Source, routed: DataFrame, *not_retried: DataFrame) -> None:
-    """Given a snapshot's parked rows, routed afresh: move those that are no orphans any more to the facts."""
-    routed = materialize(routed)
+def promotion(snapshot: Snapshot, source: Source, routed: DataFrame, *not_retried: DataFrame) -> list[Change]:
+    """Given a snapshot's parked rows, routed afresh: the changes that move those with parents to the facts."""
     promoted = routed.where(~is_orphan()).withColumn("row_timestamp", time_literal(utc_now()))
     remaining = union_all([routed.where(is_orphan()), *not_retried])
     changes = [Change(FACT_TABLES[source], promoted), snapshot.replacing(ORPHAN_TABLES[source], remaining)]
     if source == ORDERS:
         changes.append(Change(SEEN_ORDERS, promoted.withColumn("is_loaded", F.lit(True))))
-    snapshot.warehouse.publish(*changes)
+    return changes
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,8 @@ class OrphanRetry:
         parked = snapshot.read(orphans)
         is_due = F.col(FOLDER_HOUR) < batch_time(self._last_batch) if self.replay else F.lit(True)
         route = self._route_orders if source == ORDERS else self._route_tickets
-        promote(snapshot, source, route(parked.where(is_due), snapshot), parked.where(~is_due))
+        routed = materialize(route(parked.where(is_due), snapshot))
+        self.warehouse.publish(*promotion(snapshot, source, routed, parked.where(~is_due)))
 
     @property
     def _last_batch(self) -> Column:

@@ -102,7 +102,8 @@ def redo_incomplete_batches(
         started = (F.col("keys_added") + F.col("versions_closed")).alias(f"started_{moment}")
         return operations.daily_files(snapshot).select(BATCH_DATE, "source", F.col("outcome").alias(moment), started)
 
-    state = F.when(F.col("after") == NOT_FOUND, NOT_FOUND).when(F.col("before") == NOT_FOUND, "LATE").otherwise("ON_TIME")
+    came = F.when(F.col("before") == NOT_FOUND, "LATE").otherwise("ON_TIME")
+    state = F.when(F.col("after") == NOT_FOUND, NOT_FOUND).otherwise(came)
     compared = files(before, "before").join(files(warehouse.snapshot(), "after"), [BATCH_DATE, "source"])
     return compared.select(BATCH_DATE, "source", state.alias("file_state"), "started_before", "started_after")
 

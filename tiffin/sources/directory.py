@@ -17,8 +17,6 @@ from tiffin.sources import json_text, landing, splits
 from tiffin.sources.delivery import BatchFolders, Choice, Delivery, all_of_them
 from tiffin.storage.files import Folder, listed_files, literal_pattern, new_files
 
-_READERS = {"csv": (splits.csv_records, splits.csv_outlines), "json": (splits.json_records, splits.json_outlines)}
-
 
 @dataclass(frozen=True)
 class LandingDirectory:
@@ -76,19 +74,25 @@ class LandingDirectory:
         return self._open(paths, landing.in_batch_folders(self.files(paths)), BATCH_DATE, sources, sources)
 
     def _open(
-        self, paths: Sequence[str], located: DataFrame, folder: str, sources: Sequence[Source], expected: Sequence[Source]
+        self,
+        paths: Sequence[str],
+        located: DataFrame,
+        folder: str,
+        sources: Sequence[Source],
+        expected: Sequence[Source],
     ) -> Delivery:
         named = materialize(landing.with_source(located, sources))
         present = {row.source for row in named.select("source").distinct().collect()}
-        names = {kind: [s.file_name for s in sources if s.name in present and s.file_format == kind] for kind in _READERS}
-        formats = [kind for kind in _READERS if names[kind]]
+        came = [source for source in sources if source.name in present]
+        formats = sorted({source.file_format for source in came})
 
         def read(kind: str) -> DataFrame:
-            return _READERS[kind][0](self._pieces(paths, names[kind], splits.SEPARATORS[kind]))
+            names = [source.file_name for source in came if source.file_format == kind]
+            return splits.FORMATS[kind].records(self._pieces(paths, names, splits.FORMATS[kind].separator))
 
         records = dict(zip(formats, map_together(self.spark, read, formats)))
         outlines = [empty_frame(self.spark, "path string, columns array<string>, records bigint")]
-        outlines += [_READERS[kind][1](records[kind]) for kind in formats]
+        outlines += [splits.FORMATS[kind].outlines(records[kind]) for kind in formats]
         triaged = materialize(landing.classify(lookup(named, union_all(outlines), "path"), sources))
 
         def rows(files: DataFrame, source: Source) -> DataFrame:
@@ -121,7 +125,8 @@ class LandingDirectory:
         fits, path = F.col("length") <= self.copied_bytes, self._relative(F.col("path"))
         copies = files.where(fits).select(path, F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
         known = lookup(bad, union_all([copies, files.where(~fits).select(path, "length")]), "path")
-        return landing.bad_files(known.withColumn("content", F.when(F.isnull("length"), F.coalesce("content", F.lit("")))))
+        content = F.when(F.isnull("length"), F.coalesce("content", F.lit("")))
+        return landing.bad_files(known.withColumn("content", content))
 
     def _scan(self, folders: Sequence[str], file_format: str, **options: str) -> DataFrame:
         paths = [literal_pattern(f"{self.root.rstrip('/')}/{folder}") for folder in folders]

@@ -88,7 +88,7 @@ def with_source(located: DataFrame, sources: Sequence[Source]) -> DataFrame:
 
 
 def triage(located: DataFrame, sources: Sequence[Source] = SITE_SOURCES) -> DataFrame:
-    """Add to files that have been through `with_folders` their `source` and number of `records`, and `classify` them."""
+    """Add to files from `with_folders` their `source` and number of `records`, and `classify` them."""
     named = with_source(located, sources)
 
     def content_if(file_format: str) -> Column:

@@ -7,6 +7,7 @@ streamed through a sort, in which its pieces are put together again. The grammar
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,12 +16,18 @@ from tiffin.operators.joins import broadcast_if_small, lookup
 from tiffin.session import materialize
 from tiffin.sources import csv_text, json_text
 
-SEPARATORS = {"csv": "\n", "json": "}"}
+
+class Format(NamedTuple):
+    """Where files are cut, how their pieces become records, and how those tell what a file holds."""
+
+    separator: str
+    records: Callable[[DataFrame], DataFrame]
+    outlines: Callable[[DataFrame], DataFrame]
 
 
 def csv_records(pieces: DataFrame) -> DataFrame:
     """Per `path`, the text of each `record` and its `place`, where the header is 0. Empty lines are skipped."""
-    records = _records(pieces, SEPARATORS["csv"], csv_text.ends_in_quotes, skipped=("", "\r"))
+    records = _records(pieces, FORMATS["csv"].separator, csv_text.ends_in_quotes, skipped=("", "\r"))
     return records.withColumn("record", F.regexp_replace("text", r"\r\z", "")).drop("text")
 
 
@@ -38,7 +45,7 @@ def csv_outlines(records: DataFrame) -> DataFrame:
 
 def json_records(pieces: DataFrame) -> DataFrame:
     """Per `path` and `place` from 1, each object as a `record` that is an array by itself; then the array's end."""
-    records = _records(pieces, SEPARATORS["json"], json_text.ends_in_quotes)
+    records = _records(pieces, FORMATS["json"].separator, json_text.ends_in_quotes)
     text, is_first = F.col("text"), F.col("place") == 0
     parts = {
         "record": json_text.as_own_array(text, is_first),
@@ -62,6 +69,9 @@ def json_outlines(records: DataFrame) -> DataFrame:
     return files.where("is_closed AND is_whole AND records = pieces - 1").select("path", "columns", "records")
 
 
+FORMATS = {"csv": Format("\n", csv_records, csv_outlines), "json": Format("}", json_records, json_outlines)}
+
+
 def _records(
     pieces: DataFrame, separator: str, ends_in_quotes: Callable[[Column], Column], skipped: tuple[str, ...] = ()
 ) -> DataFrame:

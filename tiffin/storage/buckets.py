@@ -33,8 +33,8 @@ class BucketedFolder:
         self.buckets = int(self._folder.read_text(_COUNT_FILE))
 
     def write(self, rows: DataFrame, part: str) -> None:
-        name = f"tiffin_{uuid.uuid4().hex}"
-        rows.write.bucketBy(self.buckets, KEY_HASH).saveAsTable(name, "parquet", path=f"{self._folder.uri()}/part={part}")
+        name, path = f"tiffin_{uuid.uuid4().hex}", f"{self._folder.uri()}/part={part}"
+        rows.write.bucketBy(self.buckets, KEY_HASH).saveAsTable(name, "parquet", path=path)
         self._spark.sql(f"DROP TABLE {name}")
 
     def read(self, schema: str, parts: Sequence[str]) -> DataFrame:

@@ -42,7 +42,8 @@ class Progress(NamedTuple):
 
     def up_to(self, folder: datetime) -> "Progress":
         """The progress within a batch that is loaded in the order of its folders."""
-        return Progress(f"{self.stream}/folders", (self.batch_id << 64) + (folder - datetime.min) // datetime.resolution)
+        microseconds = (folder - datetime.min) // datetime.resolution
+        return Progress(f"{self.stream}/folders", (self.batch_id << 64) + microseconds)
 
 
 class Change(NamedTuple):
@@ -104,7 +105,7 @@ class Snapshot:
         return Change(table, rows, self.parts_of(table))
 
     def exchanging(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> Change:
-        """A change that takes out the rows with these keys and adds others. Parts without such a key stay as they are."""
+        """A change that takes out the rows with these keys and adds others. Parts without such a key stay."""
         keys = materialize(keys)
         holding = lookup(self._read(table, self.parts_of(table)), keys, keys.columns, "semi")
         parts = tuple(row.part for row in holding.select("part").distinct().collect())

@@ -196,8 +196,8 @@ class OverdueTickets(MergingMonitor):
         # A late event can stop any clock of its ticket, so the touched tickets are timed afresh.
         stories = materialize(named_by(self.logs[0].read(), new, ["ticket_id"]))
         snapshot = self.warehouse.snapshot()
-        latest = snapshot.read(tables.LATEST_EVENT).union(new.select("event_ts")).agg(F.max("event_ts").alias("event_ts"))
-        now = snapshot.replacing(tables.LATEST_EVENT, latest)
+        times = snapshot.read(tables.LATEST_EVENT).union(new.select("event_ts"))
+        now = snapshot.replacing(tables.LATEST_EVENT, times.agg(F.max("event_ts").alias("event_ts")))
         upsert(self.warehouse, self.table, resolution_clocks(stories), now, progress=progress)
 
     def result(self) -> DataFrame:

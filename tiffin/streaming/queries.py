@@ -31,7 +31,7 @@ def session_for_state(spark: SparkSession) -> SparkSession:
 
 def running_query(warehouse: Warehouse, name: str) -> StreamingQuery | None:
     """The query that `start_query` has started under that name in this session, if it is still running."""
-    return next((each for each in warehouse.spark.streams.active if each.name == warehouse.stream_checkpoint(name)), None)
+    return {query.name: query for query in warehouse.spark.streams.active}.get(warehouse.stream_checkpoint(name))
 
 
 def start_query(
