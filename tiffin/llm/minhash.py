@@ -8,7 +8,7 @@ least value at shift k is coordinate k. The shifts of one member are neighbours
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tiffin.llm.arrays import as_lists, offsets_of, owners_of, split_words
+from tiffin.llm.tasks import PerWorker
 
 _POSITION_BITS = 22
 _SHINGLES_PER_STEP = 4096
@@ -56,18 +57,20 @@ class MinHash:
             sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
         return sets
 
-    def signature(self, shingles: np.ndarray) -> np.ndarray:
-        scramble, shifts = _permutations(self.seed, self.bands * self.rows)
-        positions = scramble[shingles % len(scramble)]
-        least = np.full(shifts.shape[1], len(scramble), np.uint32)
-        for first in range(0, len(positions), _SHINGLES_PER_STEP):
-            least = np.minimum(least, shifts[positions[first : first + _SHINGLES_PER_STEP]].min(axis=0))
-        return least
+    def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
+        """One row of coordinates per set."""
+        scramble, shifts = PerWorker(partial(_permutations, self.seed, self.bands * self.rows), key=self).get()
+        signatures = np.full((len(sets), shifts.shape[1]), len(scramble), np.uint32)
+        for least, shingles in zip(signatures, sets):
+            positions = scramble[shingles % len(scramble)]
+            for first in range(0, len(positions), _SHINGLES_PER_STEP):
+                np.minimum(least, shifts[positions[first : first + _SHINGLES_PER_STEP]].min(axis=0), out=least)
+        return signatures
 
     def summarise(self, texts: pa.Array) -> pa.StructArray:
         """Per text, the size and a 128-bit digest of its set, and a key for each band of its signature."""
         sets = self.shingle_sets(texts)
-        signatures = np.stack([self.signature(shingles) for shingles in sets]).astype(np.uint64)
+        signatures = self.signatures(sets).astype(np.uint64)
         keys = ((signatures + 1) * self._odd_factors(self.bands * self.rows)).reshape(-1, self.rows).sum(axis=1)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -123,7 +126,6 @@ class MinHash:
         return np.random.PCG64(self.seed).random_raw(count) | np.uint64(1)
 
 
-@lru_cache(maxsize=1)
 def _permutations(seed: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view of the second in which row p has its values at p under each shift."""
     random = np.random.RandomState(seed)

@@ -5,7 +5,7 @@ import io
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -24,14 +24,21 @@ State = TypeVar("State")
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
-_worker_states: dict[str, object] = {}
+_worker_states: dict[Hashable, object] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package. One that was itself loaded from an archive is there already."""
+    """Let the executors import this package. One that was itself loaded from an archive is there already.
+
+    Unless the user has chosen a size, Arrow batches are also limited to about a slice. Spark's default is far
+    larger, and the JVM and the worker each keep the buffers of the largest batch that they have seen.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 15 // 16)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
@@ -82,10 +89,10 @@ def computed(
 
 
 class PerWorker(Generic[State]):
-    """Something costly that a Python worker builds once, and keeps between the tasks of one job."""
+    """Something costly that a Python worker builds once, and keeps between tasks until it needs another such thing."""
 
-    def __init__(self, build: Callable[[], State]):
-        self._key = uuid.uuid4().hex
+    def __init__(self, build: Callable[[], State], key: Hashable = None):
+        self._key = key or uuid.uuid4().hex
         self._build = build
 
     def get(self) -> State:
@@ -93,4 +100,7 @@ class PerWorker(Generic[State]):
             _worker_states.clear()
             gc.collect()
             _worker_states[self._key] = self._build()
+        # The allocators hold on to what earlier slices and jobs have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         return _worker_states[self._key]
