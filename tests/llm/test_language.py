@@ -32,11 +32,9 @@ def model():
 def test_held_out_documents_get_their_language(spark, on_every_corpus):
     def check(folder):
         documents, rows = read_documents(folder), queries.predicted_languages(spark, folder).collect()
-        assert_same_rows(
-            [(row.doc_id, row.held_out, row.lang_pred != "und") for row in rows],
-            [(row["doc_id"], is_held_out(row["doc_id"]), any(map(str.isalpha, row["text"] or ""))) for row in documents],
-        )
-        assert all(0 <= row.score <= 1 for row in rows)
+        lettered = [(row["doc_id"], any(map(str.isalpha, row["text"] or ""))) for row in documents]
+        assert_same_rows([(row.doc_id, row.lang_pred != "und") for row in rows], lettered)
+        assert all(0 <= row.score <= 1 and row.held_out == is_held_out(row.doc_id) for row in rows)
         truth = {row["doc_id"]: row["lang"] for row in documents if row["lang"] and row["n_chars"] > 100}
         right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
         assert sum(right) >= 0.97 * len(right)

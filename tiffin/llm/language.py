@@ -29,6 +29,7 @@ from tiffin.operators.ordering import top_per_key
 UNDETERMINED = "und"
 MIN_SCORE = 0.6
 
+_VERDICT = "struct<lang_pred string, score double, accepted boolean>"
 _LONGEST_SUBWORD = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 2 << 20
@@ -68,12 +69,14 @@ class LanguageModel:
 
     def mean_logits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the logits of its mean embedding and the number of its subwords."""
-        per_word = np.zeros((len(self.languages) + 1, len(words.distinct)))
+        size = len(words.distinct)
+        subwords, evidence = np.zeros(size), np.zeros((len(self.languages), size))
         for hashes, owners in _subwords(words.distinct, self.hash_bits):
-            for sums, evidence in zip(per_word, [*self.evidence, None]):
-                sums += np.bincount(owners, None if evidence is None else evidence[hashes], len(sums))
-        texts = owners_of(words.offsets)
-        *sums, lengths = (np.bincount(texts, sums[words.codes], len(words.offsets) - 1) for sums in per_word)
+            subwords += np.bincount(owners, minlength=size)
+            for per_word, per_subword in zip(evidence, self.evidence):
+                per_word += np.bincount(owners, per_subword[hashes], size)
+        texts, count = owners_of(words.offsets), len(words.offsets) - 1
+        lengths, *sums = (np.bincount(texts, per_word[words.codes], count) for per_word in (subwords, *evidence))
         return np.transpose(sums / np.maximum(lengths, 1)), lengths
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -95,9 +98,8 @@ def identify(text: Column, model: LanguageModel | None, min_score: float = MIN_S
     A null text, one without a letter, and any text without a model, is `und` with a score of 0 and not accepted.
     Of languages that tie, the first by name wins. Each row is judged by its text alone.
     """
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     if model is None:
-        return unknown
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(False)).cast(_VERDICT)
 
     def verdicts(texts: pa.Array) -> pa.StructArray:
         language, score = model.predict(texts).flatten()
@@ -110,7 +112,7 @@ def identify(text: Column, model: LanguageModel | None, min_score: float = MIN_S
         return pa.record_batch(columns).to_struct_array()
 
     lettered = F.when(_has_letter(text), text)
-    return computed(verdicts, lettered, "lang_pred string, score double, accepted boolean", _SLICE_BYTES)
+    return computed(verdicts, lettered, _VERDICT, _SLICE_BYTES)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, min_score: float = MIN_SCORE) -> DataFrame:
@@ -168,7 +170,8 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
 
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text") / 2.0**64 + 0.5
     drawn = lookup(rows.select("lang", "text", draw.alias("draw")), sizes, "lang")
-    chosen = top_per_key(drawn.where(F.col("draw") <= 2 * quota / F.col("documents")), ["lang"], ["draw"], quota, "rank")
+    thinned = drawn.where(F.col("draw") <= 2 * quota / F.col("documents"))
+    chosen = top_per_key(thinned, ["lang"], ["draw"], quota, "rank")
     summed = chosen.withColumn("bytes", F.sum(text_size()).over(Window.partitionBy("lang").orderBy("rank")))
     fits = (F.col("bytes") <= training.sample_bytes // languages) | (F.col("rank") == 1)
     return summed.where(fits).select("lang", "rank", "text").orderBy("rank", "lang").limit(training.sample_docs)

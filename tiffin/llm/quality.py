@@ -96,8 +96,8 @@ def measure(docs: DataFrame, *carried: Column) -> DataFrame:
 
 def sketch_signals(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """A sketch per language, source and signal. Those of separate runs can be stored and stacked."""
-    values = (F.struct(F.lit(name).alias("signal"), each.value().alias("value")) for name, each in rules.signals.items())
-    return sketches.sketch(measured.select(*PEERS, F.inline(F.array(*values))), [*PEERS, "signal"], "value")
+    values = measured.select(*PEERS, *(signal.value().alias(name) for name, signal in rules.signals.items()))
+    return sketches.sketch(values.unpivot(list(PEERS), None, "signal", "value"), [*PEERS, "signal"], "value")
 
 
 def bounds_from(signal_sketches: DataFrame, rules: QualityRules) -> DataFrame:
