@@ -21,7 +21,7 @@ from tiffin.sources.delivery import Delivery
 from tiffin.sources.raw import RawTables
 from tiffin.storage.journal import Journal
 from tiffin.storage.warehouse import Change, Progress, Warehouse
-from tiffin.streaming.intake import watch_archive
+from tiffin.streaming.intake import in_steps, watch_archive
 from tiffin.streaming.queries import running_query
 
 
@@ -54,7 +54,7 @@ USABLE_EVENTS = Selection(TICKET_EVENTS, usable_events, ("ticket_id", "agent_id"
 
 
 class AcceptedLog(Journal):
-    """The rows of one source that the monitors count, one entry per micro-batch."""
+    """The rows of one source that the monitors count, one entry per step of a micro-batch."""
 
     def __init__(self, warehouse: Warehouse, selection: Selection):
         self._warehouse, self._selection = warehouse, selection
@@ -63,15 +63,15 @@ class AcceptedLog(Journal):
 
     def follow(self, raw: RawTables, every: str | None) -> StreamingQuery:
         """The stream that fills the log from the archive. It is started unless another monitor has it running."""
-        running = running_query(self._warehouse, self._name)
-        return running or watch_archive(raw, [self._selection.source], self._warehouse, self._add, self._name, every)
+        running, sources = running_query(self._warehouse, self._name), [self._selection.source]
+        return running or watch_archive(raw, sources, self._warehouse, in_steps(self._add), self._name, every)
 
     def _add(self, delivery: Delivery, progress: Progress) -> None:
         """Log the delivery's rows whose keys are new, and then note those keys. A replay adds nothing."""
         source, snapshot = self._selection.source, self._warehouse.snapshot()
         if snapshot.has_reached(progress) or source not in delivery.sources:
             return
-        entry, rows, keys = f"{progress.batch_id:012d}", delivery.rows(source), COUNTED_KEYS[source]
+        entry, rows, keys = f"{progress.batch_id:032d}", delivery.rows(source), COUNTED_KEYS[source]
         new = self._selection.choose(rows).join(snapshot.matching(keys, rows), source.key, "left_anti")
         self.append(entry, new.select(*self._selection.columns))
         self._warehouse.publish(Change(keys, self.read(entry)), progress=progress)
