@@ -11,6 +11,7 @@ from tiffin.storage.warehouse import Warehouse
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.tiffin.keys.buckets": "3",
     "spark.driver.memory": "6g",
     # The tests run many stages on few rows, where the optimising compiler costs more than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tests.support import landing_by_hand
-from tests.support.compare import assert_matches_twin, assert_same_rows, physical_plan
+from tests.support.archives import day, row
+from tests.support.compare import assert_matches_sql, assert_matches_twin, assert_same_rows, physical_plan
 from tiffin.plans import twins
 from tiffin.plans.catalog import all_plans, purpose_of
 from tiffin.storage.warehouse import Warehouse
@@ -67,6 +68,15 @@ def test_running_again_on_the_same_warehouse_changes_nothing(spark, awkward_dir,
     assert_matches_twin(PLANS[name](spark, awkward_dir, warehouse.root), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["scd2_customers", "load_pii_vault"])
+def test_a_snapshot_that_comes_late_counts_as_if_it_had_come_in_time(spark, archive, warehouse, name):
+    for number, segment_id in ((3, 1), (2, 2)):
+        archive.add(customers=[row("customers", day(number), segment_id=segment_id, full_name=f"Name {number}")])
+        result = PLANS[name](spark, archive.path, warehouse.root)
+    expected = f"SELECT COLUMNS(lambda name: NOT ends_with(name, '_sk')) FROM ({twins.statement(name)})"
+    assert_matches_sql(result.drop("customer_sk", "pii_sk"), expected, archive.path)
+
+
 @pytest.mark.parametrize("name", ["quarantine_bad_files", "operator_incidents"])
 def test_bad_files_are_stored_once(spark, awkward_dir, warehouse, name):
     for _ in range(2):

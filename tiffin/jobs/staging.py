@@ -11,6 +11,7 @@ from tiffin.jobs.quarantine import add_bad_rows, rejected_rows
 from tiffin.model.fields import Field, Source
 from tiffin.model.tables import staged, vault
 from tiffin.operators.casting import split_by_fit, to_stored_types, with_type_violations
+from tiffin.operators.ledger import distinct_dates
 from tiffin.operators.parents import reject_unknown_parents
 from tiffin.operators.validation import as_passed, split
 from tiffin.session import materialize
@@ -38,7 +39,8 @@ def hold_back_misfits(warehouse: Warehouse, source: Source, clean: DataFrame) ->
 
 
 def split_off_personal_data(warehouse: Warehouse, source: Source, clean: DataFrame) -> DataFrame:
-    """Put people who are not in the vault yet there, and return the source's vault table."""
+    """Put each person's first row in the vault, unless it is there, and return the source's vault table."""
     snapshot, impersonal = warehouse.snapshot(), materialize(clean.drop(*source.personal_columns))
-    changes = [*vault_people(snapshot, source, impersonal, clean), snapshot.replacing(staged(source), impersonal)]
-    return warehouse.publish(*changes).read(vault(source))
+    repair_from = None if snapshot.is_empty(vault(source)) else min(distinct_dates(impersonal), default=None)
+    vaulted = vault_people(snapshot, source, impersonal, clean, repair_from)
+    return warehouse.publish(*vaulted, snapshot.replacing(staged(source), impersonal)).read(vault(source))

@@ -69,7 +69,8 @@ def scd1_upsert_restaurants(spark: SparkSession, data_dir: str, root: str | None
 def load_lookup_dimensions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the nine small dimensions, quarantine their rejected rows, and list their entries side by side."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse(spark, root)
-    DailyJob(warehouse, raw).load(raw.delivery(LOOKUPS))
+    repair_from = min(raw.batch_dates(LOOKUPS), default=None) if warehouse.snapshot().version else None
+    DailyJob(warehouse, raw).load(raw.delivery(LOOKUPS), repair_from)
     snapshot = warehouse.snapshot()
     return union_all(history.code_entries(snapshot.read(dimension(source)), source) for source in LOOKUPS)
 
