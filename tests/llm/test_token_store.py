@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import crc_of, read_documents, with_clashing_columns
+from tests.llm.corpus import crc_of, read_documents, with_checksums, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tiffin.llm import queries
 from tiffin.llm.elias_fano import EliasFano
-from tiffin.llm.token_store import TokenFile, file_content, read_token_store, write_token_store
-from tiffin.llm.tokens import ids_crc32, tokenizer_file
+from tiffin.llm.token_store import FileContent, TokenFile, read_token_store, write_token_store
+from tiffin.llm.tokens import tokenizer_file
 
 
 def assert_store_holds(rows, folder):
@@ -41,15 +41,15 @@ def test_many_small_files_make_the_same_store_and_strays_are_ignored(spark, odd_
     files = list(path.glob("*.tokens"))
     (path / "part-left-by-a-lost-task.tokens").write_bytes(files[0].read_bytes())
 
-    stored = read_token_store(spark, str(path)).withColumn("ids_crc32", ids_crc32("token_ids"))
     assert len(files) > 5
-    assert_store_holds(stored.selectExpr("*", "size(token_ids) AS n_tokens").collect(), odd_dir)
+    assert_store_holds(with_checksums(read_token_store(spark, str(path))), odd_dir)
 
 
-@pytest.mark.parametrize("largest", [65_535, 65_536])
-def test_any_document_can_be_read_by_itself(largest):
+@pytest.mark.parametrize(("id_bytes", "largest"), [(2, 65_535), (4, 65_536)])
+def test_any_document_can_be_read_by_itself(id_bytes, largest):
     doc_ids, lists = [None, -(2**63), 7, 7, 2**63 - 1], [[1], [], [largest, 2], [3] * 1000, [4]]
-    content = b"".join(file_content(pa.array(doc_ids), pa.array(lists, pa.list_(pa.int32()))))
+    batch = pa.record_batch({"doc_id": doc_ids, "token_ids": lists})
+    content = b"".join(FileContent([batch[:3], batch[3:]], id_bytes, most_tokens=2000))
     file = TokenFile(pa.BufferReader(content), start=10)
     for place, start in enumerate([10, 11, 11, 13, 1013]):
         expected = {"doc_id": doc_ids[place], "start": start, "token_ids": lists[place]}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tiffin.llm import bpe, exact_dedup, language, line_dedup, near_dedup, packing, quality, revisits, sharding, warc
 from tiffin.llm.frames import text_size
 from tiffin.llm.token_store import read_token_store, write_token_store
-from tiffin.llm.tokens import ids_crc32, tokenizer_file
+from tiffin.llm.tokens import tokenizer_file
 from tiffin.operators.frames import spread_over_cores
 from tiffin.session import scratch_folder
 
@@ -55,11 +55,11 @@ def token_store_round_trip(
     """Write the documents as a token store, and report from its files where each lies."""
     path = path or scratch_folder(spark, "token-store")
     write_token_store(read_documents(spark, data_dir), path, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), END_ID)
-    return read_token_store(spark, path).select(
+    return read_token_store(spark, path, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_crc32("token_ids").alias("ids_crc32"),
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -2,10 +2,10 @@
 
 A `.tokens` file holds, all little-endian:
 
-    header      magic, bytes per id (2 or 4), documents without an id, least doc_id, number of ids
     ids         those of all its documents, one after the other
     boundaries  Elias-Fano code of where each document starts, and where the last one ends
     doc_ids     Elias-Fano code of each doc_id less the least
+    footer      bytes per id (2 or 4), documents without an id, least doc_id, number of ids, magic
 
 The Parquet table `index` beside them lists the files with the place of each in the whole array. It is written
 last, and a file that it does not list is not part of the store.
@@ -13,30 +13,33 @@ last, and a file that it does not list is not part of the store.
 
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tiffin.llm.arrays import as_lists, from_lists
+from tiffin.llm.arrays import as_lists, from_lists, offsets_of
 from tiffin.llm.elias_fano import EliasFano
 from tiffin.llm.files import dealt_out, open_seekable, publish
-from tiffin.llm.tasks import ship_package, slices
-from tiffin.llm.tokens import SLICE_BYTES, encoder_per_worker
+from tiffin.llm.tasks import SLICE_BYTES, ship_package, slices
+from tiffin.llm.tokens import as_uint32_bytes, encoder_per_worker
 from tiffin.operators.ordering import sum_before, with_running
 from tiffin.session import materialize
 from tiffin.storage.files import Folder
 
 _MAGIC = b"TOKENS01"
-_HEADER = struct.Struct("<8sIIqQ")
-_INDEX = "part bigint, piece bigint, file string, documents bigint, tokens bigint, first_id bigint, last_id bigint"
+_FOOTER = struct.Struct("<IIqQ8s")
+_INDEX = "part bigint, piece bigint, file string, documents bigint, tokens bigint"
+_DOCUMENTS_PER_FILE = 1 << 19
 _DOCUMENTS_PER_READ = 4096
 _TOKENS_PER_READ = 1 << 20
 
 
-def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 23) -> None:
+def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, file_tokens: int = 1 << 27) -> None:
     """Encode each whole text, append `end_id`, and write the store to a new folder.
 
     A null text counts as empty, and is its end id alone. Rows without a doc_id come first. Rows that share a
@@ -45,16 +48,17 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     ship_package(docs.sparkSession)
     folder, encoder = Folder(docs.sparkSession, path).uri(), encoder_per_worker(tokenizer_path, end_id)
+    id_bytes = 2 if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else 4
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, encode = TaskContext.get().partitionId(), encoder.get()
         runs = (run for batch in batches for run in slices(batch, min(SLICE_BYTES, file_tokens)))
         encoded = (pa.record_batch({"doc_id": run["doc_id"], "token_ids": encode(run["text"])}) for run in runs)
-        for piece, rows in enumerate(_fill_files(encoded, file_tokens)):
-            name = publish(folder, f"part-{part:06d}-{piece:04d}", ".tokens", file_content(*rows.columns))
-            entry = {"part": [part], "piece": [piece], "file": [name], "documents": [len(rows)]}
-            ends = {"first_id": rows["doc_id"][:1], "last_id": rows["doc_id"][-1:]}
-            yield pa.record_batch(entry | {"tokens": [len(rows["token_ids"].values)]} | ends)
+        for piece, first in enumerate(encoded):
+            file = FileContent(chain([first], encoded), id_bytes, file_tokens)
+            name = publish(folder, f"part-{part:06d}-{piece:04d}", ".tokens", file)
+            sizes = {"documents": [file.documents], "tokens": [file.tokens]}
+            yield pa.record_batch({"part": [part], "piece": [piece], "file": [name], **sizes})
 
     # The last key lets the ranges divide even a flood of identical rows.
     keyed = docs.select(
@@ -66,52 +70,58 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     index.drop("part", "piece").write.parquet(f"{path}/index")
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: doc_id, its `start` in the whole array, and its `token_ids`."""
+def read_token_store(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """Per document: doc_id, its `start` in the whole array, and its `token_ids` as a list or `as_uint32_bytes`."""
     ship_package(spark)
     folder = Folder(spark, path).uri()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with open_seekable(f"{folder}/{entry['file']}") as source:
-                yield from TokenFile(source, entry["start"]).batches()
+                for rows in TokenFile(source, entry["start"]).batches():
+                    yield rows.set_column(2, "token_ids", as_uint32_bytes(rows["token_ids"])) if as_bytes else rows
 
     index = spark.read.parquet(f"{path}/index").select("file", "start")
-    return dealt_out(index).mapInArrow(read_files, "doc_id bigint, start bigint, token_ids array<int>")
+    columns = f"doc_id bigint, start bigint, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return dealt_out(index).mapInArrow(read_files, columns)
 
 
-def _fill_files(batches: Iterable[pa.RecordBatch], file_tokens: int) -> Iterator[pa.RecordBatch]:
-    held, tokens = [], 0
-    for batch in batches:
-        held.append(batch)
-        tokens += len(batch["token_ids"].values)
-        if tokens >= file_tokens:
-            yield pa.concat_batches(held)
-            held, tokens = [], 0
-    if held:
-        yield pa.concat_batches(held)
+class FileContent:
+    """The bytes of one file, as a stream. It takes batches of `doc_id` and `token_ids` until it has `most_tokens`.
 
+    The documents must come in ascending order, with those that have no id first.
+    """
 
-def file_content(doc_ids: pa.Array, token_ids: pa.ListArray) -> Iterator[bytes]:
-    """The sections of a file, for documents in ascending order with those that have no id first."""
-    ids, boundaries = from_lists(token_ids)
-    width = 2 if ids.max(initial=0) < 1 << 16 else 4
-    known = doc_ids.drop_null().to_numpy()
-    least = known[0] if len(known) else 0
-    yield _HEADER.pack(_MAGIC, width, doc_ids.null_count, least, len(ids))
-    yield ids.astype(f"<u{width}").tobytes()
-    yield EliasFano.of(boundaries).to_bytes()
-    yield EliasFano.of((known - least).view(np.uint64)).to_bytes()
+    def __init__(self, batches: Iterable[pa.RecordBatch], id_bytes: int, most_tokens: int):
+        self._batches, self._id_bytes, self._most_tokens = batches, id_bytes, most_tokens
+        self.documents = self.tokens = 0
+
+    def __iter__(self) -> Iterator[bytes]:
+        lengths, named = [], []
+        for batch in self._batches:
+            ids, offsets = from_lists(batch["token_ids"])
+            yield ids.astype(f"<u{self._id_bytes}").tobytes()
+            lengths.append(np.diff(offsets))
+            named.append(np.array(batch["doc_id"].drop_null()))
+            self.documents, self.tokens = self.documents + len(batch), self.tokens + len(ids)
+            if self.tokens >= self._most_tokens or self.documents >= _DOCUMENTS_PER_FILE:
+                break
+        doc_ids = np.concatenate(named)
+        least = doc_ids[0] if len(doc_ids) else 0
+        yield EliasFano.of(offsets_of(np.concatenate(lengths))).to_bytes()
+        yield EliasFano.of((doc_ids - least).view(np.uint64)).to_bytes()
+        yield _FOOTER.pack(self._id_bytes, self.documents - len(doc_ids), least, self.tokens, _MAGIC)
 
 
 class TokenFile:
     """Random access to the documents of one file, whose first id is at `start` in the whole array."""
 
     def __init__(self, source: pa.NativeFile, start: int = 0):
-        magic, self._width, self._unnamed, self._least_id, tokens = _HEADER.unpack(source.read_at(_HEADER.size, 0))
+        footer = source.read_at(_FOOTER.size, source.size() - _FOOTER.size)
+        self._width, self._unnamed, self._least_id, tokens, magic = _FOOTER.unpack(footer)
         if magic != _MAGIC:
             raise ValueError("This is not a token file")
-        source.seek(_HEADER.size + tokens * self._width)
+        source.seek(tokens * self._width)
         self._boundaries, self._doc_ids = EliasFano.read(source), EliasFano.read(source)
         self._source, self._start = source, start
 
@@ -121,7 +131,7 @@ class TokenFile:
     def documents(self, first: int, end: int) -> pa.RecordBatch:
         """The documents from position `first` up to `end`. Only their own ids are read."""
         bounds = self._boundaries.select(np.arange(first, end + 1)).astype(np.int64)
-        data = self._source.read_at((bounds[-1] - bounds[0]) * self._width, _HEADER.size + bounds[0] * self._width)
+        data = self._source.read_at((bounds[-1] - bounds[0]) * self._width, bounds[0] * self._width)
         ids = np.frombuffer(data, f"<u{self._width}").astype(np.int32)
         named = self._doc_ids.select(np.arange(max(first, self._unnamed), end) - self._unnamed).view(np.int64)
         doc_ids = pa.concat_arrays([pa.nulls(end - first - len(named), pa.int64()), pa.array(named + self._least_id)])
