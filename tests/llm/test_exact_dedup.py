@@ -18,8 +18,8 @@ def test_buckets_that_overflow_are_partitioned_again(spark, tmp_path, monkeypatc
     spills, spill = [], exact_dedup.spilled
     monkeypatch.setattr(exact_dedup, "spilled", lambda rows, purpose: spills.append(purpose) or spill(rows, purpose))
 
-    marked = exact_dedup.mark_copies(queries.read_documents(spark, folder).select("doc_id", "text"), bucket_bytes=1000)
-    assert_same_rows(marked.drop("text"), ask_duckdb(folder, twins.statement("exact_copies"))[1])
+    report = exact_dedup.copy_report(queries.read_documents(spark, folder), bucket_bytes=1000)
+    assert_same_rows(report, ask_duckdb(folder, twins.statement("exact_copies"))[1])
     assert spills.count("dedup-buckets") > 1
 
 

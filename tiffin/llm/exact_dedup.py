@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tiffin.llm.frames import shuffle_width, spilled, text_size, whole_row, with_fields
+from tiffin.llm.frames import shuffle_width, spilled, text_size, whole_row
 from tiffin.llm.tasks import computed, slices
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
@@ -39,24 +39,25 @@ _RECORD_BYTES = 128
 _FREE = -1
 
 
-def mark_copies(docs: DataFrame, normalise: Normaliser = pc.ascii_lower, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Add to each row `keep_id`, `group_size`, `kept`, and `text_sha256` of its normalised text.
+def copy_report(docs: DataFrame, normalise: Normaliser = pc.ascii_lower, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Per row: doc_id, `keep_id`, `group_size`, `kept`, and `text_sha256` of its normalised text.
 
     Texts are equal if they are identical after `normalise`; null counts as empty. Of equal texts exactly one
-    row is kept: that with the largest doc_id, where null ranks last, and any one of rows that tie. Columns that
-    have the name of an added one are replaced, and no rows give no rows. A table takes new texts until it
-    holds `bucket_bytes`, and at least one text however long.
+    row is kept: that with the largest doc_id, where null ranks last, and any one of rows that tie. Other columns
+    are ignored, and no rows give no rows. A table takes new texts until it holds `bucket_bytes`, and at least
+    one text however long.
     """
-    return with_fields(
-        _judged(docs, normalise, bucket_bytes),
-        keep_id=F.col("keep_id").cast(docs.schema["doc_id"].dataType),
-        **{name: F.col(name) for name in ("group_size", "kept", "text_sha256")},
+    rows, verdicts = _judged(docs.select("doc_id", "text"), normalise, bucket_bytes)
+    return lookup(rows.select("row.doc_id", "number", "record"), verdicts, "record", "inner").select(
+        "doc_id", "keep_id", "group_size", (F.col("number") == F.col("keep_record")).alias("kept"), "text_sha256"
     )
 
 
 def drop_copies(docs: DataFrame, normalise: Normaliser = pc.ascii_lower, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """The rows that `mark_copies` keeps, with all their columns as they were."""
-    return _judged(docs, normalise, bucket_bytes).where("kept").select("row.*")
+    """The rows that `copy_report` keeps, with all their columns."""
+    rows, verdicts = _judged(docs, normalise, bucket_bytes)
+    beaten = broadcast_if_small(verdicts.where("record != keep_record").select("record"))
+    return lookup(rows.where("number = record"), beaten, "record", "anti").select("row.*")
 
 
 def first_equal(hashes: np.ndarray, texts: pa.Array) -> np.ndarray:
@@ -80,8 +81,8 @@ def first_equal(hashes: np.ndarray, texts: pa.Array) -> np.ndarray:
     return firsts
 
 
-def _judged(docs: DataFrame, normalise: Normaliser, bucket_bytes: int) -> DataFrame:
-    """Each `row` with the verdict on its record. The rows are spilled first, which fixes their numbers."""
+def _judged(docs: DataFrame, normalise: Normaliser, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each `row` with its `number` and `record`, which spilling has fixed, and the verdict on each record."""
     numbered = docs.select(
         whole_row(), F.monotonically_increasing_id().alias("number"), (text_size() + _RECORD_BYTES).alias("size")
     )
@@ -94,8 +95,7 @@ def _judged(docs: DataFrame, normalise: Normaliser, bucket_bytes: int) -> DataFr
     )
     rows = spilled(numbered.withColumn("own", own_record).select(*numbered.columns, "own.*"), "dedup-rows")
     records = rows.where("number = record").select("record", doc_id, "copies", "hash", "size", "row.text")
-    judged = lookup(rows, _verdicts(records, normalise, bucket_bytes), "record", "inner")
-    return judged.withColumn("kept", F.col("number") == F.col("keep_record"))
+    return rows, _verdicts(records, normalise, bucket_bytes)
 
 
 def _verdicts(records: DataFrame, normalise: Normaliser, bucket_bytes: int) -> DataFrame:
@@ -107,8 +107,8 @@ def _verdicts(records: DataFrame, normalise: Normaliser, bucket_bytes: int) -> D
 
     outcomes = [spark.createDataFrame([], from_arrow_schema(_OUTCOME)).limit(0)]
     while size := records.agg(F.sum("size")).first()[0]:
-        # Buckets are planned half full, and several per task so that the tasks get even shares.
-        buckets = max(math.ceil(2 * size / bucket_bytes), 4 * shuffle_width(spark))
+        # Buckets are planned half full, and many per task so that the tasks get even shares.
+        buckets = max(math.ceil(2 * size / bucket_bytes), 16 * shuffle_width(spark))
         bucketed = records.withColumn("bucket", F.pmod(F.xxhash64("hash", F.lit(len(outcomes))), buckets))
         outcomes.append(spilled(bucketed.groupBy("bucket").applyInArrow(resolve, outcomes[0].schema), "dedup-buckets"))
         records = outcomes[-1].where("group_size IS NULL").select(*_RECORD)

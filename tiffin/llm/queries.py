@@ -46,7 +46,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for the case of A-Z."""
-    return exact_dedup.mark_copies(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    return exact_dedup.copy_report(read_documents(spark, data_dir))
 
 
 def token_store_round_trip(
