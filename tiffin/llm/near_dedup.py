@@ -150,13 +150,15 @@ def _tiles_across_labels(members: DataFrame, blocks: Blocks) -> DataFrame:
     """Send the nodes of each group to tiles of two blocks, so that any two of different labels meet in one.
 
     The nodes of a group's largest label are connected already. They fill the inner blocks, which are paired with
-    the outer blocks but never with each other.
+    the outer blocks but never with each other. Where few nodes are outside, the inner blocks are small too.
     """
-    labels = members.groupBy("pivot", "label").agg(F.sum("n_shingles").alias("weight"))
+    labels = members.groupBy("pivot", "label").agg(F.sum("n_shingles").alias("weight"), F.count("*").alias("nodes"))
+    largest = F.max(F.struct("weight", "nodes", "label"))
+    inner_nodes = F.greatest(F.sum("nodes") - largest["nodes"], F.lit(blocks.nodes))
     shapes = labels.groupBy("pivot").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / blocks.shingles).alias("outer"),
-        F.ceil(F.max("weight") / blocks.shingles).alias("inner"),
+        largest["label"].alias("largest"),
+        F.ceil((F.sum("weight") - largest["weight"]) / blocks.shingles).alias("outer"),
+        F.ceil(F.greatest(largest["weight"] / blocks.shingles, largest["nodes"] / inner_nodes)).alias("inner"),
     )
     is_inner, outer = F.col("label") == F.col("largest"), F.col("outer")
     placed = lookup(members, shapes, "pivot").select(
