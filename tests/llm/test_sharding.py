@@ -53,6 +53,13 @@ def test_a_flood_of_identical_rows_is_spread_over_the_buckets(spark):
     assert sizes == dict(scattered.counts.groupBy("bucket").agg(F.sum("copies")).collect())
 
 
+def test_a_flood_of_rows_with_nested_columns_gets_slots_like_any_other(spark):
+    docs = frame_of(spark, [document(None, None, None, None)] * 5000 + [document(1, "one")])
+    rows = shuffle_into_shards(with_clashing_columns(docs), 8).select("shard", "slot").collect()
+    assert len(rows) == 5001
+    assert_even_and_gapless(rows, 8)
+
+
 def test_other_columns_pass_through(odd_docs):
     placed = shuffle_into_shards(with_clashing_columns(odd_docs).withColumn("slot", F.lit("old")), 3)
     assert_even_and_gapless(placed.select("shard", "slot").collect(), 3)

@@ -75,6 +75,9 @@ def _hashes(lines: Column) -> Column:
 
 
 def _staying_lines(pages: pa.StructArray) -> pa.ListArray:
-    """Which lines of each page are not in its list. Spark's `array_contains` would scan the list for each line."""
+    """Which lines of each page are not in its list. Spark's `array_contains` would scan the list for each line.
+
+    Adding the page's number to the hashes lets one lookup serve all pages.
+    """
     (lines, offsets), (listed, list_offsets) = map(from_lists, pages.flatten())
     return as_lists(~np.isin(lines + owners_of(offsets), listed + owners_of(list_offsets)), offsets)

@@ -46,10 +46,8 @@ def near_copy_report(docs: DataFrame, minhash: MinHash = MinHash(), blocks: Bloc
     blank text is linked with nothing. A null doc_id ranks last. Rows that share a doc_id are judged by their own
     texts. Other columns are ignored, and no rows give no rows.
     """
-    component_id = F.col("best.doc_id")
-    return _with_best_row(docs, minhash, blocks).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    rows = _with_best_row(docs, minhash, blocks)
+    return rows.selectExpr("doc_id", "n_shingles", "best.doc_id AS component_id", "best.doc_id <=> doc_id AS kept")
 
 
 def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), blocks: Blocks = Blocks()) -> DataFrame:
@@ -139,11 +137,12 @@ def _rare_shingles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
     Shingles that only one label has count as the rarest of all, and are left out since they can link nothing.
     """
     sets = crowd.select("node", "label", computed(minhash.shingle_lists, "text", "array<bigint>").alias("shingles"))
-    entries = sets.select("node", "label", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+    entries = sets.selectExpr("node", "label", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS bucket")
     counts = entries.groupBy("bucket").agg(F.count("*").alias("holders"), _is_mixed().alias("is_mixed"))
     shared = lookup(entries, counts.where("is_mixed").drop("is_mixed"), "bucket", "inner")
-    ranked = shared.withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")))
-    return ranked.where(100.0 * F.col("rank") >= float(minhash.min_percent) * F.col("n_shingles")).select(*entries.columns)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first).cast("bigint"))
+    return ranked.where(100 * F.col("rank") >= minhash.min_percent * F.col("n_shingles")).select(*entries.columns)
 
 
 def _tiles_across_labels(members: DataFrame, blocks: Blocks) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import as_lists, from_lists, offsets_of, owners_of, ranges
 from tiffin.llm.scatter import scatter
-from tiffin.llm.tasks import ship_package
+from tiffin.llm.tasks import prepare_session
 from tiffin.llm.tokens import as_uint32_bytes, encoder_per_worker
 
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -41,7 +41,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for a token")
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     encoder = encoder_per_worker(tokenizer_path, end_id)
     scattered = scatter(docs.select(F.col("doc_id").cast("bigint"), "text"), seed, group_bytes)
     groups = scattered.buckets

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.frames import shuffle_width, with_fields
 from tiffin.llm.scatter import scatter
-from tiffin.llm.tasks import ship_package, whole_groups
+from tiffin.llm.tasks import prepare_session, whole_groups
 
 # Enough to occupy a cluster even with a small corpus. It is fixed, since the order depends on it.
 _MIN_BUCKETS = 1024
@@ -40,7 +40,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     scattered = scatter(docs, seed, bucket_bytes, _MIN_BUCKETS)
 
     # A task takes a range of buckets, so one count per task tells where its rows begin in the whole order.

@@ -31,13 +31,14 @@ _shipped_to: set[str] = set()
 _worker_states: dict[Hashable, object] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
     """Let the executors import this package. One that was itself loaded from an archive is there already.
 
     Unless the user has chosen a size, Arrow batches are also limited to about a slice. Spark's default is far
     larger, and the JVM and the worker each keep the buffers of the largest batch that they have seen.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
+        # A batch ends with the row that exceeds the limit, and should still fit one slice.
         spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 15 // 16)
     context = spark.sparkContext
     with _shipping:
@@ -83,7 +84,7 @@ def computed(
         for batch in batches:
             yield from map(compute, slices(batch, slice_bytes))
 
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     # Without the mark, the optimizer repeats the call in every filter and expression that uses its result.
     return F.arrow_udf(evaluate, returns).asNondeterministic()(argument)
 

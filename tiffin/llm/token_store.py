@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tiffin.llm.arrays import as_lists, from_lists, offsets_of
 from tiffin.llm.elias_fano import EliasFano
 from tiffin.llm.files import dealt_out, open_seekable, publish
-from tiffin.llm.tasks import SLICE_BYTES, ship_package, slices
+from tiffin.llm.tasks import SLICE_BYTES, prepare_session, slices
 from tiffin.llm.tokens import as_uint32_bytes, encoder_per_worker
 from tiffin.operators.ordering import sum_before, with_running
 from tiffin.session import materialize
@@ -46,7 +46,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     doc_id are all written, in the order of their texts' hashes. A file ends with the batch that takes it
     beyond `file_tokens`, so a document is never split. Other columns are ignored; no rows give an empty index.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     folder, encoder = Folder(docs.sparkSession, path).uri(), encoder_per_worker(tokenizer_path, end_id)
     id_bytes = 2 if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 1 << 16 else 4
 
@@ -72,7 +72,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 def read_token_store(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
     """Per document: doc_id, its `start` in the whole array, and its `token_ids` as a list or `as_uint32_bytes`."""
-    ship_package(spark)
+    prepare_session(spark)
     folder = Folder(spark, path).uri()
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

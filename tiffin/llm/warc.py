@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tiffin.llm.files import dealt_out, open_stream, publish
-from tiffin.llm.tasks import SLICE_BYTES, ship_package, slices
+from tiffin.llm.tasks import SLICE_BYTES, prepare_session, slices
 from tiffin.session import materialize
 from tiffin.storage.files import Folder
 
@@ -151,7 +151,7 @@ def read_records(archives: DataFrame, payloads: bool = False) -> DataFrame:
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ship_package(archives.sparkSession)
+    prepare_session(archives.sparkSession)
     records = dealt_out(archives.select("archive")).mapInArrow(read, from_arrow_schema(schema))
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
@@ -184,7 +184,7 @@ def write_pages(
         for piece, first in enumerate(records):
             yield write_archive(folder, f"{part}-{piece:04d}", _up_to(chain([first], records), archive_bytes), level)
 
-    ship_package(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     rows = pages.select(F.col("page_id").cast("string"), "url", payload)
     return materialize(rows.mapInArrow(write, "archive string"))
