@@ -106,7 +106,7 @@ def bounds_from(signal_sketches: DataFrame, rules: QualityRules) -> DataFrame:
     slack = F.create_map(*(F.lit(item) for name, each in rules.signals.items() for item in (name, each.slack)))
 
     def fences(keys: list[str], name: str) -> DataFrame:
-        quartiles = sketches.quantiles(sketches.merge(signal_sketches, keys), keys, first=0.25, third=0.75)
+        quartiles = sketches.quantiles(signal_sketches, keys, first=0.25, third=0.75)
         margin = rules.reach * (F.col("third") - F.col("first") + slack[F.col("signal")])
         both = F.struct((F.col("first") - margin).alias("low"), (F.col("third") + margin).alias("high"))
         return quartiles.select(*keys, F.col("weight").alias(f"{name}_size"), both.alias(name))

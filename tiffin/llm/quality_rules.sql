@@ -1,4 +1,4 @@
--- The counts by brute force, and the bounds from exact quartiles rounded to the middle of their sketch bin.
+-- The counts by brute force, and the bounds from the exact quartiles of the values rounded to their sketch bins.
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, lang, source, coalesce(text, '') AS body,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -35,8 +35,8 @@ WITH docs AS MATERIALIZED (
     SELECT *, CASE WHEN ratio < 1e-6 THEN 0 ELSE 0.995 * pow(1.005 / 0.995, ceil(ln(ratio) / ln(1.005 / 0.995))) END AS bin
     FROM signals
 ), placed AS (
-    SELECT *, CASE WHEN count(*) OVER own >= 30 THEN quantile_disc(bin, [0.25, 0.75]) OVER own
-                   ELSE quantile_disc(bin, [0.25, 0.75]) OVER (PARTITION BY lang, signal) END AS q
+    SELECT *, CASE WHEN count(*) OVER own >= 30 THEN quantile_cont(bin, [0.25, 0.75]) OVER own
+                   ELSE quantile_cont(bin, [0.25, 0.75]) OVER (PARTITION BY lang, signal) END AS q
     FROM binned WINDOW own AS (PARTITION BY lang, source, signal)
 ), breaches AS (
     SELECT row_no, string_agg(signal, ',' ORDER BY place) AS signals FROM placed

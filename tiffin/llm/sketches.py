@@ -8,7 +8,7 @@ aggregation thus builds one per task and merges them, and the result does not de
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Smaller values count as zero. With an error of 0.5%, a sketch of values up to 1e9 has under 3,500 bins.
@@ -29,8 +29,6 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
-    """Per key, the total `weight`, and for each named share the least bin up to which that share of it lies."""
-    whole = Window.partitionBy(*keys)
-    reached = F.sum("weight").over(whole.orderBy("bin")) / F.sum("weight").over(whole)
-    values = (F.min(F.when(F.col("reached") >= share, F.col("bin"))).alias(name) for name, share in shares.items())
-    return sketches.withColumn("reached", reached).groupBy(*keys).agg(F.sum("weight").alias("weight"), *values)
+    """Per key, the total `weight` and the quantile at each named share. Sketches that agree in `keys` are merged."""
+    values = (F.percentile("bin", share, F.col("weight")).alias(name) for name, share in shares.items())
+    return sketches.groupBy(*keys).agg(F.sum("weight").alias("weight"), *values)
