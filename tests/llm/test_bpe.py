@@ -109,6 +109,6 @@ def test_the_word_cache_asks_once_per_word_until_it_is_full():
         return pa.array(map(len, words), pa.int64())
 
     cache = WordCache(lengths, max_bytes=40, step=2)
-    for words in (["a", "bb"], ["bb", "ccc", "a", "dddd"], ["a"]):
+    for words in (["a", "bb"], ["bb", "ccc", "a", "dddd"], ["a", "ccc"]):
         assert cache.values_of(pa.array(words)).to_pylist() == list(map(len, words))
-    assert asked == ["a", "bb", "ccc", "dddd", "a"]
+    assert asked == ["a", "bb", "ccc", "dddd", "ccc"]

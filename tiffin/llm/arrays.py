@@ -66,19 +66,20 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordCache:
-    """Remembers what a costly function gave for each word, and starts afresh beyond `max_bytes`."""
+    """Remembers what a costly function gave for each word.
+
+    Beyond `max_bytes` it forgets the newer half. Frequent words are met early, so the older half has nearly all.
+    """
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 40 << 20, step: int = 8192):
         self._compute, self._max_bytes, self._step = compute, max_bytes, step
-        self._forget()
-
-    def _forget(self) -> None:
         self._words, self._values = pa.array([], pa.string()), self._compute([])
 
     def values_of(self, words: pa.Array) -> pa.Array:
         """The function's values for distinct words."""
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._forget()
+            half = len(self._words) // 2
+            self._words, self._values = self._words[:half], self._values[:half]
         words = words.cast(self._words.type)
         hits = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
