@@ -9,7 +9,11 @@ from tests.support import landing_by_hand
 from tests.support.archives import hour, row
 from tests.support.awkward import awkward_tables, deliver_in_turns
 from tests.support.compare import assert_matches_twin, assert_same_rows
+from tiffin.jobs.upkeep import compact
+from tiffin.model.tables import CLOCK_MARKS
 from tiffin.plans.catalog import all_plans
+from tiffin.streaming import monitors
+from tiffin.streaming.accepted import AcceptedLog
 from tiffin.streaming.monitors import DeliveryAlerts, HourlyRevenue
 from tiffin.streaming.queries import STATE_PARTITIONS_SETTING, session_for_state
 
@@ -69,6 +73,30 @@ def test_monitors_share_one_log_and_count_a_repeat_of_any_age_once(archive, raw,
     assert [log.name for log in Path(warehouse.root).glob("monitors/*accepted*")] == ["accepted_orders"]
 
 
+def test_a_crowded_ticket_is_split_and_timed_without_reading_the_whole_log(spark, archive, warehouse, monkeypatch):
+    read_entry = AcceptedLog.read
+    monkeypatch.setattr(AcceptedLog, "read", lambda log, entry: read_entry(log, entry))
+    monkeypatch.setattr(monitors, "LANE_MARKS", 5)
+
+    def alerts_after(folder, *marks) -> int:
+        values = [
+            {"event_id": f"{ticket}-{status}-{minute}", "ticket_id": ticket, "new_status": status}
+            | {"event_ts": f"2026-03-01 10:{minute:02}:00"}
+            for ticket, status, minute in marks
+        ]
+        archive.add(ticket_events=[row("ticket_events", folder, **each) for each in values])
+        alerts = PLANS["stream_overdue_ticket_alerts"](spark, archive.path, warehouse.root)
+        assert_matches_twin(alerts, "stream_overdue_ticket_alerts", archive.path)
+        compact(warehouse)
+        return alerts.count()
+
+    reopenings = [("hot", "Reopened", minute) for minute in range(30)]
+    assert alerts_after(hour(1, 10), *reopenings, ("calm", "Open", 0), ("new", "Open", 59)) == 31
+    assert warehouse.read(CLOCK_MARKS).where("ticket_id = 'hot'").select("lane").distinct().count() > 3
+    assert alerts_after(hour(1, 11), ("hot", "Closed", 30)) == 16
+    assert alerts_after(hour(1, 12), ("hot", "Resolved", 14), ("calm", "Resolved", 15)) == 0
+
+
 def test_state_gets_the_partitions_that_the_user_asks_for(spark):
     sized_for_batches = spark.newSession()
     sized_for_batches.conf.set("spark.sql.shuffle.partitions", 20_000)

@@ -20,6 +20,8 @@ HOURLY_TABLES = (
     *tables.FACT_TABLES.values(),
     *tables.SEEN_KEYS.values(),
     *tables.COUNTED_KEYS.values(),
+    tables.CLOCK_MARKS,
+    tables.CROWDED_TICKETS,
     tables.BAD_ROWS,
     tables.BAD_FILES,
     tables.HOURLY_LOG,

@@ -425,6 +425,20 @@ RESOLUTION_CLOCKS = Table(
     },
     key=("event_id",),
 )
+# A lane holds the marks of one ticket. A ticket with too many for one bucket has several, and is listed as crowded.
+CLOCK_MARKS = Table(
+    "clock_marks",
+    MONITORS,
+    {
+        "event_id": "string",
+        "ticket_id": "string",
+        "event_ts": "timestamp_ntz",
+        "new_status": "string",
+        "lane": "string",
+    },
+    bucket_by="lane",
+)
+CROWDED_TICKETS = Table("crowded_tickets", MONITORS, {"ticket_id": "string", "lanes": "bigint"})
 LATEST_EVENT = Table("latest_event", MONITORS, {"event_ts": "timestamp_ntz"})
 HOURLY_QUALITY = Table(
     "hourly_quality",

@@ -19,12 +19,16 @@ def usable_events(rows: DataFrame) -> DataFrame:
     return first_per_key(usable, [TICKET_EVENTS.key], TICKET_EVENTS.arrival_order)
 
 
+def clock_marks(events: DataFrame) -> DataFrame:
+    """The events that start or stop a clock, with the columns that `resolution_clocks` needs."""
+    is_mark = F.col("new_status").isin(*OPENING_STATUSES, *FINAL_STATUSES)
+    return events.where(is_mark).select("event_id", "ticket_id", "event_ts", "new_status")
+
+
 def resolution_clocks(events: DataFrame) -> DataFrame:
     """For each opening or reopening: when it is `due_at`, and when it was `stopped_at`, null if never."""
     status = F.col("new_status")
-    marks = events.where(status.isin(*OPENING_STATUSES, *FINAL_STATUSES)).select(
-        "event_id", "ticket_id", "event_ts", "new_status", status.isin(*FINAL_STATUSES).alias("stops")
-    )
+    marks = clock_marks(events).withColumn("stops", status.isin(*FINAL_STATUSES))
     # Within one instant starts sort first, so that a resolution at that very instant stops the clock.
     next_stop = min_after(F.when(F.col("stops"), F.col("event_ts")))
     timed = with_running(marks, ["ticket_id"], ["event_ts", "stops", "event_id"], stopped_at=next_stop)

@@ -8,7 +8,7 @@ row that comes late must still count, or be counted as late, and never be droppe
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,22 +17,23 @@ from tiffin.marts import alerts, lifecycle
 from tiffin.model import tables
 from tiffin.model.fields import FOLDER_HOUR
 from tiffin.model.registry import ORDERS, TICKETS
-from tiffin.operators.events import resolution_clocks
+from tiffin.operators.events import clock_marks, resolution_clocks
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
-from tiffin.operators.repeats import named_by
 from tiffin.operators.validation import file_counts
 from tiffin.session import materialize
 from tiffin.sources.delivery import Delivery
 from tiffin.sources.raw import RawTables
 from tiffin.storage.upserts import current_rows, upsert
-from tiffin.storage.warehouse import Progress, Warehouse
+from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse
 from tiffin.streaming.accepted import ACCEPTED_ORDERS, ACCEPTED_TICKETS, USABLE_EVENTS, AcceptedLog, Selection
 from tiffin.streaming.intake import watch_archive
 from tiffin.streaming.queries import keep_table_updated, session_for_state, start_query
 
 # A ticket and its order belong together if their folders are at most this far apart.
 MATCH_HOURS = 24
+# A micro-batch puts about this many marks of one ticket into a bucket, at most.
+LANE_MARKS = 100_000
 
 
 class Monitor(ABC):
@@ -187,24 +188,45 @@ def _match(tickets: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 class OverdueTickets(MergingMonitor):
-    """Openings and reopenings that were not resolved in time. Time is that of the latest event seen."""
+    """Openings and reopenings that were not resolved in time. Time is that of the latest event seen.
+
+    A late event can stop any clock of its ticket, so the tickets that a micro-batch touches are timed afresh.
+    Their earlier marks come from a bucketed table, so those of all other tickets are never shuffled.
+    """
 
     table = tables.RESOLUTION_CLOCKS
     selections = (USABLE_EVENTS,)
 
     def _merge(self, new: DataFrame, progress: Progress) -> None:
-        # A late event can stop any clock of its ticket, so the touched tickets are timed afresh.
-        stories = materialize(named_by(self.logs[0].read(), new, ["ticket_id"]))
-        snapshot = self.warehouse.snapshot()
+        snapshot, marks = self.warehouse.snapshot(), clock_marks(new)
+        touched = materialize(marks.groupBy("ticket_id").agg(F.ceil(F.count("*") / LANE_MARKS).alias("lanes")))
+        stories = materialize(_earlier_marks(snapshot, touched).unionByName(marks))
+
+        in_lanes = lookup(marks, touched, "ticket_id").select("*", _lane(F.pmod(F.xxhash64("event_id"), "lanes")))
         times = snapshot.read(tables.LATEST_EVENT).union(new.select("event_ts"))
-        now = snapshot.replacing(tables.LATEST_EVENT, times.agg(F.max("event_ts").alias("event_ts")))
-        upsert(self.warehouse, self.table, resolution_clocks(stories), now, progress=progress)
+        remembered = (
+            Change(tables.CLOCK_MARKS, in_lanes),
+            Change(tables.CROWDED_TICKETS, touched.where("lanes > 1")),
+            snapshot.replacing(tables.LATEST_EVENT, times.agg(F.max("event_ts").alias("event_ts"))),
+        )
+        upsert(self.warehouse, self.table, resolution_clocks(stories), *remembered, progress=progress)
 
     def result(self) -> DataFrame:
         now = self.warehouse.read(tables.LATEST_EVENT).scalar()
         return super().result().where(F.coalesce("stopped_at", now) > F.col("due_at"))
 
 
+def _earlier_marks(snapshot: Snapshot, touched: DataFrame) -> DataFrame:
+    """The stored marks of some tickets, from all the lanes that each has ever had."""
+    once_crowded = lookup(snapshot.read(tables.CROWDED_TICKETS), touched.select("ticket_id"), "ticket_id", "semi")
+    numbered = touched.unionByName(once_crowded).withColumn("number", F.expr("explode(sequence(0L, lanes - 1))"))
+    return snapshot.matching(tables.CLOCK_MARKS, numbered.select(_lane(F.col("number")))).drop("lane")
+
+
+def _lane(number: Column) -> Column:
+    return F.concat_ws("/", number, "ticket_id").alias("lane")
+
+
 class QualityAlerts(Monitor):
     """Hours in which a source sent nothing, or far more bad rows than usual."""
 
