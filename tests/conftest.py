@@ -20,7 +20,9 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", SETTINGS | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
+    """A session on all cores in which, as on a cluster, a task that fails is tried again."""
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*,2]", SETTINGS | catalog)
     session.sparkContext.setLogLevel("OFF")
     return session
 
