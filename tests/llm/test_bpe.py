@@ -112,3 +112,10 @@ def test_the_word_cache_asks_once_per_word_until_it_is_full():
     for words in (["a", "bb"], ["bb", "ccc", "a", "dddd"], ["a", "ccc"]):
         assert cache.values_of(pa.array(words)).to_pylist() == list(map(len, words))
     assert asked == ["a", "bb", "ccc", "dddd", "ccc"]
+
+
+def test_null_ids_are_skipped_in_decoding(spark):
+    path = tokenizer_file(queries.BYTE_TOKENIZER)
+    first, *rest = Tokenizer.from_file(path).encode("with a gap", add_special_tokens=False).ids
+    lists = spark.createDataFrame([([first, None, *rest],), ([None],)], "ids array<int>")
+    assert [text for (text,) in lists.select(bpe.decode("ids", path)).collect()] == ["with a gap", ""]

@@ -32,9 +32,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The elements of lists of numbers, and their offsets. A null list is empty."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+def from_lists(lists: pa.ListArray, for_null: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of lists of numbers, and their offsets. A null list is empty; a null element needs `for_null`."""
+    elements = lists.flatten()
+    if elements.null_count:
+        elements = elements.fill_null(for_null)
+    return elements.to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

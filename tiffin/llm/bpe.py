@@ -40,7 +40,7 @@ def decode(token_ids: Column | str, tokenizer_path: str) -> Column:
     """The text of some ids, special tokens included. Null and empty lists give the empty text.
 
     A byte-level decoder restores the bytes, with U+FFFD for broken characters. A tokenizer without a decoder
-    gives its tokens joined by spaces. Ids outside the vocabulary are skipped.
+    gives its tokens joined by spaces. Null ids and those outside the vocabulary are skipped.
     """
     return computed(_decoder(tokenizer_path), token_ids, "string")
 
@@ -81,7 +81,7 @@ def _decoder(tokenizer_path: str) -> Callable[[pa.ListArray], pa.Array]:
 
 def _spell(spellings: pa.BinaryArray, separator: bytes, lists: pa.ListArray) -> pa.Array:
     """The last spelling is null, and stands for all ids beyond the vocabulary."""
-    ids, offsets = from_lists(lists)
+    ids, offsets = from_lists(lists, for_null=-1)
     known = np.flatnonzero(spellings.is_valid().to_numpy(zero_copy_only=False)[ids.clip(-1, len(spellings) - 1)])
     joined = pc.binary_join(as_lists(spellings.take(ids[known]), np.searchsorted(known, offsets)), separator)
     return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
