@@ -86,6 +86,12 @@ def test_the_filter_keeps_whole_rows(odd_docs, model):
     assert_extras_survive(language.drop_unidentified(with_clashing_columns(odd_docs), model), kept)
 
 
+def test_a_saved_model_gives_the_same_verdicts(spark, odd_docs, model, tmp_path):
+    language.save_model(spark, model, str(tmp_path / "model"))
+    models = (model, language.load_model(spark, str(tmp_path / "model")))
+    assert_same_rows(*(odd_docs.select("doc_id", language.identify(F.col("text"), each)) for each in models))
+
+
 def test_without_labels_only_texts_without_letters_go(odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert language.train(unlabelled) is None

@@ -17,7 +17,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import Words, offsets_of, owners_of, ranges, split_words, utf8_bytes
@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.6
 
 _VERDICT = "struct<lang_pred string, score double, accepted boolean>"
+_SHARED_FIELDS = ("hash_bits", "sharpness", "half_length")
 _LONGEST_SUBWORD = 4
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 2 << 20
@@ -92,6 +93,20 @@ def train(labelled: DataFrame, training: Training = Training()) -> LanguageModel
     return fit(sample["text"].combine_chunks(), sample["lang"].combine_chunks(), training) if len(sample) else None
 
 
+def save_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model to a new Parquet table, one row per language, for use on crawls that have no labels."""
+    shared = {name: [getattr(model, name)] * len(model.languages) for name in _SHARED_FIELDS}
+    table = pa.table({"lang": list(map(str, model.languages)), "evidence": list(model.evidence), **shared})
+    spark.createDataFrame(table).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `save_model` wrote. Its size depends on the languages and `hash_bits` alone."""
+    table = spark.read.parquet(path).toArrow().sort_by("lang")
+    shared = {name: table[name][0].as_py() for name in _SHARED_FIELDS}
+    return LanguageModel(tuple(table["lang"].to_pylist()), np.stack(table["evidence"].to_numpy()), **shared)
+
+
 def identify(text: Column, model: LanguageModel | None, min_score: float = MIN_SCORE) -> Column:
     """A struct of the likeliest `lang_pred` of a whole text, its `score`, and whether that is `accepted`.
 
