@@ -3,10 +3,11 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so no stage
 runs twice, and the loss of an executor never reaches back beyond the stage at hand.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 """
 
 import argparse
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tiffin.llm import language, line_dedup, near_dedup, packing, quality
 from tiffin.llm.queries import END_ID, SEQUENCE_TOKENS, WORD_TOKENIZER, read_documents
 from tiffin.llm.tokens import tokenizer_file
 from tiffin.session import build_session, scratch_folder
+from tiffin.storage.files import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,13 +53,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table `documents`. Each writes a table of its name, by default in the shared folder."""
-    output_dir = output_dir or scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the table `documents`. Each writes a table of its name, by default in the shared folder.
+
+    A table gets its name only once it is whole. With `resume`, a run that stopped goes on after the stages that it
+    finished; the documents must be the same. Any other table in the way is an error, and is never overwritten.
+    """
+    output = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
+    names = [name for name, _ in STAGES]
+    finished = list(takewhile(output.has, names)) if resume else []
+    if in_the_way := [name for name in names[len(finished) :] if output.has(name)]:
+        raise FileExistsError(f"{output.path} already holds {', '.join(in_the_way)}")
+
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        if name not in finished:
+            draft = output.draft_name()
+            stage(spark, docs, sf_dir).write.parquet(f"{output.path}/{draft}")
+            if not output.claim(draft, name):
+                raise FileExistsError(f"Another run has written {name} to {output.path}")
+        docs = spark.read.parquet(f"{output.path}/{name}")
     return docs
 
 
@@ -65,5 +80,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that the folder holds")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.output_dir, arguments.resume)

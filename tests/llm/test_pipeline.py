@@ -1,4 +1,7 @@
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, read_documents, with_checksums
@@ -28,3 +31,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, on_every_corpus, tmp
             assert len(distinct) < len(stripped)
 
     on_every_corpus(check)
+
+
+def test_a_run_that_stopped_goes_on_after_its_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
+    def run(*conditions, resume=False):
+        filters = (lambda _, docs, __, condition=condition: docs.where(condition) for condition in conditions)
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), filters)))
+        return corpus_pipeline.run(spark, odd_dir, str(tmp_path), resume)
+
+    failing = F.assert_true(F.col("doc_id") != 3, "made up for the test").isNull()
+    with pytest.raises(PySparkException, match="made up for the test"):
+        run("doc_id BETWEEN 1 AND 4", failing)
+    with pytest.raises(FileExistsError, match="holds first$"):
+        run(failing, failing)
+    assert_same_rows(run(failing, "doc_id > 2", resume=True).select("doc_id"), [(3,), (4,)])
+
+
+def test_a_table_whose_input_is_gone_is_not_taken_as_finished(spark, odd_dir, tmp_path):
+    (tmp_path / "packing").mkdir()
+    with pytest.raises(FileExistsError, match="packing"):
+        corpus_pipeline.run(spark, odd_dir, str(tmp_path), resume=True)
