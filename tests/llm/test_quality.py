@@ -23,6 +23,13 @@ def test_the_same_text_passes_among_its_like_and_fails_elsewhere(spark, nothing_
     assert all("symbols" in row.out_of_bounds for row in rejected)
 
 
+def test_a_flood_of_copies_does_not_become_the_norm_of_its_source(spark):
+    junk = " ".join(f"<<<###{word}###>>>" for word in words_of(prose("junk")))
+    rows = [document(number, prose(number) if number < 40 else junk) for number in range(400)]
+    report = quality.quality_report(frame_of(spark, rows))
+    assert_same_rows(report.select("doc_id", "kept"), [(number, number < 40) for number in range(400)])
+
+
 def test_labelled_documents_are_told_apart(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     report = quality.quality_report(spark.read.parquet(f"{sample_dir}/documents.parquet"))

@@ -3,6 +3,9 @@
 What is normal differs: German words are longer than English ones, and a site about code is full of symbols.
 So each signal is sketched per language and source, and a document is rejected if it lies far outside the
 quartiles of its peers. Unlike a cut at a fixed percentile, this rejects nothing from a source that is clean.
+
+Every document enters the sketches, but the copies of a text count as one peer. Otherwise an error page that
+fills most of a source would become its norm, and the real documents its outliers.
 """
 
 from collections.abc import Mapping
@@ -61,7 +64,7 @@ class QualityRules:
     """`min_words` and `max_repeat_percent` are the base rules, which hold for every source.
 
     A signal is out of bounds beyond `reach` spreads from the nearer quartile; 3 gives Tukey's outer fences.
-    A source with fewer than `min_peers` documents in a language is held to the bounds of the whole language.
+    A source with fewer than `min_peers` distinct texts in a language is held to the bounds of the whole language.
     """
 
     min_words: int = 50
@@ -75,11 +78,11 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """Per row: doc_id, lang, source, the `COUNTS`, `base_failed`, the signals that are `out_of_bounds`, and `kept`.
 
     A null or blank text has zero counts, fails the base rules and has no say in the bounds. A null lang or
-    source is a group like any other. Repeated rows each count and get the same verdict, and a value exactly
+    source is a group like any other. Repeated rows are all returned, with the same verdict, and a value exactly
     on a bound passes. Other columns are ignored, and no rows give no rows.
     """
     measured = materialize(measure(docs, F.col("doc_id")))
-    return judge(measured, bounds_from(sketch_signals(measured, rules), rules), rules)
+    return judge(measured, bounds_from(sketch_signals(measured, rules), rules), rules).drop("text_hash")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -89,14 +92,16 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def measure(docs: DataFrame, *carried: Column) -> DataFrame:
-    """The carried columns, lang and source, and the `COUNTS` of each whole text."""
+    """The carried columns, lang and source, and the `text_hash` and `COUNTS` of each whole text."""
     counts = computed(_count, "text", ", ".join(f"{name} bigint" for name in COUNTS), _SLICE_BYTES)
-    return docs.select(*carried, *PEERS, counts.alias("counts")).select("*", "counts.*").drop("counts")
+    measured = docs.select(*carried, *PEERS, F.xxhash64("text").alias("text_hash"), counts.alias("counts"))
+    return measured.select("*", "counts.*").drop("counts")
 
 
 def sketch_signals(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """A sketch per language, source and signal. Those of separate runs can be stored and stacked."""
-    values = measured.select(*PEERS, *(signal.value().alias(name) for name, signal in rules.signals.items()))
+    peers = measured.select(*PEERS, "text_hash", *COUNTS).distinct()
+    values = peers.select(*PEERS, *(signal.value().alias(name) for name, signal in rules.signals.items()))
     return sketches.sketch(values.unpivot(list(PEERS), None, "signal", "value"), [*PEERS, "signal"], "value")
 
 

@@ -19,23 +19,25 @@ WITH docs AS MATERIALIZED (
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY row_no
 ), counts AS (
     SELECT row_no, doc_id, lang, source, len(words) AS n_words,
+           row_number() OVER (PARTITION BY lang, source, body ORDER BY row_no) > 1 AS is_copy,
            length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            length(regexp_replace(body, '[^#*$%&|<>]+', '', 'g')) AS n_symbols,
            length(regexp_replace(body, '[^A-Z]+', '', 'g')) AS n_capitals,
            coalesce(lines.n, 0) AS n_lines, coalesce(again, 0) AS n_dup_lines, coalesce(covered.n, 0) AS n_repeat_words
     FROM docs LEFT JOIN lines USING (row_no) LEFT JOIN covered USING (row_no)
 ), signals AS (
-    SELECT row_no, lang, source, unnest([1, 2, 3, 4, 5]) AS place,
+    SELECT row_no, lang, source, is_copy, unnest([1, 2, 3, 4, 5]) AS place,
            unnest(['word_length', 'symbols', 'capitals', 'repeated_lines', 'repeated_words']) AS signal,
            unnest([0.5, 0.04, 0.1, 0.15, 0.15]) AS slack,
            unnest([word_chars / n_words, n_symbols / n_words, n_capitals / word_chars, n_dup_lines / n_lines,
                    n_repeat_words / n_words]) AS ratio
     FROM counts WHERE n_words > 0
 ), binned AS (
-    SELECT *, CASE WHEN ratio < 1e-6 THEN 0 ELSE 0.995 * pow(1.005 / 0.995, ceil(ln(ratio) / ln(1.005 / 0.995))) END AS bin
+    SELECT *, CASE WHEN is_copy THEN NULL WHEN ratio < 1e-6 THEN 0
+                   ELSE 0.995 * pow(1.005 / 0.995, ceil(ln(ratio) / ln(1.005 / 0.995))) END AS bin
     FROM signals
 ), placed AS (
-    SELECT *, CASE WHEN count(*) OVER own >= 30 THEN quantile_cont(bin, [0.25, 0.75]) OVER own
+    SELECT *, CASE WHEN count(bin) OVER own >= 30 THEN quantile_cont(bin, [0.25, 0.75]) OVER own
                    ELSE quantile_cont(bin, [0.25, 0.75]) OVER (PARTITION BY lang, signal) END AS q
     FROM binned WINDOW own AS (PARTITION BY lang, source, signal)
 ), breaches AS (
