@@ -9,6 +9,7 @@ from tests.llm.corpus import (
     SYLLABLES,
     assert_extras_survive,
     document,
+    frame_of,
     prose,
     read_documents,
     with_clashing_columns,
@@ -51,6 +52,18 @@ def test_nothing_is_learned_from_held_out_labels(spark, tmp_path):
     assert all(row.lang_pred == ["north", "south"][row.doc_id % 2] for row in rows)
 
 
+def test_a_flood_of_mislabelled_copies_does_not_crowd_out_a_language(spark):
+    labels = ["north", "south"] * 40
+    rows = [document(number, prose(number, lang=lang), lang) for number, lang in enumerate(labels)]
+    flood = prose("error page", lang="north")
+    rows += [document(100 + number, flood, "south") for number in range(5000)]
+    fitted = language.train(frame_of(spark, rows), language.Training(sample_docs=60))
+
+    unseen = pa.array([prose(f"unseen {number}", lang=lang) for number, lang in enumerate(labels)])
+    guesses, scores = fitted.predict(unseen).flatten()
+    assert guesses.to_pylist() == labels and min(scores.to_pylist()) >= language.MIN_SCORE
+
+
 def test_scores_tell_how_often_the_model_is_right(sample_dir):
     rows = read_documents(sample_dir)
     seen, unseen = pa.RecordBatch.from_pylist(rows[::2]), rows[1::2]

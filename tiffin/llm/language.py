@@ -24,7 +24,7 @@ from tiffin.llm.arrays import Words, offsets_of, owners_of, ranges, split_words,
 from tiffin.llm.frames import text_size, whole_row
 from tiffin.llm.tasks import computed
 from tiffin.operators.joins import broadcast_if_small, lookup
-from tiffin.operators.ordering import top_per_key
+from tiffin.operators.ordering import first_per_key, top_per_key
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.6
@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Training:
-    """The sample has at most `sample_docs` whole texts and `sample_bytes`, shared equally by the languages.
+    """The sample has at most `sample_docs` distinct whole texts and `sample_bytes`, shared equally by the languages.
 
     Only a language's first text may be longer than its share. Each step learns from `batch` stretches of 1 to
     `longest_stretch` words, so that the model knows short texts too. The table has 2 ** `hash_bits` rows.
@@ -177,16 +177,18 @@ def _has_letter(text: Column) -> Column:
 
 
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    """Rows are thinned out by a hash first, so what is shuffled does not grow with the corpus."""
-    rows = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    sizes = broadcast_if_small(rows.groupBy("lang").agg(F.count("*").alias("documents")))
+    """Texts are thinned out by a hash first, so what is shuffled does not grow with the corpus.
+
+    Copies draw alike and are taken once, so that a flood of them cannot crowd out the rest of its language.
+    """
+    draw = (F.xxhash64(F.lit(training.seed), "text") / 2.0**64 + 0.5).alias("draw")
+    rows = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).select("lang", "text", draw)
+    sizes = broadcast_if_small(rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     languages = max(sizes.count(), 1)
     quota = max(training.sample_docs // languages, 1)
 
-    draw = F.xxhash64(F.lit(training.seed), "doc_id", "text") / 2.0**64 + 0.5
-    drawn = lookup(rows.select("lang", "text", draw.alias("draw")), sizes, "lang")
-    thinned = drawn.where(F.col("draw") <= 2 * quota / F.col("documents"))
-    chosen = top_per_key(thinned, ["lang"], ["draw"], quota, "rank")
+    thinned = lookup(rows, sizes, "lang").where(F.col("draw") <= 2 * quota / F.col("texts"))
+    chosen = top_per_key(first_per_key(thinned, ["lang", "draw"], ["draw"]), ["lang"], ["draw"], quota, "rank")
     summed = chosen.withColumn("bytes", F.sum(text_size()).over(Window.partitionBy("lang").orderBy("rank")))
     fits = (F.col("bytes") <= training.sample_bytes // languages) | (F.col("rank") == 1)
     return summed.where(fits).select("lang", "rank", "text").orderBy("rank", "lang").limit(training.sample_docs)
