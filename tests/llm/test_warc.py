@@ -82,6 +82,27 @@ def test_other_records_and_dangling_revisits_are_carried_over(spark, tmp_path):
     assert (revisit["WARC-Refers-To"], revisit["X-Note"]) == ("<urn:x:elsewhere>", "folded line")
 
 
+def test_a_revisit_without_a_sha1_follows_the_response_that_it_names(spark, tmp_path):
+    def record(kind, number, extra="", block=""):
+        """A record that is made up for the test."""
+        fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\nWARC-Page-ID: {number}\r\n{extra}"
+        return f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    profile, named = "http://netpreserve.org/warc/1.1/revisit/server-not-modified", "WARC-Refers-To: <urn:x:3>\r\n"
+    crawl = [
+        record("revisit", 1, f"{named}WARC-Profile: {profile}\r\n"),
+        record("revisit", 2, f"{named}WARC-Payload-Digest: sha256:{hashlib.sha256(b'x' * 1000).hexdigest()}\r\n"),
+        *(record("response", number, block="x" * 1000) for number in (3, 4)),
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "plain.warc").write_bytes(b"".join(crawl))
+    revisits.deduplicate(warc.list_archives(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+
+    *copies, original = (fields for fields, _ in parsed_by_hand(tmp_path / "out"))
+    assert [fields["WARC-Refers-To"] for fields in copies] == [original["WARC-Record-ID"]] * 3
+    assert copies[0]["WARC-Profile"] == profile
+
+
 @pytest.mark.parametrize("content", [FOREIGN[:82], FOREIGN[:30], b"not an archive"])
 def test_a_damaged_archive_is_an_error(tmp_path, content):
     (tmp_path / "broken.warc").write_bytes(content)

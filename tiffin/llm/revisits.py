@@ -35,8 +35,9 @@ def deduplicate(archives: DataFrame, path: str, min_bytes: int = MIN_BYTES, leve
     """Rewrite archives into a new folder with each payload of at least `min_bytes` stored once; return them.
 
     The response with the largest page_id stays, where null ranks last, and of those that tie the first in the
-    archives. Revisits that were there already are pointed to it too. All records get fresh ids, and the
-    references between them follow; a revisit whose payload is in none of the archives keeps its reference.
+    archives. Revisits that were there already are pointed to it too; one that declares no SHA-1 has the payload of
+    the response that it names. All records get fresh ids, and the references between them follow; a revisit whose
+    payload is in none of the archives keeps its reference.
     """
     archives = archives.select("archive").distinct()
     folder = Folder(archives.sparkSession, path).uri()
@@ -76,7 +77,18 @@ def _with_original(records: DataFrame) -> DataFrame:
     responses = records.where(F.col("record_type") == "response")
     originals = first_per_key(responses, ["payload_digest"], [F.desc_nulls_last("page_id"), "archive", "place"])
     header = F.struct("archive", "place", "record_id", "url", "date", "page_id", "payload_digest", "payload_bytes")
-    return lookup(records, originals.select("payload_digest", header.alias("original")), "payload_digest")
+    known = _with_named_digests(records, responses)
+    return lookup(known, originals.select("payload_digest", header.alias("original")), "payload_digest")
+
+
+def _with_named_digests(records: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give a revisit with another kind of digest, or with none, the SHA-1 of the response that it refers to."""
+    lacking = records.where("payload_digest IS NULL").drop("payload_digest")
+    if lacking.isEmpty():
+        return records
+    by_id = responses.groupBy(F.col("record_id").alias("refers_to_record"))
+    named = lookup(lacking, by_id.agg(F.min("payload_digest").alias("payload_digest")), "refers_to_record")
+    return records.where("payload_digest IS NOT NULL").unionByName(named)
 
 
 def _rewritten(archive: str, originals: dict[int, pa.StructScalar]) -> Iterator[Record]:
@@ -92,7 +104,7 @@ def _rewritten(archive: str, originals: dict[int, pa.StructScalar]) -> Iterator[
 def _as_revisit(record: Record, original: dict) -> Record:
     fields = {
         "WARC-Type": "revisit",
-        "WARC-Profile": _PROFILE,
+        "WARC-Profile": record.get("WARC-Profile") or _PROFILE,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
