@@ -3,6 +3,9 @@
 Each stage takes all that the one before it kept. Its result is written as Parquet and read again, so no stage
 runs twice, and the loss of an executor never reaches back beyond the stage at hand.
 
+A stage can also run by itself. Each reads whole texts, however long, and gives no rows for no rows. All but the
+last pass every other column through, whatever its name.
+
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 """
 
@@ -20,27 +23,47 @@ from tiffin.storage.files import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or lie far outside their language and source."""
+    """Drop the documents that fail the base rules or lie far outside their language and source.
+
+    Null and blank texts go. A null lang or source is a group of its own, and doc_id plays no part. Repeated rows
+    stay or go together, and a value exactly on a bound passes.
+    """
     return quality.drop_low_quality(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop those that are clearly in none."""
+    """Learn the languages from the documents' own labels, and drop those that are clearly in none.
+
+    Texts that are null, have no letter or tie between two languages go. A row with a null lang teaches nothing, but
+    is judged like any other; with no labels at all, every text with a letter stays. Repeated rows stay or go together.
+    """
     return language.drop_unidentified(docs, language.train(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and count the characters anew."""
+    """Remove each source's boilerplate lines, and count the characters anew.
+
+    No row goes. A null text stays null, with a null count, and one that was all boilerplate becomes empty. Rows
+    with a null source form one site. Repeated rows each count as a page, and a line exactly on the ratio stays.
+    """
     return line_dedup.strip_boilerplate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    A null doc_id ranks last, and of rows that tie or are repeated, one stays. Null and blank texts are copies of
+    nothing, and all stay.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, and its place in a training sequence."""
+    """One row per piece of a document: its token ids, and its place in a training sequence.
+
+    A null or empty text is its end id alone, and one longer than a sequence is cut. Every row is packed, also a
+    repeated one or one without a doc_id. Pieces of equal length go in a seeded order. Other columns are ignored.
+    """
     return packing.pieces_of(packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS, END_ID))
 
 
