@@ -4,11 +4,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, read_documents, with_checksums
+from tests.llm.corpus import (
+    DOCUMENTS,
+    assert_extras_survive,
+    read_documents,
+    with_checksums,
+    with_clashing_columns,
+    words_of,
+)
 from tests.llm.test_near_dedup import groups_by_all_pairs, shingles_of
 from tests.llm.test_packing import assert_packed
 from tests.support.compare import ask_duckdb, assert_same_rows
 from tiffin.llm import twins
+from tiffin.session import map_together
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, on_every_corpus, tmp_path):
@@ -33,6 +41,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, on_every_corpus, tmp
     on_every_corpus(check)
 
 
+@pytest.mark.parametrize(
+    ("stage", "without_words", "repeated"),
+    [
+        (corpus_pipeline.keep_good_quality, 0, 3),
+        (corpus_pipeline.keep_known_languages, 0, 3),
+        (corpus_pipeline.remove_boilerplate, 5, 3),
+        (corpus_pipeline.keep_one_near_copy, 5, 1),
+    ],
+)
+def test_a_stage_by_itself_takes_odd_rows_and_extra_columns(spark, odd_docs, odd_dir, stage, without_words, repeated):
+    inputs = [odd_docs, with_clashing_columns(odd_docs)]
+    plain, wide = map_together(spark, lambda docs: stage(spark, docs, odd_dir), inputs)
+    rows = plain.collect()
+    assert plain.dtypes == odd_docs.dtypes
+    assert sum(not words_of(row.text) for row in rows) == without_words
+    assert sum(row.doc_id == 300 for row in rows) == repeated
+    assert {None, 304, 305} <= {row.doc_id for row in rows}
+    assert_extras_survive(wide, plain)
+
+
+def test_packing_by_itself_takes_odd_rows_and_extra_columns(spark, odd_docs, odd_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashing_columns(odd_docs), odd_dir)
+    assert_packed(with_checksums(pieces), read_documents(odd_dir), 4096)
+
+
 def test_a_run_that_stopped_goes_on_after_its_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
     def run(*conditions, resume=False):
         filters = (lambda _, docs, __, condition=condition: docs.where(condition) for condition in conditions)

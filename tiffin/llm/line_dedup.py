@@ -47,7 +47,8 @@ def strip_boilerplate(
     """All rows, with `text` cleared of the lines that over `max_ratio` of the host's pages have.
 
     A line must also be on `min_pages` pages, or a site of one page would lose it all. Lines end at a line feed
-    and compare exactly; blank ones always stay. A page counts once for a line, however often it has it.
+    and compare by a 64-bit hash of all their bytes; blank ones always stay. A page counts once for a line, however
+    often it has it.
 
     Every row is a page, also a repeated one or one whose text is null, which stays null. Rows without a host
     form one site. A text that was all boilerplate becomes empty. Other columns pass through, and `count_as`
