@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, physical_plan
 from tiffin.jobs.upkeep import compact
 from tiffin.model.tables import VAULT, WAREHOUSE, Table
+from tiffin.operators.joins import BROADCAST_SETTING
 from tiffin.session import CHECKPOINT_SETTING, map_together, scratch_folder, shared_folder
 from tiffin.storage.journal import Journal
 from tiffin.storage.upserts import current_rows, upsert
@@ -98,6 +99,16 @@ def test_the_scope_is_remembered_and_cannot_change(spark, tmp_path):
         Warehouse(spark, str(tmp_path), scope=())
 
 
+def test_exchanging_a_few_rows_does_not_shuffle_the_table(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    before = Warehouse(session, str(tmp_path)).publish(Change(OPEN, session.range(5)))
+    for limit, is_shuffled in ((1000, False), (0, True)):
+        session.conf.set(BROADCAST_SETTING, limit)
+        rows = before.exchanging(OPEN, session.range(2)).rows
+        assert ("Exchange hashpartitioning" in physical_plan(rows), ids(rows)) == (is_shuffled, [2, 3, 4])
+
+
 def test_upserts_keep_the_newest_row_of_each_key_also_when_folded(spark, warehouse):
     for value in range(4):
         upsert(warehouse, KEYED, spark.range(value, 4).withColumn("value", F.lit(value)), fold_after=2)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tiffin.model.tables import Table
 from tiffin.operators.frames import empty_frame, union_all
-from tiffin.operators.joins import lookup
-from tiffin.session import map_together, materialize, scratch_folder
+from tiffin.operators.joins import broadcast_if_small, lookup
+from tiffin.session import map_together, scratch_folder
 from tiffin.storage.buckets import KEY_HASH, BucketedFolder
 from tiffin.storage.files import Folder
 
@@ -105,8 +105,11 @@ class Snapshot:
         return Change(table, rows, self.parts_of(table))
 
     def exchanging(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> Change:
-        """A change that takes out the rows with these keys and adds others. Parts without such a key stay."""
-        keys = materialize(keys)
+        """A change that takes out the rows with these keys and adds others. Parts without such a key stay.
+
+        While the keys measure small, the table is scanned but not shuffled.
+        """
+        keys = broadcast_if_small(keys)
         holding = lookup(self._read(table, self.parts_of(table)), keys, keys.columns, "semi")
         parts = tuple(row.part for row in holding.select("part").distinct().collect())
         others = lookup(self._read(table, parts), keys, keys.columns, "anti").drop("part")
