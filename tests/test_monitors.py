@@ -4,13 +4,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import landing_by_hand
 from tests.support.archives import hour, row
 from tests.support.awkward import awkward_tables, deliver_in_turns
 from tests.support.compare import assert_matches_twin, assert_same_rows
 from tiffin.jobs.upkeep import compact
-from tiffin.model.tables import CLOCK_MARKS
+from tiffin.model.tables import CLOCK_MARKS, ORDER_MATCHES
 from tiffin.plans.catalog import all_plans
 from tiffin.streaming import monitors
 from tiffin.streaming.accepted import AcceptedLog
@@ -73,6 +74,37 @@ def test_monitors_share_one_log_and_count_a_repeat_of_any_age_once(archive, raw,
     assert [log.name for log in Path(warehouse.root).glob("monitors/*accepted*")] == ["accepted_orders"]
 
 
+def test_a_stop_between_the_log_and_its_keys_counts_nothing_twice(archive, raw, warehouse, monkeypatch):
+    def stop(*_, **__):
+        raise ConnectionError("This failure is made up for the test")
+
+    archive.add(orders=[row("orders", hour(1, 10))])
+    monitor = HourlyRevenue(warehouse, raw)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up for the test"):
+        patch.setattr(warehouse, "publish", stop)
+        monitor.catch_up()
+    monitor.catch_up()
+    assert len(monitor.logs[0].entries()) == 1
+    assert_same_rows(monitor.result().select("orders"), [(1,)])
+
+
+def test_matching_opens_only_nearby_entries_and_rewrites_only_touched_tickets(spark, archive, warehouse):
+    def deliver(folder, order_id, *ticket_orders):
+        tickets = [row("tickets", folder, ticket_id=f"{folder.day}-{key}", order_id=key) for key in ticket_orders]
+        archive.add(orders=[row("orders", folder, order_id=order_id)], tickets=tickets)
+        matches = PLANS["stream_order_ticket_match"](spark, archive.path, warehouse.root)
+        assert_matches_twin(matches, "stream_order_ticket_match", archive.path)
+        return matches.where("matched").count()
+
+    assert deliver(hour(1, 10), "old", "old") == 1
+    for file in Path(warehouse.root).glob("monitors/accepted_*/*/rows/*.parquet"):
+        file.write_text("This damage is made up for the test")
+    assert deliver(hour(20, 10), "prompt", "prompt", "late", "absent") == 2
+    assert deliver(hour(21, 10), "late", "old") == 3
+    # Of the five tickets, only the one whose order came late was written a second time.
+    assert warehouse.read(ORDER_MATCHES).count() == 6
+
+
 def test_a_crowded_ticket_is_split_and_timed_without_reading_the_whole_log(spark, archive, warehouse, monkeypatch):
     read_entry = AcceptedLog.read
     monkeypatch.setattr(AcceptedLog, "read", lambda log, entry: read_entry(log, entry))

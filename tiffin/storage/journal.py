@@ -23,8 +23,12 @@ class Journal:
             rows.write.parquet(f"{self._folder.path}/{draft}/rows")
             self._folder.claim(draft, entry)
 
+    def entries(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [uri.split("/")[-2] for uri in self._folder.matches(f"{pattern}/rows")]
+
     def read(self, entry: str = "*") -> DataFrame:
-        """The rows of one entry, or of all."""
+        """The rows of one entry, or of all that match a glob pattern."""
         if self._folder.last_match(f"{entry}/rows") is None:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._pattern(entry))

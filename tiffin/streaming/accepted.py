@@ -7,11 +7,14 @@ which all monitors of a warehouse read as a plain append-only stream.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tiffin.functions.times import hours, time_literal
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import ORDERS, TICKET_EVENTS, TICKETS
 from tiffin.model.tables import COUNTED_KEYS, MONITORS
@@ -54,7 +57,10 @@ USABLE_EVENTS = Selection(TICKET_EVENTS, usable_events, ("ticket_id", "agent_id"
 
 
 class AcceptedLog(Journal):
-    """The rows of one source that the monitors count, one entry per step of a micro-batch."""
+    """The rows of one source that the monitors count, one entry per step of a micro-batch.
+
+    An entry is named `<step>_<first folder>_<last folder>`, so a reader can tell which entries it need not open.
+    """
 
     def __init__(self, warehouse: Warehouse, selection: Selection):
         self._warehouse, self._selection = warehouse, selection
@@ -66,12 +72,32 @@ class AcceptedLog(Journal):
         running, sources = running_query(self._warehouse, self._name), [self._selection.source]
         return running or watch_archive(raw, sources, self._warehouse, in_steps(self._add), self._name, every)
 
+    def read_around(self, first: datetime, last: datetime, margin_hours: int) -> DataFrame:
+        """The rows of the folders from the first to the last, and of those within a margin of them."""
+
+        def is_far(entry: str) -> bool:
+            span = [datetime.fromisoformat(folder) for folder in entry.split("_")[1:]]
+            return bool(span) and max(span[0] - last, first - span[-1]) > timedelta(hours=margin_hours)
+
+        near, margin = ",".join(entry for entry in self.entries() if not is_far(entry)), hours(margin_hours)
+        wanted = F.col(FOLDER_HOUR).between(time_literal(first) - margin, time_literal(last) + margin)
+        return self.read(f"{{{near}}}").where(wanted)
+
     def _add(self, delivery: Delivery, progress: Progress) -> None:
         """Log the delivery's rows whose keys are new, and then note those keys. A replay adds nothing."""
         source, snapshot = self._selection.source, self._warehouse.snapshot()
         if snapshot.has_reached(progress) or source not in delivery.sources:
             return
-        entry, rows, keys = f"{progress.batch_id:032d}", delivery.rows(source), COUNTED_KEYS[source]
-        new = self._selection.choose(rows).join(snapshot.matching(keys, rows), source.key, "left_anti")
-        self.append(entry, new.select(*self._selection.columns))
-        self._warehouse.publish(Change(keys, self.read(entry)), progress=progress)
+        step, rows, keys = f"{progress.batch_id:032d}", delivery.rows(source), COUNTED_KEYS[source]
+        if not self.entries(f"{step}*"):
+            new = self._selection.choose(rows).join(snapshot.matching(keys, rows), source.key, "left_anti")
+            # Hadoop allows no colon in a name.
+            span = (folder.isoformat().replace(":", "") for folder in folder_span(rows) or ())
+            self.append("_".join([step, *span]), new.select(*self._selection.columns))
+        self._warehouse.publish(Change(keys, self.read(f"{step}*")), progress=progress)
+
+
+def folder_span(rows: DataFrame) -> tuple[datetime, datetime] | None:
+    """The first and the last hour folder of some rows, if there are any."""
+    first, last = rows.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
+    return first and (first, last)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.functions.times import hours, start_of_hour, time_literal, whole_hours, whole_minutes
+from tiffin.functions.times import hours, start_of_hour, whole_hours, whole_minutes
 from tiffin.marts import alerts, lifecycle
 from tiffin.model import tables
 from tiffin.model.fields import FOLDER_HOUR
@@ -26,7 +26,14 @@ from tiffin.sources.delivery import Delivery
 from tiffin.sources.raw import RawTables
 from tiffin.storage.upserts import current_rows, upsert
 from tiffin.storage.warehouse import Change, Progress, Snapshot, Warehouse
-from tiffin.streaming.accepted import ACCEPTED_ORDERS, ACCEPTED_TICKETS, USABLE_EVENTS, AcceptedLog, Selection
+from tiffin.streaming.accepted import (
+    ACCEPTED_ORDERS,
+    ACCEPTED_TICKETS,
+    USABLE_EVENTS,
+    AcceptedLog,
+    Selection,
+    folder_span,
+)
 from tiffin.streaming.intake import watch_archive
 from tiffin.streaming.queries import keep_table_updated, session_for_state, start_query
 
@@ -158,17 +165,12 @@ class OrderMatches(MergingMonitor):
     selections = (ACCEPTED_ORDERS, ACCEPTED_TICKETS)
 
     def _merge(self, new: DataFrame, progress: Progress) -> None:
-        first, last = new.agg(F.min(FOLDER_HOUR), F.max(FOLDER_HOUR)).first()
-        if first is None:
+        if not (span := folder_span(new)):
             return
-
-        def within(log: AcceptedLog, margin: int) -> DataFrame:
-            near = F.col(FOLDER_HOUR).between(time_literal(first) - hours(margin), time_literal(last) + hours(margin))
-            return log.read().where(near)
-
-        # Only tickets near the new folders can change, and only orders near those can be theirs.
-        orders, tickets = self.logs
-        matches = _match(within(tickets, MATCH_HOURS), within(orders, 2 * MATCH_HOURS))
+        # A ticket changes only if it or its order is new, and only orders near such a ticket can be its own.
+        (orders, tickets), named = self.logs, new.select("order_id").distinct()
+        touched = lookup(tickets.read_around(*span, MATCH_HOURS), named, "order_id", "semi", nulls_match=True)
+        matches = _match(touched, orders.read_around(*span, 2 * MATCH_HOURS))
         upsert(self.warehouse, self.table, matches, progress=progress)
 
 
