@@ -21,10 +21,12 @@ from tiffin.model.registry import DAILY, source_named
 from tiffin.model.tables import DAILY_LOG, LEDGER, MERGED_SNAPSHOTS, dimension, versions
 from tiffin.operators.casting import to_stored_types
 from tiffin.operators.frames import union_all
+from tiffin.operators.joins import broadcast_if_small
 from tiffin.operators.ledger import COMPLETE, FAILED, distinct_dates, folder_states, pending_folders
 from tiffin.operators.parents import reject_unknown_parents
+from tiffin.operators.repeats import named_by
 from tiffin.operators.rules import STRICT, RuleSet
-from tiffin.operators.validation import is_clean, split, validate
+from tiffin.operators.validation import duplicated_keys, is_clean, split, validate
 from tiffin.session import map_together, materialize, results_in_turn
 from tiffin.sources.delivery import NOT_FOUND, OK, BatchFolders, Choice, Delivery, SnapshotFeed
 from tiffin.storage.warehouse import Change, Snapshot, Warehouse, Written
@@ -162,12 +164,16 @@ class DailyJob:
         delivered, personal = delivery.rows(source), source.personal_columns
         checked = materialize(self._check(snapshot, source, delivered).drop(*personal))
         clean, rejected = split(checked)
-        if personal:
-            place = [*snapshot.scope, *source.arrival_order]
-            rejected = delivered.select(*place, *personal).join(rejected, place)
         typed = to_stored_types(clean, source)
+
+        def with_personal(rows: DataFrame) -> DataFrame:
+            if not personal:
+                return rows
+            rows, place = materialize(rows), [*snapshot.scope, *source.arrival_order]
+            return named_by(delivered.select(*place, *personal), rows, place).join(rows, place)
+
         steps = [
-            lambda: [add_bad_rows(snapshot, rejected_rows(rejected, source, snapshot.scope))],
+            lambda: [add_bad_rows(snapshot, rejected_rows(with_personal(rejected), source, snapshot.scope))],
             lambda: dimensions.vault_people(snapshot, source, typed, delivered, repair_from),
             lambda: dimensions.merge(snapshot, source, typed, self.overwrite, repair_from),
         ]
@@ -175,7 +181,8 @@ class DailyJob:
         return checked, list(chain.from_iterable(written))
 
     def _check(self, snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
-        checked = validate(rows, source, self.rules, file=[*snapshot.scope, BATCH_DATE])
+        file = [*snapshot.scope, BATCH_DATE]
+        checked = validate(rows, source, self.rules, file, broadcast_if_small(duplicated_keys(rows, source, file)))
         for field in source.enforced_keys if self.enforce_parents else ():
             parents = snapshot.read(dimension(source_named(field.parent)))
             known = parents.withColumnRenamed("inserted_on", "known_from")

@@ -18,6 +18,7 @@ from tiffin.operators import scd
 from tiffin.operators.calendar import calendar_days, days_to_add
 from tiffin.operators.ledger import distinct_dates
 from tiffin.operators.ordering import number_rows
+from tiffin.operators.repeats import named_by
 from tiffin.operators.validation import clean_rows
 from tiffin.session import map_together, materialize
 from tiffin.sources.delivery import OK
@@ -129,7 +130,7 @@ def vault_people(
     stored, rows = snapshot.read(table).select(*key, "pii_sk", "stored_on"), clean.select(source.key, *place)
 
     def filled(chosen: DataFrame) -> DataFrame:
-        personal = delivered.select(*place, *source.personal_columns)
+        personal = named_by(delivered.select(*place, *source.personal_columns), chosen, place)
         return personal.join(chosen, place).withColumnRenamed(BATCH_DATE, "stored_on")
 
     next_key = (_largest(snapshot, "pii_sk", table) or 0) + 1

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tiffin.functions.measures import count_sum
 from tiffin.model.fields import FOLDER_HOUR, Source
 from tiffin.model.registry import AGENTS, CUSTOMERS, DRIVERS, ORDERS, RESTAURANTS, TICKETS
-from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, HOURLY_LOG, ORPHAN_TABLES, dimension, versions
+from tiffin.model.tables import FACT_ORDERS, FACT_TABLES, FACT_TICKETS, HOURLY_LOG, ORPHAN_TABLES, dimension, versions
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
+from tiffin.operators.repeats import named_by
 from tiffin.storage.warehouse import Snapshot
 
 FAULTS = ("doubled_rows", "lost_rows", "dangling_rows")
@@ -26,7 +27,8 @@ def audit(snapshot: Snapshot, drop_repeats: bool = True) -> DataFrame:
         return snapshot.read(*versions(source)).select(source.surrogate_key)
 
     restaurants = snapshot.read(dimension(RESTAURANTS)).select(*snapshot.scope, RESTAURANTS.key)
-    orders = snapshot.read(FACT_ORDERS).select(*snapshot.scope, ORDERS.key).distinct()
+    order_key = [*snapshot.scope, ORDERS.key]
+    orders = named_by(snapshot.read(FACT_ORDERS).select(*order_key), snapshot.read(FACT_TICKETS), order_key).distinct()
     within = [*snapshot.scope, *([] if drop_repeats else [FOLDER_HOUR])]
     of_orders = _audit(snapshot, ORDERS, within, surrogate_keys(CUSTOMERS), surrogate_keys(DRIVERS), restaurants)
     return of_orders.union(_audit(snapshot, TICKETS, within, surrogate_keys(AGENTS), orders))

@@ -9,6 +9,7 @@ from tiffin.model.fields import FOLDER_HOUR
 from tiffin.operators.frames import union_all
 from tiffin.operators.joins import lookup
 from tiffin.operators.validation import is_clean, reject
+from tiffin.session import materialize
 
 REPEATED = "repeated"
 
@@ -29,6 +30,21 @@ def named_by(history: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFra
     return history.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
 
 
+def split_off_recurring(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is sure to be in no other row and not stored, and all the others.
+
+    Only the others need to be brought together by key, and only hashes are shuffled to find them. A collision
+    merely puts a row among the others. So are all rows if the recurring hashes are too many to broadcast.
+    """
+    key_hash = F.xxhash64(*key)
+    hashes = union_all(each.select(key_hash.alias("_key_hash")) for each in (rows, stored))
+    recurring = materialize(hashes.groupBy("_key_hash").count().where("count > 1").drop("count"))
+    if recurring.count() > MOST_BROADCAST_ROWS:
+        return rows.limit(0), rows
+    recurring, recurs = F.broadcast(recurring), key_hash == F.col("_key_hash")
+    return rows.join(recurring, recurs, "left_anti"), materialize(rows.join(recurring, recurs, "left_semi"))
+
+
 def reject_repeats(checked: DataFrame, stored: DataFrame, identity: Sequence[str], reason: str) -> DataFrame:
     """Reject clean rows whose identity is stored from, or first came in, another folder.
 

@@ -124,32 +124,42 @@ def passes_row_checks(rows: DataFrame, source: Source, rules: RuleSet = STRICT)
     return ~F.coalesce(failed, F.lit(False))
 
 
-def validate(rows: DataFrame, source: Source, rules: RuleSet = STRICT, file: Sequence[str] | None = None) -> DataFrame:
+def duplicated_keys(rows: DataFrame, source: Source, file: Sequence[str]) -> DataFrame:
+    """One row for each key that a file has more than once, with the place of its first copy."""
+    copies = rows.groupBy(*file, source.key).agg(F.min("seq_no").alias("_first_seq_no"), F.count("*").alias("_copies"))
+    return copies.where(F.col("_copies") > 1).drop("_copies")
+
+
+def validate(
+    rows: DataFrame,
+    source: Source,
+    rules: RuleSet = STRICT,
+    file: Sequence[str] | None = None,
+    duplicated: DataFrame | None = None,
+) -> DataFrame:
     """Keep every row as delivered, and add `first_rule` and `reasons`, both null for a clean row.
 
     `file` names the columns that tell files apart; by default that is the source's folder.
 
     Duplicates are found by aggregating the keys and joining the repeated ones back. A window would do
     it in one step, but would bring all copies of one key, or all null keys, to a single task.
+    That join shuffles the rows, unless the caller passes their `duplicated_keys` as a broadcast or empty frame.
     """
     checks = row_checks(rows, source, rules)
 
     def failures(rule: str) -> Column:
         return F.concat_ws("; ", *(F.when(check.failed, check.reason) for check in checks if check.rule == rule))
 
-    key = [*(file or [source.folder]), source.key]
-    repeated_keys = (
-        rows.groupBy(key)
-        .agg(F.min("seq_no").alias("_first_seq_no"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-    )
+    file = file or [source.folder]
+    if duplicated is None:
+        duplicated = duplicated_keys(rows, source, file)
     judged = rows.withColumns({f"_{rule}": failures(rule) for rule in (MISSING, TYPE, BUSINESS)})
     found = {rule: F.nullif(F.col(f"_{rule}"), F.lit("")) for rule in (MISSING, TYPE, BUSINESS)}
     found[DUPLICATE] = F.when(F.col("seq_no") > F.col("_first_seq_no"), duplicate_reason(source))
 
     first_tier = F.nullif(F.concat_ws("; ", found[MISSING], found[DUPLICATE]), F.lit(""))
     first_rule = F.coalesce(*(F.when(found[rule].isNotNull(), rule) for rule in (MISSING, DUPLICATE, TYPE, BUSINESS)))
-    return lookup(judged, repeated_keys, key, nulls_match=True).select(
+    return lookup(judged, duplicated, [*file, source.key], nulls_match=True).select(
         *rows.columns,
         first_rule.alias("first_rule"),
         F.coalesce(first_tier, found[TYPE], found[BUSINESS]).alias("reasons"),
