@@ -22,7 +22,7 @@ from tiffin.marts.galaxy import as_text
 from tiffin.model import tables
 from tiffin.model.registry import CUSTOMERS, ENTITIES, HOURLY, ORDERS
 from tiffin.sources.raw import RawTables
-from tiffin.storage.warehouse import Change, Warehouse
+from tiffin.storage.warehouse import Change, Progress, Warehouse
 from tiffin.streaming.intake import in_steps, of_rows, watch_archive
 
 STORES = (*tables.FACT_TABLES.values(), *tables.ORPHAN_TABLES.values(), tables.BAD_ROWS)
@@ -153,6 +153,19 @@ def test_a_backlog_is_committed_in_bounded_steps_and_resumed_after_a_failure(arc
     assert [loaded for _, loaded in sorted(steps.collect())] == [2, 3, 1]
 
 
+def test_the_small_steps_after_a_large_one_do_not_each_scan_the_backlog(archive, raw):
+    hours = [1] * 12 + [2, 3, 4]
+    archive.add(orders=[row("orders", hour(1, at), order_id=f"o{n}") for n, at in enumerate(hours)])
+    steps = []
+
+    def note(delivery, progress):
+        rows = delivery.rows(ORDERS)
+        steps.append(({each.order_id for each in rows.collect()}, "FileScan" in physical_plan(rows)))
+
+    in_steps(note, of_rows(1))(raw.delivery([ORDERS]), Progress("hourly", 0))
+    assert steps == [({f"o{n}" for n in range(12)}, True), ({"o12"}, False), ({"o13"}, False), ({"o14"}, False)]
+
+
 def test_a_retry_that_stops_before_publishing_loses_and_doubles_nothing(archive, raw, stocked, monkeypatch):
     archive.add(orders=[row("orders", hour(1, 10), customer_id=2)], customers=[row("customers", day(2), customer_id=2)])
     catch_up(raw, stocked)

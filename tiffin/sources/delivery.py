@@ -1,8 +1,9 @@
 """What the jobs need from a reader, whatever the format of the files."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cache
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,10 @@ class Delivery:
         """Only the hour folders from the first to the last."""
         return self._where(F.col(FOLDER_HOUR).between(time_literal(first), time_literal(last)))
 
+    def read_once(self) -> "Delivery":
+        """The same files, with each source's rows kept in the shared folder from their first use on."""
+        return replace(self, rows=cache(lambda source: materialize(self.rows(source))))
+
     def rows_per_hour(self) -> list[tuple[datetime, int]]:
         """The hours that have a folder, oldest first, with their rows. The calendar bounds the list."""
         parts = [*map(self.rows, self.sources), *([] if self.unusable is None else [self.unusable])]

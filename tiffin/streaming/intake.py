@@ -33,6 +33,8 @@ Consumer = Callable[[Delivery, Progress], None]
 Steps = Callable[[Sequence[tuple[datetime, int]]], Iterable[datetime]]
 
 ROWS_PER_STEP = 200_000_000
+# The rest of a backlog is copied once it is down to this share, so all copies add up to a third of it at most.
+_SHARE_WORTH_COPYING = 0.25
 
 
 def watch_archive(
@@ -154,17 +156,25 @@ def halves(backlog: Sequence[tuple[datetime, int]]) -> list[datetime]:
 
 
 def in_steps(consume: Consumer, steps: Steps = of_rows()) -> Consumer:
-    """Hand a backlog on in steps of whole folders, oldest first, so that a failure loses one step's work at most."""
+    """Hand a backlog on in steps of whole folders, oldest first, so that a failure loses one step's work at most.
+
+    Spark skips no Parquet row groups by a timestamp without zone, so a step scans all files of an unpartitioned
+    backlog to find its hours. Once little is left, the remaining steps therefore share one copy of that rest.
+    """
 
     def consume_steps(delivery: Delivery, progress: Progress) -> None:
         if not (backlog := delivery.rows_per_hour()):
             return
         hours, starts = [hour for hour, _ in backlog], set(steps(backlog))
         first = hours[0]
-        for last, following in zip(hours, [*hours[1:], None]):
+        scanned = left = sum(rows for _, rows in backlog)
+        for (last, rows), following in zip(backlog, [*hours[1:], None]):
+            left -= rows
             if following is None or following in starts:
                 consume(delivery.between(first, last), progress.up_to(last))
                 first = following
+                if 0 < left <= scanned * _SHARE_WORTH_COPYING:
+                    delivery, scanned = delivery.between(first, hours[-1]).read_once(), left
 
     return consume_steps
 
